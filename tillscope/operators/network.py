@@ -1,6 +1,6 @@
 """The network in which products are linked by the baskets that they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.baskets import baskets_of, sku_pair_lift
@@ -10,6 +10,7 @@ from tillscope.plans.together import union_all
 
 # Power-iteration steps between two checks for convergence.
 STEPS_PER_CHECK = 6
+MAX_CHECKS = 100
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -47,88 +48,96 @@ def _partner_counts(edges: DataFrame, members: DataFrame) -> DataFrame:
 def _flows(edges: DataFrame, members: DataFrame, strengths: DataFrame, damping: float) -> DataFrame:
     """The share of each node's value that goes to another in one step.
 
-    A large basket is a node of its own. It collects from its members and gives the sum to each,
-    and each member takes its own part back out: three edges per member instead of one per pair.
+    A large basket is a node of its own, which collects from its members and gives the sum to
+    each: two edges per member instead of one per pair.
     """
-    product, basket = F.col("sku_id"), F.col("transaction_id")
+    product, basket, part = F.col("sku_id"), F.col("transaction_id"), 1 / F.col("gross_strength")
 
-    def flow(rows: DataFrame, source, from_basket, target, to_basket, share) -> DataFrame:
+    def flow(rows: DataFrame, source: Column, target: Column, share: Column) -> DataFrame:
         return rows.select(
             source.alias("node"),
-            F.lit(from_basket).alias("is_basket"),
+            F.lit(source is basket).alias("is_basket"),
             target.alias("target"),
-            F.lit(to_basket).alias("to_basket"),
+            F.lit(target is basket).alias("to_basket"),
             share.alias("share"),
         )
 
-    part = 1 / F.col("strength")
     direct = edges.withColumnRenamed("source", "sku_id").join(strengths, "sku_id")
-    members = members.join(strengths, "sku_id")
     return union_all(
         [
-            flow(direct, product, False, F.col("target"), False, damping * F.col("weight") * part),
-            flow(members, product, False, basket, True, part),
-            flow(members, basket, True, product, False, F.lit(damping)),
-            flow(members, product, False, product, False, -damping * part),
+            flow(direct, product, F.col("target"), damping * F.col("weight") * part),
+            flow(members.join(strengths, "sku_id"), product, basket, part),
+            flow(members, basket, product, F.lit(damping)),
         ]
     )
 
 
-def copurchase_rank(
-    checks: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, large: int = TILE_ITEMS
-) -> DataFrame:
-    """Each product's weighted PageRank and number of partners.
+def _steady_values(flows: DataFrame, products: DataFrame, restart: float, tolerance: float) -> DataFrame:
+    """Iterate from a value of 1 per product until no value moves by ``tolerance`` of itself.
 
-    The receipts are read once; the iteration runs on the product graph, whose size does not
-    depend on how much was sold. It ends when no score changes by more than ``tolerance`` of itself.
+    Each step also sends the previous step's change through the graph, which gives the new change
+    without a join of old and new values.
     """
-    size = F.size("items")
-    baskets = materialize(baskets_of(checks).where(size > 1))
-    edges = materialize(_both_ways(pair_counts(baskets.where(size <= large))))
-    contents = baskets.select("transaction_id", size.alias("size"), F.explode("items").alias("sku_id"))
-    members = contents.where(F.col("size") > large).drop("size")
-    strengths, measured = materialize_measured(
-        contents.groupBy("sku_id").agg(F.sum(F.col("size") - 1).alias("strength")),
-        products=F.count("*"),
-    )
-    flows = materialize(_flows(edges, members, strengths, damping))
-
-    # Values are scaled to a mean of 1, so every product is given ``1 - damping`` per step.
     node = ["node", "is_basket"]
-    restart = F.when(F.col("to_basket"), 0).otherwise(1 - damping)
+    bonus = F.when(F.col("to_basket"), 0).otherwise(restart)
 
     def step(values: DataFrame) -> DataFrame:
-        """One iteration, which also pushes the previous step's change through the graph."""
         return (
             flows.join(values, node)
             .groupBy("target", "to_basket")
             .agg(
-                (F.sum(F.col("share") * F.col("value")) + restart).alias("value"),
-                F.sum(F.col("share") * F.col("change")).alias("change"),
+                F.sum(F.col("share") * F.col("value")) + bonus,
+                F.sum(F.col("share") * F.col("change")),
             )
             .toDF(*node, "value", "change")
         )
 
-    values = strengths.select(
-        F.col("sku_id").alias("node"), F.lit(False).alias("is_basket"), F.lit(1.0).alias("value")
-    )
-    start = F.when(F.col("is_basket"), 0).otherwise(1)
-    values = step(values.withColumn("change", F.lit(0.0)))
-    values = values.withColumn("change", F.col("value") - start)
-    largest_change = 1.0
-    while largest_change > tolerance:
+    start = products.select("sku_id", F.lit(False), F.lit(1.0), F.lit(0.0))
+    values = step(start.toDF(*node, "value", "change"))
+    values = values.withColumn("change", F.col("value") - (~F.col("is_basket")).cast("int"))
+    for _ in range(MAX_CHECKS):
         for _ in range(STEPS_PER_CHECK):
             values = step(values)
         values, moved = materialize_measured(
-            values, change=F.max(F.abs(F.try_divide("change", "value")))
+            values, unsteady=F.count_if(F.abs("change") > tolerance * F.col("value"))
         )
-        largest_change = moved["change"] or 0.0
+        if not moved["unsteady"]:
+            return values.where(~F.col("is_basket")).select(F.col("node").alias("sku_id"), "value")
+    raise RuntimeError(f"the scores have not settled after {MAX_CHECKS * STEPS_PER_CHECK} steps")
+
 
-    scores = values.where(~F.col("is_basket")).select(
-        F.col("node").alias("sku_id"),
-        (F.col("value") / max(measured["products"], 1)).alias("score"),
+def copurchase_rank(
+    checks: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, large: int = TILE_ITEMS
+) -> DataFrame:
+    """Each product's weighted PageRank and number of partners.
+
+    The receipts are read once; the iteration runs on the product graph, which the catalogue
+    bounds. Baskets with more than ``large`` products are not multiplied out.
+    """
+    size, strength = F.col("size"), F.col("strength")
+    baskets = materialize(baskets_of(checks).withColumn("size", F.size("items")).where(size > 1))
+    edges = materialize(_both_ways(pair_counts(baskets.where(size <= large))))
+    contents = baskets.select("transaction_id", size, F.explode("items").alias("sku_id"))
+    members = contents.where(size > large).drop("size")
+
+    # A large basket also hands each member its own part back. Counting that in the member's
+    # strength, and scaling its value down at the end, cancels it exactly.
+    strengths, measured = materialize_measured(
+        contents.groupBy("sku_id").agg(
+            F.sum(size - 1).alias("strength"),
+            (F.sum(size - 1) + damping * F.count_if(size > large)).alias("gross_strength"),
+        ),
+        products=F.count("*"),
+    )
+    flows = materialize(_flows(edges, members, strengths, damping))
+    values = _steady_values(flows, strengths, 1 - damping, tolerance)
+    score = F.col("value") * strength / F.col("gross_strength") / max(measured["products"], 1)
+    return (
+        _partner_counts(edges, members)
+        .join(values, "sku_id")
+        .join(strengths, "sku_id")
+        .select("sku_id", "partners", score.alias("score"))
     )
-    return _partner_counts(edges, members).join(scores, "sku_id")
 
 
 def _move_products(edges: DataFrame, labels: DataFrame, total: float, seed: int) -> DataFrame:
