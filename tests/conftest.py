@@ -12,12 +12,15 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving exposes any arithmetic that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # The inputs are small, so quick compilation pays more than fast code.
+            # The inputs are small, so small buffers and quick compilation pay more than fast code.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),

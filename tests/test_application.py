@@ -55,7 +55,7 @@ def test_the_application_survives_stops_and_publishes_the_views(spark, awkward,
     text, output = str(tmp_path / "text"), str(tmp_path / "output")
     export.export_dataset(spark, Dataset.from_parquet(spark, awkward), text, extensions=["tsv"])
     results = run_with_stops(lambda: application.run(spark, text, output, standard.CAMPAIGNS), 3)
-    assert_same_rows(results.all_offers(), defined_rows(awkward, "files_to_offers"))
+    assert_same_rows(results.all_offers(), defined_rows(awkward, "all_offers"))
     assert_same_rows(application.read_result(spark, output, "visit_offers"), results.visit_offers)
     for view in VIEWS:
         assert_same_rows(spark.table(view), defined_rows(awkward, view))

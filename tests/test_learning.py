@@ -209,9 +209,10 @@ def test_uplift_finds_who_responds_in_spite_of_promoted_bulk_goods(spark):
             response = 5 if customer % 2 else 0
             quantity = (1 + 3 * sku) * (1 + response * rate) * random.uniform(0.8, 1.2)
             value = 100 * quantity
-            rows.append((customer, sku, quantity, value, value * rate, 40.0))
-    columns = ["customer_id", "sku_id", "sku_amount", "sku_summ", "sku_discount", "sku_purchase_price"]
-    lines = spark.createDataFrame(rows, columns).withColumn("transaction_datetime", at("2022-01-01"))
+            rows.append((customer, sku, quantity, value, value * rate, 40 * quantity, 1))
+    columns = "customer_id sku_id sku_amount sku_summ sku_discount line_cost line_count".split()
+    lines = spark.createDataFrame(rows, columns)
+    lines = lines.withColumn("transaction_datetime", at("2022-01-01"))
 
     found = uplift.offer_uplift(lines, datetime(2022, 6, 1)).toPandas()
     keen, unmoved = found[found.customer_id % 2 == 1], found[found.customer_id % 2 == 0]

@@ -60,7 +60,7 @@ def test_running_totals_leave_out_ties(spark, newest_first):
     totals = with_totals_before(
         spark.createDataFrame(rows, "key long, time timestamp_ntz, amount long"),
         "key",
-        ["time"],
+        "time",
         {"before": F.col("amount")},
         newest_first,
     )

@@ -48,8 +48,8 @@ class Analytics:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The sales lines."""
-        return facts.sales_lines(self.data)
+        """One row per receipt line, weighted by the sales lines that it gives."""
+        return facts.merged_lines(self.data)
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -61,9 +61,7 @@ class Analytics:
     @cached_property
     def sales(self) -> DataFrame:
         """The cheapest frame at hand that has each receipt's columns and a line count."""
-        if self._stored_purchases is None:
-            return customers.as_sales(self.lines)
-        return self._stored_purchases
+        return self.lines if self._stored_purchases is None else self._stored_purchases
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -88,7 +86,7 @@ class Analytics:
 
     def sales_lines(self) -> DataFrame:
         """Each receipt line with its customer, product group, prices and the analysis time."""
-        return self.lines
+        return facts.sales_lines(self.data)
 
     def purchase_history(self) -> DataFrame:
         """Cost, list value and amount paid per receipt and product group."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillscope.ingest import validation
 from tillscope.ingest.status import Status, status_label
 from tillscope.model import TABLES
-from tillscope.plans.lineage import materialize, materialize_measured
+from tillscope.plans.lineage import materialize
 from tillscope.sources.dataset import Dataset
 
 FILE = ["table_name", "file_id"]
@@ -123,16 +123,15 @@ def _settle_in_passes(links: DataFrame) -> DataFrame:
             .groupBy("bundle")
             .agg(F.min(F.when(loads, file_id)).alias("taker"), F.min(file_id).alias("contender"))
         )
-        files, measured = materialize_measured(
+        files = materialize(
             links.join(bundles, "bundle", "left")
             .groupBy(FILE)
             .agg(F.min(status).alias("status"), F.min(settled).alias("settled"))
-            .select(*FILE, "status", outcome.alias("loads")),
-            undecided=F.count_if(loads.isNull()),
+            .select(*FILE, "status", outcome.alias("loads"))
         )
         if all_decided:
             return files.drop("loads")
-        all_decided = not measured["undecided"]
+        all_decided = files.where(loads.isNull()).isEmpty()
 
 
 def decide_files(inspected: DataFrame, data: Dataset, walk_limit: int = WALK_LIMIT) -> DataFrame:

@@ -62,7 +62,7 @@ class Delivery:
 
 def history_of(data: Dataset) -> DataFrame:
     """The purchase history of a dataset."""
-    return facts.purchase_history(facts.purchases(facts.sales_lines(data)))
+    return facts.purchase_history(facts.purchases(facts.merged_lines(data)))
 
 
 class StoredHistory:
@@ -110,8 +110,7 @@ class StoredSegments:
         self.segments = StoredTable(spark, f"{folder}/customers_view", SEGMENTS_SCHEMA)
 
     def seed(self, data: Dataset) -> "StoredSegments":
-        sales = customers.as_sales(facts.priced_lines(data))
-        self.totals.add(INITIAL, customers.customer_totals(sales, data.analysis_time))
+        self.totals.add(INITIAL, customers.customer_totals(_all_lines(data), data.analysis_time))
         self._score(INITIAL, data.analysis_time)
         return self
 
@@ -123,7 +122,7 @@ class StoredSegments:
         as_of, before = to_datetime(as_of), data.analysis_time
         if before is not None and as_of < before:
             # Stored totals cannot tell when a customer was last seen before an earlier moment.
-            sales = customers.as_sales(facts.priced_lines(delivery.added_to(data)))
+            sales = _all_lines(delivery.added_to(data))
             self.totals.add(delivery.name, customers.customer_totals(sales, as_of))
         else:
             parts = customers.partial_totals(_new_sales(data, delivery, as_of), as_of)
@@ -144,6 +143,11 @@ class StoredSegments:
             self.segments.replace(name, scored.join(previous, "customer_id", "left"))
 
 
+def _all_lines(data: Dataset) -> DataFrame:
+    """Totals are kept even while there is no analysis time, as a refresh brings one."""
+    return facts.merged_lines(data, need_analysis_time=False)
+
+
 def _new_sales(data: Dataset, delivery: Delivery, as_of: datetime) -> DataFrame:
     """The sales lines that a delivery creates, and those that the analysis time now passes.
 
@@ -152,9 +156,10 @@ def _new_sales(data: Dataset, delivery: Delivery, as_of: datetime) -> DataFrame:
     time = F.col("transaction_datetime")
     was_future = F.coalesce(time > at(data.analysis_time), F.lit(True))
     passed = data[RECEIPTS.name].where(was_future & (time <= at(as_of)))
-    weighted = delivery.receipts.withColumn("line_count", F.lit(1)).unionByName(
-        passed.withColumn("line_count", F.lit(0))
+    weighted = delivery.receipts.withColumn("weight", F.lit(1)).unionByName(
+        passed.withColumn("weight", F.lit(0))
     )
-    old_lines = facts.priced_lines(data.replace(card_transactions=weighted))
-    new_lines = facts.priced_lines(delivery.added_to(data).replace(checks=delivery.lines))
-    return old_lines.unionByName(customers.as_sales(new_lines))
+    old_lines = _all_lines(data.replace(card_transactions=weighted))
+    new_lines = _all_lines(delivery.added_to(data).replace(checks=delivery.lines))
+    counted = old_lines.withColumn("line_count", F.col("line_count") * F.col("weight"))
+    return counted.drop("weight").unionByName(new_lines)

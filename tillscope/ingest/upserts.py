@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tillscope.ingest import changes
 from tillscope.model import PERSONAL_DATA, STORES, Table
+from tillscope.operators.facts import LISTING
 from tillscope.plans.lineage import staged
 from tillscope.sources.stored import INITIAL, StoredTable
 
-LISTING = ["transaction_store_id", "sku_id"]
-
 
 class _CurrentRecords:
     def __init__(self, spark: SparkSession, folder: str, table: Table, key: Sequence[str]):

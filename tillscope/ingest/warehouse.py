@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.ingest.by_file import FILE, decide_files
@@ -94,9 +94,15 @@ class Warehouse:
         return _loaded_rows(self.journal.read(), table_named(table))
 
     def _import(self, lines: DataFrame, decide: Callable[[DataFrame, Dataset], DataFrame]) -> None:
+        # A loaded line is kept as its fields, and a refused one as its text.
+        one_form = {
+            "fields": F.when(_is_loaded(), F.col("fields")),
+            "raw_line": F.when(~_is_loaded(), F.col("raw_line")),
+        }
         with staged(inspect_lines(lines)) as inspected:
             if not inspected.isEmpty():
-                self.journal.add(self.journal.next_name(), decide(inspected, self.dataset()))
+                decided = decide(inspected, self.dataset()).withColumns(one_form)
+                self.journal.add(self.journal.next_name(), decided)
         self._finish_import()
 
     def _finish_import(self) -> None:
@@ -106,14 +112,17 @@ class Warehouse:
             return
         name = batches[-1]
         lines = self.journal.read_batch(name)
-        loaded = F.col("status") == Status.LOADED.label
-        filled = lines.where(loaded).agg(F.collect_set("table_name")).head()[0]
+        filled = lines.where(_is_loaded()).agg(F.collect_set("table_name")).head()[0]
         writes = [(self.tables[table], _loaded_rows(lines, TABLES[table])) for table in filled]
-        writes.append((self.quarantine, lines.where(~loaded)))
+        writes.append((self.quarantine, lines.where(~_is_loaded())))
         for_each(self.spark, lambda write: write[0].add(name, write[1]), writes)
         self.report.add(name, lines.groupBy(*FILE, "status").agg(F.count("*").alias("line_count")))
 
 
+def _is_loaded() -> Column:
+    return F.col("status") == Status.LOADED.label
+
+
 def _loaded_rows(journal: DataFrame, table: Table) -> DataFrame:
-    loaded = (F.col("table_name") == table.name) & (F.col("status") == Status.LOADED.label)
-    return journal.where(loaded).select("line_id", *delimited.typed_columns(table))
+    loaded = journal.where((F.col("table_name") == table.name) & _is_loaded())
+    return loaded.select("line_id", *delimited.typed_columns(table))

@@ -38,8 +38,9 @@ def customer_clusters(scores: DataFrame, clusters: int = 8, seed: int = 0) -> Da
             for name in FEATURES
         ],
     ).head()
-    if not summary.customers:
-        return logs.select("customer_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
+    if all(summary[name].low == summary[name].high for name in FEATURES):
+        alone = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
+        return logs.select("customer_id").withColumns(alone)
 
     points = logs.withColumns(
         {name: _standardised(name, summary[name]) for name in FEATURES}

@@ -36,7 +36,7 @@ def _observations(lines: DataFrame, as_of: datetime | None) -> DataFrame:
         quantity.alias("quantity"),
         ratio(discount, value).alias("rate"),
         value.cast("double").alias("value"),
-        (quantity * F.col("sku_purchase_price").cast("double")).alias("cost"),
+        ratio(F.col("line_cost"), F.col("line_count")).alias("cost"),
     )
 
 

@@ -35,9 +35,8 @@ def sku_pair_lift(
     baskets = materialize(baskets_of(checks))
     size = F.size("items")
     largest = baskets.where(size > tile_items).orderBy(size.desc()).limit(max(min_baskets - 1, 0))
-    set_aside = F.col("transaction_id").isin(
-        [row.transaction_id for row in largest.select("transaction_id").collect()]
-    )
+    aside_ids = [row.transaction_id for row in largest.select("transaction_id").collect()]
+    set_aside = F.col("transaction_id").isin(aside_ids)
     products = materialize(
         baskets.select("transaction_id", F.explode("items").alias("item"))
         .groupBy("item")
@@ -50,6 +49,7 @@ def sku_pair_lift(
     together = F.col("baskets")
     return (
         pair_counts(baskets.where(~set_aside), tile_items)
+        .where(F.col("sets") >= min_baskets - len(aside_ids))
         .join(first, "item_a")
         .join(second, "item_b")
         .withColumn("baskets", F.col("sets") + F.size(F.array_intersect("aside_a", "aside_b")))

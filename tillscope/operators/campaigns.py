@@ -146,9 +146,7 @@ def visit_offer_progress(
         .agg(F.count("*").alias("made"))
     )
     made, before = F.col("made"), F.col("before")
-    counted = with_totals_before(
-        instants, "customer_id", ["transaction_datetime"], {"before": made}
-    )
+    counted = with_totals_before(instants, "customer_id", "transaction_datetime", {"before": made})
     goals = materialize(offers.select("customer_id", required).distinct())
     reaches_goal = (before < required) & (before + made >= required)
     return (

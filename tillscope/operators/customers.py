@@ -1,7 +1,7 @@
 """Customer scores: average check, frequency, churn, the 27 segments and the primary store.
 
-The input, ``sales``, is any frame with a receipt's columns and a ``line_count``: single sales
-lines or purchases. Scores weigh a receipt by its lines, so one of three lines counts three times.
+The input, ``sales``, is any frame with a receipt's columns and a ``line_count``: merged lines or
+purchases. Scores weigh a receipt by its lines, so one of three lines counts three times.
 """
 
 from datetime import datetime
@@ -38,11 +38,6 @@ VIEW_COLUMNS = [
 ]
 
 
-def as_sales(lines: DataFrame) -> DataFrame:
-    """Sales lines in the form that this module takes."""
-    return lines.withColumn("line_count", F.lit(1))
-
-
 def weighted_check() -> Column:
     """A receipt's total, once for each line that the row stands for."""
     return F.col("transaction_summ") * F.col("line_count")

@@ -3,6 +3,8 @@
 A *sales line* is a receipt line with its receipt, customer, product group and store listing.
 A *purchase* is all the sales lines of one receipt in one product group.
 A *pair* is a customer and a product group.
+
+Throughout the library, a parameter named ``lines`` takes the result of ``merged_lines``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.exact import minus_cost, units
 from tillscope.functions.times import at, whole_days_between
+from tillscope.model import AMOUNT_SUM
 from tillscope.sources.dataset import Dataset
 
+LISTING = ["transaction_store_id", "sku_id"]
 PAIR = ["customer_id", "group_id"]
 PURCHASE = ["customer_id", "transaction_id", "transaction_datetime", "group_id"]
 MONEY_SUMS = ["group_cost", "group_summ", "group_summ_paid"]
@@ -40,21 +44,20 @@ def customer_receipts(data: Dataset) -> DataFrame:
     return data["card_transactions"].join(data["cards"], "customer_card_id")
 
 
-def priced_lines(data: Dataset) -> DataFrame:
-    """Receipt lines with all columns of their receipt, card, product group and store listing.
+def _linked_lines(data: Dataset, listings: DataFrame) -> DataFrame:
+    """Receipt lines with all columns of their receipt, card and listing.
 
     Cards are resolved per receipt and products per listing, so the lines, by far the largest
     table, take part in only two joins. Spark picks broadcasts by size and splits hot keys.
     """
     members = data["cards"].join(data["personal_data"], "customer_id", "left_semi")
     receipts = data["card_transactions"].join(members, "customer_card_id")
-    products = data["sku"].select("sku_id", "group_id").join(data["groups_sku"], "group_id")
-    listings = data["stores"].join(products, "sku_id")
-    return (
-        data["checks"]
-        .join(receipts, "transaction_id")
-        .join(listings, ["transaction_store_id", "sku_id"])
-    )
+    return data["checks"].join(receipts, "transaction_id").join(listings, LISTING)
+
+
+def _with_groups(listings: DataFrame, data: Dataset) -> DataFrame:
+    products = data["sku"].select("sku_id", "group_id")
+    return listings.join(products, "sku_id").join(data["groups_sku"], "group_id")
 
 
 def sales_lines(data: Dataset) -> DataFrame:
@@ -64,21 +67,43 @@ def sales_lines(data: Dataset) -> DataFrame:
     Returns and purchases after the analysis time stay.
     """
     return (
-        priced_lines(data)
+        _linked_lines(data, _with_groups(data["stores"], data))
         .withColumn("analysis_formation", at(data.analysis_time))
         .where(F.col("analysis_formation").isNotNull())
         .select(SALES_LINE_COLUMNS)
     )
 
 
-def line_cost() -> Column:
-    """What a sales line cost the chain."""
-    return F.col("sku_amount") * F.col("sku_purchase_price")
-
+def merged_lines(data: Dataset, need_analysis_time: bool = True) -> DataFrame:
+    """The sales lines in the form that all scores read: one row per receipt line.
 
-def line_margin() -> Column:
-    """What a sales line earned the chain."""
-    return F.col("sku_summ_paid") - line_cost()
+    Repeated listings are summed before the join instead of multiplying rows. ``line_count`` is
+    the number of sales lines that a row stands for, and the other ``line_`` columns their sums.
+    """
+    listings = (
+        _with_groups(data["stores"], data)
+        .groupBy(*LISTING, "group_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            # Narrow enough for its product with a quantity to keep all eight places.
+            F.sum("sku_purchase_price").cast("decimal(19,4)").alias("unit_costs"),
+            F.max(margin_rate()).alias("best_margin_rate"),
+        )
+    )
+    copies = F.col("line_count")
+
+    def summed(name: str) -> Column:
+        return F.when(copies == 1, F.col(name)).otherwise((F.col(name) * copies).cast(AMOUNT_SUM))
+
+    lines = _linked_lines(data, listings).withColumns(
+        {
+            "line_value": summed("sku_summ"),
+            "line_paid": summed("sku_summ_paid"),
+            "line_discount": summed("sku_discount"),
+            "line_cost": F.col("sku_amount") * F.col("unit_costs"),
+        }
+    )
+    return lines.limit(0) if need_analysis_time and data.analysis_time is None else lines
 
 
 def purchase_margin() -> Column:
@@ -86,6 +111,11 @@ def purchase_margin() -> Column:
     return minus_cost(F.col("group_summ_paid"), F.col("group_cost"))
 
 
+def total_margin() -> Column:
+    """An aggregate over merged lines: what they earned the chain."""
+    return minus_cost(F.sum("line_paid"), F.sum("line_cost"))
+
+
 def margin_rate() -> Column:
     """A listing's margin as a share of its retail price; null if that price is zero."""
     retail = units(F.col("sku_retail_price"))
@@ -93,32 +123,32 @@ def margin_rate() -> Column:
 
 
 def discount_measures() -> list[Column]:
-    """Aggregates over lines that describe their discounts.
+    """Aggregates over merged lines that describe their discounts.
 
     ``regular_lines`` are those without a surcharge, that is, without a negative discount.
     """
-    discount = units(F.col("sku_discount"))
+    discount, copies = units(F.col("sku_discount")), F.col("line_count")
     rate = F.try_divide(discount, units(F.col("sku_summ")))
     return [
         F.min(F.when(discount > 0, rate)).alias("least_discount"),
-        F.count_if(discount > 0).alias("discounted_lines"),
-        F.count_if(discount >= 0).alias("regular_lines"),
+        F.sum(F.when(discount > 0, copies).otherwise(0)).alias("discounted_lines"),
+        F.sum(F.when(discount >= 0, copies).otherwise(0)).alias("regular_lines"),
     ]
 
 
 def purchases(lines: DataFrame) -> DataFrame:
-    """One row per receipt and product group, with everything that later scores need from lines.
+    """One row per receipt and product group, with all that later scores need from merged lines.
 
-    No later step reads the lines again, and Spark drops the measures that a query does not use.
+    Spark drops the measures that a query does not use.
     """
     return lines.groupBy(PURCHASE).agg(
-        F.sum(line_cost()).alias("group_cost"),
-        F.sum("sku_summ").alias("group_summ"),
-        F.sum("sku_summ_paid").alias("group_summ_paid"),
+        F.sum("line_cost").alias("group_cost"),
+        F.sum("line_value").cast(AMOUNT_SUM).alias("group_summ"),
+        F.sum("line_paid").cast(AMOUNT_SUM).alias("group_summ_paid"),
         F.max("transaction_store_id").alias("transaction_store_id"),
         F.max("transaction_summ").alias("transaction_summ"),
-        F.count("*").alias("line_count"),
-        F.max(margin_rate()).alias("best_margin_rate"),
+        F.sum("line_count").alias("line_count"),
+        F.max("best_margin_rate").alias("best_margin_rate"),
         *discount_measures(),
     )
 

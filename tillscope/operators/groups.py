@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.exact import Number, exact, ratio
+from tillscope.functions.exact import Number, exact, ratio, units
 from tillscope.functions.times import at, day_number, whole_days_between
 from tillscope.operators import facts
 from tillscope.operators.facts import PAIR
@@ -104,15 +104,15 @@ def money_sums(as_of: datetime | None) -> dict[str, Column]:
     """The sums that ``groups_view`` needs ``pair_statistics`` to carry."""
     return {
         "group_margin": F.when(F.col("transaction_datetime") <= at(as_of), facts.purchase_margin()),
-        "paid": F.col("group_summ_paid"),
-        "list_value": F.col("group_summ"),
+        "paid_units": units(F.col("group_summ_paid")),
+        "value_units": units(F.col("group_summ")),
     }
 
 
 def scored_pairs(pairs: DataFrame, as_of: datetime | None) -> DataFrame:
     """Keep the pairs that have every score: two purchase times, a discount and a past."""
     return pairs.where(
-        (F.col("gaps") > 0)
+        (F.col("first_purchase") < F.col("last_purchase"))
         & (F.col("discounted_lines") > 0)
         & (F.col("first_purchase") <= at(as_of))
     )
@@ -171,7 +171,7 @@ def groups_view(pairs: DataFrame, as_of: datetime | None) -> DataFrame:
         "group_margin",
         discount_share().value.alias("group_discount_share"),
         facts.minimum_discount().alias("group_minimum_discount"),
-        ratio(F.col("paid"), F.col("list_value")).alias("group_average_discount"),
+        ratio(F.col("paid_units"), F.col("value_units")).alias("group_average_discount"),
     )
 
 
@@ -213,7 +213,7 @@ def group_minimum_discount(lines: DataFrame) -> DataFrame:
 def group_average_discount(lines: DataFrame) -> DataFrame:
     """The share of its list value that each pair paid. 1 means no discount at all."""
     return lines.groupBy(PAIR).agg(
-        ratio(F.sum("sku_summ_paid"), F.sum("sku_summ")).alias("group_average_discount")
+        ratio(F.sum("line_paid"), F.sum("line_value")).alias("group_average_discount")
     )
 
 
@@ -246,7 +246,7 @@ def purchase_intervals(sales: DataFrame) -> DataFrame:
 def _margin_per_pair(rows: DataFrame, margin: Column) -> DataFrame:
     return rows.groupBy(
         F.col("customer_id").alias("result_customer_id"), F.col("group_id").alias("result_group_id")
-    ).agg(F.sum(margin).alias("group_margin"))
+    ).agg(margin.alias("group_margin"))
 
 
 def group_margin_by_period(lines: DataFrame, as_of: datetime | None, days: int | None) -> DataFrame:
@@ -255,7 +255,7 @@ def group_margin_by_period(lines: DataFrame, as_of: datetime | None, days: int |
     kept = lines.where(time <= at(as_of))
     if days is not None:
         kept = kept.where(time.cast("date") >= F.date_sub(at(as_of).cast("date"), days))
-    return _margin_per_pair(kept, facts.line_margin())
+    return _margin_per_pair(kept, facts.total_margin())
 
 
 def group_margin_by_quantity(
@@ -278,4 +278,4 @@ def group_margin_by_quantity(
     else:
         age = F.struct(at(as_of) - time, F.bitwise_not("transaction_id"))
         newest = with_positions(history, "group_id", age=age).where(F.col("age_position") <= count)
-    return _margin_per_pair(newest, F.col("margin"))
+    return _margin_per_pair(newest, F.sum("margin"))

@@ -205,7 +205,7 @@ def trailing_customer_spend(receipts: DataFrame, window_days: int = 90) -> DataF
     )
     count, spend = F.col("prior_receipts"), F.col("prior_spend")
     running = with_totals_before(
-        events, "customer_id", ["event_time"], {"prior_receipts": sign, "prior_spend": total}
+        events, "customer_id", "event_time", {"prior_receipts": sign, "prior_spend": total}
     )
     return running.where(sign > 0).select(
         "transaction_id",

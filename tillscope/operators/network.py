@@ -1,16 +1,15 @@
 """The network in which products are linked by the baskets that they share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.baskets import baskets_of, sku_pair_lift
 from tillscope.plans.cooccurrence import TILE_ITEMS, pair_counts
-from tillscope.plans.lineage import materialize, materialize_measured
-from tillscope.plans.together import union_all
+from tillscope.plans.lineage import materialize
+from tillscope.plans.linear import solve_symmetric
 
-# Power-iteration steps between two checks for convergence.
-STEPS_PER_CHECK = 6
-MAX_CHECKS = 100
+# Communities are final once no more than this share of the products would rather move.
+SETTLED_SHARE = 0.02
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -45,102 +44,49 @@ def _partner_counts(edges: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _flows(edges: DataFrame, members: DataFrame, strengths: DataFrame, damping: float) -> DataFrame:
-    """The share of each node's value that goes to another in one step.
-
-    A large basket is a node of its own, which collects from its members and gives the sum to
-    each: two edges per member instead of one per pair.
-    """
-    product, basket, part = F.col("sku_id"), F.col("transaction_id"), 1 / F.col("gross_strength")
-
-    def flow(rows: DataFrame, source: Column, target: Column, share: Column) -> DataFrame:
-        return rows.select(
-            source.alias("node"),
-            F.lit(source is basket).alias("is_basket"),
-            target.alias("target"),
-            F.lit(target is basket).alias("to_basket"),
-            share.alias("share"),
-        )
-
-    direct = edges.withColumnRenamed("source", "sku_id").join(strengths, "sku_id")
-    return union_all(
-        [
-            flow(direct, product, F.col("target"), damping * F.col("weight") * part),
-            flow(members.join(strengths, "sku_id"), product, basket, part),
-            flow(members, basket, product, F.lit(damping)),
-        ]
-    )
-
-
-def _steady_values(flows: DataFrame, products: DataFrame, restart: float, tolerance: float) -> DataFrame:
-    """Iterate from a value of 1 per product until no value moves by ``tolerance`` of itself.
-
-    Each step also sends the previous step's change through the graph, which gives the new change
-    without a join of old and new values.
-    """
-    node = ["node", "is_basket"]
-    bonus = F.when(F.col("to_basket"), 0).otherwise(restart)
-
-    def step(values: DataFrame) -> DataFrame:
-        return (
-            flows.join(values, node)
-            .groupBy("target", "to_basket")
-            .agg(
-                F.sum(F.col("share") * F.col("value")) + bonus,
-                F.sum(F.col("share") * F.col("change")),
-            )
-            .toDF(*node, "value", "change")
-        )
-
-    start = products.select("sku_id", F.lit(False), F.lit(1.0), F.lit(0.0))
-    values = step(start.toDF(*node, "value", "change"))
-    values = values.withColumn("change", F.col("value") - (~F.col("is_basket")).cast("int"))
-    for _ in range(MAX_CHECKS):
-        for _ in range(STEPS_PER_CHECK):
-            values = step(values)
-        values, moved = materialize_measured(
-            values, unsteady=F.count_if(F.abs("change") > tolerance * F.col("value"))
-        )
-        if not moved["unsteady"]:
-            return values.where(~F.col("is_basket")).select(F.col("node").alias("sku_id"), "value")
-    raise RuntimeError(f"the scores have not settled after {MAX_CHECKS * STEPS_PER_CHECK} steps")
-
-
 def copurchase_rank(
     checks: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, large: int = TILE_ITEMS
 ) -> DataFrame:
-    """Each product's weighted PageRank and number of partners.
+    """Each product's weighted PageRank, to a relative ``tolerance``, and number of partners.
 
-    The receipts are read once; the iteration runs on the product graph, which the catalogue
-    bounds. Baskets with more than ``large`` products are not multiplied out.
+    The receipts are read once; solving runs on the product graph, which the catalogue bounds.
+    The graph is undirected, so the equations are symmetric in score over strength, and a few
+    conjugate gradient steps do the work of a hundred power iterations. A basket with more than
+    ``large`` products is never multiplied out: it sums its members and hands the sum to each.
     """
-    size, strength = F.col("size"), F.col("strength")
+    size = F.col("size")
     baskets = materialize(baskets_of(checks).withColumn("size", F.size("items")).where(size > 1))
     edges = materialize(_both_ways(pair_counts(baskets.where(size <= large))))
     contents = baskets.select("transaction_id", size, F.explode("items").alias("sku_id"))
     members = contents.where(size > large).drop("size")
+    has_large_baskets = not members.isEmpty()
 
-    # A large basket also hands each member its own part back. Counting that in the member's
-    # strength, and scaling its value down at the end, cancels it exactly.
-    strengths, measured = materialize_measured(
+    def damped_inflow(values: DataFrame) -> DataFrame:
+        inflow = edges.join(values.withColumnRenamed("sku_id", "source"), "source").select(
+            F.col("target").alias("sku_id"), (F.col("weight") * F.col("value")).alias("value")
+        )
+        if has_large_baskets:
+            sums = members.join(values, "sku_id").groupBy("transaction_id").sum("value")
+            handed = members.join(sums.toDF("transaction_id", "value"), "transaction_id")
+            inflow = inflow.unionByName(handed.drop("transaction_id"))
+        return inflow.withColumn("value", damping * F.col("value"))
+
+    # A large basket also hands each member its own part back, which the diagonal cancels.
+    equations = materialize(
         contents.groupBy("sku_id").agg(
             F.sum(size - 1).alias("strength"),
-            (F.sum(size - 1) + damping * F.count_if(size > large)).alias("gross_strength"),
-        ),
-        products=F.count("*"),
+            (F.sum(size - 1) + damping * F.count_if(size > large)).alias("diagonal"),
+        )
     )
-    flows = materialize(_flows(edges, members, strengths, damping))
-    values = _steady_values(flows, strengths, 1 - damping, tolerance)
-    score = F.col("value") * strength / F.col("gross_strength") / max(measured["products"], 1)
+    restart = (1 - damping) / max(equations.count(), 1)
     return (
-        _partner_counts(edges, members)
-        .join(values, "sku_id")
-        .join(strengths, "sku_id")
-        .select("sku_id", "partners", score.alias("score"))
+        solve_symmetric(equations, "sku_id", damped_inflow, tolerance)
+        .join(_partner_counts(edges, members), "sku_id")
+        .select("sku_id", "partners", (restart * F.col("strength") * F.col("x")).alias("score"))
     )
 
 
-def _move_products(edges: DataFrame, labels: DataFrame, total: float, seed: int) -> DataFrame:
+def _move_products(edges: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
     """Let about half of the products join the neighbouring community that raises modularity most.
 
     If all moved at once, two neighbours could swap communities for ever.
@@ -179,22 +125,19 @@ def sku_communities(
     """
     links = sku_pair_lift(checks, min_baskets).where(F.col("lift") >= min_lift)
     directed = materialize(_both_ways(links.select("sku_a", "sku_b", "baskets")))
-    labels, graph = materialize_measured(
+    labels = materialize(
         directed.groupBy(F.col("source").alias("sku_id"))
         .agg(F.sum("weight").alias("strength"))
-        .withColumn("community", F.col("sku_id")),
-        total=F.sum("strength"),
-        products=F.count("*"),
+        .withColumn("community", F.col("sku_id"))
     )
+    products, total = labels.agg(F.count("*"), F.sum("strength")).head()
+
     # A weightless loop keeps a product's own community among its candidates.
     loops = labels.select(F.col("sku_id").alias("source"), F.col("sku_id").alias("target"))
     edges = directed.unionByName(loops.withColumn("weight", F.lit(0)))
-    for seed in range(max_passes if graph["products"] else 0):
-        labels, moves = materialize_measured(
-            _move_products(edges, labels, float(graph["total"]), seed),
-            restless=F.count_if("restless"),
-        )
-        if 100 * moves["restless"] <= graph["products"]:
+    for seed in range(max_passes if products else 0):
+        labels = materialize(_move_products(edges, labels, total, seed))
+        if labels.where("restless").count() <= SETTLED_SHARE * products:
             break
 
     neighbours = labels.select(F.col("sku_id").alias("target"), F.col("community").alias("theirs"))

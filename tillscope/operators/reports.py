@@ -22,10 +22,10 @@ def segment_summary(lines: DataFrame, as_of: datetime | None) -> DataFrame:
     """Customers, mean check, revenue and margin of each segment in each primary store."""
     past = F.col("transaction_datetime") <= at(as_of)
     totals = customers.customer_totals(
-        customers.as_sales(lines),
+        lines,
         as_of,
-        revenue=F.when(past, F.col("sku_summ_paid")),
-        cost=F.when(past, facts.line_cost()),
+        revenue=F.when(past, F.col("line_paid")),
+        cost=F.when(past, F.col("line_cost")),
     )
     store_size = F.sum("customers").over(Window.partitionBy("customer_primary_store"))
     return (
@@ -85,14 +85,12 @@ def margin_rollup(lines: DataFrame) -> DataFrame:
     A receipt has one month and one store, so only the group level needs its own first stage.
     """
     month, store, group = "month_start", "transaction_store_id", "group_id"
-    sums = [F.sum(name).alias(name) for name in ("sku_summ_paid", "sku_discount", "cost")]
+    sums = [F.sum(name).alias(name) for name in ("line_paid", "line_discount", "line_cost")]
     receipt = ["customer_id", "transaction_id", month, store]
     grain = F.col("grain")
     grains = F.when(F.col(group).isNull(), F.lit(["store", "month", "total"]))
     return (
-        lines.withColumns(
-            {month: month_start(F.col("transaction_datetime")), "cost": facts.line_cost()}
-        )
+        lines.withColumn(month, month_start(F.col("transaction_datetime")))
         .groupingSets([[*receipt, group], receipt], *receipt, group)
         .agg(*sums)
         .withColumn("grain", F.explode(grains.otherwise(F.lit(["group"]))))
@@ -107,9 +105,9 @@ def margin_rollup(lines: DataFrame) -> DataFrame:
             month,
             store,
             group,
-            F.col("sku_summ_paid").cast(AMOUNT_SUM).alias("revenue"),
-            F.col("sku_discount").cast(AMOUNT_SUM).alias("discount_total"),
-            minus_cost(F.col("sku_summ_paid"), F.col("cost")).alias("margin"),
+            F.col("line_paid").cast(AMOUNT_SUM).alias("revenue"),
+            F.col("line_discount").cast(AMOUNT_SUM).alias("discount_total"),
+            minus_cost(F.col("line_paid"), F.col("line_cost")).alias("margin"),
             "receipts",
             "customers",
         )
@@ -132,10 +130,10 @@ def sku_abc_classes(lines: DataFrame, as_of: datetime | None) -> DataFrame:
         abc_class = abc_class.when(100 * F.col("ahead") < percent * F.col("whole"), name)
     return (
         lines.where(F.col("transaction_datetime") <= at(as_of))
-        .groupBy("transaction_store_id", "sku_id")
-        .agg(F.sum(facts.line_margin()).alias("margin"))
+        .groupBy(facts.LISTING)
+        .agg(facts.total_margin().alias("margin"))
         .withColumns({"ahead": F.zeroifnull(ahead).cast(narrow), "whole": whole.cast(narrow)})
-        .select("transaction_store_id", "sku_id", margin, abc_class.otherwise("C").alias("abc_class"))
+        .select(*facts.LISTING, margin, abc_class.otherwise("C").alias("abc_class"))
     )
 
 

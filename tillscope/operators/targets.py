@@ -79,8 +79,9 @@ def check_totals_by_quantity(sales: DataFrame, count: int) -> DataFrame:
         counted = with_totals_before(
             materialize(receipts),
             "customer_id",
-            RECEIPT_ORDER,
+            "transaction_datetime",
             {"newer_lines": lines},
+            tie_break="transaction_id",
             newest_first=True,
         )
     kept = counted.withColumn("line_count", F.least(lines, wanted - F.col("newer_lines")))

@@ -1,28 +1,28 @@
 """Running totals over time that cut a busy key into calendar days."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.times import day_number
+from tillscope.functions.times import day_number, seconds_between
+from tillscope.model import TIME
 
 
 def with_totals_before(
     rows: DataFrame,
     key: str,
-    order: Sequence[str],
+    time: str,
     totals: dict[str, Column],
+    tie_break: str | None = None,
     newest_first: bool = False,
 ) -> DataFrame:
-    """Add, for each measure in ``totals``, its sum over the key's strictly earlier rows.
+    """Add, for each measure in ``totals``, its sum over the key's earlier rows.
 
-    ``order`` starts with a timestamp column. Rows that tie in it do not count for each other.
+    Rows at one instant do not count for each other, unless a unique ``tie_break`` orders them.
     One window sums within a key's day and another over its daily totals, so no task sees more
     than one day of a key, or one row per calendar day. ``rows`` is read twice.
     """
     direction = F.desc if newest_first else F.asc
-    dated = rows.withColumn("_day", day_number(F.col(order[0])))
+    dated = rows.withColumn("_day", day_number(F.col(time)))
 
     earlier_days = (
         Window.partitionBy(key)
@@ -35,10 +35,16 @@ def with_totals_before(
         .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_days)) for name in totals})
     )
 
-    so_far = Window.partitionBy(key, "_day").orderBy(*map(direction, order))
-    peers = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    same_day = Window.partitionBy(key, "_day")
+    if tie_break:
+        in_order = same_day.orderBy(direction(time), direction(tie_break))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        seconds = seconds_between(F.col(time).cast("date").cast(TIME), F.col(time))
+        in_order = same_day.orderBy(direction((seconds * 1_000_000).cast("bigint")))
+        earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
     before = {
-        name: F.col(name) + (F.sum(measure).over(so_far) - F.sum(measure).over(peers))
+        name: F.col(name) + F.zeroifnull(F.sum(measure).over(earlier))
         for name, measure in totals.items()
     }
     return dated.join(openings, [key, "_day"]).withColumns(before).drop("_day")

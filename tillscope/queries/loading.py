@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope import application
 from tillscope.ingest import export
 from tillscope.ingest.refresh import Delivery, StoredHistory, StoredSegments
 from tillscope.ingest.upserts import CustomerRegister, PriceList
 from tillscope.ingest.warehouse import Warehouse
 from tillscope.model import CHECKS, ID, RECEIPTS, SKU
 from tillscope.plans.together import union_all
-from tillscope.queries import standard
 from tillscope.queries.standard import output_folder
+from tillscope.sources.batches import write_batch
 from tillscope.sources.dataset import Dataset, read_inbox
 from tillscope.sources.delimited import TAB, split_inbox
 
@@ -48,9 +47,14 @@ def import_with_quarantine(
 
 def export_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the receipts as tab-separated text; return the lines as read from the files."""
-    path = f"{output_folder(spark, output)}/{RECEIPTS.name}.tsv"
-    export.export_table(Dataset.from_parquet(spark, folder), RECEIPTS.name, path, TAB)
-    return spark.read.text(path).select(
+    data, name = Dataset.from_parquet(spark, folder), f"{RECEIPTS.name}.tsv"
+    written = write_batch(
+        spark,
+        output_folder(spark, output),
+        "export",
+        lambda path: export.export_table(data, RECEIPTS.name, f"{path}/{name}", TAB),
+    )
+    return spark.read.text(f"{written}/{name}").select(
         F.substring_index("value", TAB, 1).cast(ID).alias("transaction_id"),
         F.col("value").alias("text_line"),
     )
@@ -71,14 +75,6 @@ def export_dataset(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
-def files_to_offers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the tables as text, run the whole application on those files, and list all offers."""
-    output = output_folder(spark, output)
-    data = Dataset.from_parquet(spark, folder)
-    delivery = export.export_dataset(spark, data, f"{output}/delivery", extensions=["tsv"])
-    return application.run(spark, delivery, f"{output}/results", standard.CAMPAIGNS).all_offers()
-
-
 def price_listing_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the waiting price lines into the listings; return one price per store and product."""
     data = Dataset.from_parquet(spark, folder)

@@ -1,6 +1,6 @@
--- uses: files_to_offers
+-- uses: all_offers
 WITH cheapest AS (
-    SELECT * FROM files_to_offers
+    SELECT * FROM all_offers
     QUALIFY row_number() OVER (
         PARTITION BY customer_id, offer_type ORDER BY offer_discount_depth, subject
     ) = 1

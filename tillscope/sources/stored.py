@@ -13,6 +13,9 @@ from tillscope.sources.dataset import empty_frame
 INITIAL = "initial"
 _SNAPSHOT = "snapshot."
 
+# A table that is merged into, as by a stream, is compacted once it has more batches than this.
+MAX_LIVE_BATCHES = 200
+
 
 class StoredTable:
     """A folder of Parquet batches.
@@ -62,6 +65,8 @@ class StoredTable:
         elif name not in names:
             with staged(combine(parts)) as summary:
                 self.add(name, combine(summary.unionByName(self.lookup(summary))))
+            if len(self._live()) > MAX_LIVE_BATCHES:
+                self.compact()
 
     def read(self) -> DataFrame:
         """The current rows. Only the batches after the first are shuffled to find them."""

@@ -49,11 +49,11 @@ class LiveHistory(StreamJob):
         matched = self.data.replace(
             card_transactions=receipts, checks=new_lines.unionByName(released)
         )
-        parts = facts.sales_lines(matched).select(
+        parts = facts.merged_lines(matched).select(
             *facts.PURCHASE,
-            facts.line_cost().alias("group_cost"),
-            F.col("sku_summ").alias("group_summ"),
-            F.col("sku_summ_paid").alias("group_summ_paid"),
+            F.col("line_cost").alias("group_cost"),
+            F.col("line_value").alias("group_summ"),
+            F.col("line_paid").alias("group_summ_paid"),
         )
         self.history.merge(name, parts, _sum_history)
         self.early_lines.add(name, new_lines.join(receipts, "transaction_id", "left_anti"))
@@ -83,7 +83,7 @@ class LivePeriods(StreamJob):
         )
 
     def apply(self, name: str, batch: DataFrame) -> None:
-        lines = facts.sales_lines(self.data.replace(checks=batch))
+        lines = facts.merged_lines(self.data.replace(checks=batch))
         summaries = lines.groupBy(facts.PURCHASE).agg(*facts.discount_measures())
         with staged(summaries) as purchases:
             again = self.counted.read().join(purchases, HISTORY_KEY, "left_semi")
