@@ -43,6 +43,7 @@ NUDGES = [timedelta(0)] * 6 + [
     timedelta(hours=23),
 ]
 
+RARE_TABLES = ["groups_sku", "groups_sku", "date_of_analysis_formation", "Checks"]
 BAD_FIELDS = ["", "x", "1e3", "+1", " 1", "1.", ".5", "١", "9" * 19, "31.02.2022 1:00:00", "\\N"]
 
 
@@ -79,7 +80,8 @@ def _record(random: Random, table: str) -> tuple:
     if table == "personal_data":
         row = list(_customer(random, random.randrange(55, 85)))
         if random.random() < 0.15:
-            row[random.randrange(1, 5)] = random.choice(["anna", "McLee", "É" + "é" * 255, "1A", ""])
+            wrong = random.choice(["anna", "McLee", "É" + "é" * 255, "1A", ""])
+            row[random.randrange(1, 5)] = wrong
         return tuple(row)
     if table == "card_transactions":
         late = datetime(2022, 9, 29) + random.choice(NUDGES)
@@ -89,7 +91,11 @@ def _record(random: Random, table: str) -> tuple:
         "cards": (random.randrange(68, 100), random.randrange(40, 75)),
         "groups_sku": (random.randrange(7, 30), random.choice(["New", "🧃" * 255, "🧃" * 256])),
         "sku": (random.randrange(23, 50), "a\\tb", random.choice([None, *range(14)])),
-        "stores": (random.choice([None, *STORES * 3]), random.randrange(28), *random.choice(PRICES)),
+        "stores": (
+            random.choice([None, *STORES * 3]),
+            random.randrange(28),
+            *random.choice(PRICES),
+        ),
         "checks": _line(random, random.randrange(850, 960)),
         "date_of_analysis_formation": (random.choice([None, _time(random)]),),
         "Checks": (1, 2),
@@ -110,7 +116,7 @@ def _inbox(random: Random) -> list[tuple]:
     tables = ["personal_data", "cards", "sku", "stores", "checks", "card_transactions"] * 5
     lines = []
     for file_id in random.sample(range(-20, 900), 220):
-        table = random.choice([*tables, *["groups_sku"] * 2, "date_of_analysis_formation", "Checks"])
+        table = random.choice(tables + RARE_TABLES)
         separator = random.choice(["\t", ";", ",", "|", "^"])
         for _ in range(random.randint(1, 4)):
             fields = [_text(random, value) for value in _record(random, table)]

@@ -32,7 +32,9 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     """Amounts may be given as numbers or text, and times as ISO text."""
     return pa.table(
         {
-            field.name: pa.array([_typed(row[i], field.type) for row in rows], ARROW_TYPES[field.type])
+            field.name: pa.array(
+                [_typed(row[i], field.type) for row in rows], ARROW_TYPES[field.type]
+            )
             for i, field in enumerate(ALL_TABLES[name].fields)
         }
     )
@@ -48,7 +50,7 @@ def dataset(spark: SparkSession, **tables: list[tuple]) -> Dataset:
 
 def inbox_rows(*files: tuple[str, list[str]], separator: str = ";") -> list[tuple]:
     """Inbox rows for files given as a table name and its lines. Ids count up from 1."""
-    lines = [(number, table, text) for number, (table, texts) in enumerate(files, 1) for text in texts]
+    lines = [(n, table, text) for n, (table, texts) in enumerate(files, 1) for text in texts]
     return [
         (line_id, file_id, table, separator, datetime(2022, 10, 1), text)
         for line_id, (file_id, table, text) in enumerate(lines, 1)
@@ -95,7 +97,7 @@ class Shop:
         products = sorted({product for _, product in self.listings})
         return {
             # The contact details are made up for the tests.
-            "personal_data": [(c, "Ann", "Lee", "ann@shop.test", "+70000000000") for c in customers],
+            "personal_data": [(c, "Ann", "Lee", "a@shop.test", "+70000000000") for c in customers],
             "cards": [(customer, customer) for customer in customers],
             "groups_sku": [(product, f"Group {product}") for product in products],
             "sku": [(product, f"Product {product}", product) for product in products],

@@ -48,7 +48,8 @@ def test_a_pair_found_only_in_the_largest_baskets_is_kept(spark):
 
 @pytest.mark.parametrize("min_baskets, min_support", [(20, "0.002"), (1, "0.01"), (5000, "0")])
 def test_frequent_group_sets(spark, awkward, awkward_rows, min_baskets, min_support):
-    found = sets_of(awkward_rows["checks"], {sku: group for sku, _, group in awkward_rows["sku"]}.get)
+    group_of = {sku: group for sku, _, group in awkward_rows["sku"]}
+    found = sets_of(awkward_rows["checks"], group_of.get)
     counts = Counter(
         subset for items in found for size in range(2, 9) for subset in combinations(items, size)
     )
@@ -81,14 +82,20 @@ def test_communities_recover_planted_missions(spark):
     ]
     found = network.sku_communities(frame(spark, "checks", as_checks(contents))).collect()
     assert_same_rows(
-        [row[:3] for row in found], [(sku, mission[0], 12) for mission in missions for sku in mission]
+        [row[:3] for row in found],
+        [(sku, mission[0], 12) for mission in missions for sku in mission],
     )
     assert min(row.attachment for row in found) > 0.8
 
 
 @pytest.mark.parametrize(
     "job",
-    [mining.sku_pair_lift, mining.frequent_group_sets, mining.sku_copurchase_rank, mining.sku_communities],
+    [
+        mining.sku_pair_lift,
+        mining.frequent_group_sets,
+        mining.sku_copurchase_rank,
+        mining.sku_communities,
+    ],
 )
 def test_no_sales_give_no_patterns(spark, job, tmp_path):
     assert job(spark, write_tables(tmp_path, {})).isEmpty()

@@ -54,7 +54,8 @@ def test_customer_bands(spark, large):
     assert_same_rows(averages, defined_rows(large, "customer_average_check"))
     for band in ("customer_average_check_segment", "customer_frequency_segment"):
         truth = dict(defined_rows(large, band))
-        wrong = [key for key, name in estimates.select("customer_id", band).collect() if truth[key] != name]
+        estimated = dict(estimates.select("customer_id", band).collect())
+        wrong = [customer for customer in truth if estimated[customer] != truth[customer]]
         assert len(wrong) <= 0.01 * len(truth)
 
 
@@ -76,7 +77,8 @@ def test_group_overlap_beyond_the_exact_range_of_the_sketch(spark):
     customers = 600_000
     lines = (
         spark.range(customers)
-        .select(F.col("id").alias("customer_id"), F.explode(F.lit([1, 2, 3, 1000])).alias("group_id"))
+        .toDF("customer_id")
+        .withColumn("group_id", F.explode(F.lit([1, 2, 3, 1000])))
         .where("customer_id % group_id = 0")
         .withColumn("sku_amount", F.lit(1))
     )

@@ -26,7 +26,8 @@ UNIT = Decimal("0.0001")
 
 
 def evaluate(spark, schema: str, rows: list[tuple], expression) -> list:
-    columns = pa.table(list(map(list, zip(*rows))), [part.split()[0] for part in schema.split(", ")])
+    names = [part.split()[0] for part in schema.split(", ")]
+    columns = pa.table(list(map(list, zip(*rows))), names)
     return [row[0] for row in spark.createDataFrame(columns, schema).select(expression).collect()]
 
 
@@ -52,7 +53,8 @@ def test_steps_are_exact_on_and_beside_every_threshold(spark, steps):
 
 
 def test_sortable_ratio_separates_what_doubles_cannot(spark):
-    rows = [(Decimal(10**13), 3), (Decimal(7 * 10**21), 21 * 10**8), (7 * 10**21 + UNIT, 21 * 10**8)]
+    total, lines = Decimal(7 * 10**21), 21 * 10**8
+    rows = [(Decimal(10**13), 3), (total, lines), (total + UNIT, lines)]
     ratio = exact.sortable_ratio(F.col("total"), F.col("lines"))
     first, same, greater = evaluate(spark, "total decimal(38,4), lines bigint", rows, ratio)
     assert first == same < greater
@@ -152,13 +154,18 @@ def test_reading_fields(spark, field_type, readable, unreadable):
             ["A.b+c%d_e-f@x-y.z.TEST"],
             ["", "a@b", "a@b.c1", "a b@c.test", "я@c.test", "a@c.test\n", "a@@c.test", "@c.test"],
         ),
-        ("phone", ["+70000000001"], ["", "80000000001", "+7000000001", "+70000000001\n", "+7٠000000001"]),
+        (
+            "phone",
+            ["+70000000001"],
+            ["", "80000000001", "+7000000001", "+70000000001\n", "+7\u0660000000001"],
+        ),
         ("length", ["🧃" * 255], ["🧃" * 256, " " * 256]),
     ],
 )
 def test_value_rules(spark, rule, passing, failing):
     texts = [None, *passing, *failing]
-    broken = evaluate(spark, "text string", [(text,) for text in texts], BREAKS[rule](F.col("text")))
+    rows = [(text,) for text in texts]
+    broken = evaluate(spark, "text string", rows, BREAKS[rule](F.col("text")))
     assert [text for text, fails in zip(texts, broken) if fails] == failing
 
 
@@ -178,7 +185,9 @@ def test_an_empty_separator_splits_nothing(spark):
 
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(
-    names=st.lists(st.text("\\Ntn0134,;|§\t\n\r\b\f\v\0\"' é🧃", max_size=8), min_size=40, max_size=60),
+    names=st.lists(
+        st.text("\\Ntn0134,;|§\t\n\r\b\f\v\0\"' é🧃", max_size=8), min_size=40, max_size=60
+    ),
     separator=st.sampled_from("\t,;|§"),
 )
 def test_any_text_survives_export_and_import(spark, tmp_path_factory, names, separator):

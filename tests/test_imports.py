@@ -51,14 +51,15 @@ def test_lines_load_as_if_one_by_one(spark, tables, request, tmp_path):
     expected = database.import_lines(rows["import_lines"])
     assert {status for *_, status in expected} == STATUSES
 
-    statuses = run_with_stops(lambda: loading.import_with_quarantine(spark, folder, str(tmp_path)), 5)
+    output = str(tmp_path)
+    statuses = run_with_stops(lambda: loading.import_with_quarantine(spark, folder, output), 5)
     assert_same_rows(statuses, expected)
     warehouse = Warehouse(spark, str(tmp_path))
     assert_same_tables(warehouse, database)
     texts = {line[0]: line[-1] for line in rows["import_lines"]}
     assert_same_rows(
         warehouse.quarantine.read().select("line_id", "raw_line", "status"),
-        [(line_id, texts[line_id], status) for line_id, _, status in expected if status != "loaded"],
+        [(line, texts[line], status) for line, _, status in expected if status != "loaded"],
     )
 
 

@@ -46,7 +46,8 @@ def test_churn_model_beats_recency_and_any_constant(spark, medium):
     )
     rows = mining.churn_prediction(spark, medium).toPandas().merge(idle, validate="1:1")
     assert len(rows) == len(idle) and rows.churn_probability.between(0, 1).all()
-    assert area_under_curve(rows.churned, rows.churn_probability) > area_under_curve(rows.churned, rows.idle)
+    by_recency = area_under_curve(rows.churned, rows.idle)
+    assert area_under_curve(rows.churned, rows.churn_probability) > by_recency
     assert ((rows.churn_probability - rows.churned) ** 2).mean() < 0.6 * rows.churned.var()
 
 
@@ -121,13 +122,15 @@ def test_with_few_products_all_new_ones_are_recommended(spark, shard_products):
     rows = [(customer, sku, 2) for customer, skus in owned.items() for sku in skus]
     bought = spark.createDataFrame(rows, "customer_id long, sku_id long, times long")
     offered = recommendations.recommend(bought, shard_products=shard_products)
-    assert_same_rows(offered.select("customer_id", "sku_id"), [(2, 2), (2, 3), (2, 4), (3, 1), (3, 4)])
+    expected = [(2, 2), (2, 3), (2, 4), (3, 1), (3, 4)]
+    assert_same_rows(offered.select("customer_id", "sku_id"), expected)
 
 
 def test_demand_forecast_beats_repeating_the_last_week(spark, large):
     weekly = query(
         large,
-        "SELECT group_id, date_trunc('week', transaction_datetime) AS week, sum(sku_amount) AS amount "
+        "SELECT group_id, date_trunc('week', transaction_datetime) AS week, "
+        "sum(sku_amount) AS amount "
         "FROM checks JOIN card_transactions USING (transaction_id) JOIN sku USING (sku_id) "
         "WHERE sku_amount > 0 AND group_id IS NOT NULL GROUP BY ALL",
     ).pivot_table("amount", "group_id", "week", fill_value=0)
@@ -154,7 +157,8 @@ def test_later_lines_change_no_demand_forecast(spark, awkward):
 
 def test_clusters_are_tight_and_repeatable(spark, medium):
     scores = query(medium, definition("customers_view")).set_index("customer_id")[clusters.FEATURES]
-    rows = mining.customer_clusters(spark, medium).toPandas().set_index("customer_id").loc[scores.index]
+    rows = mining.customer_clusters(spark, medium).toPandas().set_index("customer_id")
+    rows = rows.loc[scores.index]
     logs = np.log1p(scores.clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(rows.cluster_id).mean()
@@ -183,7 +187,8 @@ def assert_good_matches(periods: pd.DataFrame, found: pd.DataFrame) -> None:
 
 @pytest.mark.parametrize("block", [48, 1024])
 def test_lookalikes(spark, medium, block):
-    periods = query(medium, definition("periods_view"))[["customer_id", "group_id", "group_purchase"]]
+    periods = query(medium, definition("periods_view"))
+    periods = periods[["customer_id", "group_id", "group_purchase"]]
     # A third of the customers get one and the same profile.
     alike = pd.DataFrame({"customer_id": range(-280, 0), "group_id": 1, "group_purchase": 2})
     periods = pd.concat([periods, alike])
@@ -237,6 +242,7 @@ def test_uplift_finds_who_responds_in_spite_of_promoted_bulk_goods(spark):
 )
 def test_models_cope_with_one_receipt_or_none(spark, tmp_path, job, expected):
     assert job(spark, write_tables(tmp_path / "none", {})).isEmpty()
-    rows = job(spark, write_tables(tmp_path / "one", Shop().sell(1, "2022-01-01").tables())).toPandas()
+    one_receipt = write_tables(tmp_path / "one", Shop().sell(1, "2022-01-01").tables())
+    rows = job(spark, one_receipt).toPandas()
     assert len(rows) == expected
     assert np.isfinite(rows.iloc[:, -1].astype(float)).all()

@@ -21,7 +21,7 @@ from tillscope.plans.running import with_totals_before
 @pytest.fixture(autouse=True)
 def many_partitions(settings):
     """Keep Spark from merging the small partitions, which would hide errors at their borders."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 7})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
 def test_positions_are_exact_when_most_scores_tie(spark):
@@ -38,7 +38,7 @@ def test_positions_are_exact_when_most_scores_tie(spark):
     second = {row: (position, len(by_b)) for position, row in enumerate(by_b, 1)}
     assert_same_rows(
         ranked,
-        [(*row, position, 500, *second.get(row, (None, None))) for position, row in enumerate(by_a, 1)],
+        [(*row, place, 500, *second.get(row, (None, None))) for place, row in enumerate(by_a, 1)],
     )
 
 
@@ -84,7 +84,7 @@ def test_each_row_gets_the_best_option_that_it_can_afford(spark):
         [F.asc("rank")],
     )
     affordable = {
-        (key, budget): [r for k, r, price in options if k == key and price is not None and price <= budget]
+        (key, budget): [r for k, r, p in options if k == key and p is not None and p <= budget]
         for key, budget in rows
     }
     assert_same_rows(joined.drop("price"), [(*row, min(r)) for row, r in affordable.items() if r])
@@ -105,7 +105,8 @@ def test_pair_counts(spark, tile_items, monkeypatch):
 def test_components_of_long_chains_stars_and_rings(spark):
     nodes = Random(0).sample(range(-(10**15), 10**15), 460)
     chain, star, ring = nodes[:400], nodes[400:450], nodes[450:]
-    edges = [*zip(chain, chain[1:]), *[(star[0], node) for node in star], *zip(ring, ring[1:] + ring)]
+    spokes = [(star[0], node) for node in star]
+    edges = [*zip(chain, chain[1:]), *spokes, *zip(ring, ring[1:] + ring)]
     labels = connected_components(spark.createDataFrame(edges * 2, "source long, target long"))
     members = defaultdict(list)
     for node, component in labels.collect():

@@ -54,7 +54,8 @@ def test_a_customer_who_buys_only_later_takes_a_place_but_gets_no_row(spark):
 
 
 def test_two_stores_at_one_instant(spark):
-    shop = Shop().sell(1, day(0), store=1).sell(1, day(5), store=9, lines=3).sell(1, day(5), store=4)
+    shop = Shop().sell(1, day(0), store=1)
+    shop.sell(1, day(5), store=9, lines=3).sell(1, day(5), store=4)
     chain = shop.analytics(spark)
     assert by_customer(chain.customers_view(), "customer_primary_store") == {1: 4}
     assert_same_rows(customers.recent_stores(chain.sales), [(1, 9, 3), (1, 4, 1)])
@@ -68,7 +69,8 @@ def test_a_pair_with_only_surcharges_has_no_period(spark):
 
 def test_only_pairs_with_two_times_a_discount_and_a_past_are_scored(spark):
     shop = Shop(day(10))
-    for customer, (first, last, discount) in enumerate([(10, 13, 5), (1, 1, 5), (1, 2, 0), (11, 12, 5)]):
+    histories = [(10, 13, 5), (1, 1, 5), (1, 2, 0), (11, 12, 5)]
+    for customer, (first, last, discount) in enumerate(histories):
         shop.sell(customer, day(first), discount=discount, lines=3).sell(customer, day(last))
     view = shop.analytics(spark).groups_view()
     assert_same_rows(
@@ -91,7 +93,8 @@ def test_reward_limits_are_strict_and_cross_selling_limits_are_not(spark):
     # The churn rate is 2, the discount share 50% and the stability 0.8.
     chain = Shop(day(19)).sell(1, day(0), discount=5).sell(1, day(9)).analytics(spark)
     chain = chain.stored(pairs=True)
-    assert [chain.reward(*limits, 100).count() for limits in [(2.1, 51), (2, 51), (2.1, 50)]] == [1, 0, 0]
+    assert chain.reward(2.1, 51, 100).count() == 1
+    assert chain.reward(2, 51, 100).count() == chain.reward(2.1, 50, 100).count() == 0
     assert chain.cross_sell_groups(1, 2, 0.8).count() == 1
     assert chain.cross_sell_groups(1, 2, 0.7999).count() == 0
 

@@ -67,7 +67,8 @@ def test_an_invalid_later_line_does_not_hide_a_valid_one(spark, tmp_path):
 
 def with_waiting_sales(folder: str) -> dict[str, list[tuple]]:
     tables = read_tables(folder)
-    tables["card_transactions"] += [row[:-1] for row in defined_rows(folder, "stream_import_receipts")]
+    receipts = defined_rows(folder, "stream_import_receipts")
+    tables["card_transactions"] += [row[:-1] for row in receipts]
     tables["checks"] += [row[1:] for row in defined_rows(folder, "import_table")]
     return tables
 
@@ -77,7 +78,9 @@ def test_refreshed_history_equals_a_rebuilt_one(spark, tables, request, tmp_path
     folder, store = request.getfixturevalue(tables), str(tmp_path / "store")
     before = {row[:4]: row for row in defined_rows(folder, "purchase_history")}
     after = defined_rows(write_tables(tmp_path, with_waiting_sales(folder)), "purchase_history")
-    outcomes = [{None: "inserted", row: "unchanged"}.get(before.get(row[:4]), "updated") for row in after]
+    outcomes = [
+        {None: "inserted", row: "unchanged"}.get(before.get(row[:4]), "updated") for row in after
+    ]
     assert len(set(outcomes)) == 3
 
     refreshed = run_with_stops(lambda: loading.purchase_history_refresh(spark, folder, store))

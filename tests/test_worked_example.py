@@ -17,7 +17,7 @@ def chain(spark):
     data = dataset(
         spark,
         # The people are made up for the test.
-        personal_data=[(n, "Ann", "Lee", f"ann{n}@shop.test", f"+7000000000{n}") for n in (1, 2, 3)],
+        personal_data=[(n, "Ann", "Lee", f"a{n}@shop.test", f"+7000000000{n}") for n in (1, 2, 3)],
         cards=[(1, 1), (2, 1), (3, 2)],
         groups_sku=[(1, "Tea"), (2, "Bread")],
         sku=[(10, "Green", 1), (11, "Black", 1), (20, "Rye", 2)],
@@ -72,7 +72,8 @@ def test_customers(chain):
 
 
 def test_groups(chain):
-    assert_same_rows(chain.groups_view(), [(1, 1, 3 / 4, 6 / 13, 5 / 13, 178, 2 / 3, 0.12, 548 / 600)])
+    scores = (3 / 4, 6 / 13, 5 / 13, 178, 2 / 3, 0.12, 548 / 600)
+    assert_same_rows(chain.groups_view(), [(1, 1, *scores)])
 
 
 def test_purchase_intervals(chain):
@@ -103,7 +104,7 @@ def test_a_margin_count_too_large_for_one_task_cuts_at_the_same_row(chain, monke
 @pytest.mark.parametrize(
     "margin_share, expected", [(50, [(1, "Tea", 15)]), (30.01, [(1, "Tea", 15)]), (30, []), (0, [])]
 )
-def test_the_discount_must_stay_strictly_below_its_share_of_the_margin(chain, margin_share, expected):
+def test_the_discount_stays_strictly_below_its_share_of_the_margin(chain, margin_share, expected):
     assert_same_rows(chain.reward(4, 80, margin_share), expected)
 
 
@@ -131,7 +132,8 @@ def test_check_offers(chain, call, target):
 
 
 @pytest.mark.parametrize(
-    "end, visits", [("13.02.2022 12:00:00", 3), ("18.02.2022 12:00:00", 5), ("19.01.2022 12:00", -1)]
+    "end, visits",
+    [("13.02.2022 12:00:00", 3), ("18.02.2022 12:00:00", 5), ("19.01.2022 12:00", -1)],
 )
 def test_half_a_visit_rounds_to_even(chain, end, visits):
     offers = chain.visit_offers("01.02.2022", end, 1, **LIMITS)
@@ -140,7 +142,13 @@ def test_half_a_visit_rounds_to_even(chain, end, visits):
 
 @pytest.mark.parametrize(
     "sku_share, margin_share, product",
-    [(80, 100, "Green"), (50, 100, "Black"), (30, 100, None), (80, 3750, "Green"), (80, 3751, "Black")],
+    [
+        (80, 100, "Green"),
+        (50, 100, "Black"),
+        (30, 100, None),
+        (80, 3750, "Green"),
+        (80, 3751, "Black"),
+    ],
 )
 def test_cross_sell_offers(chain, sku_share, margin_share, product):
     offers = chain.cross_sell_offers(1, 2, 0.7, sku_share, margin_share)

@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--separator", default=TAB)
     for subparser in (load, whole):
         subparser.add_argument("--extension", default="tsv")
-        subparser.add_argument("--suffix", default="", help="what follows a table's name in a file's")
+        subparser.add_argument("--suffix", default="", help="as in <table><suffix>.<extension>")
     return parser
 
 

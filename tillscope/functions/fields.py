@@ -61,7 +61,8 @@ def split_escaped(line: Column, separator: str) -> Column:
     """
     literals = (BACKSLASH, separator)
     pattern = BACKSLASH + separator
-    masked = _replace_all(line, {BACKSLASH + character: _octal(character) for character in literals})
+    masks = {BACKSLASH + character: _octal(character) for character in literals}
+    masked = _replace_all(line, masks)
     restore = {escaped: character for character, escaped in CONTROL_ESCAPES.items()}
     restore |= {_octal(character): character for character in reversed(literals)}
     unescaped = F.transform(

@@ -11,7 +11,7 @@ from tillscope.sources.dataset import Dataset
 
 
 def _key_owners(lines: DataFrame, table: Table, data: Dataset) -> DataFrame:
-    """Every key that the table will hold: whether it is ``stored``, or else which line brings it."""
+    """Every key that the table will hold: whether it is ``stored``, or which line brings it."""
     stored = data[table.name].select(F.col(table.key).alias("key_value"))
     fit = lines.where(F.col("key_value").isNotNull() & ~F.col("orphan"))
     return (

@@ -98,7 +98,7 @@ def fit_churn_risk(training: DataFrame) -> Column:
 def churn_prediction(
     receipts: DataFrame, as_of: datetime | None, horizon_days: int = 90
 ) -> DataFrame:
-    """Each customer's probability, at the cut-off, of no receipt in the horizon, and the outcome."""
+    """Each customer's probability of no receipt in the horizon, beside the outcome."""
     snapshots = materialize(customer_snapshots(receipts, as_of, horizon_days))
     risk = fit_churn_risk(snapshots.where(F.col("snapshot") > 1))
     return snapshots.where(F.col("snapshot") == 1).select(
@@ -127,7 +127,9 @@ def _median_multipliers(training: DataFrame) -> DataFrame:
     )
 
 
-def spend_forecast(receipts: DataFrame, as_of: datetime | None, horizon_days: int = 90) -> DataFrame:
+def spend_forecast(
+    receipts: DataFrame, as_of: datetime | None, horizon_days: int = 90
+) -> DataFrame:
     """Each customer's median spend in the horizon, as forecast at the cut-off, and the outcome.
 
     The forecast is the customer's usual spend per horizon, times what customers with a similar

@@ -37,9 +37,12 @@ SCORES_PER_STEP = 2_000_000
 SCORE_SCHEMA = "customer_id bigint, sku_id bigint, score double"
 
 
-def _sum_rows(index: np.ndarray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray, size: int):
+def _sum_rows(
+    index: np.ndarray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray, size: int
+) -> np.ndarray:
     """A sparse matrix times ``matrix``: entry ``i`` sums the weighted ``rows`` with that index."""
-    return np.column_stack([np.bincount(index, weights * column[rows], size) for column in matrix.T])
+    columns = [np.bincount(index, weights * column[rows], size) for column in matrix.T]
+    return np.column_stack(columns)
 
 
 @dataclass(frozen=True)
@@ -129,7 +132,9 @@ def _score_shard(histories: DataFrame, shard: DataFrame, count: int) -> DataFram
     return histories.mapInArrow(score, SCORE_SCHEMA)
 
 
-def recommend(bought: DataFrame, count: int = 10, shard_products: int = SHARD_PRODUCTS) -> DataFrame:
+def recommend(
+    bought: DataFrame, count: int = 10, shard_products: int = SHARD_PRODUCTS
+) -> DataFrame:
     """Each customer's best new products, from ``customer_id, sku_id, times`` rows."""
     # Buying a product again says less about a customer's taste than buying it at all.
     weight = F.sqrt("times")
@@ -150,7 +155,10 @@ def recommend(bought: DataFrame, count: int = 10, shard_products: int = SHARD_PR
     shard_of = F.pmod(F.xxhash64("sku_id"), F.lit(shards))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "sku_id")
     return (
-        union_all(_score_shard(histories, shares.where(shard_of == n), count) for n in range(shards))
+        union_all(
+            _score_shard(histories, shares.where(shard_of == shard), count)
+            for shard in range(shards)
+        )
         .select("customer_id", F.row_number().over(best).alias("sku_rank"), "sku_id", "score")
         .where(F.col("sku_rank") <= count)
     )

@@ -116,7 +116,8 @@ def offer_uplift(
 
     return (
         moments.withColumn("slope", _shrunk_slope(moments))
-        .withColumns({"response": slope / undiscounted, "base_value": F.col("value") * undiscounted})
+        .withColumn("response", slope / undiscounted)
+        .withColumn("base_value", F.col("value") * undiscounted)
         .withColumn("best", F.array_max(F.transform(F.lit(list(depths)), outcome)))
         .select(
             "customer_id",

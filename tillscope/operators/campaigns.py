@@ -111,7 +111,9 @@ def contact_list(
             "full",
         )
     )
-    contacts = personal_data.select("customer_id", "customer_primary_email", "customer_primary_phone")
+    contacts = personal_data.select(
+        "customer_id", "customer_primary_email", "customer_primary_phone"
+    )
     return contacts.join(offers, "customer_id")
 
 

@@ -65,7 +65,9 @@ def customer_monthly_churn(sales: DataFrame, as_of: datetime | None) -> DataFram
         sales.where(time < last_snapshot.cast(TIME))
         .groupBy("customer_id", month_start(time).alias("month"))
         .agg(
-            F.sum("line_count").alias("lines"), F.min(time).alias("first"), F.max(time).alias("last")
+            F.sum("line_count").alias("lines"),
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
         )
         .select(
             "customer_id",
@@ -111,7 +113,8 @@ def segment_migration(sales: DataFrame, as_of: datetime | None, span_days: int =
         ]
         scores[f"{name}_check"] = customers.check_score(total, lines)
         scores[f"{name}_frequency"] = customers.frequency_score(first, last, lines)
-        _, churn = customers.churn(seconds_between(last, moment), seconds_between(first, last), lines)
+        idle, span = seconds_between(last, moment), seconds_between(first, last)
+        _, churn = customers.churn(idle, span, lines)
         segment = customers.segment_number(
             customers.ranked_band(customers.CHECK_BANDS, f"{name}_check"),
             customers.ranked_band(customers.FREQUENCY_BANDS, f"{name}_frequency"),

@@ -116,7 +116,7 @@ def _move_products(edges: DataFrame, labels: DataFrame, total: int, seed: int) -
 def sku_communities(
     checks: DataFrame, min_baskets: int = 3, min_lift: float = 2.0, max_passes: int = 20
 ) -> DataFrame:
-    """Communities of products that are bought together clearly more often than chance would have it.
+    """Communities of products that are bought together clearly more often than by chance.
 
     Products are linked if they share ``min_baskets`` baskets with a lift of ``min_lift``, and the
     communities grow by label propagation that maximises modularity (Barber and Clark, 2009).

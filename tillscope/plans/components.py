@@ -45,7 +45,8 @@ def _representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     names = mapping.select(F.col("node").alias(column), F.col("component").alias("_new"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+    joined = rows.join(names, column, "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

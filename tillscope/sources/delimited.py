@@ -71,7 +71,7 @@ def parse(lines: DataFrame, table: Table) -> DataFrame:
     An unreadable field becomes null.
     """
     texts = {name: field_text(table, name) for name in table.columns}
-    values = {field.name: fields.read_field(texts[field.name], field.type) for field in table.fields}
+    values = {f.name: fields.read_field(texts[f.name], f.type) for f in table.fields}
     unreadable = [F.col(name).isNull() & text.isNotNull() for name, text in texts.items()]
     error = F.coalesce(
         F.when(F.size("fields") != len(table.fields), "field_count"),

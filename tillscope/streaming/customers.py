@@ -146,7 +146,9 @@ class CheckOfferHits(StreamJob):
         self.as_of = as_of
         self.coefficient = fraction(coefficient)
         self.hits = StoredTable(spark, f"{folder}/offer_hits", HITS_SCHEMA, ["customer_id"])
-        targets = offers.select("customer_id", "required_check_measure", "check_total", "line_count")
+        targets = offers.select(
+            "customer_id", "required_check_measure", "check_total", "line_count"
+        )
         self.card_targets = materialize(targets.distinct().join(cards, "customer_id"))
 
     def apply(self, name: str, batch: DataFrame) -> None:

@@ -44,7 +44,8 @@ class StreamJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(lambda batch, number: self.apply(f"stream{number}", batch)).start()
+        writer = writer.foreachBatch(lambda batch, number: self.apply(f"stream{number}", batch))
+        return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
