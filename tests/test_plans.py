@@ -62,7 +62,7 @@ def test_running_totals_leave_out_ties(spark, newest_first):
         "key",
         "time",
         {"before": F.col("amount")},
-        newest_first,
+        newest_first=newest_first,
     )
 
     def before(key, time):

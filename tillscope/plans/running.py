@@ -12,6 +12,7 @@ def with_totals_before(
     key: str,
     time: str,
     totals: dict[str, Column],
+    *,
     tie_break: str | None = None,
     newest_first: bool = False,
 ) -> DataFrame:
