@@ -46,10 +46,15 @@ class Analytics:
             return Analytics(self.data, self.purchases, materialize(self.pairs))
         return self
 
+    @cached_property
+    def _whole_tables(self) -> Dataset:
+        # Spark overrates the size of the joined receipts, and would broadcast the lines instead.
+        return self.data.replace(checks=self.data["checks"].hint("merge"))
+
     @cached_property
     def lines(self) -> DataFrame:
         """One row per receipt line, weighted by the sales lines that it gives."""
-        return facts.merged_lines(self.data)
+        return facts.merged_lines(self._whole_tables)
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -86,7 +91,7 @@ class Analytics:
 
     def sales_lines(self) -> DataFrame:
         """Each receipt line with its customer, product group, prices and the analysis time."""
-        return facts.sales_lines(self.data)
+        return facts.sales_lines(self._whole_tables)
 
     def purchase_history(self) -> DataFrame:
         """Cost, list value and amount paid per receipt and product group."""

@@ -1,5 +1,8 @@
 """Spark settings that the jobs are designed for."""
 
+import os
+import re
+
 from pyspark.sql import SparkSession
 
 # One card, product or store can hold a large share of all rows. Adaptive execution splits such
@@ -14,7 +17,20 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Many jobs share stages, whose generated code is then compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# For one machine and tables of megabytes: split small files over all cores, keep buffers small,
+# and broadcast on measured sizes rather than on those of compressed files.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
 
@@ -30,7 +46,10 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, it is the one given to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillscope")
+    builder = SparkSession.builder.appName("tillscope").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
+    if local := re.fullmatch(r"local\[(\d+|\*)\]", master or ""):
+        cores = os.cpu_count() if local[1] == "*" else local[1]
+        builder = builder.config(map=LOCAL_SETTINGS).config("spark.sql.shuffle.partitions", cores)
+    return configure(builder.config(map=settings or {}).getOrCreate())
