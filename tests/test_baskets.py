@@ -80,12 +80,13 @@ def test_communities_recover_planted_missions(spark):
         [bag, *random.sample(random.choice(missions), 4), random.choice(random.choice(missions))]
         for _ in range(1500)
     ]
-    found = network.sku_communities(frame(spark, "checks", as_checks(contents))).collect()
-    assert_same_rows(
-        [row[:3] for row in found],
-        [(sku, mission[0], 12) for mission in missions for sku in mission],
-    )
-    assert min(row.attachment for row in found) > 0.8
+    stocktaking = [bag, *[sku for mission in missions for sku in mission]]
+    checks = frame(spark, "checks", as_checks([*contents, stocktaking, [777]]))
+    found = {row.sku_id: row for row in network.sku_communities(checks, large=20).collect()}
+    assert set(found) == set(stocktaking)
+    for mission in missions:
+        assert {found[sku].community_id for sku in mission} == {mission[0]}
+        assert all(found[sku].community_size in (12, 13) and found[sku].lift > 2 for sku in mission)
 
 
 @pytest.mark.parametrize(

@@ -17,6 +17,16 @@ PATTERNS = {
     TIME: rf"\A{_DATE} {_CLOCK}\z",
 }
 
+# Narrower forms that are always in range: short numbers, and days that every month has.
+_SAFE_DAY_FIRST = r"(?:0?[1-9]|1[0-9]|2[0-8])\.(?:0?[1-9]|1[0-2])\." + _YEAR
+_SAFE_YEAR_FIRST = _YEAR + r"-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+_SAFE_PATTERNS = {
+    ID: r"-?[0-9]{1,18}",
+    AMOUNT: r"-?[0-9]{1,13}(?:\.[0-9]+)?",
+    TIME: rf"(?:{_SAFE_DAY_FIRST}|{_SAFE_YEAR_FIRST}) {_CLOCK}",
+    TEXT: r"[^\t]*",
+}
+
 # Backslash escapes for control characters, as in the text dumps of SQL databases.
 CONTROL_ESCAPES = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\v": r"\v", "\f": r"\f", "\r": r"\r"}
 
@@ -51,7 +61,8 @@ def split_plain(line: Column, separator: Column) -> Column:
     """The fields of a line without escapes, with ``\\N`` as null. The separator is literal."""
     pattern = F.regexp_replace(separator, r"[^A-Za-z0-9]", r"\\$0")
     fields = F.when(separator == "", F.array(line)).otherwise(F.split(line, pattern))
-    return F.transform(fields, lambda field: F.when(field != NULL_FIELD, field))
+    with_nulls = F.transform(fields, lambda field: F.when(field != NULL_FIELD, field))
+    return F.when(line.contains(NULL_FIELD), with_nulls).otherwise(fields)
 
 
 def split_escaped(line: Column, separator: str) -> Column:
@@ -86,6 +97,15 @@ def read_field(text: Column, field_type: str) -> Column:
     return F.when(text.rlike(PATTERNS[field_type]), convert(text, field_type))
 
 
+def surely_readable(texts: Column, field_types: list[str]) -> Column:
+    """Whether the right number of fields is readable at a glance, with one match for all of them.
+
+    False says only that the fields need a closer look.
+    """
+    pattern = "\t".join(_SAFE_PATTERNS[field_type] for field_type in field_types)
+    return F.array_join(texts, "\t", NULL_FIELD).rlike(rf"\A{pattern}\z")
+
+
 def write_field(value: Column, field_type: str, separator: str) -> Column:
     """The text of a value. Times are year first, and amounts keep all their places."""
     text = escape(value, separator) if field_type == TEXT else value.cast("string")

@@ -42,9 +42,13 @@ def with_format_errors(lines: DataFrame) -> DataFrame:
             ]
         )
 
-    types = per_table(lambda table: F.lit([field.type for field in table.fields]))
+    types = per_table(lambda table: F.lit(table.types))
     names = per_table(lambda table: F.lit(table.columns))
-    first_bad = F.array_position(F.zip_with("fields", types, is_unreadable), True).cast("int")
+    all_good = per_table(lambda table: fields.surely_readable(F.col("fields"), table.types))
+    first_bad = F.when(all_good, 0).otherwise(
+        F.array_position(F.zip_with("fields", types, is_unreadable), True).cast("int")
+    )
+    width = per_table(lambda table: F.lit(len(table.fields)))
     error = (
         F.when(F.col("_width").isNull(), "unknown_table")
         .when(F.size("fields") != F.col("_width"), "field_count")
@@ -52,7 +56,7 @@ def with_format_errors(lines: DataFrame) -> DataFrame:
     )
     bad_column = F.when(F.col("format_error") == "bad_value", F.get(names, F.col("_first_bad") - 1))
     return (
-        evaluate_once(lines, _first_bad=first_bad, _width=F.array_size(types))
+        evaluate_once(lines, _first_bad=first_bad, _width=width)
         .withColumn("format_error", error)
         .withColumn("bad_column", bad_column)
         .drop("_first_bad", "_width")

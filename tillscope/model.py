@@ -48,6 +48,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def types(self) -> list[str]:
+        return [field.type for field in self.fields]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

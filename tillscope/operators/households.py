@@ -39,7 +39,7 @@ def customer_households(
     spend = receipts.groupBy("customer_id").agg(F.sum("transaction_summ").alias("spend"))
     members = materialize(
         personal_data.select("customer_id")
-        .join(labels.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .join(labels.toDF("customer_id", "component"), "customer_id", "left")
         .join(spend, "customer_id", "left")
         .withColumn("component", F.coalesce("component", "customer_id"))
     )

@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.baskets import baskets_of, sku_pair_lift
+from tillscope.operators.baskets import baskets_of
+from tillscope.plans.communities import find_communities
 from tillscope.plans.cooccurrence import TILE_ITEMS, pair_counts
+from tillscope.plans.graphs import both_ways, renamed
 from tillscope.plans.lineage import materialize
 from tillscope.plans.linear import solve_symmetric
 
-# Communities are final once no more than this share of the products would rather move.
-SETTLED_SHARE = 0.02
 
+def _basket_graph(checks: DataFrame, large: int) -> tuple[DataFrame, DataFrame]:
+    """The edges from baskets of up to ``large`` products, and the contents of all baskets.
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Directed ``source, target, weight`` edges from three columns that list each pair once."""
-    one, other, weight = map(F.col, pairs.columns)
-    ends = [F.struct(a.alias("source"), b.alias("target")) for a, b in ((one, other), (other, one))]
-    return pairs.select(F.inline(F.array(*ends)), weight.alias("weight"))
+    An edge's weight is the number of those baskets that hold both of its products.
+    """
+    size = F.col("size")
+    baskets = materialize(baskets_of(checks).withColumn("size", F.size("items")).where(size > 1))
+    pairs = pair_counts(baskets.where(size <= large)).toDF("source", "target", "weight")
+    contents = baskets.select("transaction_id", size, F.explode("items").alias("sku_id"))
+    return materialize(both_ways(pairs)), contents
 
 
 def _partner_counts(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -55,9 +59,7 @@ def copurchase_rank(
     ``large`` products is never multiplied out: it sums its members and hands the sum to each.
     """
     size = F.col("size")
-    baskets = materialize(baskets_of(checks).withColumn("size", F.size("items")).where(size > 1))
-    edges = materialize(_both_ways(pair_counts(baskets.where(size <= large))))
-    contents = baskets.select("transaction_id", size, F.explode("items").alias("sku_id"))
+    edges, contents = _basket_graph(checks, large)
     members = contents.where(size > large).drop("size")
     has_large_baskets = not members.isEmpty()
 
@@ -86,73 +88,39 @@ def copurchase_rank(
     )
 
 
-def _move_products(edges: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
-    """Let about half of the products join the neighbouring community that raises modularity most.
-
-    If all moved at once, two neighbours could swap communities for ever.
-    """
-    community, strength = F.col("community"), F.col("strength")
-    volume = F.sum(strength).over(Window.partitionBy(community))
-    placed = labels.select("sku_id", community, strength, volume.alias("volume"))
-    offers = (
-        edges.join(placed.select(F.col("sku_id").alias("target"), community, "volume"), "target")
-        .groupBy(F.col("source").alias("sku_id"), community.alias("candidate"), "volume")
-        .agg(F.sum("weight").alias("link"))
-        .join(labels, "sku_id")
-    )
-    is_own = F.col("candidate") == community
-    others = F.col("volume") - F.when(is_own, strength).otherwise(0)
-    gain = F.col("link") - strength / total * others
-    best = F.max_by("candidate", F.struct(gain, is_own, F.bitwise_not("candidate")))
-    may_move = F.xxhash64(F.lit(seed), "sku_id") > 0
-    return offers.groupBy("sku_id", community, strength).agg(best.alias("best")).select(
-        "sku_id",
-        F.when(may_move, F.col("best")).otherwise(community).alias("community"),
-        strength,
-        (F.col("best") != community).alias("restless"),
-    )
-
-
 def sku_communities(
-    checks: DataFrame, min_baskets: int = 3, min_lift: float = 2.0, max_passes: int = 20
+    checks: DataFrame, levels: int = 3, resolution: float = 1.0, large: int = TILE_ITEMS
 ) -> DataFrame:
-    """Communities of products that are bought together clearly more often than by chance.
+    """Communities of products that share more baskets than their popularity would explain.
 
-    Products are linked if they share ``min_baskets`` baskets with a lift of ``min_lift``, and the
-    communities grow by label propagation that maximises modularity (Barber and Clark, 2009).
-    ``community_id`` is the lowest product in it, and ``attachment`` is the share of a product's
-    link weight that stays inside. Products without a link are left out.
+    One row per product that was ever bought with another. ``community_id`` is the community's
+    lowest product. ``attachment`` is the share of the product's links that stay inside, and
+    ``lift`` is that share over what chance would give. A basket with more than ``large``
+    products joins the graph as one node with a link to each of them.
     """
-    links = sku_pair_lift(checks, min_baskets).where(F.col("lift") >= min_lift)
-    directed = materialize(_both_ways(links.select("sku_a", "sku_b", "baskets")))
-    labels = materialize(
-        directed.groupBy(F.col("source").alias("sku_id"))
-        .agg(F.sum("weight").alias("strength"))
-        .withColumn("community", F.col("sku_id"))
+    edges, contents = _basket_graph(checks, large)
+    spokes = contents.where(F.col("size") > large).select(
+        F.xxhash64("transaction_id").alias("source"),
+        F.col("sku_id").alias("target"),
+        F.lit(1).alias("weight"),
     )
-    products, total = labels.agg(F.count("*"), F.sum("strength")).head()
-
-    # A weightless loop keeps a product's own community among its candidates.
-    loops = labels.select(F.col("sku_id").alias("source"), F.col("sku_id").alias("target"))
-    edges = directed.unionByName(loops.withColumn("weight", F.lit(0)))
-    for seed in range(max_passes if products else 0):
-        labels = materialize(_move_products(edges, labels, total, seed))
-        if labels.where("restless").count() <= SETTLED_SHARE * products:
-            break
-
-    neighbours = labels.select(F.col("sku_id").alias("target"), F.col("community").alias("theirs"))
-    inside = F.sum(F.when(F.col("theirs") == F.col("community"), F.col("weight")))
-    same_community = Window.partitionBy("community")
+    graph = materialize(edges.unionByName(both_ways(spokes)))
+    labels = find_communities(graph, levels, resolution)
+
+    inside = F.sum(F.when(F.col("target") == F.col("label"), F.col("weight")).otherwise(0))
+    community = Window.partitionBy("label")
+    by_chance = F.sum("strength").over(community) / graph.agg(F.sum("weight")).head()[0]
     return (
-        edges.withColumnRenamed("source", "sku_id")
-        .join(neighbours, "target")
-        .join(labels, "sku_id")
-        .groupBy("sku_id", "community")
-        .agg((inside / F.sum("weight")).alias("attachment"))
+        renamed(graph, "target", labels)
+        .join(labels.withColumnRenamed("node", "source"), "source")
+        .groupBy("source", "label")
+        .agg(F.sum("weight").alias("strength"), (inside / F.sum("weight")).alias("attachment"))
+        .join(spokes.select("source").distinct(), "source", "left_anti")
         .select(
-            "sku_id",
-            F.min("sku_id").over(same_community).alias("community_id"),
-            F.count("*").over(same_community).alias("community_size"),
+            F.col("source").alias("sku_id"),
+            F.min("source").over(community).alias("community_id"),
+            F.count("*").over(community).alias("community_size"),
             "attachment",
+            (F.col("attachment") / by_chance).alias("lift"),
         )
     )

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.plans.graphs import both_ways, renamed
 from tillscope.plans.lineage import materialize
 
 
@@ -40,40 +41,31 @@ def _representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     sources, targets = np.split(np.argsort(by_priority)[numbers], 2)
     nodes, own = nodes[by_priority], np.unique(sources)
     root = _lowest_connected(len(nodes), sources, targets)
-    yield pa.record_batch({"node": nodes[own], "component": nodes[root[own]]})
-
-
-def _renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    names = mapping.select(F.col("node").alias(column), F.col("component").alias("_new"))
-    joined = rows.join(names, column, "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+    yield pa.record_batch({"node": nodes[own], "label": nodes[root[own]]})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``node`` that a ``source``-``target`` edge links to another.
+    """A ``label`` for each ``node`` that a ``source``-``target`` edge links to another.
 
     The label is one of the component's nodes.
     """
     source, target = F.col("source"), F.col("target")
-    both_ways = F.array(
-        F.struct(source, target), F.struct(target.alias("source"), source.alias("target"))
-    )
     edges = materialize(edges.select(source, target).where(source != target))
     mappings = []
     while not edges.isEmpty():
         seed = F.lit(len(mappings))
         mapping = materialize(
-            edges.select(F.inline(both_ways))
+            both_ways(edges)
             .repartition("source")
             .withColumns({f"{end}_priority": F.xxhash64(seed, end) for end in ("source", "target")})
-            .mapInArrow(_representatives, "node bigint, component bigint")
+            .mapInArrow(_representatives, "node bigint, label bigint")
         )
         mappings.append(mapping)
-        contracted = _renamed(_renamed(edges, "source", mapping), "target", mapping)
+        contracted = renamed(renamed(edges, "source", mapping), "target", mapping)
         edges = materialize(contracted.where(source != target).distinct())
 
     # Compose from the smallest mapping outward, so that the largest is joined only once.
-    labels = edges.select(source.alias("node"), target.alias("component")).limit(0)
+    labels = edges.select(source.alias("node"), target.alias("label")).limit(0)
     for mapping in reversed(mappings):
-        labels = _renamed(mapping, "component", labels)
-    return labels.select("node", "component")
+        labels = renamed(mapping, "label", labels)
+    return labels
