@@ -116,6 +116,12 @@ def test_command_line_lists_and_runs_jobs(spark, small, capsys):
     assert "|sku_id|sku_max_margin|" in capsys.readouterr().out
 
 
+def test_command_line_calls_a_function_with_parameters(spark, small, tmp_path):
+    saved, parameters = str(tmp_path / "saved"), ["1.1.2022", "2022-09-01", "coefficient=1.3"]
+    cli.main(["--save", saved, "call", small, "check_target_by_period", *parameters])
+    assert_same_rows(spark.read.parquet(saved), defined_rows(small, "check_target_by_period"))
+
+
 def test_campaigns_from_a_file(tmp_path):
     path = tmp_path / "campaigns.json"
     path.write_text(json.dumps({"check": {"method": 2, "count": 5, "coefficient": 1.1}}))

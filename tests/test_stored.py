@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.stopping import Stopped, run_until_stopped
+from tillscope.sources import stored
 from tillscope.sources.stored import StoredTable
 
 SCHEMA = "key bigint, value bigint"
@@ -82,6 +83,14 @@ def test_compacting_keeps_the_rows_and_the_record_of_batches(keyed, rows):
     assert_same_rows(keyed.read(), [(1, 2), (2, 1)])
 
 
+def test_a_long_series_of_updates_is_compacted(keyed, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_BATCHES", 2)
+    for value in range(3):
+        keyed.add(f"update{value}", rows((1, value)))
+    assert all("snapshot" in file for file in keyed.read().inputFiles())
+    assert_same_rows(keyed.read(), [(1, 2)])
+
+
 def test_a_batch_name_cannot_leave_the_folder(keyed, rows):
     with pytest.raises(ValueError):
         keyed.add("../elsewhere", rows((1, 1)))

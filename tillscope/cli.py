@@ -44,6 +44,15 @@ JOB_MODULES = (
     mining,
     streams,
 )
+FUNCTIONS = (
+    "group_margin",
+    "reward",
+    "check_target_by_period",
+    "check_target_by_quantity",
+    "check_offers",
+    "visit_offers",
+    "cross_sell_offers",
+)
 CAMPAIGN_TYPES = {"check": CheckCampaign, "visit": VisitCampaign, "cross_sell": CrossSellCampaign}
 
 
@@ -112,6 +121,22 @@ def _offers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return results.all_offers()
 
 
+def _parameter(text: str) -> object:
+    """A number or null if the text is one, else the text itself."""
+    try:
+        return json.loads(text, parse_float=Decimal)
+    except json.JSONDecodeError:
+        return text
+
+
+def _call(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    given = [text.rpartition("=") for text in options.parameters]
+    positional = [_parameter(value) for name, _, value in given if not name]
+    named = {name: _parameter(value) for name, _, value in given if name}
+    chain = Analytics(_open_tables(spark, options.tables))
+    return getattr(chain, options.function)(*positional, **named)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     Analytics(_open_tables(spark, options.tables)).register_all()
     return spark.sql(options.statement)
@@ -151,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("output")
     whole.add_argument("--campaigns", help="a JSON file with the offer parameters")
 
+    call = command("call", _call, "call a margin, reward, target or offer function")
+    call.add_argument("tables", **tables)
+    call.add_argument("function", choices=FUNCTIONS)
+    call.add_argument("parameters", nargs="*", help="values in order, or name=value")
+
     query = command("sql", _sql, "query the eight tables and five views")
     query.add_argument("tables", **tables)
     query.add_argument("statement")

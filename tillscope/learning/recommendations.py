@@ -34,6 +34,8 @@ SHARD_PRODUCTS = 100_000
 # A task scores about this many combinations of customer and product at a time.
 SCORES_PER_STEP = 2_000_000
 
+TICKS_PER_SCORE = 1e9
+
 SCORE_SCHEMA = "customer_id bigint, sku_id bigint, score double"
 
 
@@ -80,12 +82,15 @@ class _Model:
         tastes = self._tastes(owner, place, weights, totals)
         scores = self.shares + tastes @ (self.loadings.T * np.sqrt(self.shares))
         scores[owner, place] = -np.inf
-        rows, columns = best_columns(scores, count)
+
+        # Rounding hides the order in which sums were taken; ties go to the lowest product id.
+        ticks = np.rint(scores * TICKS_PER_SCORE)
+        rows, columns = best_columns(ticks - np.linspace(0, 0.5, len(self.products)), count)
         return pa.record_batch(
             {
                 "customer_id": customers["customer_id"].to_numpy()[rows],
                 "sku_id": self.products[columns],
-                "score": scores[rows, columns].round(12),
+                "score": ticks[rows, columns] / TICKS_PER_SCORE,
             }
         )
 

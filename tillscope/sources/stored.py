@@ -13,7 +13,7 @@ from tillscope.sources.dataset import empty_frame
 INITIAL = "initial"
 _SNAPSHOT = "snapshot."
 
-# A table that is merged into, as by a stream, is compacted once it has more batches than this.
+# A keyed table is compacted once readers have to combine more batches than this.
 MAX_LIVE_BATCHES = 200
 
 
@@ -48,6 +48,8 @@ class StoredTable:
         """Write ``rows`` as the batch ``name``, unless that has been done."""
         if not self.has(name):
             self._write(name, rows)
+            if self.key and len(self._live()) > MAX_LIVE_BATCHES:
+                self.compact()
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Like ``add``, but the rows take the place of all earlier ones."""
@@ -65,8 +67,6 @@ class StoredTable:
         elif name not in names:
             with staged(combine(parts)) as summary:
                 self.add(name, combine(summary.unionByName(self.lookup(summary))))
-            if len(self._live()) > MAX_LIVE_BATCHES:
-                self.compact()
 
     def read(self) -> DataFrame:
         """The current rows. Only the batches after the first are shuffled to find them."""

@@ -41,33 +41,36 @@ class LiveHistory(StreamJob):
     def apply(self, name: str, batch: DataFrame) -> None:
         new_receipts = batch.where("is_receipt").select(RECEIPTS.columns)
         new_lines = batch.where(~F.col("is_receipt")).select(CHECKS.columns)
-        line_ids = new_lines.select("transaction_id").distinct()
-        receipts = new_receipts.unionByName(
-            self.receipts.read().join(line_ids, "transaction_id", "left_semi")
-        )
-        released = self.early_lines.read().join(new_receipts, "transaction_id", "left_semi")
+        with staged(new_lines.join(new_receipts, RECEIPTS.key, "left_anti")) as strays:
+            # Only lines that come without their receipt need anything from the stored tables.
+            stray_ids = strays.select(RECEIPTS.key).distinct()
+            with staged(self.receipts.read().join(stray_ids, RECEIPTS.key, "left_semi")) as found:
+                self.history.add(name, self._changed_rows(new_receipts, found, new_lines))
+                self.early_lines.add(name, strays.join(found, RECEIPTS.key, "left_anti"))
+        self.receipts.add(name, new_receipts)
+
+    def _changed_rows(
+        self, new_receipts: DataFrame, old_receipts: DataFrame, new_lines: DataFrame
+    ) -> DataFrame:
+        released = self.early_lines.read().join(new_receipts, RECEIPTS.key, "left_semi")
         matched = self.data.replace(
-            card_transactions=receipts, checks=new_lines.unionByName(released)
+            card_transactions=new_receipts.unionByName(old_receipts),
+            checks=new_lines.unionByName(released),
         )
-        parts = facts.merged_lines(matched).select(
+        added = facts.merged_lines(matched).select(
             *facts.PURCHASE,
             F.col("line_cost").alias("group_cost"),
             F.col("line_value").alias("group_summ"),
             F.col("line_paid").alias("group_summ_paid"),
         )
-        self.history.merge(name, parts, _sum_history)
-        self.early_lines.add(name, new_lines.join(receipts, "transaction_id", "left_anti"))
-        self.receipts.add(name, new_receipts)
+        stored = self.history.read().join(old_receipts, RECEIPTS.key, "left_semi")
+        sums = [F.sum(name).alias(name) for name in facts.MONEY_SUMS]
+        return added.unionByName(stored).groupBy(facts.PURCHASE).agg(*sums)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
 
-def _sum_history(parts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in facts.MONEY_SUMS]
-    return parts.groupBy(facts.PURCHASE).agg(*sums)
-
-
 class LivePeriods(StreamJob):
     """Keeps the periods view from a stream of receipt lines; ``data`` has the static tables.
 

@@ -56,7 +56,7 @@ class DailyTakings(ReceiptImport):
 
     def take(self, name: str, incoming: DataFrame) -> None:
         # A stored receipt that comes again is booked out, and whichever line wins is booked in.
-        stored = self.receipts.lookup(incoming)
+        stored = self.receipts.lookup(incoming.select(RECEIPTS.key).distinct())
         current = changes.first_deliveries(incoming.unionByName(stored))
         entries = _bookings(current, 1).unionByName(_bookings(stored, -1))
         self.takings.merge(name, entries, _sum_bookings)
