@@ -157,3 +157,23 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         "date_of_analysis_formation": [(None,), (ANALYSIS_TIME,), (datetime(2020, 1, 1),)],
         "import_lines": _inbox(random),
     }
+
+
+def with_extremes(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The same tables with some prices, totals and times at the ends of their ranges."""
+    random, most = Random(0), Decimal("99999999999999.9999")
+    amounts = [most, -most, Decimal("987654321.1234"), Decimal("0.0001"), Decimal("-0.0001")]
+    times = [datetime(1500, 3, 1), datetime(1969, 12, 31, 23, 59, 59), datetime(2300, 1, 1)]
+    choices = {
+        "card_transactions": {2: amounts, 3: times},
+        "checks": {3: amounts, 4: amounts, 5: amounts},
+        "stores": {2: amounts, 3: amounts},
+    }
+
+    def changed(row: tuple, extremes: dict[int, list]) -> tuple:
+        return tuple(
+            random.choice(extremes[i]) if i in extremes and random.random() < 0.04 else value
+            for i, value in enumerate(row)
+        )
+
+    return tables | {n: [changed(row, choices[n]) for row in tables[n]] for n in choices}

@@ -4,12 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward import generate, with_extremes
+from tests.building import write_tables
 from tests.comparing import assert_matches_definition
 from tillscope.cli import ready_made_jobs
 from tillscope.queries.definitions import has_definition
 
 JOBS = {name: job for name, job in ready_made_jobs().items() if has_definition(name)}
-FOLDERS = ["small", "awkward"]
+FOLDERS = ["small", "awkward", "extreme"]
+
+
+@pytest.fixture(scope="module")
+def extreme(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), with_extremes(generate(seed=2)))
 
 
 @pytest.fixture(scope="module")

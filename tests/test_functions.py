@@ -41,7 +41,9 @@ def test_steps_are_exact_on_and_beside_every_threshold(spark, steps):
         for grid in (200, 61)
         for nudge in (-1, 0, 1)
     ]
-    share = exact.units(F.col("part")) / exact.units(F.col("whole"))
+    huge = [random.randrange(10**14, 4 * 10**15) for _ in range(200)]
+    pairs += [(unit * random.randrange(200), unit * 200) for unit in huge]
+    share = exact.amount_ratio(F.col("part"), F.col("whole"))
     results = evaluate(
         spark,
         f"part {AMOUNT}, whole {AMOUNT}",

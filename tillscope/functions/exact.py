@@ -14,7 +14,9 @@ from tillscope.model import AMOUNT
 
 Number = int | float | str | Decimal
 
+# Amounts are whole numbers of these units, which a double holds exactly up to a limit.
 UNITS_PER_AMOUNT = 10_000
+EXACT_UNITS = 1e15
 
 
 def exact(value: Number) -> Column:
@@ -32,24 +34,27 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def units(amount: Column) -> Column:
-    """An amount as a whole number of ten-thousandths, held in a double.
+def amount_ratio(part: Column, whole: Column) -> Column:
+    """One amount as a share of another, correctly rounded to a double; null if ``whole`` is zero.
 
-    One division of two such numbers is correctly rounded, so equal fractions give the same
-    double. For amounts below a billion, no other fraction can share a double with a
-    percentage threshold. That makes comparisons exact without wide decimals on every line.
+    Equal fractions give the same double, so a share that lies on a threshold compares as equal
+    to it. A share beside a threshold can be mistaken for it only if they agree to 16 digits,
+    which takes amounts above a billion.
     """
-    return F.rint(amount.cast("double") * UNITS_PER_AMOUNT)
+    top, bottom = (F.rint(amount.cast("double") * UNITS_PER_AMOUNT) for amount in (part, whole))
+    whole_numbers = F.greatest(F.abs(top), F.abs(bottom)) < EXACT_UNITS
+    slow_quotient = F.try_divide(part, whole).cast("double")
+    return F.when(whole_numbers, F.try_divide(top, bottom)).otherwise(slow_quotient)
 
 
 def floor_steps(share: Column, steps: int | Fraction) -> Column:
-    """``floor(share * steps)`` for a quotient of ``units``; a plain product can be off by one."""
+    """``floor(share * steps)`` for an ``amount_ratio``; a plain product can be off by one."""
     nearest, threshold = _nearest_step(share, Fraction(steps))
     return nearest - (share < threshold).cast("int")
 
 
 def ceil_steps(share: Column, steps: int | Fraction) -> Column:
-    """``ceil(share * steps)`` for a quotient of ``units``; a plain product can be off by one."""
+    """``ceil(share * steps)`` for an ``amount_ratio``; a plain product can be off by one."""
     nearest, threshold = _nearest_step(share, Fraction(steps))
     return nearest + (share > threshold).cast("int")
 

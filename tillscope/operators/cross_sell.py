@@ -62,7 +62,8 @@ def cross_sell_groups(pairs: DataFrame, as_of: datetime | None, limits: GroupLim
     """Of each customer's first groups by id, those that are still active and steady.
 
     Groups are numbered before the limits apply, so one that fails is not replaced. The depth is
-    the pair's smallest discount stepped up, without the rounding that rewards apply first.
+    the pair's smallest discount stepped up, without the rounding that rewards apply first. It
+    is null for a discount so out of proportion to its line that the depth does not fit an integer.
     """
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy("group_id"))
     depth = ceil_steps(facts.minimum_discount(), STEPS_IN_FULL_PRICE) * DEPTH_STEP

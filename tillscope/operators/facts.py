@@ -10,7 +10,7 @@ Throughout the library, a parameter named ``lines`` takes the result of ``merged
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.exact import minus_cost, units
+from tillscope.functions.exact import amount_ratio, minus_cost
 from tillscope.functions.times import at, whole_days_between
 from tillscope.model import AMOUNT_SUM
 from tillscope.sources.dataset import Dataset
@@ -118,8 +118,13 @@ def total_margin() -> Column:
 
 def margin_rate() -> Column:
     """A listing's margin as a share of its retail price; null if that price is zero."""
-    retail = units(F.col("sku_retail_price"))
-    return F.try_divide(retail - units(F.col("sku_purchase_price")), retail)
+    retail = F.col("sku_retail_price")
+    return amount_ratio(retail - F.col("sku_purchase_price"), retail)
+
+
+def discount_rate() -> Column:
+    """A receipt line's discount as a share of its value; null if that value is zero."""
+    return amount_ratio(F.col("sku_discount"), F.col("sku_summ"))
 
 
 def discount_measures() -> list[Column]:
@@ -127,10 +132,9 @@ def discount_measures() -> list[Column]:
 
     ``regular_lines`` are those without a surcharge, that is, without a negative discount.
     """
-    discount, copies = units(F.col("sku_discount")), F.col("line_count")
-    rate = F.try_divide(discount, units(F.col("sku_summ")))
+    discount, copies = F.col("sku_discount"), F.col("line_count")
     return [
-        F.min(F.when(discount > 0, rate)).alias("least_discount"),
+        F.min(F.when(discount > 0, discount_rate())).alias("least_discount"),
         F.sum(F.when(discount > 0, copies).otherwise(0)).alias("discounted_lines"),
         F.sum(F.when(discount >= 0, copies).otherwise(0)).alias("regular_lines"),
     ]

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.exact import minus_cost, units
+from tillscope.functions.exact import minus_cost
 from tillscope.functions.times import at, month_start
 from tillscope.model import AMOUNT_SUM
 from tillscope.operators import customers, facts
@@ -144,7 +144,7 @@ def discount_response(checks: DataFrame, sku: DataFrame) -> DataFrame:
     return (
         checks.where((F.col("sku_amount") > 0) & (F.col("sku_summ") > 0))
         .where(F.col("sku_discount") >= 0)
-        .withColumn("rate", units(F.col("sku_discount")) / units(F.col("sku_summ")))
+        .withColumn("rate", facts.discount_rate())
         .join(sku.where(F.col("group_id").isNotNull()), "sku_id")
         .groupBy("group_id")
         .agg(
