@@ -109,6 +109,16 @@ def test_command_line_from_import_to_sql(spark, delivery, tmp_path, capsys):
     assert_same_rows(spark.read.text(str(tmp_path / "sku")), [("1;Green;1",), ("2;Black;1",)])
 
 
+def test_command_line_offers(spark, delivery, tmp_path, capsys):
+    cli.main(["offers", str(delivery), str(tmp_path / "out"), "--suffix", "_June"])
+    assert "|Чай    |260.0 |10" in capsys.readouterr().out
+
+
+def test_the_sample_tables_break_no_constraint(spark, small, tmp_path):
+    cli.main(["--save", str(tmp_path / "report"), "validate", small])
+    assert spark.read.parquet(str(tmp_path / "report")).isEmpty()
+
+
 def test_command_line_lists_and_runs_jobs(spark, small, capsys):
     cli.main(["list"])
     assert "sku_max_margin" in capsys.readouterr().out

@@ -6,7 +6,8 @@ import pytest
 
 from tests.building import dataset
 from tests.comparing import assert_same_rows
-from tillscope import Analytics
+from tillscope import Analytics, Dataset
+from tillscope.model import TABLES
 from tillscope.operators import groups
 
 LIMITS = {"max_churn": 4, "max_discount_share": 80, "margin_share": 50}
@@ -155,6 +156,13 @@ def test_cross_sell_offers(chain, sku_share, margin_share, product):
     assert_same_rows(offers, [(1, product, 15)] if product else [])
 
 
+def test_tables_from_a_catalog(spark, chain):
+    for name in TABLES:
+        chain.data[name].createOrReplaceGlobalTempView(name)
+    registered = Analytics(Dataset.from_catalog(spark, "global_temp"))
+    assert_same_rows(registered.purchase_history(), chain.purchase_history())
+
+
 def test_tables_and_views_answer_sql(spark, chain):
     chain.register_all()
     statement = """

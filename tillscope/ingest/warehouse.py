@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.ingest.by_file import FILE, decide_files
 from tillscope.ingest.by_line import decide_lines
 from tillscope.ingest.status import Status, inspect_lines
-from tillscope.model import TABLES, Table, table_named
+from tillscope.model import INBOX, TABLES, Table, table_named
 from tillscope.plans.lineage import staged
 from tillscope.plans.together import for_each, union_all
 from tillscope.sources import delimited
@@ -49,13 +49,19 @@ class Warehouse:
         frames = {name: table.read() for name, table in self.tables.items()}
         return Dataset.from_frames(self.spark, frames)
 
-    def import_table(self, table: str, path: str, separator: str = delimited.TAB) -> DataFrame:
+    def import_table(
+        self, table: str, path: str, separator: str | None = delimited.TAB
+    ) -> DataFrame:
         """Append the headerless text files at ``path`` to a table, and return the report.
 
-        A file with one bad line adds nothing to the table.
+        A file with one bad line adds nothing to the table. With no ``separator``, ``path`` is an
+        inbox, whose lines carry their own.
         """
-        lines = delimited.read_lines(self.spark, table_named(table), path, separator)
-        return self.import_files(lines)
+        target = table_named(table)
+        if separator is None:
+            inbox = self.spark.read.schema(INBOX.schema).parquet(path)
+            return self.import_files(delimited.split_inbox(inbox, target))
+        return self.import_files(delimited.read_lines(self.spark, target, path, separator))
 
     def import_dataset(
         self, folder: str, separator: str = delimited.TAB, extension: str = "tsv", suffix: str = ""

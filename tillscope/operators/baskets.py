@@ -74,7 +74,7 @@ def frequent_group_sets(
     total = baskets.count()
     needed = max(min_baskets, math.ceil(fraction(min_support) * total), 1)
 
-    # The miner rounds its share of the baskets up, so half a basket less gives exactly ``needed``.
+    # The miner takes the ceiling of its share, so half a basket less gives exactly ``needed``.
     miner = FPGrowth(
         minSupport=(needed - 0.5) / max(total, needed),
         numPartitions=checks.sparkSession.sparkContext.defaultParallelism,

@@ -57,35 +57,47 @@ def most_lines(sales: DataFrame) -> int:
     return per_customer.agg(F.max("lines")).head()[0] or 0
 
 
+def _receipts(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("customer_id", *RECEIPT_ORDER, "transaction_summ").agg(
+        F.sum("line_count").alias("line_count")
+    )
+
+
+def _totals_of_newest(receipts: DataFrame, wanted: int) -> DataFrame:
+    """Check totals over ``wanted`` lines, from receipts that know their ``newer_lines``."""
+    kept = F.least("line_count", wanted - F.col("newer_lines"))
+    return _check_totals(receipts.withColumn("line_count", kept).where(F.col("line_count") > 0))
+
+
 def check_totals_by_quantity(sales: DataFrame, count: int) -> DataFrame:
     """Per customer, the check total over the newest ``count - 1`` lines.
 
     The cut may split a receipt. Receipts at one instant are taken by descending id.
     """
-    wanted = count - 1
-    lines = F.col("line_count")
-    receipts = sales.groupBy("customer_id", *RECEIPT_ORDER, "transaction_summ").agg(
-        F.sum(lines).alias("line_count")
-    )
+    wanted, lines = count - 1, F.col("line_count")
     if wanted <= int(sales.sparkSession.conf.get(RANK_PUSHDOWN_SETTING)):
         # Each task passes on at most ``wanted`` receipts of a customer, however many it holds.
         newest = Window.partitionBy("customer_id").orderBy(*map(F.desc, RECEIPT_ORDER))
         counted = (
-            receipts.withColumn("receipt_number", F.row_number().over(newest))
+            _receipts(sales)
+            .withColumn("receipt_number", F.row_number().over(newest))
             .where(F.col("receipt_number") <= wanted)
             .withColumn("newer_lines", F.sum(lines).over(newest) - lines)
         )
-    else:
-        counted = with_totals_before(
-            materialize(receipts),
-            "customer_id",
-            "transaction_datetime",
-            {"newer_lines": lines},
-            tie_break="transaction_id",
-            newest_first=True,
-        )
-    kept = counted.withColumn("line_count", F.least(lines, wanted - F.col("newer_lines")))
-    return _check_totals(kept.where(lines > 0))
+        return _totals_of_newest(counted, wanted)
+
+    # With so large a count, few customers have lines to leave out, and only theirs are ordered.
+    receipts = materialize(_receipts(sales))
+    totals = materialize(_check_totals(receipts))
+    counted = with_totals_before(
+        receipts.join(totals.where(lines > wanted), "customer_id", "left_semi"),
+        "customer_id",
+        "transaction_datetime",
+        {"newer_lines": lines},
+        tie_break="transaction_id",
+        newest_first=True,
+    )
+    return totals.where(lines <= wanted).unionByName(_totals_of_newest(counted, wanted))
 
 
 def with_customer_pace(pairs: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from tillscope.ingest import export
 from tillscope.ingest.refresh import Delivery, StoredHistory, StoredSegments
 from tillscope.ingest.upserts import CustomerRegister, PriceList
 from tillscope.ingest.warehouse import Warehouse
-from tillscope.model import CHECKS, ID, RECEIPTS, SKU
+from tillscope.model import CHECKS, ID, INBOX, RECEIPTS, SKU
 from tillscope.plans.together import union_all
 from tillscope.queries.standard import output_folder
 from tillscope.sources.batches import write_batch
-from tillscope.sources.dataset import Dataset, read_inbox
+from tillscope.sources.dataset import Dataset, parquet_path, read_inbox
 from tillscope.sources.delimited import TAB, split_inbox
 
 REFRESH_TIME = "01.01.2023 0:00:00"
@@ -24,7 +24,7 @@ def import_table(spark: SparkSession, folder: str, output: str | None = None) ->
     """
     warehouse = Warehouse(spark, output_folder(spark, output))
     warehouse.seed(Dataset.from_parquet(spark, folder), [CHECKS.name, SKU.name])
-    warehouse.import_files(split_inbox(read_inbox(spark, folder), CHECKS))
+    warehouse.import_table(CHECKS.name, parquet_path(folder, INBOX), separator=None)
     return warehouse.imported_rows(CHECKS.name)
 
 

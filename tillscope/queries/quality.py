@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.ingest import validation
+from tillscope.ingest import constraints, validation
 from tillscope.operators import audits
 from tillscope.sources.dataset import Dataset, read_inbox
 
@@ -49,6 +49,11 @@ def check_length(spark: SparkSession, folder: str) -> DataFrame:
     return validation.check_length(read_inbox(spark, folder))
 
 
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every constraint that the loaded tables break. No rows means that they are valid."""
+    return constraints.constraint_violations(Dataset.from_parquet(spark, folder))
+
+
 def dropped_lines_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the receipt lines that the sales view drops or multiplies, and their money."""
     return audits.dropped_lines_audit(Dataset.from_parquet(spark, folder))

@@ -12,9 +12,14 @@ from tillscope.model import ANALYSIS_DATE, INBOX, TABLES, Table
 from tillscope.session import configure
 
 
+def parquet_path(folder: str, table: Table) -> str:
+    """Where a folder of tables keeps one of them, as a file or a folder."""
+    return f"{folder}/{table.name}.parquet"
+
+
 def read_parquet(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``<folder>/<table>.parquet``, a file or a folder, with the declared schema."""
-    return configure(spark).read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+    """Read one of the tables in ``folder`` with its declared schema."""
+    return configure(spark).read.schema(table.schema).parquet(parquet_path(folder, table))
 
 
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +36,7 @@ class Dataset:
     """The eight tables by name. Each is opened when a job first asks for it."""
 
     def __init__(self, open_table: Callable[[str], DataFrame], dated_like: "Dataset | None" = None):
+        """``dated_like`` is a dataset with the same analysis time, which is then read only once."""
         self._open_table = cache(open_table)
         self._dated_like = dated_like
 

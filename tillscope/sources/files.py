@@ -13,7 +13,7 @@ def _locate(spark: SparkSession, path: str):
 
 def literal(path: str) -> str:
     """Protect a path so that a glob pattern matches it as it is."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
