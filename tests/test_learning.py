@@ -58,6 +58,17 @@ def test_spend_forecast_beats_the_previous_period(spark, medium):
     assert errors.predicted_spend < 0.9 * errors.previous_spend
 
 
+def test_one_old_splurge_does_not_spoil_the_spend_forecast(spark, medium):
+    data = Dataset.from_parquet(spark, medium)
+    regular = customer_receipts(data).agg(F.mode("customer_id")).head()[0]
+    old = receipts_until(data, 600).where(F.col("customer_id") == regular).head().transaction_id
+    total = F.when(F.col("transaction_id") == old, 10**9).otherwise(F.col("transaction_summ"))
+    receipts = customer_receipts(data).withColumn("transaction_summ", total)
+    rows = outlook.spend_forecast(receipts, data.analysis_time).toPandas().astype(float)
+    errors = rows.sub(rows.actual_spend, axis=0).abs().mean()
+    assert errors.predicted_spend < errors.previous_spend
+
+
 def test_held_out_periods_end_on_their_boundaries(spark, awkward):
     expected = connect(awkward).execute(f"""
         SELECT customer_id,
@@ -145,6 +156,14 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, large):
     assert error < 0.9 * np.abs(history.values[:, -1:] - actual.values).sum()
 
 
+@pytest.mark.parametrize("week", [0, 100, 139])
+def test_one_bulk_order_hardly_moves_the_demand_forecast(week):
+    season = 100 + 30 * np.sin(2 * np.pi * np.arange(148) / demand.WEEKS_PER_YEAR)
+    history = np.random.default_rng(0).poisson(season[:140]).astype(float)
+    history[week] += history.sum() / 2
+    np.testing.assert_allclose(demand.extend_series(history, 8), season[140:], rtol=0.1)
+
+
 def test_later_lines_change_no_demand_forecast(spark, awkward):
     data = Dataset.from_parquet(spark, awkward)
     early = data["card_transactions"].where(F.col("transaction_datetime") < at("2022-06-20"))

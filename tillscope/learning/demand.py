@@ -16,6 +16,10 @@ HARMONICS = 2
 RIDGE = 5.0
 LEVEL_HALF_LIFE_WEEKS = 8
 
+# A week is an outlier if it is more than this many median errors away from the fit.
+OUTLIER_ERRORS = 8
+REFITS = 10
+
 
 def weekly_demand(
     receipts: DataFrame, checks: DataFrame, sku: DataFrame, as_of: datetime | None
@@ -37,7 +41,8 @@ def weekly_demand(
 def extend_series(history: np.ndarray, steps: int) -> np.ndarray:
     """Forecast the next ``steps`` weeks of a series.
 
-    The fit is on square roots, where counts have an even spread and bulk orders weigh less.
+    The fit is on square roots, where counts have an even spread. Outlying weeks, such as one
+    with a bulk order, are replaced by the fit, which is then repeated.
     """
     weeks = np.arange(-len(history), steps)
     years = weeks / WEEKS_PER_YEAR
@@ -50,9 +55,13 @@ def extend_series(history: np.ndarray, steps: int) -> np.ndarray:
     past, future, roots = design[weeks < 0], design[weeks >= 0], np.sqrt(history)
 
     penalty = RIDGE * np.diag([0.0] + [1.0] * (design.shape[1] - 1))
-    weights = np.linalg.solve(past.T @ past + penalty, past.T @ roots)
+    tamed = roots
+    for _ in range(REFITS):
+        weights = np.linalg.solve(past.T @ past + penalty, past.T @ tamed)
+        errors = np.abs(roots - past @ weights)
+        tamed = np.where(errors > OUTLIER_ERRORS * np.median(errors), past @ weights, roots)
     recency = 0.5 ** (-weeks[weeks < 0] / LEVEL_HALF_LIFE_WEEKS)
-    level = np.average(roots - past @ weights, weights=recency)
+    level = np.average(tamed - past @ weights, weights=recency)
     return np.maximum(future @ weights + level, 0) ** 2
 
 

@@ -21,6 +21,9 @@ TRAINING_SNAPSHOTS = 4
 # Added to a customer's days on record, so that one early receipt does not imply a frantic pace.
 SETTLING_DAYS = 30
 
+# A customer's best period counts for at most this many times all their other periods together.
+MAX_PEAK = 5
+
 RISK_BANDS = 10
 
 # Spend multipliers are learned in steps of one hundredth, up to this value.
@@ -62,6 +65,7 @@ def customer_snapshots(receipts: DataFrame, as_of: datetime | None, horizon_days
             total("receipts", back == 0).alias("previous_receipts"),
             total("receipts", back.between(0, 3)).alias("recent_receipts"),
             total("spend", back >= 0).cast("double").alias("all_spend"),
+            F.max(F.when(back >= 0, F.col("spend"))).cast("double").alias("peak_spend"),
             total("spend", back == 0).cast(AMOUNT_SUM).alias("previous_spend"),
             total("spend", back == -1).cast(AMOUNT_SUM).alias("actual_spend"),
             (total("receipts", back == -1) == 0).alias("churned"),
@@ -106,6 +110,13 @@ def churn_prediction(
     )
 
 
+def _usual_daily_spend() -> Column:
+    """A customer's long-run spend per day, without the bulk of a one-off splurge."""
+    spend, peak = F.col("all_spend"), F.col("peak_spend")
+    capped = F.least(spend, F.when(spend > peak, (spend - peak) * (1 + MAX_PEAK)))
+    return F.greatest(capped, F.lit(0)) / (F.col("known_days") + SETTLING_DAYS)
+
+
 def _median_multipliers(training: DataFrame) -> DataFrame:
     """Per risk band, the multiple of usual spend that has the least absolute error.
 
@@ -138,9 +149,8 @@ def spend_forecast(
     snapshots = materialize(customer_snapshots(receipts, as_of, horizon_days))
     is_training = F.col("snapshot") > 1
     risk = fit_churn_risk(snapshots.where(is_training))
-    daily = F.greatest("all_spend", F.lit(0)) / (F.col("known_days") + SETTLING_DAYS)
     banded = snapshots.withColumns(
-        {"band": F.floor(risk * RISK_BANDS), "usual_spend": daily * horizon_days}
+        {"band": F.floor(risk * RISK_BANDS), "usual_spend": _usual_daily_spend() * horizon_days}
     )
     multiplier = F.coalesce("multiplier", 1 - risk)
     return (
