@@ -5,8 +5,10 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.building import Shop
 from tests.comparing import assert_same_rows, connect, defined_rows
 from tillscope.operators import sketches
 from tillscope.operators.campaigns import control_group
@@ -14,15 +16,20 @@ from tillscope.queries import campaigns, reports
 from tillscope.queries.definitions import definition
 
 
-def test_active_customers(spark, large):
-    exact = connect(large).execute("""
+@pytest.fixture(params=["large", "awkward"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_active_customers(spark, tables):
+    exact = connect(tables).execute("""
         SELECT transaction_store_id, date_trunc('month', transaction_datetime)::DATE AS month,
                count(*), count(DISTINCT customer_id)
         FROM card_transactions JOIN cards USING (customer_card_id)
         GROUP BY CUBE (transaction_store_id, month)
     """)
     truth = {row[:2]: row[2:] for row in exact.fetchall()}
-    estimates = reports.approx_active_customers(spark, large).collect()
+    estimates = reports.approx_active_customers(spark, tables).collect()
     assert len(estimates) == len(truth)
     for grain, store, month, receipts, customers in estimates:
         used = [name for name, value in [("store", store), ("month", month)] if value is not None]
@@ -31,13 +38,13 @@ def test_active_customers(spark, large):
         assert abs(customers - truth[store, month][1]) <= 0.03 * truth[store, month][1] + 1
 
 
-def test_check_quantiles(spark, large):
-    exact = connect(large).execute("""
+def test_check_quantiles(spark, tables):
+    exact = connect(tables).execute("""
         SELECT transaction_store_id, year(transaction_datetime), list_sort(list(transaction_summ))
         FROM card_transactions WHERE transaction_summ > 0 GROUP BY ALL
     """)
     truth = {(store, year): totals for store, year, totals in exact.fetchall()}
-    estimates = reports.approx_check_quantiles(spark, large).collect()
+    estimates = reports.approx_check_quantiles(spark, tables).collect()
     assert len(estimates) == len(truth)
     for store, year, count, *quantiles in estimates:
         totals = truth[store, year]
@@ -59,6 +66,15 @@ def test_customer_bands(spark, large):
         assert len(wrong) <= 0.01 * len(truth)
 
 
+def test_customers_with_equal_scores_share_an_estimated_band(spark):
+    shop = Shop("2022-01-01")
+    for customer, total in enumerate([900, 800, 800, 700, 600, 500, 400, 400, 0] + [-100] * 11):
+        shop.sell(customer, "2022-06-01", total=total)
+    bands = sketches.customer_bands(shop.analytics(spark).sales).orderBy("customer_id").collect()
+    assert [row[2] for row in bands] == ["High"] * 3 + ["Medium"] * 5 + ["Low"] * 12
+    assert {row[3] for row in bands} == {"Often"}
+
+
 def test_group_overlap(spark, awkward):
     lines = f"SELECT group_id, customer_id FROM ({definition('sales_lines')}) WHERE sku_amount > 0"
     buyers = defaultdict(set)

@@ -11,6 +11,7 @@ from tests.stopping import Stopped, run_until_stopped, run_with_stops
 from tillscope import Dataset, Warehouse
 from tillscope.ingest.by_file import decide_files
 from tillscope.ingest.constraints import constraint_violations
+from tillscope.ingest.inbox import receive_files
 from tillscope.ingest.status import inspect_lines
 from tillscope.queries import loading
 from tillscope.sources.dataset import read_inbox
@@ -107,6 +108,17 @@ def test_text_files_are_refused_whole_and_load_once_mended(spark, tmp_path):
     assert_same_rows(warehouse.dataset()["groups_sku"].select("group_id"), [(1,), (2,), (3,), (4,)])
 
 
+def test_received_files_keep_their_line_order_across_blocks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 300})
+    long_file, short_file = [f"{number};1" for number in range(200)], ["7;1\r", "", "7;1"]
+    (tmp_path / "a.csv").write_text("\n".join(long_file))
+    (tmp_path / "b.csv").write_text("\n".join(short_file) + "\n")
+    for pattern in ("*.csv", "b.csv"):
+        receive_files(spark, str(tmp_path), "cards", f"{tmp_path}/{pattern}", ";", "1.10.2022")
+    expected = inbox_rows(("cards", long_file), ("cards", short_file), ("cards", short_file))
+    assert_same_rows(read_inbox(spark, str(tmp_path)), expected)
+
+
 def test_an_unknown_table_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown table"):
         Warehouse(spark, str(tmp_path)).import_table("vouchers", str(tmp_path))

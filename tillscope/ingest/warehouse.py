@@ -105,7 +105,8 @@ class Warehouse:
             "fields": F.when(_is_loaded(), F.col("fields")),
             "raw_line": F.when(~_is_loaded(), F.col("raw_line")),
         }
-        with staged(inspect_lines(lines)) as inspected:
+        # Sorted, so that the later scans for one table skip the pages of all others.
+        with staged(inspect_lines(lines).sortWithinPartitions("table_name")) as inspected:
             if not inspected.isEmpty():
                 decided = decide(inspected, self.dataset()).withColumns(one_form)
                 self.journal.add(self.journal.next_name(), decided)
