@@ -15,7 +15,7 @@ from tillscope.plans import cooccurrence, lineage
 from tillscope.plans.components import connected_components
 from tillscope.plans.joins import join_best_within
 from tillscope.plans.ranking import with_positions
-from tillscope.plans.running import with_totals_before
+from tillscope.plans.running import running_totals
 
 
 @pytest.fixture(autouse=True)
@@ -57,18 +57,21 @@ def test_running_totals_leave_out_ties(spark, newest_first):
         (random.choice([1, 1, 1, 2, 3]), start + timedelta(hours=6 * random.randrange(30)), amount)
         for amount in range(200)
     ]
-    totals = with_totals_before(
+    totals = running_totals(
         spark.createDataFrame(rows, "key long, time timestamp_ntz, amount long"),
         "key",
         "time",
-        {"before": F.col("amount")},
         newest_first=newest_first,
+        amount=F.col("amount"),
     )
 
     def before(key, time):
         return sum(a for k, t, a in rows if k == key and (t > time if newest_first else t < time))
 
-    assert_same_rows(totals, [(key, time, amount, before(key, time)) for key, time, amount in rows])
+    sums = Counter()
+    for key, time, amount in rows:
+        sums[key, time] += amount
+    assert_same_rows(totals, [(*instant, sums[instant], before(*instant)) for instant in sums])
 
 
 def test_each_row_gets_the_best_option_that_it_can_afford(spark):

@@ -14,7 +14,7 @@ from tillscope.operators import rewards
 from tillscope.operators.rewards import RewardLimits
 from tillscope.plans.lineage import materialize
 from tillscope.plans.ranking import with_positions
-from tillscope.plans.running import with_totals_before
+from tillscope.plans.running import running_totals
 
 
 def reward_limit_sweep(
@@ -142,13 +142,9 @@ def visit_offer_progress(
 ) -> DataFrame:
     """How many purchases each offered customer made in the campaign, and when they had enough."""
     time, required = F.col("transaction_datetime"), F.col("required_transactions_count")
-    instants = (
-        receipts.where(time.between(at(start), at(end)) & (F.col("transaction_summ") > 0))
-        .groupBy("customer_id", time)
-        .agg(F.count("*").alias("made"))
-    )
-    made, before = F.col("made"), F.col("before")
-    counted = with_totals_before(instants, "customer_id", "transaction_datetime", {"before": made})
+    visits = receipts.where(time.between(at(start), at(end)) & (F.col("transaction_summ") > 0))
+    counted = running_totals(visits, "customer_id", "transaction_datetime", made=F.lit(1))
+    made, before = F.col("made"), F.col("made_before")
     goals = materialize(offers.select("customer_id", required).distinct())
     reaches_goal = (before < required) & (before + made >= required)
     return (

@@ -1,9 +1,10 @@
 """Scores for each customer and product group: affinity, churn, stability, margin, discounts.
 
 Affinity and stability depend on the order of a customer's purchases. Sorting a customer's whole
-history in one task would not survive a card with a third of all sales, so the order is worked
-out twice: inside each customer's calendar day, and then over one summary row per day and group.
-The second level is bounded by the calendar and the list of groups, however much is sold.
+history in one task would not survive a card with a third of all sales. So purchases are first
+summed per instant, which collapses copies of a receipt, and then ordered on two levels: inside
+each customer's calendar day, and over one summary row per day and group. The clock, the calendar
+and the list of groups bound these levels, however much is sold.
 """
 
 from datetime import datetime
@@ -27,20 +28,19 @@ def _daily_cells(purchases: DataFrame, measures: list[Column]) -> DataFrame:
     ``opens_at`` and ``closes_at`` number the customer's purchases in any group: the first one
     at the cell's earliest instant, and the last one at its latest.
     """
-    time, group = F.col("transaction_datetime"), F.col("group_id")
-    same_day = Window.partitionBy("customer_id", "day")
-    by_time, by_time_and_group = same_day.orderBy(time), same_day.orderBy(time, group)
-    repeats = (F.lag(time).over(by_time_and_group) == time) & (
-        F.lag(group).over(by_time_and_group) == group
-    )
+    time, count = F.col("transaction_datetime"), F.col("purchases")
+    by_time = Window.partitionBy("customer_id", "day").orderBy(time)
+    through_instant = F.sum(count).over(by_time)
+    at_instant = F.sum(count).over(by_time.rangeBetween(Window.currentRow, Window.currentRow))
     cells = (
-        purchases.withColumn("day", day_number(time))
-        .withColumn("repeats_instant", repeats)
-        .withColumns({"opens_at": F.rank().over(by_time), "closes_at": F.count("*").over(by_time)})
+        purchases.groupBy(*PAIR, time)
+        .agg(F.count("*").alias("purchases"), *measures)
+        .withColumn("day", day_number(time))
+        .withColumns({"opens_at": through_instant - at_instant + 1, "closes_at": through_instant})
         .groupBy("customer_id", "day", "group_id")
         .agg(
-            F.count("*").alias("purchases"),
-            F.count_if("repeats_instant").alias("repeated_instants"),
+            F.sum(count).alias("purchases"),
+            F.count("*").alias("instants"),
             F.min(time).alias("first_purchase"),
             F.max(time).alias("last_purchase"),
             F.min("opens_at").alias("opens_at"),
@@ -86,7 +86,7 @@ def pair_statistics(purchases: DataFrame, **sums: Column) -> DataFrame:
 
     # Every step inside a calendar day is shorter than 24 hours and so counts as zero days.
     active_days = whole_days_between(F.col("pair_first"), F.col("pair_last")) + 1
-    inner_gaps = F.col("purchases") - F.col("repeated_instants") - 1
+    inner_gaps = F.col("instants") - 1
     next_gap = whole_days_between(F.col("last_purchase"), F.col("next_purchase"))
     next_deviation = F.abs(next_gap * F.col("pair_purchases") - active_days)
     return cells.groupBy(PAIR).agg(
@@ -94,7 +94,7 @@ def pair_statistics(purchases: DataFrame, **sums: Column) -> DataFrame:
         F.max("last_purchase").alias("last_purchase"),
         F.sum("purchases").alias("purchases"),
         (F.max("closes_at") - F.min("opens_at") + 1).alias("window_rows"),
-        (F.sum(inner_gaps + 1) - 1).alias("gaps"),
+        (F.sum("instants") - 1).alias("gaps"),
         F.sum(inner_gaps * active_days + F.zeroifnull(next_deviation)).alias("deviation"),
         *measures,
     )

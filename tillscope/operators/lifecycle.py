@@ -23,7 +23,7 @@ from tillscope.model import AMOUNT_SUM, TIME
 from tillscope.operators import customers
 from tillscope.operators.facts import PAIR
 from tillscope.plans.ranking import with_positions
-from tillscope.plans.running import with_totals_before
+from tillscope.plans.running import running_totals
 
 RFM_LEVELS = 5
 
@@ -199,21 +199,22 @@ def trailing_customer_spend(receipts: DataFrame, window_days: int = 90) -> DataF
     work is linear even for a card with millions of receipts in one window.
     """
     time, total, sign = F.col("transaction_datetime"), F.col("transaction_summ"), F.col("sign")
-    events = receipts.withColumn("sign", F.explode(F.lit([1, -1]))).select(
-        "transaction_id",
-        "customer_id",
-        sign,
-        F.when(sign > 0, time).otherwise(time + days(window_days)).alias("event_time"),
-        F.when(sign > 0, total).otherwise(-total).alias("transaction_summ"),
-    )
-    count, spend = F.col("prior_receipts"), F.col("prior_spend")
-    running = with_totals_before(
-        events, "customer_id", "event_time", {"prior_receipts": sign, "prior_spend": total}
+    events = receipts.withColumn("sign", F.explode(F.lit([1, -1]))).withColumn(
+        "transaction_datetime", F.when(sign > 0, time).otherwise(time + days(window_days))
     )
-    return running.where(sign > 0).select(
+    instant = ["customer_id", "transaction_datetime"]
+    balances = running_totals(
+        events,
+        *instant,
+        entries=(sign > 0).cast("int"),
+        receipts=sign,
+        spend=F.when(sign > 0, total).otherwise(-total),
+    ).where(F.col("entries") > 0)
+    count, spend = F.col("receipts_before"), F.col("spend_before")
+    return receipts.join(balances, instant).select(
         "transaction_id",
         "customer_id",
-        count,
-        spend.cast(AMOUNT_SUM),
+        count.alias("prior_receipts"),
+        spend.cast(AMOUNT_SUM).alias("prior_spend"),
         F.when(spend > 0, ratio(total * count, spend)).alias("check_ratio"),
     )

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillscope.functions.exact import Number, nearest_even_quotient, ratio
 from tillscope.functions.times import Moment, at, seconds_between, to_datetime
 from tillscope.operators.customers import weighted_check
 from tillscope.plans.lineage import materialize
-from tillscope.plans.running import with_totals_before
+from tillscope.plans.running import running_totals
+from tillscope.plans.together import union_all
 
 # The largest rank filter that Spark also applies before the shuffle.
 RANK_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -63,10 +64,37 @@ def _receipts(sales: DataFrame) -> DataFrame:
     )
 
 
-def _totals_of_newest(receipts: DataFrame, wanted: int) -> DataFrame:
-    """Check totals over ``wanted`` lines, from receipts that know their ``newer_lines``."""
-    kept = F.least("line_count", wanted - F.col("newer_lines"))
-    return _check_totals(receipts.withColumn("line_count", kept).where(F.col("line_count") > 0))
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy(*map(F.desc, RECEIPT_ORDER))
+
+
+def _totals_of_newest(receipts: DataFrame, wanted: Column) -> DataFrame:
+    """Check totals over each customer's newest ``wanted`` lines, from a few receipts each."""
+    lines = F.col("line_count")
+    newer_lines = F.sum(lines).over(_newest_first()) - lines
+    kept = receipts.withColumn("line_count", F.least(lines, wanted - newer_lines))
+    return _check_totals(kept.where(lines > 0))
+
+
+def _totals_of_many_newest(receipts: DataFrame, wanted: int) -> DataFrame:
+    """The same for any number of lines, taking whole customers and instants where they fit."""
+    lines, instant = F.col("line_count"), ["customer_id", "transaction_datetime"]
+    totals = materialize(_check_totals(receipts))
+    busy = receipts.join(totals.where(lines > wanted), "customer_id", "left_semi")
+    room = wanted - F.col("line_count_before")
+    instants = materialize(
+        running_totals(
+            busy, *instant, newest_first=True, check_total=weighted_check(), line_count=lines
+        ).where(room > 0)
+    )
+    cut = instants.where(lines > room).select(*instant, "line_count_before")
+    parts = [
+        totals.where(lines <= wanted),
+        instants.where(lines <= room).select(totals.columns),
+        _totals_of_newest(receipts.join(cut, instant), room),
+    ]
+    sums = [F.sum(name).alias(name) for name in ("check_total", "line_count")]
+    return union_all(parts).groupBy("customer_id").agg(*sums)
 
 
 def check_totals_by_quantity(sales: DataFrame, count: int) -> DataFrame:
@@ -74,30 +102,13 @@ def check_totals_by_quantity(sales: DataFrame, count: int) -> DataFrame:
 
     The cut may split a receipt. Receipts at one instant are taken by descending id.
     """
-    wanted, lines = count - 1, F.col("line_count")
-    if wanted <= int(sales.sparkSession.conf.get(RANK_PUSHDOWN_SETTING)):
-        # Each task passes on at most ``wanted`` receipts of a customer, however many it holds.
-        newest = Window.partitionBy("customer_id").orderBy(*map(F.desc, RECEIPT_ORDER))
-        counted = (
-            _receipts(sales)
-            .withColumn("receipt_number", F.row_number().over(newest))
-            .where(F.col("receipt_number") <= wanted)
-            .withColumn("newer_lines", F.sum(lines).over(newest) - lines)
-        )
-        return _totals_of_newest(counted, wanted)
-
-    # With so large a count, few customers have lines to leave out, and only theirs are ordered.
-    receipts = materialize(_receipts(sales))
-    totals = materialize(_check_totals(receipts))
-    counted = with_totals_before(
-        receipts.join(totals.where(lines > wanted), "customer_id", "left_semi"),
-        "customer_id",
-        "transaction_datetime",
-        {"newer_lines": lines},
-        tie_break="transaction_id",
-        newest_first=True,
-    )
-    return totals.where(lines <= wanted).unionByName(_totals_of_newest(counted, wanted))
+    wanted = count - 1
+    if wanted > int(sales.sparkSession.conf.get(RANK_PUSHDOWN_SETTING)):
+        return _totals_of_many_newest(materialize(_receipts(sales)), wanted)
+
+    # Each task passes on at most ``wanted`` receipts of a customer, however many it holds.
+    numbered = _receipts(sales).withColumn("number", F.row_number().over(_newest_first()))
+    return _totals_of_newest(numbered.where(F.col("number") <= wanted), F.lit(wanted))
 
 
 def with_customer_pace(pairs: DataFrame) -> DataFrame:

@@ -3,49 +3,35 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.times import day_number, seconds_between
-from tillscope.model import TIME
+from tillscope.functions.times import day_number
 
 
-def with_totals_before(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    totals: dict[str, Column],
-    *,
-    tie_break: str | None = None,
-    newest_first: bool = False,
+def running_totals(
+    rows: DataFrame, key: str, time: str, *, newest_first: bool = False, **measures: Column
 ) -> DataFrame:
-    """Add, for each measure in ``totals``, its sum over the key's earlier rows.
+    """One row per key and instant: each measure's sum then, and as ``<name>_before`` until then.
 
-    Rows at one instant do not count for each other, unless a unique ``tie_break`` orders them.
-    One window sums within a key's day and another over its daily totals, so no task sees more
-    than one day of a key, or one row per calendar day. ``rows`` is read twice.
+    Rows are summed per instant first. One window then runs within a key's day and another over
+    its daily totals, so no task sees more than one day's instants, or one row per calendar day.
     """
     direction = F.desc if newest_first else F.asc
-    dated = rows.withColumn("_day", day_number(F.col(time)))
-
-    earlier_days = (
-        Window.partitionBy(key)
-        .orderBy(direction("_day"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    instants = (
+        rows.groupBy(key, time)
+        .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
+        .withColumn("_day", day_number(F.col(time)))
     )
+
+    def sum_before(name: str, order: str, *partition: str) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(direction(order))
+        return F.zeroifnull(F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+
     openings = (
-        dated.groupBy(key, "_day")
-        .agg(*[F.sum(measure).alias(name) for name, measure in totals.items()])
-        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_days)) for name in totals})
+        instants.groupBy(key, "_day")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .select(key, "_day", *[sum_before(n, "_day", key).alias(f"{n}_before") for n in measures])
     )
-
-    same_day = Window.partitionBy(key, "_day")
-    if tie_break:
-        in_order = same_day.orderBy(direction(time), direction(tie_break))
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    else:
-        seconds = seconds_between(F.col(time).cast("date").cast(TIME), F.col(time))
-        in_order = same_day.orderBy(direction((seconds * 1_000_000).cast("bigint")))
-        earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    before = {
-        name: F.col(name) + F.zeroifnull(F.sum(measure).over(earlier))
-        for name, measure in totals.items()
+    totals = {
+        f"{name}_before": F.col(f"{name}_before") + sum_before(name, time, key, "_day")
+        for name in measures
     }
-    return dated.join(openings, [key, "_day"]).withColumns(before).drop("_day")
+    return instants.join(openings, [key, "_day"]).withColumns(totals).drop("_day")
