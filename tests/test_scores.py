@@ -7,7 +7,8 @@ import pytest
 from tests.building import Shop
 from tests.comparing import assert_same_rows
 from tillscope import Analytics, Dataset
-from tillscope.operators import customers, targets
+from tillscope.operators import customers, lifecycle, targets
+from tillscope.operators.facts import customer_receipts
 
 START = datetime(2022, 1, 1)
 
@@ -130,6 +131,20 @@ def test_broken_and_repeated_links(spark, replaced, lines):
     assert Shop().sell(1, day(0)).analytics(spark, **replaced).sales_lines().count() == lines
 
 
+def test_thousands_of_receipts_at_one_instant_each_count(spark):
+    shop = Shop(day(3)).sell(1, day(0), discount=5).sell(1, day(1), product=2).sell(1, day(3))
+    for _ in range(3000):
+        shop.sell(1, day(1))
+    chain = shop.analytics(spark)
+    usual_gap = 4 / 3002
+    assert_same_rows(
+        chain.groups_view().select("group_affinity_index", "group_stability_index"),
+        [(3002 / 3003, (1.5 - usual_gap) / usual_gap)],
+    )
+    trailing = lifecycle.trailing_customer_spend(customer_receipts(chain.data))
+    assert_same_rows(trailing.groupBy("prior_receipts").count(), [(0, 1), (1, 3001), (3002, 1)])
+
+
 def test_both_ways_of_finding_the_newest_lines_agree(spark, awkward, settings):
     chain = Analytics(Dataset.from_parquet(spark, awkward))
     expected = chain.check_target_by_quantity(12, 1).collect()

@@ -120,9 +120,9 @@ class Warehouse:
         name = batches[-1]
         lines = self.journal.read_batch(name)
         filled = lines.where(_is_loaded()).agg(F.collect_set("table_name")).head()[0]
-        writes = [(self.tables[table], _loaded_rows(lines, TABLES[table])) for table in filled]
-        writes.append((self.quarantine, lines.where(~_is_loaded())))
-        for_each(self.spark, lambda write: write[0].add(name, write[1]), writes)
+        rows = {self.tables[table]: _loaded_rows(lines, TABLES[table]) for table in filled}
+        rows[self.quarantine] = lines.where(~_is_loaded())
+        for_each(self.spark, lambda target: target.add(name, rows[target]), rows)
         self.report.add(name, lines.groupBy(*FILE, "status").agg(F.count("*").alias("line_count")))
 
 

@@ -7,6 +7,7 @@ each customer's calendar day, and over one summary row per day and group. The cl
 and the list of groups bound these levels, however much is sold.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -118,12 +119,12 @@ def scored_pairs(pairs: DataFrame, as_of: datetime | None) -> DataFrame:
     )
 
 
+@dataclass(frozen=True, eq=False)
 class Score:
     """A score kept as a fraction of integers, so that it compares exactly with a limit."""
 
-    def __init__(self, numerator: Column, denominator: Column):
-        self.numerator = numerator
-        self.denominator = denominator
+    numerator: Column
+    denominator: Column
 
     @property
     def value(self) -> Column:
