@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tillscope.plans import cooccurrence, lineage
 from tillscope.plans.components import connected_components
 from tillscope.plans.joins import join_best_within
-from tillscope.plans.ranking import with_positions
+from tillscope.plans.ranking import numbered, with_positions
 from tillscope.plans.running import running_totals
 
 
@@ -105,17 +105,19 @@ def test_pair_counts(spark, tile_items, monkeypatch):
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 
-def test_components_of_long_chains_stars_and_rings(spark):
+@pytest.mark.parametrize("slice_edges", [200, 1_000_000])
+def test_components_of_long_chains_stars_and_rings(spark, slice_edges):
     nodes = Random(0).sample(range(-(10**15), 10**15), 460)
     chain, star, ring = nodes[:400], nodes[400:450], nodes[450:]
     spokes = [(star[0], node) for node in star]
     edges = [*zip(chain, chain[1:]), *spokes, *zip(ring, ring[1:] + ring)]
-    labels = connected_components(spark.createDataFrame(edges * 2, "source long, target long"))
+    frame = spark.createDataFrame(edges * 2, "source long, target long")
+    labels = connected_components(frame, slice_edges)
     members = defaultdict(list)
     for node, component in labels.collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, ring]))
-    assert all(component in found for component, found in members.items())
+    assert all(component == min(found) for component, found in members.items())
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -130,9 +132,24 @@ def test_staged_rows_are_removed_afterwards(spark):
     assert not file.parent.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_loop_releases_its_previous_pass(spark):
+    with lineage.Scratch() as scratch:
+        first = scratch.table(spark.range(3))
+        file = Path(first.inputFiles()[0].removeprefix("file://"))
+        second = scratch.replace(first, first.where("id > 0"))
+        assert not file.exists() and second.count() == 2
+
+
+def test_the_warehouse_is_shared_when_no_checkpoint_folder_is_named():
     session = Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        lineage.shared_folder(session)
+    session.conf = {lineage.WAREHOUSE_SETTING: "hdfs://cluster/warehouse"}
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert lineage.shared_folder(session) == "hdfs://cluster/warehouse"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_numbering_is_gapless_in_a_group_that_spans_partitions(spark):
+    rows = [(group, key) for group, size in enumerate([1, 3, 700, 2, 90, 1]) for key in range(size)]
+    frame = spark.createDataFrame(Random(0).sample(rows, len(rows)), "group long, key long")
+    places = numbered(frame, "group", ["key"], "place").collect()
+    assert sorted(map(tuple, places)) == [(group, key, key) for group, key in rows]

@@ -1,12 +1,12 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated local contraction.
 
-In each pass, every node is replaced by the node of lowest random priority that its task can see
-it to be connected to, and the edges are rewritten. The graph shrinks by a constant factor at
-least, so the number of passes is logarithmic however long the chains are (Boegeholz, Brand and
-Todor, "In-database connected component analysis", 2020).
+In each pass the edges are sorted and cut into slices of bounded size, so that a node's neighbours
+stay together while a hub spreads over as many slices as it needs. Each slice is contracted to the
+lowest nodes of its own components. The next pass only has to connect those roots that share a node.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.plans.graphs import both_ways, renamed
-from tillscope.plans.lineage import materialize
+from tillscope.plans.lineage import Scratch, materialize
 
+SLICE_EDGES = 1_000_000
 
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that each is connected to."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
@@ -28,44 +30,50 @@ def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return root
 
 
-def _representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map each source node of one partition's edges to its representative."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    ends = np.concatenate([edges["source"], edges["target"]])
-    priorities = np.concatenate([edges["source_priority"], edges["target_priority"]])
-    nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
-    by_priority = np.argsort(priorities[first], kind="stable")
-    sources, targets = np.split(np.argsort(by_priority)[numbers], 2)
-    nodes, own = nodes[by_priority], np.unique(sources)
-    root = _lowest_connected(len(nodes), sources, targets)
-    yield pa.record_batch({"node": nodes[own], "label": nodes[root[own]]})
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)
+
+
+def _contract(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in _slices(batches, size):
+        ends = np.concatenate([edges["source"], edges["target"]])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        root = lowest_connected(len(nodes), *np.split(numbers, 2))
+        yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
     """A ``label`` for each ``node`` that a ``source``-``target`` edge links to another.
 
-    The label is one of the component's nodes.
+    The label is the lowest node of the component. A task holds about ``slice_edges`` at a time.
     """
-    source, target = F.col("source"), F.col("target")
-    edges = materialize(edges.select(source, target).where(source != target))
-    mappings = []
-    while not edges.isEmpty():
-        seed = F.lit(len(mappings))
-        mapping = materialize(
-            both_ways(edges)
-            .repartition("source")
-            .withColumns({f"{end}_priority": F.xxhash64(seed, end) for end in ("source", "target")})
-            .mapInArrow(_representatives, "node bigint, label bigint")
-        )
-        mappings.append(mapping)
-        contracted = renamed(renamed(edges, "source", mapping), "target", mapping)
-        edges = materialize(contracted.where(source != target).distinct())
+    source, target = F.col("source").cast("long"), F.col("target").cast("long")
+    with Scratch() as scratch:
+        edges = scratch.table(edges.select(source, target).where(source != target))
+        mappings = []
+        while count := edges.count():
+            roots = scratch.table(
+                both_ways(edges)
+                .repartitionByRange(2 * count // slice_edges + 1, "source", "target")
+                .sortWithinPartitions("source")
+                .mapInArrow(partial(_contract, slice_edges), "node bigint, root bigint")
+                .groupBy("node")
+                .agg(F.min("root").alias("label"), F.collect_set("root").alias("roots"))
+            )
+            mappings.append(roots.select("node", "label"))
+            between_roots = roots.select(F.explode("roots"), "label").toDF("source", "target")
+            edges = scratch.replace(edges, between_roots.where(source != target).distinct())
 
-    # Compose from the smallest mapping outward, so that the largest is joined only once.
-    labels = edges.select(source.alias("node"), target.alias("label")).limit(0)
-    for mapping in reversed(mappings):
-        labels = renamed(mapping, "label", labels)
-    return labels
+        # Compose from the smallest mapping outward, so that the largest is joined only once.
+        labels = mappings.pop() if mappings else edges.toDF("node", "label")
+        for mapping in reversed(mappings):
+            labels = renamed(mapping, "label", labels)
+        return materialize(labels)

@@ -5,6 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_VALUES = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, values: Column | None = None) -> DataFrame:
+    """Broadcast a stored table of numbers if a count shows it to be small; else let it shuffle.
+
+    This spares wide rows, such as whole texts, a shuffle. ``values`` is how many numbers a row
+    holds, by default one per column.
+    """
+    per_row = F.lit(len(lookup.columns)) if values is None else values
+    total = lookup.agg(F.sum(per_row)).head()[0] or 0
+    return F.broadcast(lookup) if total <= BROADCAST_VALUES else lookup
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its own key, to rows in which one key is hot.

@@ -1,26 +1,24 @@
 """Intermediate results that are computed once and survive the loss of any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.files import TransientFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unnamed."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="tillscope-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    """The folder that every executor can reach: that for checkpoints, or else the warehouse."""
+    return (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get(WAREHOUSE_SETTING)
+    )
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -43,11 +41,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
+class Scratch:
+    """Materialized tables that last for a ``with`` block, or until they are released."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TransientFolder] = {}
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to the shared folder and read them back."""
+        folder = TransientFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        try:
+            table = _write_and_read(rows, folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that are no longer needed. Frames from elsewhere are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+    def replace(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
+        """Write the next pass of a loop, then release the pass before it."""
+        table = self.table(rows)
+        self.release(previous)
+        return table
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of a block, so that a long run leaves nothing behind."""
-    folder = TransientFolder(rows.sparkSession, shared_folder(rows.sparkSession))
-    try:
-        yield _write_and_read(rows, folder.path)
-    finally:
-        folder.remove()
+    with Scratch() as scratch:
+        yield scratch.table(rows)

@@ -5,9 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.plans.joins import splittable
 from tillscope.plans.lineage import materialize
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: each row's place from 0 in its non-null ``group``, by the columns in ``order``.
+
+    This is ``row_number`` for any number of groups of any size. A range-partitioned sort spreads a
+    large group over many tasks. Only the first group of a partition can have begun in earlier
+    ones, and only as their last, so one summary row per partition tells how far it has come.
+    """
+    keys = [group, *order]
+    placed = materialize(
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+    )
+    pieces = placed.groupBy("_part", group).agg(
+        F.min("_slot").alias("_first"), F.count("*").alias("_size")
+    )
+    earlier = Window.partitionBy(group).orderBy("_part")
+    carried = (
+        pieces.groupBy("_part")
+        .agg(F.min(F.struct(group, "_size")).alias("a"), F.max(F.struct(group, "_size")).alias("z"))
+        .select("_part", F.inline(F.array_distinct(F.array("a", "z"))))
+        .select("_part", group, (F.sum("_size").over(earlier) - F.col("_size")).alias("_before"))
+    )
+    return (
+        placed.join(splittable(pieces), ["_part", group])
+        .join(F.broadcast(carried), ["_part", group], "left")
+        .select(
+            *rows.columns, (F.col("_slot") - F.col("_first") + F.zeroifnull("_before")).alias(name)
+        )
+    )
+
+
 def with_positions(
     rows: DataFrame, key: str, within: Sequence[str] = (), **scores: Column
 ) -> DataFrame:
