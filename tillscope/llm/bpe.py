@@ -45,7 +45,7 @@ LOWER_CASING = {
 # The words of those vocabularies.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Outside Latin, Cyrillic and common punctuation, Unicode versions or casing rules can disagree.
-UNSETTLED = re.compile(r"[^\x00-˿Ѐ-џ - ]")
+UNSETTLED = re.compile(r"[^\u0000-\u02ff\u0400-\u045f\u2000-\u205f]")
 
 
 class WordSplitter:

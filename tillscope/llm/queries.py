@@ -3,8 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import bpe, decontamination, jaccard, lines, sharding
+from tillscope.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    jaccard,
+    licenses,
+    lines,
+    pii,
+    sharding,
+    toxicity,
+)
 from tillscope.llm.corpus import read_table, texts_of
+from tillscope.llm.lexicon import Lexicon
+from tillscope.llm.pii_patterns import PATTERNS
 
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 8
@@ -24,6 +36,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination_report(_documents(spark, folder), benchmark)
 
 
+def learned_lexicon(spark: SparkSession, docs: DataFrame, folder: str) -> Lexicon:
+    """The toxicity lexicon that the folder's labels teach, without those that are held out."""
+    labels = read_table(spark, folder, "labels")
+    return toxicity.learn_lexicon(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was kept from the lexicon."""
+    docs = _documents(spark, folder)
+    return toxicity.toxicity_scores(docs, learned_lexicon(spark, docs, folder)).select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "matches",
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, by five-word shingles and a similarity of 0.75."""
     return jaccard.near_duplicate_classes(_documents(spark, folder))
@@ -36,6 +66,12 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.drop_repeated_lines(docs).select("doc_id", "text", removed.alias("removed_chars"))
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document's notices name."""
+    docs = _documents(spark, folder)
+    return licenses.scan_licenses(docs, licenses.train(docs))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.from_file(TOKENIZER)
@@ -47,6 +83,32 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and class at a cosine of 0.9, and whether it is the one kept."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    docs = _documents(spark, folder)
+    model = pii.default_model(docs)
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(kinds: list[str]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return pii.find_personal_data(docs, model).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
+        _sha256(listed(list(PATTERNS))).alias("base_sha256"),
+        listed([*PATTERNS, *model.kinds]).alias("spans"),
+    )
+
+
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, its size and checksum, and its shard once one is added.
 
