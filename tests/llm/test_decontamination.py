@@ -58,7 +58,7 @@ def test_matches_equal_tiling_every_pair_despite_a_shared_template(spark):
     ]
     expected = [row for row in tilings if 2 * sum(tile[2] for tile in row[2]) >= len(items[row[1]])]
     benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), ITEMS)
-    found = benchmark_matches(corpus(spark, map(" ".join, texts)), benchmark, Contamination(3, 50))
+    found = benchmark_matches(corpus(spark, map(" ".join, texts)), benchmark, Contamination(3, 50, 0))
     assert sorted(map(tuple, found.drop("coverage").collect())) == expected != []
 
 
@@ -72,7 +72,8 @@ def planted(spark):
         " ".join(filler + item),
         "!! ".join(reordered).upper(),
         f"前言{chinese}结尾",
-        " ".join(filler[:40] + item[:14]),
+        " ".join(item[:5] + filler[:40] + item[-5:]),
+        " ".join(filler[:40] + item[:9]),
         " ".join(reversed(item)),
         None,
         "",
@@ -82,21 +83,22 @@ def planted(spark):
     return corpus(spark, texts), with_clashes(spark.createDataFrame(rows, ITEMS))
 
 
-def test_whole_and_reordered_items_are_reported_and_clean_texts_are_not(planted):
+def test_whole_reordered_and_partial_items_are_reported_and_clean_texts_are_not(planted):
     report = sorted(decontamination.contamination_report(*planted).collect())
-    assert [row.item_ids for row in report] == [[7], [7], [3], [], [], [], [], []]
-    assert [(row.contaminated, row.coverage) for row in report] == [(True, 1)] * 3 + [(False, 0)] * 5
+    assert [row.item_ids for row in report] == [[7], [7], [3], [7], [], [], [], [], []]
+    assert [row.coverage for row in report] == [1, 1, 1, 1 / 3, 0, 0, 0, 0, 0]
+    assert [row.contaminated for row in report] == [True] * 4 + [False] * 5
 
 
 def test_clean_documents_stay_with_all_their_columns(planted):
     kept = decontamination.decontaminate(*planted)
     assert kept.columns == planted[0].columns
-    assert sorted(row.doc_id for row in kept.collect()) == [3, 4, 5, 6, 7]
+    assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 6, 7, 8]
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d")], SCHEMA)
-    benchmark = spark.createDataFrame([(5, "a b c d")] * 2, ITEMS)
+    docs = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e")], SCHEMA)
+    benchmark = spark.createDataFrame([(5, "a b c d e")] * 2, ITEMS)
     assert [row[:3] for row in benchmark_matches(docs, benchmark).collect()] == [(1, 5, 1.0)]
     assert benchmark_matches(docs.limit(0), benchmark).isEmpty()
     assert benchmark_matches(docs, benchmark.limit(0)).isEmpty()

@@ -16,7 +16,7 @@ from unicodedata import category, east_asian_width, normalize
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm import words
@@ -40,15 +40,25 @@ TILED = (
 
 @dataclass(frozen=True)
 class Contamination:
-    """A document holds an item if tiles of ``min_tile`` tokens or more cover ``percent`` of it."""
+    """A document holds an item if tiles of ``min_tile`` tokens or more cover ``percent`` of it.
 
-    min_tile: int = 4
-    percent: int = 50
+    That share is low enough to find a question without its answer. So that one stock phrase does not
+    settle a short item, the tiles must also cover ``min_covered`` tokens, or else the whole item.
+    """
+
+    min_tile: int = 5
+    percent: int = 25
+    min_covered: int = 10
 
     def __post_init__(self) -> None:
         if self.min_tile < 1 or not 0 < self.percent <= 100:
             raise ValueError("the tile length must be positive, and the percentage from 1 to 100")
 
+    def met(self, covered: Column, size: Column) -> Column:
+        """Whether so many covered tokens suffice for an item of ``size`` tokens."""
+        enough = covered >= F.least(F.lit(self.min_covered), size)
+        return enough & (100 * covered >= self.percent * size)
+
 
 def _token_character(character: str) -> int:
     """Twice the lower-case code point, plus 1 if it is a token alone; 0 outside tokens."""
@@ -138,7 +148,7 @@ def _promising_pairs(excerpts: DataFrame, items: DataFrame, rule: Contamination)
         seeds.where(F.col("count").isNotNull())
         .groupBy("item_key", "size")
         .agg(covered.alias("credit"))
-        .where(100 * F.col("credit") < rule.percent * F.col("size"))
+        .where(~rule.met(F.col("credit"), F.col("size")))
     )
     probes = seeds.join(credits, ["item_key", "size"], "left").where(
         F.col("count").isNull() | F.col("credit").isNull()
@@ -148,7 +158,7 @@ def _promising_pairs(excerpts: DataFrame, items: DataFrame, rule: Contamination)
         .join(probes, "seed")
         .groupBy("doc_id", "item_key", "size")
         .agg((covered + F.zeroifnull(F.max("credit"))).alias("bound"))
-        .where(100 * F.col("bound") >= rule.percent * F.col("size"))
+        .where(rule.met(F.col("bound"), F.col("size")))
         .select("doc_id", "item_key")
     )
 
@@ -195,7 +205,7 @@ def benchmark_matches(
             .join(excerpts.drop("seeds").dropDuplicates(["doc_id"]), "doc_id")
             .withColumn("item_tokens", F.size("item"))
             .mapInArrow(partial(_tile, width), TILED)
-            .where(100 * covered >= rule.percent * F.col("item_tokens"))
+            .where(rule.met(covered, F.col("item_tokens")))
             .join(items.select("item_key", "item_id"), "item_key")
             .select("doc_id", "item_id", (covered / F.col("item_tokens")).alias("coverage"), "tiles")
         )
