@@ -60,7 +60,9 @@ def test_merging_writes_only_the_touched_keys(keyed, rows):
     assert_same_rows(keyed.read_batch("second"), [(1, 13), (3, 7)])
 
 
-def test_outcomes_compare_with_the_first_batch(keyed, rows):
+@pytest.mark.parametrize("live_batches", [1, 2, 200])
+def test_outcomes_compare_with_the_first_batch(keyed, rows, monkeypatch, live_batches):
+    monkeypatch.setattr(stored, "MAX_LIVE_BATCHES", live_batches)
     keyed.add("a", rows((1, 1), (2, 1), (3, 1), (5, "NULL")))
     keyed.add("b", rows((1, 2), (2, 2), (4, 1), (5, "NULL")))
     keyed.add("c", rows((1, 1), (4, 2)))
@@ -78,7 +80,7 @@ def test_compacting_keeps_the_rows_and_the_record_of_batches(keyed, rows):
     keyed.add("b", rows((1, 2)))
     superseded = keyed.compact()
     keyed.add("a", rows((9, 9)))
-    assert len(superseded) == 2
+    assert [path.split("-")[-2] for path in superseded] == ["b"]
     assert all("snapshot" in file for file in keyed.read().inputFiles())
     assert_same_rows(keyed.read(), [(1, 2), (2, 1)])
 

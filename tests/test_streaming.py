@@ -7,12 +7,13 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import arrow_table, dataset, frame, inbox
+from tests.building import Shop, arrow_table, dataset, frame, inbox
 from tests.comparing import assert_same_rows, defined_rows
 from tests.stopping import run_with_stops
 from tillscope import Analytics, Dataset
 from tillscope.model import CHECKS, INBOX, RECEIPTS
 from tillscope.queries import standard
+from tillscope.sources.stored import SHELF_IDS
 from tillscope.streaming.customers import CheckOfferHits, CustomerActivity, ShoppingVisits
 from tillscope.streaming.history import LiveHistory, LivePeriods, receipts_and_lines
 from tillscope.streaming.job import read_stream
@@ -127,3 +128,30 @@ def test_an_original_that_follows_its_resend_moves_the_takings(spark, tmp_path):
     assert_same_rows(
         job.quarantine.read().select("line_id", "reason"), [(3, "bad_value"), (4, "already_loaded")]
     )
+
+
+def test_a_micro_batch_reads_only_the_ranges_of_receipts_that_it_touches(spark, tmp_path):
+    def arrivals(receipts: list[int], lines: list[int]):
+        return receipts_and_lines(
+            frame(spark, RECEIPTS.name, [(n, 1, 100, "2022-01-01", 1) for n in receipts]),
+            frame(spark, CHECKS.name, [(n, 1, 1, 100, 100, 0) for n in lines]),
+        )
+
+    job = LiveHistory(spark, str(tmp_path), dataset(spark, **Shop().sell(1, "2022-01-01").tables()))
+    old = [shelf * SHELF_IDS + number for shelf in range(6) for number in range(0, 1000, 2)]
+    job.apply("old", arrivals(old, [*old, *[number + 1 for number in old]]))
+    untouched = {
+        file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if "shelf=0" not in file.parts
+    }
+    assert len(untouched) > 10
+    # The files are spoiled on purpose, so that reading any of them would fail.
+    for file, content in untouched.items():
+        file.write_bytes(bytes(len(content)))
+    job.apply("late", arrivals(receipts=[1], lines=[2]))
+    for file, content in untouched.items():
+        file.write_bytes(content)
+
+    first = job.result().where("transaction_id < 4").select("transaction_id", "group_summ")
+    assert_same_rows(first, [(0, 100), (1, 100), (2, 200)])
+    job.early_lines.compact()
+    assert job.early_lines.read().count() == len(old) - 1

@@ -40,6 +40,7 @@ def test_unusable_prices_are_quarantined_once_in_spite_of_a_stop(spark, tmp_path
         run_until_stopped(lambda: prices.apply(lines, data["sku"]), writes=1)
     for _ in range(2):
         prices.apply(lines, data["sku"])
+    assert len(prices.records.batch_names()) == 2 and len(prices.quarantine.batch_names()) == 1
     assert_same_rows(prices.read(), [(1, 1, 5, 9, 1)])
     assert_same_rows(
         prices.quarantine.read().select("raw_line", "reason"),

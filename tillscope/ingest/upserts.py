@@ -16,6 +16,18 @@ from tillscope.plans.lineage import staged
 from tillscope.sources.stored import INITIAL, StoredTable
 
 
+def _add_if_any(table: StoredTable, rows: DataFrame) -> None:
+    with staged(rows) as new:
+        if not new.isEmpty():
+            table.add(table.next_name(), new)
+
+
+def dearest_listings(stores: DataFrame) -> DataFrame:
+    """One complete listing per store and product: the dearest where there are several."""
+    dearest = (F.desc("sku_retail_price"), F.desc("sku_purchase_price"))
+    return changes.first_per_key(stores.dropna(subset=LISTING), LISTING, *dearest)
+
+
 class _CurrentRecords:
     def __init__(self, spark: SparkSession, folder: str, table: Table, key: Sequence[str]):
         schema = f"{table.schema}, source_line_id bigint"
@@ -35,8 +47,9 @@ class _CurrentRecords:
                 .where(F.coalesce(F.col("line_id") > F.col("source_line_id"), F.lit(True)))
                 .withColumn("source_line_id", F.col("line_id"))
             )
-            self.records.add(self.records.next_name(), newer)
-            self.quarantine.add(self.quarantine.next_name(), changes.rejected(sorted_lines))
+            _add_if_any(self.records, newer)
+            rejects = changes.rejected(sorted_lines)
+            _add_if_any(self.quarantine, rejects.join(self.quarantine.read(), "line_id", "left_anti"))
 
 
 class PriceList(_CurrentRecords):
@@ -46,9 +59,8 @@ class PriceList(_CurrentRecords):
         super().__init__(spark, folder, STORES, LISTING)
 
     def seed(self, stores: DataFrame) -> "PriceList":
-        """Start from the complete listings, taking the dearest where there are several."""
-        dearest = (F.desc("sku_retail_price"), F.desc("sku_purchase_price"))
-        self._seed(changes.first_per_key(stores.dropna(subset=LISTING), LISTING, *dearest))
+        """Start from the ``dearest_listings``."""
+        self._seed(dearest_listings(stores))
         return self
 
     def apply(self, inbox: DataFrame, sku: DataFrame) -> "PriceList":

@@ -1,8 +1,9 @@
 """Parquet tables that jobs add to in named batches, each applied exactly once."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +14,31 @@ from tillscope.sources.dataset import empty_frame
 INITIAL = "initial"
 _SNAPSHOT = "snapshot."
 
-# A keyed table is compacted once readers have to combine more batches than this.
+# A table is compacted once readers have to combine more batches than this. No result changes.
 MAX_LIVE_BATCHES = 200
 
+# Runs of this many consecutive ids share a shelf, and the shelves are used in turn.
+SHELF_IDS, SHELVES = 1 << 20, 1024
+SHELF_COLUMN = "shelf"
+
+
+def _shelf(column: str) -> Column:
+    return F.pmod(F.call_function("div", F.col(column), F.lit(SHELF_IDS)), SHELVES).cast("int")
+
+
+class Reach(NamedTuple):
+    """Where some ids lie: a test of their range that Parquet can skip by, and their shelves."""
+
+    in_range: Column
+    shelves: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Reach":
+        low, high, shelves = rows.agg(
+            F.min(column), F.max(column), F.collect_set(_shelf(column))
+        ).head()
+        return cls(F.col(column).between(F.lit(low), F.lit(high)), shelves)
+
 
 class StoredTable:
     """A folder of Parquet batches.
@@ -23,18 +46,29 @@ class StoredTable:
     Without a ``key``, the table is all rows of all batches. With one, a batch replaces all
     earlier rows of the keys that it holds, so an update writes only what has changed. A batch
     whose name is there already is skipped, which lets a stopped job simply run again.
+
+    ``shelved_by`` names an id that grows with time. Batches are then partitioned by its ranges,
+    so looking up the ids of one delivery reads little of a long history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str] = (),
+        shelved_by: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
+        self.shelved_by = shelved_by
 
     def batch_names(self) -> list[str]:
-        """Names of the finished batches, oldest first."""
-        batches = complete_batches(self.spark, self.folder)
-        return [batch.name.removeprefix(_SNAPSHOT) for batch in batches]
+        """Names of the batches that jobs have finished, oldest first."""
+        names = [batch.name for batch in complete_batches(self.spark, self.folder)]
+        return [name.removeprefix(_SNAPSHOT) for name in names if name != _SNAPSHOT]
 
     def has(self, name: str) -> bool:
         return name in self.batch_names()
@@ -48,7 +82,7 @@ class StoredTable:
         """Write ``rows`` as the batch ``name``, unless that has been done."""
         if not self.has(name):
             self._write(name, rows)
-            if self.key and len(self._live()) > MAX_LIVE_BATCHES:
+            if len(self._live()) > MAX_LIVE_BATCHES:
                 self.compact()
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -68,45 +102,49 @@ class StoredTable:
             with staged(combine(parts)) as summary:
                 self.add(name, combine(summary.unionByName(self.lookup(summary))))
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the batches after the first are shuffled to find them."""
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        """The current rows, or of a shelved table only those within ``reach``.
+
+        Only the batches after the first are shuffled to find them.
+        """
         live = self._live()
         if not self.key or len(live) < 2:
-            return self._scan(live).drop(BATCH_COLUMN)
-        base, changes = self._base_and_changes(live)
-        kept = base.join(self._scan(live[1:]), self.key, "left_anti")
-        return changes.unionByName(kept)
+            return self._scan(live, reach).drop(BATCH_COLUMN)
+        changes = self._scan(live[1:], reach)
+        kept = self._scan(live[:1], reach).drop(BATCH_COLUMN).join(changes, self.key, "left_anti")
+        return self._newest(changes).unionByName(kept)
 
     def read_batch(self, name: str) -> DataFrame:
-        """The rows that one call of ``add`` wrote."""
-        named = [batch for batch in complete_batches(self.spark, self.folder) if batch.name == name]
+        """The rows that one call of ``add`` or ``replace`` wrote."""
+        batches = complete_batches(self.spark, self.folder)
+        named = [batch for batch in batches if batch.name.removeprefix(_SNAPSHOT) == name]
         return self._scan(named).drop(BATCH_COLUMN)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``."""
-        return self.read().join(keys.select(self.key), self.key, "left_semi")
+        reach = Reach.of(keys, self.shelved_by) if self.shelved_by else None
+        return self.read(reach).join(keys.select(self.key), self.key, "left_semi")
 
     def read_with_outcome(self, ignore: Sequence[str] = ()) -> DataFrame:
         """The current rows, each ``inserted``, ``updated`` or ``unchanged`` since the first batch.
 
-        For tables with one row per key. Columns in ``ignore`` are not compared. After
-        ``compact`` the comparison starts anew.
+        For tables with one row per key. Columns in ``ignore`` are not compared.
         """
-        live = self._live()
-        base, changes = self._base_and_changes(live)
+        first = complete_batches(self.spark, self.folder)[:1]
+        base = self._scan(first).drop(BATCH_COLUMN)
+        changes = self._scan([batch for batch in self._live() if batch not in first])
         skipped = {*self.key, *ignore}
         values = F.struct(*[name for name in self.schema.names if name not in skipped])
-        changed_keys = self._scan(live[1:]).select(self.key)
-        replaced = base.join(changed_keys, self.key, "left_semi")
-        before = replaced.select(*self.key, values.alias("was"))
+        before = base.join(changes, self.key, "left_semi").select(*self.key, values.alias("was"))
         outcome = (
             F.when(F.col("was").isNull(), "inserted")
             .when(F.col("was") == values, "unchanged")
             .otherwise("updated")
         )
-        kept = base.join(changed_keys, self.key, "left_anti")
+        kept = base.join(changes, self.key, "left_anti")
         return (
-            changes.join(before, self.key, "left")
+            self._newest(changes)
+            .join(before, self.key, "left")
             .select(*self.schema.names, outcome.alias("outcome"))
             .unionByName(kept.withColumn("outcome", F.lit("unchanged")))
         )
@@ -114,37 +152,71 @@ class StoredTable:
     def compact(self) -> list[str]:
         """Rewrite the table as one batch, which makes reading cheap again.
 
-        Returns the folders whose Parquet files are no longer read. Removing those files is left
-        to the owner; the markers beside them must stay, as they record what has been applied.
+        Returns the folders whose Parquet files are no longer read; the first batch is never among
+        them, as outcomes compare with it. Removing those files is left to the owner. The markers
+        beside them must stay, as they record what has been applied.
         """
         superseded = self._live()
         if len(superseded) < 2:
             return []
-        self.replace(self.next_name(), self.read())
-        return [batch.path for batch in superseded]
+        self._write(_SNAPSHOT, self.read())
+        return [batch.path for batch in superseded if batch.number > 1]
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        write_batch(self.spark, self.folder, name, typed.write.parquet)
+        typed = self._typed(rows)
+        writer = typed.write
+        if self.shelved_by:
+            shelved = typed.withColumn(SHELF_COLUMN, _shelf(self.shelved_by))
+            together = shelved.hint("rebalance", SHELF_COLUMN)
+            writer = together.sortWithinPartitions(SHELF_COLUMN, self.shelved_by).write
+            writer = writer.partitionBy(SHELF_COLUMN)
+        write_batch(self.spark, self.folder, name, writer.parquet)
 
     def _live(self) -> list[Batch]:
         batches = complete_batches(self.spark, self.folder)
         starts = [index for index, batch in enumerate(batches) if batch.name.startswith(_SNAPSHOT)]
         return batches[max(starts, default=0) :]
 
-    def _scan(self, batches: list[Batch]) -> DataFrame:
+    def _scan(self, batches: list[Batch], reach: Reach | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add(BATCH_COLUMN, "string")
         if not batches:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*[batch.path for batch in batches])
-
-    def _base_and_changes(self, live: list[Batch]) -> tuple[DataFrame, DataFrame]:
-        newest = Window.partitionBy(self.key).orderBy(F.desc(BATCH_COLUMN))
-        changes = (
-            self._scan(live[1:])
-            .withColumn("_age", F.rank().over(newest))
-            .where(F.col("_age") == 1)
-            .select(self.schema.names)
-        )
-        return self._scan(live[:1]).drop(BATCH_COLUMN), changes
+        columns = list(schema.names)
+        reader = self.spark.read.schema(schema.add(SHELF_COLUMN, "integer"))
+        rows = reader.option("basePath", self.folder).parquet(*[batch.path for batch in batches])
+        if reach:
+            rows = rows.where(F.col(SHELF_COLUMN).isin(reach.shelves) & reach.in_range)
+        return rows.select(columns)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc(BATCH_COLUMN)))
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).select(self.schema.names)
+
+
+class FoldedTable(StoredTable):
+    """Totals whose batches hold only increments, so adding one reads nothing that is stored.
+
+    ``fold`` combines increments into totals, when the table is read or compacted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        shelved_by: str | None = None,
+    ):
+        super().__init__(spark, folder, schema, shelved_by=shelved_by)
+        self.fold = fold
+
+    def increase(self, name: str, parts: DataFrame) -> None:
+        """Add a batch of increments, folded first so that a hot key is written as one row."""
+        self.add(name, self.fold(parts))
+
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        rows = super().read(reach)
+        return self._typed(self.fold(rows)) if len(self._live()) > 1 else rows

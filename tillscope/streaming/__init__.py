@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
 Receipts can come years late and must still count, so no watermark could ever retire state. The
-jobs therefore keep their state in the tables that they maintain: every micro-batch is reduced
-to one summary per key and merged into the rows that it touches.
+jobs therefore keep their state in the tables that they maintain, and a micro-batch costs what it
+touches. Totals are appended as increments and folded when read or compacted. What has to be looked
+up is partitioned by ranges of receipt ids, and only the ranges of the micro-batch are read.
 """

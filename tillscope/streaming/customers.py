@@ -9,7 +9,7 @@ from tillscope.functions.exact import Number, fraction, ratio
 from tillscope.functions.times import at, seconds_between
 from tillscope.model import AMOUNT_SUM, TIME
 from tillscope.plans.lineage import materialize
-from tillscope.sources.stored import StoredTable
+from tillscope.sources.stored import FoldedTable
 from tillscope.streaming.job import StreamJob
 
 # Receipts at most this many seconds apart belong to one visit.
@@ -37,7 +37,7 @@ class CustomerActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cards: DataFrame):
         super().__init__(folder)
         self.cards = cards
-        self.profiles = StoredTable(spark, f"{folder}/profiles", PROFILE_SCHEMA, ["customer_id"])
+        self.profiles = FoldedTable(spark, f"{folder}/profiles", PROFILE_SCHEMA, _merge_profiles)
 
     def apply(self, name: str, batch: DataFrame) -> None:
         time = F.col("transaction_datetime")
@@ -49,7 +49,7 @@ class CustomerActivity(StreamJob):
             time.alias("last_purchase"),
             F.col("transaction_store_id").alias("latest_store"),
         )
-        self.profiles.merge(name, parts, _merge_profiles)
+        self.profiles.increase(name, parts)
 
     def result(self) -> DataFrame:
         return self.profiles.read().select(
@@ -75,34 +75,23 @@ def _merge_profiles(parts: DataFrame) -> DataFrame:
 
 
 class ShoppingVisits(StreamJob):
-    """Merges a customer's receipts in one store into visits. A late receipt can join two.
-
-    The table is keyed by customer and store, so a micro-batch replaces all their visits.
-    """
+    """Merges a customer's receipts in one store into visits. A late receipt can join two."""
 
     def __init__(self, spark: SparkSession, folder: str, cards: DataFrame):
         super().__init__(folder)
         self.cards = cards
-        self.visits = StoredTable(spark, f"{folder}/visits", VISITS_SCHEMA, CUSTOMER_STORE)
+        self.visits = FoldedTable(spark, f"{folder}/visits", VISITS_SCHEMA, _merge_visits)
 
     def apply(self, name: str, batch: DataFrame) -> None:
-        # All receipts in a slot as long as the gap are one visit. Summing them first bounds even
-        # the busiest card by the calendar before its visits are put in order.
         time = F.col("transaction_datetime")
-        slot = F.call_function(
-            "div", (time - at(datetime.min)).cast("bigint"), F.lit(VISIT_GAP_SECONDS)
-        )
-        parts = (
-            batch.join(self.cards, "customer_card_id")
-            .groupBy(*CUSTOMER_STORE, slot.alias("slot"))
-            .agg(
-                F.min(time).alias("visit_start"),
-                F.max(time).alias("visit_end"),
-                F.count("*").alias("receipts"),
-                F.sum("transaction_summ").alias("spend"),
-            )
+        parts = batch.join(self.cards, "customer_card_id").select(
+            *CUSTOMER_STORE,
+            time.alias("visit_start"),
+            time.alias("visit_end"),
+            F.lit(1).alias("receipts"),
+            F.col("transaction_summ").alias("spend"),
         )
-        self.visits.merge(name, parts, _merge_visits)
+        self.visits.increase(name, parts)
 
     def result(self) -> DataFrame:
         return self.visits.read()
@@ -110,19 +99,26 @@ class ShoppingVisits(StreamJob):
 
 def _merge_visits(parts: DataFrame) -> DataFrame:
     """Join the spans of a customer and store that overlap or lie within the gap of each other."""
+    measures = [
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
+        F.sum("receipts").alias("receipts"),
+        F.sum("spend").alias("spend"),
+    ]
+    # All spans that start in a slot as long as the gap are one visit. Summing them first bounds
+    # even the busiest card by the calendar before its visits are put in order.
+    seconds = (F.col("visit_start") - at(datetime.min)).cast("bigint")
+    slot = F.call_function("div", seconds, F.lit(VISIT_GAP_SECONDS))
     in_order = Window.partitionBy(CUSTOMER_STORE).orderBy("visit_start")
     previous_end = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = seconds_between(previous_end, F.col("visit_start"))
     return (
-        parts.withColumn("starts_visit", pause > VISIT_GAP_SECONDS)
+        parts.groupBy(*CUSTOMER_STORE, slot.alias("slot"))
+        .agg(*measures)
+        .withColumn("starts_visit", pause > VISIT_GAP_SECONDS)
         .withColumn("visit", F.count_if("starts_visit").over(in_order))
         .groupBy(*CUSTOMER_STORE, "visit")
-        .agg(
-            F.min("visit_start").alias("visit_start"),
-            F.max("visit_end").alias("visit_end"),
-            F.sum("receipts").alias("receipts"),
-            F.sum("spend").alias("spend"),
-        )
+        .agg(*measures)
         .drop("visit")
     )
 
@@ -145,7 +141,7 @@ class CheckOfferHits(StreamJob):
         super().__init__(folder)
         self.as_of = as_of
         self.coefficient = fraction(coefficient)
-        self.hits = StoredTable(spark, f"{folder}/offer_hits", HITS_SCHEMA, ["customer_id"])
+        self.hits = FoldedTable(spark, f"{folder}/offer_hits", HITS_SCHEMA, _merge_hits)
         targets = offers.select(
             "customer_id", "required_check_measure", "check_total", "line_count"
         )
@@ -169,7 +165,7 @@ class CheckOfferHits(StreamJob):
                 time.alias("first_hit_at"),
             )
         )
-        self.hits.merge(name, parts, _merge_hits)
+        self.hits.increase(name, parts)
 
     def result(self) -> DataFrame:
         return self.hits.read()

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillscope.ingest.refresh import HISTORY_KEY, HISTORY_SCHEMA
 from tillscope.model import CHECKS, RECEIPTS, TIME
 from tillscope.operators import facts
-from tillscope.plans.lineage import staged
+from tillscope.plans.lineage import Scratch, staged
 from tillscope.sources.dataset import Dataset
-from tillscope.sources.stored import StoredTable
+from tillscope.sources.stored import FoldedTable, Reach, StoredTable
 from tillscope.streaming.job import StreamJob
 
 PAIR_TOTALS_SCHEMA = f"""
@@ -24,48 +24,61 @@ def receipts_and_lines(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _sum_purchases(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(facts.PURCHASE).agg(*[F.sum(n).alias(n) for n in facts.MONEY_SUMS])
+
+
+def _still_waiting(lines: DataFrame) -> DataFrame:
+    """A ``released`` row cancels its receipt's lines, and itself."""
+    return lines.join(lines.where("released"), RECEIPTS.key, "left_anti")
+
+
 class LiveHistory(StreamJob):
     """Keeps the purchase history from ``receipts_and_lines``; ``data`` has the static tables.
 
     A line counts in the micro-batch in which both it and its receipt are there for the first
-    time. The job stores the receipts, and of the lines only those that came before their receipt.
+    time. The job stores the receipts, and of the lines only those that still wait for theirs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, data: Dataset):
         super().__init__(folder)
         self.data = data
-        self.history = StoredTable(spark, f"{folder}/purchase_history", HISTORY_SCHEMA, HISTORY_KEY)
-        self.early_lines = StoredTable(spark, f"{folder}/early_lines", CHECKS.schema)
-        self.receipts = StoredTable(spark, f"{folder}/receipts", RECEIPTS.schema)
+        by_receipt, waiting = {"shelved_by": RECEIPTS.key}, f"{CHECKS.schema}, released boolean"
+        self.history = FoldedTable(
+            spark, f"{folder}/purchase_history", HISTORY_SCHEMA, _sum_purchases
+        )
+        self.early_lines = FoldedTable(
+            spark, f"{folder}/early_lines", waiting, _still_waiting, **by_receipt
+        )
+        self.receipts = StoredTable(spark, f"{folder}/receipts", RECEIPTS.schema, **by_receipt)
 
     def apply(self, name: str, batch: DataFrame) -> None:
+        key = RECEIPTS.key
         new_receipts = batch.where("is_receipt").select(RECEIPTS.columns)
         new_lines = batch.where(~F.col("is_receipt")).select(CHECKS.columns)
-        with staged(new_lines.join(new_receipts, RECEIPTS.key, "left_anti")) as strays:
-            # Only lines that come without their receipt need anything from the stored tables.
-            stray_ids = strays.select(RECEIPTS.key).distinct()
-            with staged(self.receipts.read().join(stray_ids, RECEIPTS.key, "left_semi")) as found:
-                self.history.add(name, self._changed_rows(new_receipts, found, new_lines))
-                self.early_lines.add(name, strays.join(found, RECEIPTS.key, "left_anti"))
+        with Scratch() as scratch:
+            # Only lines that come without their receipt need a stored one.
+            strays = scratch.table(new_lines.join(new_receipts, key, "left_anti"))
+            nearby = self.receipts.read(Reach.of(strays, key))
+            found = scratch.table(nearby.join(strays.select(key).distinct(), key, "left_semi"))
+            waiting = self.early_lines.read(Reach.of(new_receipts, key)).select(CHECKS.columns)
+            released = waiting.join(new_receipts, key, "left_semi")
+
+            receipts, lines = new_receipts.unionByName(found), new_lines.unionByName(released)
+            self.history.increase(name, self._purchases(receipts, lines))
+            cancelling = released.select(key, F.lit(True).alias("released")).distinct()
+            early = strays.join(found, key, "left_anti")
+            self.early_lines.add(name, early.unionByName(cancelling, allowMissingColumns=True))
         self.receipts.add(name, new_receipts)
 
-    def _changed_rows(
-        self, new_receipts: DataFrame, old_receipts: DataFrame, new_lines: DataFrame
-    ) -> DataFrame:
-        released = self.early_lines.read().join(new_receipts, RECEIPTS.key, "left_semi")
-        matched = self.data.replace(
-            card_transactions=new_receipts.unionByName(old_receipts),
-            checks=new_lines.unionByName(released),
-        )
-        added = facts.merged_lines(matched).select(
+    def _purchases(self, receipts: DataFrame, lines: DataFrame) -> DataFrame:
+        matched = self.data.replace(card_transactions=receipts, checks=lines)
+        return facts.merged_lines(matched).select(
             *facts.PURCHASE,
             F.col("line_cost").alias("group_cost"),
             F.col("line_value").alias("group_summ"),
             F.col("line_paid").alias("group_summ_paid"),
         )
-        stored = self.history.read().join(old_receipts, RECEIPTS.key, "left_semi")
-        sums = [F.sum(name).alias(name) for name in facts.MONEY_SUMS]
-        return added.unionByName(stored).groupBy(facts.PURCHASE).agg(*sums)
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -80,20 +93,27 @@ class LivePeriods(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, data: Dataset):
         super().__init__(folder)
         self.data = data
-        self.totals = StoredTable(spark, f"{folder}/periods", PAIR_TOTALS_SCHEMA, facts.PAIR)
+        self.totals = FoldedTable(
+            spark, f"{folder}/periods", PAIR_TOTALS_SCHEMA, facts.merge_pair_totals
+        )
         self.counted = StoredTable(
-            spark, f"{folder}/counted_purchases", "transaction_id bigint, group_id bigint"
+            spark,
+            f"{folder}/counted_purchases",
+            "transaction_id bigint, group_id bigint",
+            shelved_by=RECEIPTS.key,
         )
 
     def apply(self, name: str, batch: DataFrame) -> None:
-        lines = facts.merged_lines(self.data.replace(checks=batch))
+        reach = Reach.of(batch, RECEIPTS.key)
+        receipts = self.data[RECEIPTS.name].where(reach.in_range)
+        lines = facts.merged_lines(self.data.replace(card_transactions=receipts, checks=batch))
         summaries = lines.groupBy(facts.PURCHASE).agg(*facts.discount_measures())
         with staged(summaries) as purchases:
-            again = self.counted.read().join(purchases, HISTORY_KEY, "left_semi")
+            again = self.counted.read(reach).join(purchases, HISTORY_KEY, "left_semi")
             marked = purchases.join(again.withColumn("again", F.lit(True)), HISTORY_KEY, "left")
             is_new = F.col("again").isNull()
             parts = facts.partial_pair_totals(marked).withColumn("purchases", is_new.cast("int"))
-            self.totals.merge(name, parts, facts.merge_pair_totals)
+            self.totals.increase(name, parts)
             self.counted.add(name, marked.where(is_new))
 
     def result(self) -> DataFrame:

@@ -9,14 +9,19 @@ from tillscope.model import Table
 from tillscope.session import configure
 from tillscope.sources import files
 
+# A backlog is worked off in micro-batches of about this much Parquet.
+BATCH_BYTES = 64 << 30
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
     """Follow ``<folder>/<table>.parquet``, a file or a growing folder, with the declared schema.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
+    ``options`` go to Spark's file source; by default a micro-batch takes ``BATCH_BYTES``.
     """
     # The source takes a single file only if it is named by a glob pattern.
     pattern = f"{files.literal(folder)}/{{{table.name}.parquet}}"
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
     return configure(spark).readStream.schema(table.schema).options(**options).parquet(pattern)
 
 

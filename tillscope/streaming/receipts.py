@@ -7,7 +7,7 @@ from tillscope.functions.times import days
 from tillscope.ingest import changes
 from tillscope.model import AMOUNT_SUM, RECEIPTS, TIME
 from tillscope.plans.lineage import staged
-from tillscope.sources.stored import StoredTable
+from tillscope.sources.stored import FoldedTable, Reach, StoredTable
 from tillscope.streaming.job import StreamJob
 
 # A receipt is late if its line arrives more than this many days after the purchase.
@@ -31,11 +31,15 @@ class ReceiptImport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, loaded: DataFrame):
         super().__init__(folder)
         self.loaded = loaded
-        self.receipts = StoredTable(spark, f"{folder}/receipts", RECEIPTS_SCHEMA, [RECEIPTS.key])
+        self.receipts = StoredTable(
+            spark, f"{folder}/receipts", RECEIPTS_SCHEMA, [RECEIPTS.key], shelved_by=RECEIPTS.key
+        )
         self.quarantine = changes.rejects_table(spark, folder)
 
     def apply(self, name: str, batch: DataFrame) -> None:
-        with staged(changes.receipt_lines(batch, self.loaded)) as lines:
+        with staged(changes.parsed(batch, RECEIPTS)) as parsed:
+            loaded = self.loaded.where(Reach.of(parsed, RECEIPTS.key).in_range)
+            lines = changes.judged_receipts(parsed, loaded)
             self.quarantine.add(name, changes.rejected(lines))
             self.take(name, changes.usable(lines))
 
@@ -52,14 +56,14 @@ class DailyTakings(ReceiptImport):
 
     def __init__(self, spark: SparkSession, folder: str, loaded: DataFrame):
         super().__init__(spark, folder, loaded)
-        self.takings = StoredTable(spark, f"{folder}/daily_takings", TAKINGS_SCHEMA, STORE_DAY)
+        self.takings = FoldedTable(spark, f"{folder}/daily_takings", TAKINGS_SCHEMA, _sum_bookings)
 
     def take(self, name: str, incoming: DataFrame) -> None:
         # A stored receipt that comes again is booked out, and whichever line wins is booked in.
         stored = self.receipts.lookup(incoming.select(RECEIPTS.key).distinct())
         current = changes.first_deliveries(incoming.unionByName(stored))
         entries = _bookings(current, 1).unionByName(_bookings(stored, -1))
-        self.takings.merge(name, entries, _sum_bookings)
+        self.takings.increase(name, entries)
         super().take(name, incoming)
 
     def result(self) -> DataFrame:
