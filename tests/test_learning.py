@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import Shop, write_tables
 from tests.comparing import assert_same_rows, connect
-from tillscope import Dataset
+from tillscope import Analytics, Dataset
 from tillscope.functions.times import at
 from tillscope.learning import clusters, demand, lookalikes, outlook, recommendations, uplift
 from tillscope.operators.facts import customer_receipts
@@ -127,12 +127,18 @@ def test_later_purchases_change_no_recommendation(spark, awkward):
     assert_same_rows(blind.drop("bought_later"), full.drop("bought_later"))
 
 
-@pytest.mark.parametrize("shard_products", [3, 100])
-def test_with_few_products_all_new_ones_are_recommended(spark, shard_products):
+def test_a_catalogue_of_many_blocks_gets_the_same_recommendations(spark):
+    random = Random(0)
+    rows = [(n, n % 4 * 10 + sku, 1 + sku % 3) for n in range(80) for sku in random.sample(range(14), 5)]
+    bought = spark.createDataFrame(pd.DataFrame(rows, columns=["customer_id", "sku_id", "times"]))
+    assert_same_rows(*(recommendations.recommend(bought, block_rows=size) for size in (9, 1000)))
+
+
+def test_with_few_products_all_new_ones_are_recommended(spark):
     owned = {1: [1, 2, 3, 4], 2: [1], 3: [2, 3]}
     rows = [(customer, sku, 2) for customer, skus in owned.items() for sku in skus]
     bought = spark.createDataFrame(rows, "customer_id long, sku_id long, times long")
-    offered = recommendations.recommend(bought, shard_products=shard_products)
+    offered = recommendations.recommend(bought, block_rows=3)
     expected = [(2, 2), (2, 3), (2, 4), (3, 1), (3, 4)]
     assert_same_rows(offered.select("customer_id", "sku_id"), expected)
 
@@ -164,6 +170,12 @@ def test_one_bulk_order_hardly_moves_the_demand_forecast(week):
     np.testing.assert_allclose(demand.extend_series(history, 8), season[140:], rtol=0.1)
 
 
+@pytest.mark.parametrize("level", [20, 400])
+def test_the_demand_forecast_follows_a_lasting_change(level):
+    history = np.random.default_rng(0).poisson([100] * 132 + [level] * 8).astype(float)
+    assert np.abs(demand.extend_series(history, 8) - level).max() < 0.25 * abs(level - 100)
+
+
 def test_later_lines_change_no_demand_forecast(spark, awkward):
     data = Dataset.from_parquet(spark, awkward)
     early = data["card_transactions"].where(F.col("transaction_datetime") < at("2022-06-20"))
@@ -215,6 +227,20 @@ def test_lookalikes(spark, medium, block):
     assert_good_matches(periods, found.toPandas())
 
 
+def test_lookalikes_when_cells_are_far_larger_than_a_block(spark, medium, monkeypatch):
+    monkeypatch.setattr(lookalikes, "MAX_LANDMARKS", 2)
+    periods = query(medium, definition("periods_view"))[["customer_id", "group_id", "group_purchase"]]
+    found = lookalikes.lookalike_customers(spark.createDataFrame(periods), block=48)
+    assert_good_matches(periods, found.toPandas())
+
+
+def test_lookalikes_fail_rather_than_fall_short(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "PATIENCE", 0)
+    periods = spark.range(9).selectExpr("id customer_id", "id % 3 group_id", "1L group_purchase")
+    with pytest.raises(RuntimeError, match="audited"):
+        lookalikes.lookalike_customers(periods, quality=1.1)
+
+
 def test_with_few_customers_everybody_matches_everybody(spark, tmp_path):
     shop = Shop().sell(1, "2022-01-01", 1).sell(2, "2022-01-01", 1).sell(3, "2022-01-01", 2)
     found = mining.lookalike_customers(spark, write_tables(tmp_path, shop.tables()))
@@ -247,6 +273,26 @@ def test_uplift_finds_who_responds_in_spite_of_promoted_bulk_goods(spark):
     assert set(unmoved.offer_discount_depth) == {0} and (unmoved.extra_margin == 0).all()
 
 
+def test_the_discount_response_predicts_held_out_quantities(spark, large):
+    chain = Analytics(Dataset.from_parquet(spark, large))
+    unseen, rate = F.col("transaction_id") % 4 == 0, F.col("sku_discount") / F.col("sku_summ")
+    learned = uplift.offer_uplift(chain.lines.where(~unseen), chain.as_of)
+    ordinary = chain.lines.where("sku_amount > 0 AND sku_discount >= 0 AND sku_discount < sku_summ")
+    rows = (
+        ordinary.join(learned, "customer_id")
+        .select("sku_id", unseen, F.col("sku_amount").cast("double"), 1 + F.col("discount_response") * rate)
+        .toDF("sku", "unseen", "quantity", "lift")
+        .toPandas()
+    )
+
+    def error(lift: pd.Series) -> float:
+        known = rows.assign(lift=lift)[~rows.unseen].groupby("sku")[["quantity", "lift"]].mean()
+        missed = rows.quantity / rows.sku.map(known.quantity) - lift / rows.sku.map(known.lift)
+        return (missed[rows.unseen] ** 2).mean()
+
+    assert error(rows.lift) < error(rows.lift * 0 + 1)
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [

@@ -10,6 +10,7 @@ from tillscope.plans.lineage import materialize
 FEATURES = ["customer_average_check", "customer_frequency", "customer_inactive_period"]
 
 CUSTOMERS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 8
 
 
 def _standardised(name: str, spread: Row) -> Column:
@@ -47,7 +48,7 @@ def customer_clusters(scores: DataFrame, clusters: int = 8, seed: int = 0) -> Da
     ).withColumn("features", array_to_vector(F.array(*FEATURES)))
 
     # Seeding samples by position, so the layout must depend on nothing but the data.
-    partitions = summary.customers // CUSTOMERS_PER_PARTITION + 1
+    partitions = summary.customers // CUSTOMERS_PER_PARTITION + MIN_PARTITIONS
     ordered = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id")
     assigned = model.fit(ordered).transform(points)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +15,17 @@ from tillscope.plans.lineage import materialize
 WEEKS_PER_YEAR = 365.25 / 7
 HARMONICS = 2
 RIDGE = 5.0
-LEVEL_HALF_LIFE_WEEKS = 8
+LEVEL_HALF_LIFE_WEEKS = 6
 
-# A week is an outlier if it is more than this many median errors away from the fit.
-OUTLIER_ERRORS = 8
-REFITS = 10
+# A week is compared with the median of this many around it. At this many times the usual distance
+# from that median, it has a quarter of its weight in the fit.
+NEIGHBOURHOOD_WEEKS = 5
+ISOLATION = 6
+
+# A shift of the level this many weeks ago is fitted, so that it is not taken for a season, if it
+# leaves no more than this share of the squared error.
+SHIFT_WEEKS = range(3, 27)
+SHIFT_ERROR_SHARE = 0.8
 
 
 def weekly_demand(
@@ -38,11 +45,20 @@ def weekly_demand(
     )
 
 
+def _trust(roots: np.ndarray) -> np.ndarray:
+    """Near 1 for a week like its neighbours, and near 0 for one that stands alone."""
+    padded = np.pad(roots, NEIGHBOURHOOD_WEEKS // 2, mode="reflect")
+    distance = np.abs(roots - np.median(sliding_window_view(padded, NEIGHBOURHOOD_WEEKS), axis=1))
+    usual = np.quantile(distance, 0.75) + 0.01 * np.median(roots) + 1e-9
+    return (1 + (distance / (ISOLATION * usual)) ** 2) ** -2
+
+
 def extend_series(history: np.ndarray, steps: int) -> np.ndarray:
     """Forecast the next ``steps`` weeks of a series.
 
-    The fit is on square roots, where counts have an even spread. Outlying weeks, such as one
-    with a bulk order, are replaced by the fit, which is then repeated.
+    The fit is on square roots, where counts have an even spread. An isolated week, such as one with
+    a bulk order, weighs little in it. The level is the median by which the actual recent weeks
+    exceed the fit, so a lasting change is followed and a single week is not.
     """
     weeks = np.arange(-len(history), steps)
     years = weeks / WEEKS_PER_YEAR
@@ -51,18 +67,20 @@ def extend_series(history: np.ndarray, steps: int) -> np.ndarray:
         for harmonic in range(1, HARMONICS + 1)
         for wave in (np.sin, np.cos)
     ]
-    design = np.column_stack([np.ones(len(weeks)), years, *waves])
-    past, future, roots = design[weeks < 0], design[weeks >= 0], np.sqrt(history)
-
-    penalty = RIDGE * np.diag([0.0] + [1.0] * (design.shape[1] - 1))
-    tamed = roots
-    for _ in range(REFITS):
-        weights = np.linalg.solve(past.T @ past + penalty, past.T @ tamed)
-        errors = np.abs(roots - past @ weights)
-        tamed = np.where(errors > OUTLIER_ERRORS * np.median(errors), past @ weights, roots)
-    recency = 0.5 ** (-weeks[weeks < 0] / LEVEL_HALF_LIFE_WEEKS)
-    level = np.average(tamed - past @ weights, weights=recency)
-    return np.maximum(future @ weights + level, 0) ** 2
+    trust, known = _trust(roots := np.sqrt(history)), weeks < 0
+
+    def fitted(shifted_weeks: int) -> tuple[float, np.ndarray]:
+        design = np.column_stack([np.ones(len(weeks)), weeks >= -shifted_weeks, years, *waves])
+        penalty = np.diag([0, 0.1, *[RIDGE] * (design.shape[1] - 2)])
+        trusted = design[known].T * trust
+        curve = design @ np.linalg.solve(trusted @ design[known] + penalty, trusted @ roots)
+        error = trust @ (roots - curve[known]) ** 2
+        return error / (SHIFT_ERROR_SHARE if shifted_weeks else 1), curve
+
+    _, curve = min(map(fitted, [0, *SHIFT_WEEKS]), key=lambda fit: fit[0])
+    recency = 0.5 ** (-weeks[known] / LEVEL_HALF_LIFE_WEEKS)
+    level = np.quantile(roots - curve[known], 0.5, weights=recency, method="inverted_cdf")
+    return np.maximum(curve[~known] + level, 0) ** 2
 
 
 def group_demand_forecast(

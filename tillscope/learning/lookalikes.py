@@ -1,15 +1,18 @@
 """Customers with the most similar mix of product groups, by cosine.
 
-Every customer is filed under the few *landmarks*, typical profiles, that are nearest to them.
-The entries are sorted by landmark and cut into blocks of fixed size, and each block is searched
-by one matrix product that keeps only the best matches. The work per customer is constant, also
-when a third of them share one profile. The result is measured against an exact search for a
-fixed sample, and the search is repeated with new landmarks until it is good enough.
+Every customer is filed in a few *cells*. The entries are sorted by cell and cut into blocks of fixed
+size, and each block is searched by one matrix product that keeps only the best matches. The work per
+customer is constant, also when a third of them share one profile.
+
+The first cells are those of a few typical profiles, the *landmarks*, ordered within by their next
+nearest ones. After that every customer is a cell, which holds their matches so far and those who
+match them. So cells grow in number with the customers, and a match's match becomes a candidate
+(Dong, Charikar and Li, 2011). The search goes on until an exact audit finds it good enough.
 """
 
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.arrays import best_columns, flatten, locate
-from tillscope.plans.lineage import materialize
+from tillscope.plans.graphs import both_ways
+from tillscope.plans.lineage import Scratch, materialize, staged
 from tillscope.sources.dataset import empty_frame
 
+# The landmarks only give the search its start, so a bounded number serves any size.
 MAX_LANDMARKS = 2_048
 SAMPLE_PER_LANDMARK = 8
 CUSTOMERS_PER_LANDMARK = 64
@@ -29,7 +34,9 @@ BLOCKS_PER_PARTITION = 256
 # A match is good if it is within this much of the customer's true last match.
 GOOD_ENOUGH = 0.01
 AUDIT_CUSTOMERS = 256
-MAX_SEARCHES = 16
+
+# The search keeps this many times the wanted matches, and gives up after so many idle passes.
+BREADTH, PATIENCE = 3, 3
 
 MATCH_SCHEMA = "customer_id bigint, similar_customer_id bigint, similarity double"
 
@@ -97,8 +104,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield waiting
 
 
-def _search(profiles: DataFrame, total: int, matches: int, block: int, seed: int) -> DataFrame:
-    """Candidate matches from one set of landmarks."""
+def _by_landmarks(profiles: DataFrame, total: int, block: int, seed: int) -> DataFrame:
+    """Each profile in the ``cell`` of each of its nearest landmarks."""
     count = min(total // CUSTOMERS_PER_LANDMARK + 1, MAX_LANDMARKS)
     sample = _sample(profiles, count * SAMPLE_PER_LANDMARK, seed)
     groups, landmarks = sample.groups, _landmarks(sample.vectors, count)
@@ -112,6 +119,24 @@ def _search(profiles: DataFrame, total: int, matches: int, block: int, seed: int
             offsets = np.arange(len(rows) + 1) * filings
             yield rows.append_column("nearest", pa.ListArray.from_arrays(offsets, nearest))
 
+    return (
+        profiles.mapInArrow(add_nearest, f"{profiles.schema.toDDL()}, nearest array<bigint>")
+        .withColumn("landmark", F.explode("nearest"))
+        .select(*profiles.columns, F.struct("landmark", "nearest").alias("cell"))
+    )
+
+
+def _by_neighbours(profiles: DataFrame, found: DataFrame) -> DataFrame:
+    """Each profile in the ``cell`` of each customer that it matches or is matched by."""
+    edges = found.select("customer_id", "similar_customer_id", "similarity")
+    edges = both_ways(edges.toDF("source", "target", "similarity"))
+    cells = edges.select(F.col("source").alias("customer_id"), F.struct("target", "similarity"))
+    return profiles.join(cells.toDF("customer_id", "cell").distinct(), "customer_id")
+
+
+def _search(entries: DataFrame, matches: int, block: int) -> DataFrame:
+    """Candidate matches among the stored entries that sort near each other."""
+
     def match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _blocks(batches, block):
             _, distinct = np.unique(rows["customer_id"], return_index=True)
@@ -119,16 +144,13 @@ def _search(profiles: DataFrame, total: int, matches: int, block: int, seed: int
             yield members.best_among(members, matches)
 
     # Several blocks per partition, so that none is too small to hold a customer's matches.
-    blocks = total * filings // block
-    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    blocks = entries.count() // block
+    cores = entries.sparkSession.sparkContext.defaultParallelism
     partitions = max(blocks // BLOCKS_PER_PARTITION, min(blocks // 4, cores), 1)
-    order = ["landmark", "nearest", "customer_id"]
     return (
-        profiles.mapInArrow(add_nearest, f"{profiles.schema.toDDL()}, nearest array<bigint>")
-        .withColumn("landmark", F.explode("nearest"))
-        .repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .select(profiles.columns)
+        entries.repartitionByRange(partitions, "cell", "customer_id")
+        .sortWithinPartitions("cell", "customer_id")
+        .drop("cell")
         .mapInArrow(match_blocks, MATCH_SCHEMA)
     )
 
@@ -163,14 +185,44 @@ def _true_thresholds(profiles: DataFrame, matches: int) -> DataFrame:
     )
 
 
+def _descend(profiles: DataFrame, matches: int, quality: float, block: int) -> DataFrame:
+    """Search until the audit is passed. After a pass that gained nothing, new landmarks are tried."""
+    total, kept = profiles.count(), BREADTH * matches
+    found = _keep_best(empty_frame(profiles.sparkSession, MATCH_SCHEMA), kept)
+    if total < 2:
+        return found
+    is_good = (F.col("similarity") >= F.col("threshold") - GOOD_ENOUGH).cast("int")
+    with Scratch() as scratch:
+        thresholds = scratch.table(_true_thresholds(profiles, matches))
+        reached, idle = -1.0, 0
+        for seed in count_from():
+            afresh = idle or not seed
+            entries = scratch.table(
+                _by_landmarks(profiles, total, block, seed)
+                if afresh
+                else _by_neighbours(profiles, found)
+            )
+            candidates = _search(entries, kept, block).unionByName(found.drop("match_rank"))
+            found = scratch.replace(found, _keep_best(candidates, kept))
+            scratch.release(entries)
+            best = found.where(F.col("match_rank") <= matches)
+            share = best.join(thresholds, "customer_id").agg(F.avg(is_good)).head()[0]
+            if share >= quality:
+                return materialize(best)
+            reached, idle = share, (0 if share > reached else idle + 1)
+            if idle > PATIENCE:
+                raise RuntimeError(f"only {share:.0%} of the audited matches are good")
+
+
 def lookalike_customers(
     periods: DataFrame, matches: int = 5, quality: float = 0.9, block: int = 1_024
 ) -> DataFrame:
     """For each customer in the periods view, ``matches`` others with their exact similarity.
 
-    ``quality`` is the share of good matches at which the search stops.
+    ``quality`` is the share of good matches that the audit must find. The job fails rather than
+    return less.
     """
-    profiles = materialize(
+    profiles = (
         periods.groupBy("customer_id")
         .agg(F.collect_list(F.struct("group_id", "group_purchase")).alias("mix"))
         .select(
@@ -179,19 +231,5 @@ def lookalike_customers(
             F.col("mix.group_purchase").alias("counts"),
         )
     )
-    total = profiles.count()
-    found = _keep_best(empty_frame(periods.sparkSession, MATCH_SCHEMA), matches)
-    if total < 2:
-        return found
-
-    thresholds = materialize(_true_thresholds(profiles, matches))
-    is_good = F.col("similarity") >= F.col("threshold") - GOOD_ENOUGH
-    for seed in range(MAX_SEARCHES):
-        candidates = _search(profiles, total, matches, block, seed)
-        found = materialize(_keep_best(candidates.unionByName(found.drop("match_rank")), matches))
-        reached = found.join(thresholds, "customer_id").agg(F.avg(is_good.cast("int"))).head()[0]
-        if reached >= quality:
-            break
-    else:
-        warnings.warn(f"only {reached:.0%} of the audited matches are good", stacklevel=2)
-    return found
+    with staged(profiles) as stored:
+        return _descend(stored, matches, quality, block)

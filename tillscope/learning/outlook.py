@@ -2,7 +2,7 @@
 
 Both models are back-tested on the ``horizon_days`` before the analysis time. They stand at the
 *cut-off*, where that period starts, and learn from earlier *snapshots*: what was known about
-each customer one, two, three and four horizons before the cut-off, and what followed.
+each customer one, two and more horizons before the cut-off, and what followed.
 """
 
 from datetime import datetime
@@ -16,25 +16,23 @@ from tillscope.functions.times import at, days_between, whole_days_between
 from tillscope.model import AMOUNT_SUM
 from tillscope.plans.lineage import materialize
 
+# By default, the churn classifier is fitted to this many of the latest snapshots.
 TRAINING_SNAPSHOTS = 4
 
 # Added to a customer's days on record, so that one early receipt does not imply a frantic pace.
 SETTLING_DAYS = 30
 
-# A customer's best period counts for at most this many times all their other periods together.
-MAX_PEAK = 5
-
 RISK_BANDS = 10
 
-# Spend multipliers are learned in steps of one hundredth, up to this value.
-MAX_MULTIPLIER = 5
-
 
-def customer_snapshots(receipts: DataFrame, as_of: datetime | None, horizon_days: int) -> DataFrame:
+def customer_snapshots(
+    receipts: DataFrame, as_of: datetime | None, horizon_days: int, snapshots: int | None = None
+) -> DataFrame:
     """Per customer and snapshot: the history up to it and the horizon after it.
 
-    Snapshot 1 is the cut-off, and each further one is a horizon earlier. Receipts are summed per
-    period first, so only a few rows per customer are copied to the snapshots.
+    Snapshot 1 is the cut-off, and each further one is a horizon earlier: as many as ``snapshots``,
+    or all that there are. Receipts are summed per period first, so only a few rows per customer are
+    copied to the snapshots.
     """
     time = F.col("transaction_datetime")
     periods_ago = F.floor(whole_days_between(time, at(as_of)) / horizon_days)
@@ -50,13 +48,16 @@ def customer_snapshots(receipts: DataFrame, as_of: datetime | None, horizon_days
     )
     back = F.col("period") - F.col("snapshot")
     shift = F.col("snapshot") * horizon_days
+    check = F.col("spend").cast("double") / F.col("receipts")
 
     def total(name: str, wanted: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(wanted, F.col(name))))
 
     return (
         per_period.repartition("customer_id")
-        .withColumn("snapshot", F.explode(F.lit(list(range(1, TRAINING_SNAPSHOTS + 2)))))
+        .withColumn("earliest", F.max("period").over(Window.partitionBy("customer_id")))
+        .where(F.col("earliest") >= 1)
+        .withColumn("snapshot", F.explode(F.sequence(F.lit(1), F.least("earliest", F.lit(snapshots)))))
         .groupBy("customer_id", "snapshot")
         .agg(
             (F.min(F.when(back >= 0, F.col("newest"))) - shift).alias("idle_days"),
@@ -64,8 +65,7 @@ def customer_snapshots(receipts: DataFrame, as_of: datetime | None, horizon_days
             total("receipts", back >= 0).alias("all_receipts"),
             total("receipts", back == 0).alias("previous_receipts"),
             total("receipts", back.between(0, 3)).alias("recent_receipts"),
-            total("spend", back >= 0).cast("double").alias("all_spend"),
-            F.max(F.when(back >= 0, F.col("spend"))).cast("double").alias("peak_spend"),
+            F.percentile(F.when(back >= 0, check), 0.5, F.col("receipts")).alias("usual_check"),
             total("spend", back == 0).cast(AMOUNT_SUM).alias("previous_spend"),
             total("spend", back == -1).cast(AMOUNT_SUM).alias("actual_spend"),
             (total("receipts", back == -1) == 0).alias("churned"),
@@ -100,37 +100,46 @@ def fit_churn_risk(training: DataFrame) -> Column:
 
 
 def churn_prediction(
-    receipts: DataFrame, as_of: datetime | None, horizon_days: int = 90
+    receipts: DataFrame,
+    as_of: datetime | None,
+    horizon_days: int = 90,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
-    """Each customer's probability of no receipt in the horizon, beside the outcome."""
-    snapshots = materialize(customer_snapshots(receipts, as_of, horizon_days))
+    """Each customer's probability of no receipt in the horizon, beside the outcome.
+
+    The classifier learns from all customers at the latest ``training_snapshots`` earlier dates.
+    """
+    snapshots = customer_snapshots(receipts, as_of, horizon_days, 1 + training_snapshots)
+    snapshots = materialize(snapshots.drop("usual_check"))
     risk = fit_churn_risk(snapshots.where(F.col("snapshot") > 1))
     return snapshots.where(F.col("snapshot") == 1).select(
         "customer_id", "churned", risk.alias("churn_probability")
     )
 
 
+def _daily_receipts() -> Column:
+    return F.col("all_receipts") / (F.col("known_days") + SETTLING_DAYS)
+
+
 def _usual_daily_spend() -> Column:
-    """A customer's long-run spend per day, without the bulk of a one-off splurge."""
-    spend, peak = F.col("all_spend"), F.col("peak_spend")
-    capped = F.least(spend, F.when(spend > peak, (spend - peak) * (1 + MAX_PEAK)))
-    return F.greatest(capped, F.lit(0)) / (F.col("known_days") + SETTLING_DAYS)
+    """Receipts per day times the median check of all periods, which one splurge hardly moves."""
+    return _daily_receipts() * F.greatest("usual_check", F.lit(0))
 
 
 def _median_multipliers(training: DataFrame) -> DataFrame:
-    """Per risk band, the multiple of usual spend that has the least absolute error.
+    """Per risk band, the median of actual over usual spend.
 
-    That is the median of actual over usual spend, weighted by usual spend. It is read from a
-    histogram, so the window sees a few hundred rows per band.
+    Customers weigh by their pace of receipts, which no amount can inflate. The median is read from a
+    histogram in steps of one percent, so the window sees some hundred rows per band.
     """
     multiple = F.col("actual_spend").cast("double") / F.col("usual_spend")
-    step = F.round(F.least(F.greatest(multiple, F.lit(0)), F.lit(MAX_MULTIPLIER)), 2)
+    step = F.expm1(F.round(F.log1p(F.greatest(multiple, F.lit(0))), 2))
     band = Window.partitionBy("band")
     past_half = 2 * F.sum("weight").over(band.orderBy("multiplier")) >= F.sum("weight").over(band)
     return (
         training.where(F.col("usual_spend") > 0)
         .groupBy("band", step.alias("multiplier"))
-        .agg(F.sum(F.ceil("usual_spend")).alias("weight"))
+        .agg(F.sum(F.ceil(1000 * _daily_receipts())).alias("weight"))
         .withColumn("past_half", past_half)
         .where("past_half")
         .groupBy("band")
@@ -139,16 +148,20 @@ def _median_multipliers(training: DataFrame) -> DataFrame:
 
 
 def spend_forecast(
-    receipts: DataFrame, as_of: datetime | None, horizon_days: int = 90
+    receipts: DataFrame,
+    as_of: datetime | None,
+    horizon_days: int = 90,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """Each customer's median spend in the horizon, as forecast at the cut-off, and the outcome.
 
     The forecast is the customer's usual spend per horizon, times what customers with a similar
-    churn risk went on to spend of theirs.
+    churn risk went on to spend of theirs, over all earlier snapshots. Only the risk's classifier is
+    limited to ``training_snapshots``.
     """
     snapshots = materialize(customer_snapshots(receipts, as_of, horizon_days))
     is_training = F.col("snapshot") > 1
-    risk = fit_churn_risk(snapshots.where(is_training))
+    risk = fit_churn_risk(snapshots.where(F.col("snapshot").between(2, 1 + training_snapshots)))
     banded = snapshots.withColumns(
         {"band": F.floor(risk * RISK_BANDS), "usual_spend": _usual_daily_spend() * horizon_days}
     )

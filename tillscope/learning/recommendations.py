@@ -2,24 +2,23 @@
 
 The model is a correspondence analysis. It takes how far each customer's purchases depart from
 everybody's and keeps the few strongest patterns of that matrix, found by subspace iteration
-(Halko, Martinsson and Tropp, 2011). Each iteration is one scan of the customers, with no pairs
-of products or customers formed. A score is the share of a customer's purchases that the product
+(Halko, Martinsson and Tropp, 2011). A score is the share of a customer's purchases that the product
 is expected to have.
+
+There is one model at any size. The products' loadings and the customers' tastes are tables, and an
+iteration is two joins of the purchases with them. Only sums over patterns leave the executors.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.arrays import best_columns, flatten, locate
 from tillscope.functions.times import at, days
-from tillscope.plans.lineage import materialize
-from tillscope.plans.together import union_all
+from tillscope.plans.lineage import Scratch, materialize
 from tillscope.sources.dataset import empty_frame
 
 PATTERNS = 32
@@ -28,10 +27,8 @@ ITERATIONS = 3
 # Added to a customer's purchases, so that a short history moves the scores less.
 PRIOR_PURCHASES = 10
 
-# A model is broadcast, so a catalogue larger than this is split into shards with a model each.
-SHARD_PRODUCTS = 100_000
-
-# A task scores about this many combinations of customer and product at a time.
+# A task ranks about this many products for as many customers, so many scores at a time.
+BLOCK_ROWS = 50_000
 SCORES_PER_STEP = 2_000_000
 
 TICKS_PER_SCORE = 1e9
@@ -39,134 +36,143 @@ TICKS_PER_SCORE = 1e9
 SCORE_SCHEMA = "customer_id bigint, sku_id bigint, score double"
 
 
-def _sum_rows(
-    index: np.ndarray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray, size: int
-) -> np.ndarray:
-    """A sparse matrix times ``matrix``: entry ``i`` sums the weighted ``rows`` with that index."""
-    columns = [np.bincount(index, weights * column[rows], size) for column in matrix.T]
-    return np.column_stack(columns)
-
-
-@dataclass(frozen=True)
-class _Model:
-    """Sorted products, their shares of all purchases, and their loadings on each pattern."""
-
-    products: np.ndarray
-    shares: np.ndarray
-    loadings: np.ndarray
-
-    def _purchases(self, customers: pa.RecordBatch):
-        """The customer, product and weight of each known purchase, and each customer's total."""
-        bought, owner = flatten(customers["products"])
-        weights, _ = flatten(customers["weights"])
-        place, known = locate(self.products, bought)
-        return owner[known], place[known], weights[known], np.bincount(owner, weights)
-
-    def _tastes(self, owner, place, weights, totals) -> np.ndarray:
-        """Each customer's coordinates on the patterns."""
-        roots = np.sqrt(self.shares)
-        observed = _sum_rows(owner, weights / roots[place], self.loadings, place, len(totals))
-        expected = np.outer(totals, roots @ self.loadings)
-        return (observed - expected) / (totals + PRIOR_PURCHASES)[:, None]
-
-    def pull(self, customers: pa.RecordBatch) -> np.ndarray:
-        """These customers' part of the next, not yet normalised, loadings."""
-        owner, place, weights, totals = self._purchases(customers)
-        tastes, roots = self._tastes(owner, place, weights, totals), np.sqrt(self.shares)
-        observed = _sum_rows(place, weights / roots[place], tastes, owner, len(self.products))
-        return observed - np.outer(roots, totals @ tastes)
-
-    def best_new(self, customers: pa.RecordBatch, count: int) -> pa.RecordBatch:
-        """Each customer's best ``count`` products among those that they have not bought."""
-        owner, place, weights, totals = self._purchases(customers)
-        tastes = self._tastes(owner, place, weights, totals)
-        scores = self.shares + tastes @ (self.loadings.T * np.sqrt(self.shares))
-        scores[owner, place] = -np.inf
+def _weighted_sum(weight: Column, vector: str, size: int) -> Column:
+    """An aggregate: the sum of some vectors, each times a weight."""
+    return F.array(*[F.sum(weight * F.col(vector)[index]) for index in range(size)])
 
-        # Rounding hides the order in which sums were taken; ties go to the lowest product id.
-        ticks = np.rint(scores * TICKS_PER_SCORE)
-        rows, columns = best_columns(ticks - np.linspace(0, 0.5, len(self.products)), count)
-        return pa.record_batch(
-            {
-                "customer_id": customers["customer_id"].to_numpy()[rows],
-                "sku_id": self.products[columns],
-                "score": ticks[rows, columns] / TICKS_PER_SCORE,
-            }
-        )
 
+def _centred(vector: Column, factor: Column, centre: list[float]) -> Column:
+    return F.zip_with(vector, F.lit(centre), lambda value, middle: value - factor * middle)
 
-def _refine(histories: DataFrame, model: _Model) -> _Model:
-    """One iteration. Tasks sum their customers' pull, and Spark adds up the tasks' sums."""
-    shared = histories.sparkSession.sparkContext.broadcast(vars(model))
-    names = [f"pattern_{index}" for index in range(model.loadings.shape[1])]
 
-    def pull(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = _Model(**shared.value)
-        total = sum(map(current.pull, batches), np.zeros_like(current.loadings))
-        yield pa.record_batch([current.products, *total.T], ["sku_id", *names])
+def _tastes(purchases: DataFrame, products: DataFrame, size: int) -> DataFrame:
+    """Each customer's ``total`` weight, and their ``taste``: coordinates on the patterns."""
+    root, total = F.col("root"), F.col("total")
+    expected = products.agg(_weighted_sum(root, "loading", size)).head()[0]
+    taste = F.transform(
+        _centred(F.col("observed"), total, expected), lambda gap: gap / (total + PRIOR_PURCHASES)
+    )
+    return (
+        purchases.join(products, "sku_id")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("weight").alias("total"),
+            _weighted_sum(F.col("weight") / root, "loading", size).alias("observed"),
+        )
+        .select("customer_id", total, taste.alias("taste"))
+    )
 
-    schema = ", ".join(["sku_id bigint", *[f"{name} double" for name in names]])
-    totals = histories.mapInArrow(pull, schema).groupBy("sku_id").sum(*names).toArrow()
-    shared.unpersist()
-    loadings, _ = np.linalg.qr(np.column_stack(totals.sort_by("sku_id").columns[1:]))
-    return replace(model, loadings=loadings)
 
+def _pulled(purchases: DataFrame, products: DataFrame, tastes: DataFrame, size: int) -> DataFrame:
+    """The next loadings, not yet normalised."""
+    root = F.col("root")
+    expected = tastes.agg(_weighted_sum(F.col("total"), "taste", size)).head()[0]
+    observed = F.transform("observed", lambda value: value / root)
+    return (
+        purchases.join(tastes, "customer_id")
+        .groupBy("sku_id")
+        .agg(_weighted_sum(F.col("weight"), "taste", size).alias("observed"))
+        .join(products, "sku_id")
+        .select("sku_id", root, _centred(observed, root, expected).alias("loading"))
+    )
 
-def _score_shard(histories: DataFrame, shard: DataFrame, count: int) -> DataFrame:
-    """Learn the model of one shard of the catalogue, and give each customer its best products."""
-    listed = shard.toArrow().sort_by("sku_id")
-    if not len(listed):
-        return empty_frame(histories.sparkSession, SCORE_SCHEMA)
-    shares = listed["share"].to_numpy()
-    noise = np.random.default_rng(0).standard_normal((len(shares), PATTERNS))
-    # With nearly as many patterns as products, the model would only repeat what was bought.
-    start = noise[:, : len(shares) // 8 + 1] * np.sqrt(shares)[:, None]
-    model = _Model(listed["sku_id"].to_numpy(), shares, start)
-    for _ in range(ITERATIONS):
-        model = _refine(histories, model)
 
-    shared = histories.sparkSession.sparkContext.broadcast(vars(model))
-    step = SCORES_PER_STEP // len(shares) + 1
+def _orthonormal(products: DataFrame, size: int) -> DataFrame:
+    """Loadings of the same span whose columns are orthonormal. Patterns without strength become 0."""
+    gram = dict(
+        products.select("loading", F.posexplode("loading"))
+        .groupBy("pos")
+        .agg(_weighted_sum(F.col("col"), "loading", size))
+        .collect()
+    )
+    strengths, axes = np.linalg.eigh([gram[index] for index in range(size)])
+    real = strengths > max(strengths[-1], 1) * 1e-12
+    mixing = (axes * real / np.sqrt(np.where(real, strengths, 1))).T.tolist()
+
+    def mixed(weights: Column) -> Column:
+        terms = F.zip_with(weights, "loading", lambda weight, value: weight * value)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    matrix = F.from_json(F.lit(str(mixing)), "array<array<double>>")
+    return products.withColumn("loading", F.transform(matrix, mixed))
+
+
+def _best_new(customers: pa.Table, products: pa.Table, count: int) -> pa.Table:
+    """Each customer's best ``count`` of the products, among those that they have not bought."""
+    empty = {"customer_id": np.zeros(0, int), "sku_id": np.zeros(0, int), "score": np.zeros(0)}
+    found = [pa.record_batch(empty)]
+    if not len(products):
+        return pa.Table.from_batches(found)
+    products = products.sort_by("sku_id")
+    skus, roots = products["sku_id"].to_numpy(), products["root"].to_numpy()
+    loadings = np.stack(products["loading"].to_numpy()).T * roots
+    for some in customers.to_batches(SCORES_PER_STEP // len(skus) + 1):
+        scores = roots**2 + flatten(some["taste"])[0].reshape(-1, len(loadings)) @ loadings
+        owned, owner = flatten(some["owned"])
+        place, known = locate(skus, owned)
+        scores[owner[known], place[known]] = -np.inf
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = _Model(**shared.value)
-        for batch in batches:
-            for first in range(0, len(batch), step):
-                yield learned.best_new(batch.slice(first, step), count)
+        # Rounding hides the order in which sums were taken; ties go to the lowest product id.
+        ticks = np.rint(scores * TICKS_PER_SCORE)
+        rows, columns = best_columns(ticks - np.linspace(0, 0.5, len(skus)), count)
+        ids, chosen = some["customer_id"].to_numpy()[rows], ticks[rows, columns] / TICKS_PER_SCORE
+        found.append(pa.record_batch([ids, skus[columns], chosen], list(empty)))
+    return pa.Table.from_batches(found)
+
+
+def _scores(customers: DataFrame, products: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """The exact best products per block of the catalogue, by one matrix product per pair of blocks."""
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    blocks = {
+        "customer": customers.count() // block_rows + cores,
+        "sku": products.count() // block_rows + 1,
+    }
+
+    def tiled(rows: DataFrame, own: str, other: str):
+        return (
+            rows.withColumn(f"{own}_block", F.pmod(F.hash(f"{own}_id"), blocks[own]))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+            .groupBy("customer_block", "sku_block")
+        )
 
-    return histories.mapInArrow(score, SCORE_SCHEMA)
+    tiles = tiled(customers, "customer", "sku").cogroup(tiled(products, "sku", "customer"))
+    return tiles.applyInArrow(lambda some, offered: _best_new(some, offered, count), SCORE_SCHEMA)
 
 
-def recommend(
-    bought: DataFrame, count: int = 10, shard_products: int = SHARD_PRODUCTS
-) -> DataFrame:
-    """Each customer's best new products, from ``customer_id, sku_id, times`` rows."""
+def _learned_scores(bought: DataFrame, count: int, block_rows: int, scratch: Scratch) -> DataFrame:
     # Buying a product again says less about a customer's taste than buying it at all.
-    weight = F.sqrt("times")
-    histories = materialize(
-        bought.groupBy("customer_id")
-        .agg(F.collect_list(F.struct("sku_id", weight.alias("weight"))).alias("history"))
-        .select(
-            "customer_id",
-            F.col("history.sku_id").alias("products"),
-            F.col("history.weight").alias("weights"),
-        )
-    )
-    catalogue = materialize(bought.groupBy("sku_id").agg(F.sum(weight).alias("weight")))
-    products, total = catalogue.agg(F.count("*"), F.sum("weight")).head()
-    shares = catalogue.select("sku_id", (F.col("weight") / F.lit(total)).alias("share"))
+    purchases = bought.select("customer_id", "sku_id", F.sqrt("times").alias("weight"))
+    catalogue = scratch.table(purchases.groupBy("sku_id").agg(F.sum("weight").alias("weight")))
+    listed, total = catalogue.agg(F.count("*"), F.sum("weight")).head()
+    if not listed:
+        return empty_frame(bought.sparkSession, SCORE_SCHEMA)
 
-    shards = products // shard_products + 1
-    shard_of = F.pmod(F.xxhash64("sku_id"), F.lit(shards))
+    # With nearly as many patterns as products, the model would only repeat what was bought.
+    size = min(PATTERNS, listed // 8 + 1)
+    root = F.sqrt(F.col("weight") / total)
+    noise = F.transform(F.lit(list(range(size))), lambda n: root * F.xxhash64("sku_id", n) / 2.0**63)
+    products = catalogue.select("sku_id", root.alias("root"), noise.alias("loading"))
+    tastes = scratch.table(_tastes(purchases, products, size))
+    for _ in range(ITERATIONS):
+        pulled = scratch.replace(products, _pulled(purchases, products, tastes, size))
+        products = scratch.replace(pulled, _orthonormal(pulled, size))
+        tastes = scratch.replace(tastes, _tastes(purchases, products, size))
+    owned = purchases.groupBy("customer_id").agg(F.collect_list("sku_id").alias("owned"))
+    return _scores(tastes.join(owned, "customer_id", "left"), products, count, block_rows)
+
+
+def recommend(bought: DataFrame, count: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each customer's best new products, from stored ``customer_id, sku_id, times`` rows.
+
+    ``block_rows`` bounds a task's memory and changes no result.
+    """
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "sku_id")
-    return (
-        union_all(
-            _score_shard(histories, shares.where(shard_of == shard), count)
-            for shard in range(shards)
+    with Scratch() as scratch:
+        return materialize(
+            _learned_scores(bought, count, block_rows, scratch)
+            .select("customer_id", F.row_number().over(best).alias("sku_rank"), "sku_id", "score")
+            .where(F.col("sku_rank") <= count)
         )
-        .select("customer_id", F.row_number().over(best).alias("sku_rank"), "sku_id", "score")
-        .where(F.col("sku_rank") <= count)
-    )
 
 
 def sku_recommendations(

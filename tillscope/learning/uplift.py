@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.exact import ratio
 from tillscope.functions.times import at
-from tillscope.plans.lineage import materialize
+from tillscope.plans.joins import splittable
+from tillscope.plans.lineage import materialize, staged
 
 DEPTHS = (0, 5, 10, 15, 20, 25, 30, 35, 40, 45, 50)
 
@@ -40,28 +41,44 @@ def _observations(lines: DataFrame, as_of: datetime | None) -> DataFrame:
     )
 
 
-def _customer_moments(observations: DataFrame) -> DataFrame:
+def _product_moments(observations: DataFrame) -> DataFrame:
+    """Per customer and product, the means and centred sums of squares of discount and quantity."""
+    return observations.groupBy("customer_id", "sku_id").agg(
+        F.count("*").alias("lines"),
+        *[F.avg(name).alias(name) for name in ("quantity", "rate")],
+        *[F.sum(name).alias(name) for name in ("value", "cost")],
+        F.regr_sxx("quantity", "rate").alias("xx"),
+        F.regr_sxy("quantity", "rate").alias("xy"),
+        F.regr_syy("quantity", "rate").alias("yy"),
+    )
+
+
+def _customer_moments(by_product: DataFrame) -> DataFrame:
     """Per customer, the sums of squares of discount (x) and relative quantity (y)."""
-    products = materialize(
-        observations.groupBy("sku_id").agg(
-            F.avg("quantity").alias("usual_quantity"), F.avg("rate").alias("usual_rate")
-        )
+    lines, usual = F.col("lines"), F.col("usual_quantity")
+
+    def mean(value: Column) -> Column:
+        return F.sum(lines * value) / F.sum(lines)
+
+    def between_products(first: Column, second: Column) -> Column:
+        return F.sum(lines * first * second) - F.sum(lines) * mean(first) * mean(second)
+
+    products = by_product.groupBy("sku_id").agg(
+        *[mean(F.col(name)).alias(f"usual_{name}") for name in ("quantity", "rate")]
     )
-    x, y = F.col("rate") - F.col("usual_rate"), F.col("quantity") / F.col("usual_quantity")
+    x, y = F.col("rate") - F.col("usual_rate"), F.col("quantity") / usual
     return (
-        observations.join(products, "sku_id")
+        by_product.join(splittable(products), "sku_id")
         .groupBy("customer_id")
         .agg(
-            F.count("*").alias("line_count"),
-            F.avg("rate").alias("mean_rate"),
-            F.avg(y).alias("level"),
-            F.regr_sxx(y, x).alias("xx"),
-            F.regr_sxy(y, x).alias("xy"),
-            F.regr_syy(y, x).alias("yy"),
+            F.sum(lines).alias("line_count"),
+            mean(F.col("rate")).alias("mean_rate"),
+            (F.sum("xx") + between_products(x, x)).alias("xx"),
+            ((F.sum(F.col("xy") / usual) + between_products(x, y)) / mean(y)).alias("xy"),
+            ((F.sum(F.col("yy") / usual**2) + between_products(y, y)) / mean(y) ** 2).alias("yy"),
             F.sum("value").alias("value"),
             (1 - F.sum("cost") / F.sum("value")).alias("margin_rate"),
         )
-        .withColumns({"xy": F.col("xy") / F.col("level"), "yy": F.col("yy") / F.col("level") ** 2})
     )
 
 
@@ -103,7 +120,8 @@ def offer_uplift(
     ``extra_margin`` what the chosen depth on all of them would add. Depth 0 means that no
     discount pays for itself. ``break_even_margin_rate`` is the margin rate above which one would.
     """
-    moments = materialize(_customer_moments(materialize(_observations(lines, as_of))))
+    with staged(_product_moments(_observations(lines, as_of))) as by_product:
+        moments = materialize(_customer_moments(by_product))
     slope, response, margin_rate = F.col("slope"), F.col("response"), F.col("margin_rate")
 
     # The slope is relative to the customer's mean quantity; the response to the undiscounted one.
