@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string"
 # Names that the operators use for their own columns.
-CLASHING = ["size", "count", "key", "tokens", "line_no", "line_nos", "score", "label", "shard", "a.b"]
+CLASHING = [
+    "size",
+    "count",
+    "key",
+    "tokens",
+    "line_no",
+    "line_nos",
+    "score",
+    "label",
+    "shard",
+    "a.b",
+]
 
 
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -94,5 +94,7 @@ def test_digests_of_the_sample_corpus(spark, small):
     for doc_id, text, *_ in read_table(spark, small, "documents").collect():
         ids = library.encode(text, add_special_tokens=False).ids
         written = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in written)))
+        expected.append(
+            (doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in written))
+        )
     assert sorted(map(tuple, queries.token_digests(spark, small).collect())) == sorted(expected)

@@ -1,4 +1,4 @@
-"""Linking, ordering, validating and serialising tool calls. The chat turns are made up for the test."""
+"""Linking, ordering, validating and serialising tool calls. All chat turns here are made up."""
 
 import json
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import runs_python, with_clashes
 from tillscope.llm import chat, json_schema
 
-MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {chat.CALLS}, tool_call_id string"
+MESSAGES = f"""
+    conv_id long, turn long, role string, text string, tool_calls {chat.CALLS}, tool_call_id string
+"""
 ROUTE = {
     "type": "object",
     "properties": {
@@ -27,7 +29,10 @@ VERDICTS = {
     '{"days": "3", "note": 4}': ["$.days: wrong type", "$.note: wrong type"],
     '{"days": 0.5}': ["$.days: wrong type", "$.days: too small"],
     '{"days": 10, "mode": "2"}': ["$.days: too large", "$.mode: not among the choices"],
-    '{"days": 1, "x": 0, "stops": [{"city": 1}, {}]}': ["$.x: not allowed", "$.stops[1].city: missing"],
+    '{"days": 1, "x": 0, "stops": [{"city": 1}, {}]}': [
+        "$.x: not allowed",
+        "$.stops[1].city: missing",
+    ],
 }
 
 
@@ -71,16 +76,22 @@ def parts(spark, tools):
         *[says(None, None, None), says(None, 5, "user", "x" * 500_000)],
         *[says(4, turn // 2, "user", str(turn)) for turn in range(1000)],
     ]
-    formatted = chat.format_conversations(with_clashes(spark.createDataFrame(rows, MESSAGES)), tools)
+    formatted = chat.format_conversations(
+        with_clashes(spark.createDataFrame(rows, MESSAGES)), tools
+    )
     assert not runs_python(formatted)
     return {(row.conv_id, row.part): row for row in formatted.collect()}
 
 
 def test_arguments_are_validated_at_every_depth(spark):
-    rows = spark.createDataFrame([(text, json.dumps(ROUTE)) for text in VERDICTS], "text string, rules string")
+    rows = spark.createDataFrame(
+        [(text, json.dumps(ROUTE)) for text in VERDICTS], "text string, rules string"
+    )
     rows = rows.withColumn("schema", json_schema.canonical(F.col("rules")))
     value, depth = json_schema.canonical(F.col("text")), json_schema.nesting_depth(rows)
-    assert dict(rows.select("text", json_schema.violations(value, F.col("schema"), depth)).collect()) == VERDICTS
+    assert dict(
+        rows.select("text", json_schema.violations(value, F.col("schema"), depth)).collect()
+    ) == VERDICTS
 
 
 def test_the_json_is_canonical_and_an_early_result_follows_its_call(parts):
@@ -105,7 +116,16 @@ def test_a_call_comes_after_the_results_that_it_needs(parts):
 def test_faults_are_named_and_nothing_is_dropped(parts):
     assert [(event.get("id"), event.get("errors")) for event in json.loads(parts[3, 0].json)] == [
         (None, None),
-        ("r", ["later dependency s", "malformed arguments", "no result", "unknown dependency gone", "unknown tool"]),
+        (
+            "r",
+            [
+                "later dependency s",
+                "malformed arguments",
+                "no result",
+                "unknown dependency gone",
+                "unknown tool",
+            ],
+        ),
         (None, ["$.days: missing", "no id", "no result"]),
         ("p", ["circular dependency", "no result"]),
         ("q", ["circular dependency", "no result"]),

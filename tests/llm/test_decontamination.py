@@ -22,7 +22,9 @@ def textbook_tiles(pattern: list, text: list, least: int) -> list[tuple[int, int
         for i in range(len(pattern)):
             for j in range(len(text)):
                 length = 0
-                while i + length < len(pattern) and pattern[i + length : i + length + 1] == text[j + length : j + length + 1]:
+                while i + length < len(pattern) and pattern[i + length : i + length + 1] == text[
+                    j + length : j + length + 1
+                ]:
                     length += 1
                 best = (i, j, length) if length > best[2] else best
         i, j, length = best
@@ -58,7 +60,9 @@ def test_matches_equal_tiling_every_pair_despite_a_shared_template(spark):
     ]
     expected = [row for row in tilings if 2 * sum(tile[2] for tile in row[2]) >= len(items[row[1]])]
     benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), ITEMS)
-    found = benchmark_matches(corpus(spark, map(" ".join, texts)), benchmark, Contamination(3, 50, 0))
+    found = benchmark_matches(
+        corpus(spark, map(" ".join, texts)), benchmark, Contamination(3, 50, 0)
+    )
     assert sorted(map(tuple, found.drop("coverage").collect())) == expected != []
 
 

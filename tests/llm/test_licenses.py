@@ -9,10 +9,12 @@ from tillscope.llm import licenses
 from tillscope.llm.corpus import read_table
 
 UNSEEN = {
-    "Copyright 2021 Example Ltd. This project is released under the MIT license, see the file.": "MIT",
-    "# Licensed under the Apache License, Version 2.0 (the\n# 'License'); you may not use this file": "Apache",
-    "This library is free software; you can redistribute it and/or modify it under the terms of\nthe"
-    " GNU Lesser General Public License as published by the Free Software Foundation.": "LGPL",
+    "Copyright 2021 Example Ltd. This project is"
+    " released under the MIT license, see the file.": "MIT",
+    "# Licensed under the Apache License, Version 2.0 (the\n"
+    "# 'License'); you may not use this file": "Apache",
+    "This library is free software; you can redistribute it and/or modify it under the terms"
+    " of\nthe GNU Lesser General Public License as published by the Free Software Foundation.": "LGPL",
     "The engine is licensed under the GNU General Public License v3.": "GPL",
     "PHOTO!! LICENSED!! UNDER!! CC!! BY-SA!! 4.0.!!": "CC-BY-SA",
     "Our maps are licensed under CC BY 4.0": "CC-BY",
@@ -47,7 +49,9 @@ def test_unseen_wordings_get_their_family_or_stay_unknown(spark, model):
 def test_every_notice_of_a_long_text_counts_and_repeated_rows_agree(spark, model):
     long = ".\n".join(" ".join(prose(Random(n), 50)) for n in range(2000))
     docs = corpus(spark, [f"All rights reserved.\n{long}\n\nReleased under the MIT License."])
-    (once,), twice = (licenses.scan_licenses(rows, model).collect() for rows in (docs, docs.union(docs)))
+    (once,), twice = (
+        licenses.scan_licenses(rows, model).collect() for rows in (docs, docs.union(docs))
+    )
     assert once.families == ["MIT", "proprietary"]
     assert [row.probability for row in twice] == [pytest.approx(once.probability)] * 2
 
@@ -62,7 +66,9 @@ def test_the_notices_of_a_larger_corpus_are_found_and_no_others(spark, model, me
     found = {row.doc_id: row.families for row in licenses.scan_licenses(docs, model).collect()}
     for doc_id, text, *_ in docs.collect():
         plain = " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
-        assert found[doc_id] == sorted(name for name, sign in IN_THE_SAMPLES.items() if sign in plain)
+        assert (
+            found[doc_id] == sorted(name for name, sign in IN_THE_SAMPLES.items() if sign in plain)
+        )
 
 
 def test_an_empty_corpus_can_be_trained_on_and_scanned(spark):

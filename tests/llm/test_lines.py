@@ -24,7 +24,9 @@ def one_by_one(texts: list[str | None], bound: EditBound) -> list[str | None]:
         for line in (text or "").split("\n"):
             tokens = list(line.rstrip()) if bound.unit == CHARACTERS else line.split()
             repeats = any(
-                within(tokens, other, bound.edits * (min(len(tokens), len(other)) >= bound.min_length))
+                within(
+                    tokens, other, bound.edits * (min(len(tokens), len(other)) >= bound.min_length)
+                )
                 for other in seen
             )
             kept += [] if tokens and repeats else [line]
@@ -34,12 +36,20 @@ def one_by_one(texts: list[str | None], bound: EditBound) -> list[str | None]:
 
 
 def texts_after(docs, *arguments, **options) -> list[str | None]:
-    return [row.text for row in drop_repeated_lines(docs, *arguments, **options).sort("doc_id").collect()]
+    return [
+        row.text
+        for row in drop_repeated_lines(docs, *arguments, **options).sort("doc_id").collect()
+    ]
 
 
 @pytest.mark.parametrize(
     "bound",
-    [EditBound(), EditBound(edits=2, min_length=6), EditBound(2, CHARACTERS, 20), EditBound(edits=0)],
+    [
+        EditBound(),
+        EditBound(edits=2, min_length=6),
+        EditBound(2, CHARACTERS, 20),
+        EditBound(edits=0),
+    ],
 )
 def test_result_equals_brute_force(spark, bound):
     random = Random(1)
@@ -57,7 +67,10 @@ def test_result_equals_brute_force(spark, bound):
 
 
 def test_many_lines_that_share_a_variant_keep_only_the_earliest(spark):
-    texts = [f"This page was made for visitor {number} of the day\nown {number}" for number in range(3000)]
+    texts = [
+        f"This page was made for visitor {number} of the day\nown {number}"
+        for number in range(3000)
+    ]
     assert texts_after(corpus(spark, texts)) == [texts[0], *(f"own {n}" for n in range(1, 3000))]
 
 

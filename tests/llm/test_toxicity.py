@@ -1,4 +1,4 @@
-"""Folding, lexicon matching and learning. The insults and their disguises are made up for the test."""
+"""Folding, lexicon matching and learning. The disguised insults are made up for the tests."""
 
 from random import Random
 
@@ -38,7 +38,15 @@ def test_a_disguised_term_matches_once(text):
 
 
 @pytest.mark.parametrize(
-    "text", ["", "an oxymoron", "closer", "Take out the trash.", "tr4sh can", "idiot-proof", "room 19107"]
+    "text", [
+        "",
+        "an oxymoron",
+        "closer",
+        "Take out the trash.",
+        "tr4sh can",
+        "idiot-proof",
+        "room 19107",
+    ]
 )
 def test_parts_of_words_and_exception_phrases_do_not_match(text):
     assert matches(text) == 0
@@ -65,7 +73,9 @@ def test_scores_follow_weight_per_word_over_whole_texts(spark):
 
 def test_labels_teach_new_stems_and_excuse_a_seed_term(spark):
     random = Random(0)
-    marked = [f"grobnak{ending}" if n % 4 == 0 else "clown" for n, ending in enumerate(prose(random, 200))]
+    marked = [
+        f"grobnak{ending}" if n % 4 == 0 else "clown" for n, ending in enumerate(prose(random, 200))
+    ]
     docs = corpus(spark, [" ".join([*prose(random, 40, 300), word, word]) for word in marked])
     rows = [(n, int(n % 4 == 0)) for n in range(200)] + [(1, None), (0, 0), (None, 1), (999, 1)]
     lexicon = toxicity.learn_lexicon(docs, with_clashes(spark.createDataFrame(rows, LABELS)))

@@ -69,7 +69,7 @@ class WordSplitter:
                 raise ValueError("only byte-level pre-tokenisers are supported")
 
     def __call__(self, text: str) -> list[str]:
-        """One pattern does the common case several times faster than the library's general steps."""
+        """One pattern does the common case faster than the library's general steps."""
         if self._words and not UNSETTLED.search(text):
             return self._words.findall(normalize("NFC", text).lower())
         if self._library.normalizer is not None:
@@ -124,7 +124,7 @@ class Vocabulary:
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> "Vocabulary":
-        """Read a file from ``folder``, by default the one in ``TOKENIZER_DIR``, or by its full path."""
+        """Read a full path, or a file in ``folder``, which defaults to ``TOKENIZER_DIR``."""
         path = Path(folder or os.environ.get(FOLDER_VARIABLE, ""), name)
         return cls(json.loads(path.read_text(encoding="utf-8")))
 
@@ -167,7 +167,9 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
 
-def _encode(vocabulary: Vocabulary, decoded: bool, ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+def _encode(
+    vocabulary: Vocabulary, decoded: bool, ids: pa.Array, texts: list[str]
+) -> pa.RecordBatch:
     rows = pa.record_batch({"doc_id": ids, "token_ids": vocabulary.encode(texts)})
     return rows.append_column("decoded", vocabulary.decode(rows["token_ids"])) if decoded else rows
 

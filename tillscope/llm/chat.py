@@ -28,7 +28,7 @@ CIRCULAR = 2**31 - 1
 
 
 def _messages(conversations: DataFrame) -> DataFrame:
-    """The distinct messages. Their ``place`` orders them by turn, unknown ones last, then content."""
+    """The distinct messages. Their ``place`` orders them by turn, nulls last, then content."""
     optional = {"tool_calls": CALLS, "tool_call_id": "string"}
     absent = {name: F.lit(None) for name in optional if name not in conversations.columns}
     content = ["role", "text", *optional]
@@ -63,11 +63,19 @@ def _waves(calls: Column) -> Column:
 
 def _order(place: Column, wave: Column, kind: str, index: Column) -> Column:
     """Sorts a message before its waves, and each wave's calls before their results."""
-    parts = {"place": place, "wave": wave, "kind": F.lit(kind), "index": index, "own": F.col("place")}
+    parts = {
+        "place": place,
+        "wave": wave,
+        "kind": F.lit(kind),
+        "index": index,
+        "own": F.col("place"),
+    }
     return F.struct(*[value.alias(name) for name, value in parts.items()])
 
 
-def _event(rows: DataFrame, kind: str, order: Column, errors: Column, **fields: Column) -> DataFrame:
+def _event(
+    rows: DataFrame, kind: str, order: Column, errors: Column, **fields: Column
+) -> DataFrame:
     fields |= {"type": F.lit(kind), "errors": F.when(F.size("errors") > 0, F.col("errors"))}
     ordered = F.struct(*[fields[name].alias(name) for name in sorted(fields)])
     return rows.withColumn("errors", F.sort_array(F.array_compact(errors))).select(
@@ -127,7 +135,9 @@ def _result_events(results: DataFrame, directory: DataFrame) -> DataFrame:
     errors = F.array(
         F.when(call.isNull(), "no call"), F.when(F.col("first_result") != place, "repeated result")
     )
-    order = _order(F.coalesce(call["place"], place), F.zeroifnull(call["wave"]), RESULT, call["index"])
+    order = _order(
+        F.coalesce(call["place"], place), F.zeroifnull(call["wave"]), RESULT, call["index"]
+    )
     linked = results.join(directory, IDENTIFIER, "left")
     return _event(
         linked, RESULT, order, errors, id=F.col("call_id"), name=call["name"], content=F.col("text")
@@ -135,7 +145,7 @@ def _result_events(results: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def linked_events(conversations: DataFrame, tools: DataFrame) -> DataFrame:
-    """Every message, call and result: ``conv_id``, ``position``, ``type``, ``json`` and ``n_errors``.
+    """Every message, call and result, with its ``position``, ``type``, ``json`` and ``n_errors``.
 
     Positions count from 0. Repeated rows count once, null fields are left out of the JSON, and rows
     without a ``conv_id`` form one conversation. A result follows the first call with its id,
@@ -176,14 +186,20 @@ def linked_events(conversations: DataFrame, tools: DataFrame) -> DataFrame:
             messages.where(~is_result),
             MESSAGE,
             _order(F.col("place"), F.lit(0), MESSAGE, F.lit(0)),
-            F.array(F.when(F.col("role").isNull(), "no role"), F.when(F.col("turn").isNull(), "no turn")),
+            F.array(
+                F.when(F.col("role").isNull(), "no role"), F.when(F.col("turn").isNull(), "no turn")
+            ),
             role=F.col("role"),
             content=F.col("text"),
         )
-        events = [spoken, _call_events(calls, directory, schemas), _result_events(results, directory)]
-        return numbered(union_all(events), "conversation", ["order"], "position").select(
-            "conversation.conv_id", "position", F.col("order.kind").alias("type"), "json", "n_errors"
-        )
+        events = [
+            spoken,
+            _call_events(calls, directory, schemas),
+            _result_events(results, directory),
+        ]
+        placed = numbered(union_all(events), "conversation", ["order"], "position")
+    kind = F.col("order.kind").alias("type")
+    return placed.select("conversation.conv_id", "position", kind, "json", "n_errors")
 
 
 def format_conversations(

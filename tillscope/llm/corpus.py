@@ -24,6 +24,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to ``size`` rows to fit a model on: those whose ``key`` has the lowest hash.
+
+    A cut on the hash comes first, or every partition would send that many rows to one task.
+    """
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 1.2 * size + 100).orderBy(draw).limit(size)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even if ``use`` refers to it inside a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus by greedy string tiling, also where they were reordered.
 
-1. A *seed* is a run of ``min_tile`` tokens. One pass over the corpus keeps each document's *excerpt*:
-   the tokens under seeds that pass a fixed-size Bloom filter of the benchmark. Every tile lies in
-   it, so the texts themselves are never shuffled.
+1. A *seed* is a run of ``min_tile`` tokens. One pass over the corpus keeps each document's
+   *excerpt*: the tokens under seeds that pass a fixed-size Bloom filter of the benchmark. Every
+   tile lies in it, so the texts themselves are never shuffled.
 2. Excerpts and items are joined on their seeds, which bounds how much of an item a pair can cover.
 3. Pairs whose bound is high enough are tiled, and the share of the item under tiles decides.
 
@@ -42,8 +42,9 @@ TILED = (
 class Contamination:
     """A document holds an item if tiles of ``min_tile`` tokens or more cover ``percent`` of it.
 
-    That share is low enough to find a question without its answer. So that one stock phrase does not
-    settle a short item, the tiles must also cover ``min_covered`` tokens, or else the whole item.
+    That share is low enough to find a question without its answer. So that one stock phrase does
+    not settle a short item, the tiles must also cover ``min_covered`` tokens, or else the whole
+    item.
     """
 
     min_tile: int = 5
@@ -114,12 +115,14 @@ def _excerpts(
     seeds, starts = tokens.ngrams(width)
     seeds = seeds.view(np.int64)
     for shift in BIT_SHIFTS:
-        passing = bloom[(seeds >> WORD_SHIFT) & (FILTER_WORDS - 1)] >> ((seeds >> shift) & 63) & 1 > 0
+        word, bit = bloom[(seeds >> WORD_SHIFT) & (FILTER_WORDS - 1)], (seeds >> shift) & 63
+        passing = ((word >> bit) & 1).astype(bool)
         seeds, starts = seeds[passing], starts[passing]
 
     kept = np.unique(starts[:, None] + np.arange(width))
     breaks = np.flatnonzero(np.diff(kept) > 1) + 1
-    hashes, kept = np.insert(tokens.hashes[kept], breaks, 0), np.insert(kept, breaks, kept[breaks - 1])
+    hashes = np.insert(tokens.hashes[kept], breaks, 0)
+    kept = np.insert(kept, breaks, kept[breaks - 1])
     bounds = np.searchsorted(kept, tokens.offsets)
     positions = kept - np.repeat(tokens.offsets[:-1], np.diff(bounds))
     excerpts = {
@@ -179,9 +182,9 @@ def benchmark_matches(
 ) -> DataFrame:
     """A row for each document and benchmark item (``item_id``, ``text``) that it holds.
 
-    It has ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, whose starts count tokens from 0.
-    Items with equal tokens are reported once, under their lowest id. An item that is null or shorter
-    than one tile matches nothing.
+    It has ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, whose starts count tokens from
+    0. Items with equal tokens are reported once, under their lowest id. An item that is null or
+    shorter than one tile matches nothing.
     """
     table, width = _token_table(), rule.min_tile
     seeded = map_texts(
@@ -207,14 +210,16 @@ def benchmark_matches(
             .mapInArrow(partial(_tile, width), TILED)
             .where(rule.met(covered, F.col("item_tokens")))
             .join(items.select("item_key", "item_id"), "item_key")
-            .select("doc_id", "item_id", (covered / F.col("item_tokens")).alias("coverage"), "tiles")
+            .select(
+                "doc_id", "item_id", (covered / F.col("item_tokens")).alias("coverage"), "tiles"
+            )
         )
 
 
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
-    """For each row, whether it is ``contaminated``, by which ``item_ids``, and their best ``coverage``."""
+    """For each row: if it is ``contaminated``, by which ``item_ids``, and the top ``coverage``."""
     found = (
         benchmark_matches(docs, benchmark, rule)
         .groupBy("doc_id")

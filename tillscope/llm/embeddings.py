@@ -78,7 +78,7 @@ def _met_before(cells: np.ndarray, cell: int, left: np.ndarray, right: np.ndarra
 
 
 def _link_tile(quantizer: Quantizer, search: Search, tile: pa.Table) -> pa.Table:
-    """For each linked vector of a tile, how many vectors it links to here, and one of its component."""
+    """For each linked vector of a tile, its number of links here and a vector of its class."""
     tile = tile.sort_by([("block", "ascending"), ("leader", "ascending")])
     ids, copies, factors, blocks = (
         tile[name].to_numpy() for name in ("leader", "copies", "factor", "block")
@@ -127,10 +127,10 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
-    ``n_links`` counts the other rows linked directly, equal and repeated ones included. The component
-    is named by its lowest id, which is the one kept. A row links with nothing if it has no id, or if
-    its vector is null, empty or zero, or has a null or non-finite component. Vectors of different
-    lengths never link.
+    ``n_links`` counts the other rows linked directly, equal and repeated ones included. The
+    component is named by its lowest id, which is the one kept. A row links with nothing if it has
+    no id, or if its vector is null, empty or zero, or has a null or non-finite component. Vectors
+    of different lengths never link.
     """
     single = dict(embeddings.dtypes)["embedding"] == "array<float>"
     vector = F.col("embedding") if single else F.col("embedding").cast("array<double>")
@@ -148,7 +148,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
             .agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
         )
         count = distinct.count() // search.vectors_per_cell
-        encode = partial(_encode, quantizer, Cells.plan(count, search.cosine, search.recall, search.seed))
+        cells = Cells.plan(count, search.cosine, search.recall, search.seed)
+        encode = partial(_encode, quantizer, cells)
         plain = distinct.drop("identity")
         schema = f"{plain.schema.toDDL()}, code binary, factor float, cells array<bigint>"
         found = scratch.table(
@@ -163,9 +164,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         leaders = distinct.join(links, "leader", "left").select(
             "identity", "leader", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
         )
+        classes = renamed(leaders, "leader", connected_components(found))
         component = F.coalesce("leader", "vec_id")
         return materialize(
-            rows.join(renamed(leaders, "leader", connected_components(found)), "identity", "left").select(
+            rows.join(classes, "identity", "left").select(
                 "vec_id",
                 F.zeroifnull("n_links").alias("n_links"),
                 component.alias("component_id"),

@@ -1,4 +1,4 @@
-"""Reducing disguised spellings to one form: case, accents, look-alike letters, digits and symbols."""
+"""One form for disguised spellings: case, accents, look-alike letters, digits and symbols."""
 
 from functools import cache
 from unicodedata import category, normalize
@@ -7,8 +7,8 @@ import numpy as np
 
 from tillscope.llm import words
 
-# Latin letters, each with the Cyrillic, Greek and other letters that pass for it. The letter l joins
-# i, because the digit 1 and a capital I can stand for either.
+# Latin letters, each with the Cyrillic, Greek and other letters that pass for it. The letter l
+# joins i, because the digit 1 and a capital I can stand for either.
 LOOK_ALIKES = {
     "a": "аАαΑɑ",
     "b": "вВβΒьЬ",

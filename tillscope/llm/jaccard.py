@@ -118,7 +118,8 @@ def cheapest_boundary(sets: DataFrame) -> int:
 
     A scan costs the length of each of the signature's inverted lists. Enumeration costs the length
     of each subset's bucket, which is measured on the subsets of neighbouring shingles and scaled to
-    all subsets. Subsets win where common shingles rarely occur together; scans win among near copies.
+    all subsets. Subsets win where common shingles rarely occur together, and scans among near
+    copies.
     """
     signature, length, holders = F.col("signature"), F.col("length"), F.col("holders")
     following = F.get(signature, F.col("pos") + 1)

@@ -74,7 +74,7 @@ def _children(value: Column, schema: Column, path: Column) -> Column:
 
 
 def violations(value: Column, schema: Column, depth: int) -> Column:
-    """What is wrong with a value, such as ``$.stops[1].city: missing``, down to ``depth`` levels."""
+    """A value's faults down to ``depth`` levels, such as ``$.stops[1].city: missing``."""
 
     def state(nodes: Column, found: Column) -> Column:
         return F.struct(nodes.alias("nodes"), found.alias("found"))

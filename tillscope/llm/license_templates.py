@@ -44,10 +44,10 @@ IDENTIFIERS = {
 PARAGRAPHS = [
     (
         "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
-        ' and associated documentation files (the "Software"), to deal in the Software without'
-        " restriction, including without limitation the rights to use, copy, modify, merge, publish,"
-        " distribute, sublicense, and/or sell copies of the Software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        ' software and associated documentation files (the "Software"), to deal in the Software'
+        " without restriction, including without limitation the rights to use, copy, modify,"
+        " merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
     (
         "Apache",
@@ -73,8 +73,8 @@ PARAGRAPHS = [
     *[
         (
             family,
-            "This program is free software: you can redistribute it and/or modify it under the terms"
-            f" of the GNU {name} Public License as published by the Free Software Foundation",
+            "This program is free software: you can redistribute it and/or modify it under the"
+            f" terms of the GNU {name} Public License as published by the Free Software Foundation",
         )
         for family, name in _GNU.items()
     ],
@@ -89,7 +89,12 @@ PARAGRAPHS = [
     ("proprietary", "Unauthorized copying of this file, via any medium, is strictly prohibited."),
 ]
 TEMPLATES = [
-    *[(family, frame.format(name)) for family in NAMES for name in NAMES[family] for frame in FRAMES],
+    *[
+        (family, frame.format(name))
+        for family in NAMES
+        for name in NAMES[family]
+        for frame in FRAMES
+    ],
     *[(family, f"SPDX-License-Identifier: {name}") for family, name in IDENTIFIERS.items()],
     *PARAGRAPHS,
 ]

@@ -62,7 +62,9 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    pairs = F.zip_with(
+        words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)
+    )
     return F.array_distinct(F.array_compact(pairs))
 
 
@@ -82,12 +84,18 @@ def _vocabulary(texts: Sequence[str]) -> list[str]:
 def _paragraphs(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """The ``words`` of each paragraph that has a feature. Any feature includes a known unigram."""
     unigrams = [gram for gram in vocabulary if " " not in gram]
-    words = F.filter(
-        F.array(_words(F.col("paragraph"))), lambda found: F.exists(found, lambda word: word.isin(unigrams))
-    )
+
+    def has_feature(words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(unigrams))
+
+    # Filtering inside an array splits each paragraph once; a plain filter would split it again.
+    words = F.filter(F.array(_words(F.col("paragraph"))), has_feature)
     return (
         texts_of(docs)
-        .select("doc_id", F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph"))
+        .select(
+            "doc_id",
+            F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph"),
+        )
         .select("doc_id", "paragraph_no", F.explode(words).alias("words"))
     )
 
@@ -99,11 +107,11 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 def _similarity(templates: Column, features: Column) -> Column:
     """The greatest share of a template's bigrams that are among the features."""
-    return F.array_max(
-        F.transform(
-            templates, lambda own: F.try_divide(F.size(F.array_intersect(own, features)), F.size(own))
-        )
-    )
+
+    def share(own: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect(own, features)), F.size(own))
+
+    return F.array_max(F.transform(templates, share))
 
 
 def _probability(logits: Column, chosen: Column, temperature: Column | float) -> Column:
@@ -114,7 +122,7 @@ def _probability(logits: Column, chosen: Column, temperature: Column | float) ->
 def _background(
     docs: DataFrame, templates: Sequence[tuple[str, str]], vocabulary: Sequence[str], rows: int
 ) -> DataFrame:
-    """The n-grams of up to ``rows`` paragraphs that resemble no template, from as many documents."""
+    """The n-grams of up to ``rows`` sampled paragraphs that resemble no template."""
     known = _template_bigrams(docs.sparkSession, templates).agg(F.collect_list("bigrams")).scalar()
     return (
         _paragraphs(texts_of(docs).orderBy(F.xxhash64("doc_id")).limit(rows), vocabulary)
@@ -128,11 +136,12 @@ def _background(
 
 
 def _examples(texts: DataFrame, background: DataFrame) -> DataFrame:
-    """Copies of the labelled texts with words missing, half of them inside prose; and prose alone."""
+    """Copies of the labelled texts with words missing, half inside prose; and prose alone."""
     draw = F.col("draw")
 
     def survives(word: Column, place: Column) -> Column:
-        return F.pmod(F.xxhash64(draw, word, place), 1000) >= 1000 * WORD_LOSS * (F.col("copy") % 3) / 2
+        loss = WORD_LOSS * (F.col("copy") % 3) / 2
+        return F.pmod(F.xxhash64(draw, word, place), 1000) >= 1000 * loss
 
     slot = F.pmod(draw, 2 * COPIES).alias("slot")
     settings = background.groupBy(slot).agg(F.min_by("prose", draw).alias("prose"))
@@ -151,11 +160,12 @@ def _examples(texts: DataFrame, background: DataFrame) -> DataFrame:
 
 
 def _calibrate(predictions: DataFrame, false_alarms: float) -> tuple[float, float]:
-    """The temperature with the least log loss, and the probability that few unknown texts exceed."""
+    """The temperature of least log loss, and a probability that few unknown texts exceed."""
     logits, label = F.col("logits"), F.col("label")
     loss = -F.log(_probability(logits, logits[label], F.col("temperature")) + 1e-12)
     tried = predictions.withColumn("temperature", F.explode(F.lit(TEMPERATURES)))
-    temperature = tried.groupBy("temperature").agg(F.sum(loss).alias("loss")).orderBy("loss").head()[0]
+    losses = tried.groupBy("temperature").agg(F.sum(loss).alias("loss"))
+    temperature = losses.orderBy("loss").head().temperature
     alarm = _probability(logits, F.array_max(F.slice(logits, 2, F.size(logits))), temperature)
     bar = predictions.where(label == 0).agg(F.percentile(alarm, 1 - false_alarms)).head()[0]
     return temperature, max(bar, 0.5)
@@ -191,7 +201,9 @@ def train(
     return LicenseModel(classes, intercepts, weights, templates, *calibration)
 
 
-def license_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.6) -> DataFrame:
+def license_paragraphs(
+    docs: DataFrame, model: LicenseModel, min_similarity: float = 0.6
+) -> DataFrame:
     """A row for each paragraph in which the classifier sees a licence; all others are unknown.
 
     It has ``doc_id``, ``paragraph_no``, ``family``, ``probability``, the ``similarity`` to the
@@ -199,7 +211,9 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: flo
     """
     spark, logits = docs.sparkSession, F.col("logits")
     weights = _constant(spark, list(model.weights.items()), ngram="string", weights="array<double>")
-    telling = F.filter("bigrams", lambda gram: F.exists(F.split(gram, " "), lambda w: ~w.isin(*STOP_WORDS)))
+    telling = F.filter(
+        "bigrams", lambda gram: F.exists(F.split(gram, " "), lambda w: ~w.isin(*STOP_WORDS))
+    )
     templates = (
         _template_bigrams(spark, model.templates)
         .groupBy("family")

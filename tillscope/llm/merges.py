@@ -30,7 +30,9 @@ class Merges:
         self._rank[self.results] = ranks = np.arange(len(merges))
         made_before = np.maximum(self._rank[left], self._rank[right]) < ranks
         if not made_before.all() or (self._rank[self.results] != ranks).any():
-            raise ValueError("each token must come from one merge, of tokens that were made earlier")
+            raise ValueError(
+                "each token must come from one merge, of tokens that were made earlier"
+            )
 
         # Some tokens are never produced, because an earlier merge always cuts across them.
         spellings = {token: (token,) for token in np.flatnonzero(self._rank < 0).tolist()}
@@ -131,7 +133,7 @@ class Merges:
 
 
 def _trie(spellings: Mapping[int, tuple[int, ...]], size: int) -> tuple[pd.Index, np.ndarray]:
-    """The edges as ``node * size + symbol``, where edge ``i`` leads to node ``i + 1``; the tokens."""
+    """Edges as ``node * size + symbol``, of which ``i`` leads to node ``i + 1``; node tokens."""
     children, ends = {}, []
     for spelling in spellings.values():
         node = 0

@@ -25,7 +25,7 @@ PROSE_CHARACTERS = 2000
 
 
 def train(marked: DataFrame, max_rows: int = 20_000) -> SegmentModel:
-    """Fit a model to sentences with ``text`` and ``spans``, at most ``max_rows`` chosen by a hash."""
+    """Fit a model to at most ``max_rows`` sentences with ``text`` and ``spans``."""
     usable = marked.where(F.col("text").isNotNull()).select("text", "spans")
     rows = usable.orderBy(F.xxhash64("text")).limit(max_rows).collect()
     spans = [[Span(s.kind, s.start, s.end) for s in row.spans or []] for row in rows]
@@ -33,7 +33,7 @@ def train(marked: DataFrame, max_rows: int = 20_000) -> SegmentModel:
 
 
 def default_model(docs: DataFrame, examples: int = 6000, prose_rows: int = 300) -> SegmentModel:
-    """Fit a model without annotations, to invented entities in the prose of ``prose_rows`` documents."""
+    """Fit a model to invented entities, set in the prose of at most ``prose_rows`` documents."""
     openings = texts_of(docs).withColumn("text", F.left("text", F.lit(PROSE_CHARACTERS)))
     prose = [row.text for row in openings.orderBy(F.xxhash64("doc_id")).limit(prose_rows).collect()]
     return semi_markov.fit(tables(), invented_examples(prose, examples))
@@ -48,11 +48,15 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _find(known: Tables, model: SegmentModel, mask: bool, ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+def _find(
+    known: Tables, model: SegmentModel, mask: bool, ids: pa.Array, texts: list[str]
+) -> pa.RecordBatch:
     fixed = [pattern_spans(text) for text in texts]
     spans = [own + added for own, added in zip(fixed, model.find(known, texts, fixed))]
-    rows = pa.record_batch({"doc_id": ids, "spans": pa.array(spans, SPANS)})
-    return rows.append_column("text", pa.array(map(masked, texts, spans), pa.string())) if mask else rows
+    columns = {"doc_id": ids, "spans": pa.array(spans, SPANS)}
+    if mask:
+        columns["text"] = pa.array(map(masked, texts, spans), pa.string())
+    return pa.record_batch(columns)
 
 
 def find_personal_data(docs: DataFrame, model: SegmentModel, mask: bool = False) -> DataFrame:

@@ -20,15 +20,27 @@ RECIPES = [
         ["Mr. {}", "Mrs. {}", "Ms {}", "Dr. {}", "Prof. {}"],
         ["{Family}", "{Word}", "{Word} {Word}", "{Given} {Word}"],
     ),
-    ("person", ["my name is {}", "Name: {}"], ["{Word} {Word}", "{Given} {Word}", "{Word} {Family}"]),
+    (
+        "person",
+        ["my name is {}", "Name: {}"],
+        ["{Word} {Word}", "{Given} {Word}", "{Word} {Family}"],
+    ),
     (
         "address",
         ["{}", "{}", "lives at {}", "Address: {}", "to {},"],
-        ["{number} {Word} {Street}", "{number} {Word} {Word} {Street}", "{number} {Family} {Street}"],
+        [
+            "{number} {Word} {Street}",
+            "{number} {Word} {Word} {Street}",
+            "{number} {Family} {Street}",
+        ],
     ),
     ("birth_date", ["born {}", "born on {}", "DOB: {}", "date of birth: {}", "birthday {}"], DATES),
     ("national_id", ["{}", "SSN {}", "SSN: {}", "social security number {}"], ["###-##-####"]),
-    ("national_id", ["passport {}", "passport number {}", "Passport no. {}"], ["^########", "#########"]),
+    (
+        "national_id",
+        ["passport {}", "passport number {}", "Passport no. {}"],
+        ["^########", "#########"],
+    ),
     (
         "account_number",
         ["{}", "{}", "{}", "account {}", "card {}"],
@@ -55,7 +67,13 @@ RECIPES = [
     ),
     (
         "secret",
-        ["{credential}={}", "{credential}: {}", '{credential} = "{}"', "{CREDENTIAL}={}", '{CREDENTIAL} = "{}"'],
+        [
+            "{credential}={}",
+            "{credential}: {}",
+            '{credential} = "{}"',
+            "{CREDENTIAL}={}",
+            '{CREDENTIAL} = "{}"',
+        ],
         ["{hex}", "{hex}", "{HEX}", "{random}", "{word}##", "{Word}####"],
     ),
     ("secret", ["Bearer {}", "api_key {}"], ["{hex}", "{random}"]),
@@ -65,14 +83,38 @@ RECIPES = [
     (
         None,
         ["{}", "{}", "in {}", "page {}", "order {}", "version {}", "ISBN {}", "number {}"],
-        ["{number}", "19##", "#.#", "#.##.#", "$##.##", "##:##", "##%", "#,###,###", "########", "19##-20##", "978-#-###-#####-#", "{number} {Word} {Word}"],
+        [
+            "{number}",
+            "19##",
+            "#.#",
+            "#.##.#",
+            "$##.##",
+            "##:##",
+            "##%",
+            "#,###,###",
+            "########",
+            "19##-20##",
+            "978-#-###-#####-#",
+            "{number} {Word} {Word}",
+        ],
     ),
     (
         None,
         ["{}", "{}", "{}", "the {}", "by {}", "in {}"],
-        ["{Word} {Word}", "{Word} {Word}", "{Word} {Word} {Word}", "{Given} {Word}", "{Word} {Family}", "{Word} {Street}"],
+        [
+            "{Word} {Word}",
+            "{Word} {Word}",
+            "{Word} {Word} {Word}",
+            "{Given} {Word}",
+            "{Word} {Family}",
+            "{Word} {Street}",
+        ],
+    ),
+    (
+        None,
+        ["the {}", "a {}", "{}"],
+        ["{credential} {word}", "{credential}. {Word}", "dot {word}", "{credential} is {word}"],
     ),
-    (None, ["the {}", "a {}", "{}"], ["{credential} {word}", "{credential}. {Word}", "dot {word}", "{credential} is {word}"]),
     (None, ["{}"], ["{name}.##@{word}#.{ending}", "+1 (###) ###-####", "1#.1##.##.#"]),
 ]
 # Prose for a corpus that has none of its own.
@@ -115,13 +157,17 @@ def _written(form: str, random: Random, prose: Sequence[str]) -> str:
     return re.sub(r"[#^]|\{(\w+)\}", replaced, form)
 
 
-def invented_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def invented_examples(
+    texts: Sequence[str], count: int, seed: int = 0
+) -> list[tuple[str, list[Span]]]:
     """``count`` sentences with their spans. The words around them come from ``texts``.
 
     Words with digits are left out of that prose, since they may be unmarked personal data.
     """
     random, examples = Random(seed), []
-    sources = [[w for w in text.split() if not re.search(r"[\d@=]", w) and len(w) < 30] for text in texts]
+    sources = [
+        [w for w in text.split() if not re.search(r"[\d@=]", w) and len(w) < 30] for text in texts
+    ]
     sources = [prose for prose in sources if prose]
     sources += [PLAIN_PROSE.split()] * (1 + len(sources) // 5)
     for _ in range(count):

@@ -1,7 +1,7 @@
 """Personal data of a fixed form: e-mail and IP addresses, card and international phone numbers.
 
-Where a pattern's group is optional, the part before it consumes a failed start whole. That finds the
-same leftmost matches as retrying at every character would, but in linear time.
+Where a pattern's group is optional, the part before it consumes a failed start whole. That finds
+the same leftmost matches as retrying at every character would, but in linear time.
 """
 
 import re
@@ -46,7 +46,9 @@ class Pattern(NamedTuple):
 
 DIGITS = "0123456789"
 PATTERNS = {
-    "email": Pattern("@", re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?"), bool),
+    "email": Pattern(
+        "@", re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?"), bool
+    ),
     "ip": Pattern(DIGITS, re.compile(r"[0-9]++((?:\.[0-9]++){3})?"), _is_ip),
     "card": Pattern(DIGITS, re.compile(r"[0-9]((?:[ -]?[0-9])+)"), _is_card),
     "phone": Pattern("+", re.compile(r"\+[0-9]([ ().0-9-]+[0-9])"), _is_phone),

@@ -52,14 +52,14 @@ class Quantizer:
     def may_reach(
         self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray, cosine: float, miss: float
     ) -> np.ndarray:
-        """The pairs that need recomputing. One of ``cosine`` or more is left out with chance ``miss``."""
+        """The pairs to recompute. One of ``cosine`` or more is lost with chance ``miss``."""
         spread = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - cosine**2)) / factors
         margin = spread * math.sqrt(-2 * math.log(miss) / max(units.shape[1] - 1, 1))
         return self.estimate(codes, factors, units) >= (cosine - ROUNDING - margin)[:, None]
 
 
 def _best_cells(scores: np.ndarray, probes: int) -> np.ndarray:
-    """For scores by row, level and direction, the choices of one direction per level that sum highest."""
+    """From scores by row, level and direction, the best sums of one direction per level."""
     count, _, width = scores.shape
     totals, cells = np.zeros((count, 1), np.float32), np.zeros((count, 1), np.int64)
     for level in scores.swapaxes(0, 1):
@@ -73,7 +73,7 @@ def _best_cells(scores: np.ndarray, probes: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Cells:
-    """A cell is a sum of random directions, one from each level. A vector joins its nearest cells."""
+    """A cell is a sum of one random direction per level. A vector joins its nearest cells."""
 
     levels: int
     width: int

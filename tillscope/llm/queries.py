@@ -89,7 +89,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each document's personal data, with counts and a digest of the kinds of fixed form."""
     docs = _documents(spark, folder)
     model = pii.default_model(docs)
 

@@ -1,8 +1,8 @@
 """Candidate segments of a block of texts, and features that describe each segment as a whole.
 
-A token is a run of letters and digits, a line break, or one other visible character. A candidate has
-at most ``MAX_TOKENS``, stays within a line, and holds an *anchor*: a token with a digit, a word in
-a pair of capitalised ones, or the word after a cue. Plain prose therefore has no candidates.
+A token is a run of letters and digits, a line break, or one other visible character. A candidate
+has at most ``MAX_TOKENS``, stays within a line, and holds an *anchor*: a token with a digit, a word
+in a pair of capitalised ones, or the word after a cue. Plain prose therefore has no candidates.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -27,9 +27,10 @@ WORD_CLASSES = {
         " paul peter pierre priya robert sarah sofia thomas wei william yuki"
     ).split(),
     "family name": (
-        "ali anderson bernard brown chen davis dubois fernandez fischer garcia gonzalez ivanov johnson"
-        " jones khan kim kumar lee lopez martin martinez meyer miller moreau müller nguyen patel"
-        " rodriguez rossi sato schmidt schneider silva singh smith taylor wang weber williams wilson"
+        "ali anderson bernard brown chen davis dubois fernandez fischer garcia gonzalez ivanov"
+        " johnson jones khan kim kumar lee lopez martin martinez meyer miller moreau müller nguyen"
+        " patel rodriguez rossi sato schmidt schneider silva singh smith taylor wang weber williams"
+        " wilson"
     ).split(),
     "street": "avenue ave boulevard blvd court drive lane place rd road square street way".split(),
     "month": (
@@ -94,7 +95,9 @@ class Tokens:
         self.starts = np.flatnonzero(visible & ~joins)
         self.ends = np.flatnonzero(visible & ~np.roll(joins, -1)) + 1
         self.offsets = np.searchsorted(self.starts, self.text_starts)
-        self._word = words.hash_pieces(entries[visible] & ((1 << KIND_SHIFT) - 1), self.ends - self.starts)
+        self._word = words.hash_pieces(
+            entries[visible] & ((1 << KIND_SHIFT) - 1), self.ends - self.starts
+        )
         self._class = known.classes(self._word)
         self._kinds = np.bitwise_or.reduceat(kinds, self.starts)
         self._first_kind, self._first_code = kinds[self.starts], codes[self.starts]
@@ -111,12 +114,16 @@ class Tokens:
 
     def covering(self, spans: Iterable[Iterable[Span]]) -> tuple[np.ndarray, np.ndarray]:
         """The first and last token of each span of each text."""
-        places = [(at + s.start, at + s.end) for at, own in zip(self.text_starts, spans) for s in own]
+        places = [
+            (at + s.start, at + s.end) for at, own in zip(self.text_starts, spans) for s in own
+        ]
         starts, ends = np.array(places, np.int64).reshape(-1, 2).T
         return np.searchsorted(self.ends, starts, "right"), np.searchsorted(self.starts, ends) - 1
 
-    def candidates(self, taken: Iterable[Iterable[Span]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first and last tokens of all candidates outside the ``taken`` spans, in ordered lots."""
+    def candidates(
+        self, taken: Iterable[Iterable[Span]]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first and last tokens of the candidates outside ``taken``, in ordered lots."""
         barred = self._kinds == BREAK
         for first, last in zip(*self.covering(taken)):
             barred[first : last + 1] = True
@@ -138,7 +145,9 @@ class Tokens:
     def _shape(self, at: np.ndarray) -> np.ndarray:
         """A token's punctuation mark, or its word class and kinds of characters."""
         kinds = self._kinds[at].astype(np.int64)
-        word = (self._class[at] << 32) | (kinds << 26) | (self._first_kind[at].astype(np.int64) << 21)
+        word = (
+            (self._class[at] << 32) | (kinds << 26) | (self._first_kind[at].astype(np.int64) << 21)
+        )
         return np.where(kinds == MARK, self._first_code[at], word)
 
     def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -155,7 +164,9 @@ class Tokens:
         plain_words = ((self._kinds[inside] == LOWER) & counted).sum(axis=1)
         classes = np.bitwise_or.reduce(1 << self._class[inside], axis=1)
         start, end = self.starts[first], self.ends[last]
-        digits = np.minimum(np.searchsorted(self._digits, end) - np.searchsorted(self._digits, start), 24)
+        digits = np.minimum(
+            np.searchsorted(self._digits, end) - np.searchsorted(self._digits, start), 24
+        )
         length = np.minimum((end - start) // 4, 12)
         cue = self._word_before[first]
         far_cue = np.where(self._kinds[cue] == BREAK, cue, self._word_before[cue])

@@ -14,7 +14,8 @@ import numpy as np
 from tillscope.llm.pii_patterns import Span, pattern_spans
 from tillscope.llm.segments import MAX_TOKENS, Tables, Tokens
 
-IMPOSSIBLE = -1e4
+# Logarithms: of what cannot happen, and of a share so small that computing it only costs time.
+IMPOSSIBLE, NEGLIGIBLE = -1e4, -60
 BATCH_TEXTS = 48
 LEARNING_RATE = 0.5
 
@@ -33,15 +34,19 @@ class SegmentModel:
         rows = np.searchsorted(self.keys[:-1], features)
         return np.einsum("sf,sfk->sk", self.keys[rows] == features, self.weights[rows])
 
-    def find(self, tables: Tables, texts: Sequence[str], taken: Sequence[list[Span]]) -> list[list[Span]]:
+    def find(
+        self, tables: Tables, texts: Sequence[str], taken: Sequence[list[Span]]
+    ) -> list[list[Span]]:
         """The entities of each text's best labelling, around the spans that are ``taken``."""
         tokens, segments = Tokens(tables, texts), []
-        # An entity that scores less than its neighbours could make up for is never part of the best.
+        # An entity that scores less than its neighbours could make up for is never chosen.
         hope = np.maximum(self.touching.max(axis=0), 0) + np.maximum(self.touching.max(axis=1), 0)
         for first, last in tokens.candidates(taken):
             scores = self.scores(tokens.features(first, last))
             rows, kinds = np.nonzero(scores + hope > 0)
-            segments += zip(*(x.tolist() for x in (first[rows], last[rows], kinds, scores[rows, kinds])))
+            segments += zip(
+                *(x.tolist() for x in (first[rows], last[rows], kinds, scores[rows, kinds]))
+            )
 
         found = [[] for _ in texts]
         for first, last, kind in best_labelling(segments, self.touching):
@@ -54,7 +59,7 @@ class SegmentModel:
 def best_labelling(
     segments: Sequence[tuple[int, int, int, float]], touching: np.ndarray
 ) -> list[tuple[int, int, int]]:
-    """Viterbi's recursion over segments (first, last, kind, score) that are sorted by first token."""
+    """Viterbi's recursion over segments (first, last, kind, score), sorted by first token."""
     bonus, previous = touching.tolist(), []
     apart, open_ends, ending_at = (0.0, -1), [], {}
     for number, (first, last, kind, score) in enumerate(segments):
@@ -78,11 +83,12 @@ def best_labelling(
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     top = values.max(axis=axis, keepdims=True)
-    return (top + np.log(np.exp(np.maximum(values - top, -60)).sum(axis, keepdims=True))).squeeze(axis)
+    odds = np.exp(np.maximum(values - top, NEGLIGIBLE))
+    return top.squeeze(axis) + np.log(odds.sum(axis))
 
 
 def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forward-backward recursion: each segment's probability, and each transition's expected use.
+    """Each segment's probability and each transition's expected use, by forward-backward.
 
     ``scores`` is indexed by first token, length less one, text and label; label 0 is outside.
     """
@@ -102,13 +108,16 @@ def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
     total = rest[0, :, :1]
     steps = (ended[:tokens] - total)[..., None] + transitions + begun[:, :, None, :]
     segments = (entered - total)[:, None] + onward
-    return np.exp(np.maximum(segments, -60)), np.exp(np.maximum(steps, -60)).sum(axis=(0, 1))
+    segments, steps = (np.exp(np.maximum(logs, NEGLIGIBLE)) for logs in (segments, steps))
+    return segments, steps.sum(axis=(0, 1))
 
 
 class _Batch:
-    """The candidates of some marked texts, with what the marked labelling counts of each parameter."""
+    """The candidates of some marked texts, and the counts of their marked labelling."""
 
-    def __init__(self, tables: Tables, examples: Sequence[tuple[str, list[Span]]], kinds: list[str]):
+    def __init__(
+        self, tables: Tables, examples: Sequence[tuple[str, list[Span]]], kinds: list[str]
+    ):
         texts, marked = zip(*examples)
         tokens = Tokens(tables, texts)
         lots = [np.zeros((2, 0), np.int64), *tokens.candidates(map(pattern_spans, texts))]
@@ -141,15 +150,19 @@ class _Batch:
         return by_key, self._touching - steps[1:, 1:]
 
 
-def fit(tables: Tables, examples: Sequence[tuple[str, list[Span]]], epochs: int = 4) -> SegmentModel:
-    """Fit by AdaGrad to short texts with their spans. Spans that are no candidate are not learned."""
+def fit(
+    tables: Tables, examples: Sequence[tuple[str, list[Span]]], epochs: int = 4
+) -> SegmentModel:
+    """Fit by AdaGrad to short texts with their spans, as far as those are candidates."""
     kinds = sorted({span.kind for _, spans in examples for span in spans})
     if not kinds:
         raise ValueError("at least one example must have a span")
     starts = range(0, len(examples), BATCH_TEXTS)
     batches = [_Batch(tables, examples[start : start + BATCH_TEXTS], kinds) for start in starts]
     keys = np.unique(np.concatenate([np.zeros(1, np.uint64), *[batch.keys for batch in batches]]))
-    weights, touching = (np.zeros((rows, len(kinds)), np.float32) for rows in (len(keys), len(kinds)))
+    weights, touching = (
+        np.zeros((rows, len(kinds)), np.float32) for rows in (len(keys), len(kinds))
+    )
     weight_pace, touching_pace = weights + 0.1, touching + 1
     for batch in batches * epochs:
         rows = np.searchsorted(keys, batch.keys)

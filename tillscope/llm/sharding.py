@@ -34,7 +34,9 @@ def shard_of(key: Column, shards: Shards) -> Column:
 
     def bid(shard: Column) -> Column:
         draw = (F.shiftrightunsigned(F.xxhash64(digest, shard["number"]), 12) + 0.5) / 2.0**52
-        return F.struct((-shard["weight"] / F.log(draw)).alias("bid"), shard["number"].alias("shard"))
+        return F.struct(
+            (-shard["weight"] / F.log(draw)).alias("bid"), shard["number"].alias("shard")
+        )
 
     bidders = [
         F.struct(F.lit(number).alias("number"), F.lit(float(weight)).alias("weight"))
@@ -71,4 +73,5 @@ def write_shards(records: DataFrame, path: str, shards: Shards, key: str = "doc_
 
     A ``shard`` column that they already have is replaced. ``path`` must not exist yet.
     """
-    records.withColumn("shard", shard_of(F.col(key), shards)).write.partitionBy("shard").parquet(path)
+    placed = records.withColumn("shard", shard_of(F.col(key), shards))
+    placed.write.partitionBy("shard").parquet(path)

@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillscope.llm import words
 from tillscope.llm.corpus import BLOCK_CHARACTERS, map_texts

@@ -1,7 +1,7 @@
 """Greedy string tiling of one pattern against one text, by running Karp-Rabin matching.
 
-A tile is a run of tokens that both have and that no other tile uses in either. Longer tiles are laid
-first, and their order does not matter, so a passage is found even if its parts were rearranged
+A tile is a run of tokens that both have and that no other tile uses in either. Longer tiles are
+laid first, and their order does not matter, so a passage is found even if its parts were rearranged
 (Wise, "String similarity via greedy string tiling and running Karp-Rabin matching", 1993).
 """
 
@@ -70,7 +70,7 @@ def _mark(pattern: _Sequence, text: _Sequence, length: int) -> list[Tile]:
 
 
 def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list[Tile]:
-    """The tiles of ``min_length`` or more. Ties go to the earliest in the pattern, then the text."""
+    """Tiles of ``min_length`` or more. Ties go to the earliest in the pattern, then the text."""
     sides = _Sequence(pattern.view(np.uint64)), _Sequence(text.view(np.uint64))
     tiles, most = [], min(len(pattern), len(text))
     while (length := _longest_match(*sides, min_length, most)) >= min_length:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm import lexicon as lexicons
-from tillscope.llm.corpus import map_texts, texts_of, without
+from tillscope.llm.corpus import bounded_sample, map_texts, texts_of, without
 from tillscope.llm.folding import fold, folding_table
 from tillscope.llm.lexicon import ENGLISH, PRIOR_WORDS, STEM, Lexicon, Matcher
 from tillscope.plans.lineage import materialize, staged
@@ -53,13 +53,12 @@ def _score(table: np.ndarray, matcher: Matcher, ids: pa.Array, texts: list[str])
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The distinct folded texts of a sample of the labelled documents, with their label."""
-    sample = (
+    verdicts = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean").cast("long")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
     )
+    sample = bounded_sample(verdicts, "doc_id", max_rows)
     labelled = texts_of(docs).join(F.broadcast(sample), "doc_id", "left_semi")
     folded = map_texts(labelled, partial(_fold, folding_table()), "doc_id bigint, text string")
     return folded.join(F.broadcast(sample), "doc_id").select("toxic", "text").distinct()
@@ -141,7 +140,9 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     return map_texts(docs, score, "doc_id bigint, score double, matches bigint")
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, lexicon: Lexicon = ENGLISH, threshold: float = THRESHOLD
+) -> DataFrame:
     """The corpus, with all its columns, less the documents that score ``threshold`` or more."""
     rejected = toxicity_scores(docs, lexicon).where(F.col("score") >= threshold)
     return without(docs, materialize(rejected.select("doc_id")))
