@@ -19,7 +19,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines, drop the documents that had no others, and bring ``n_chars`` up to date."""
+    """Cut repeated lines, drop the documents that had no others, and update ``n_chars``."""
     cleaned = lines.drop_repeated_lines(docs, keep_emptied=False)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply all stages to ``documents``, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with Scratch() as scratch:
