@@ -89,9 +89,8 @@ def test_arguments_are_validated_at_every_depth(spark):
     )
     rows = rows.withColumn("schema", json_schema.canonical(F.col("rules")))
     value, depth = json_schema.canonical(F.col("text")), json_schema.nesting_depth(rows)
-    assert dict(
-        rows.select("text", json_schema.violations(value, F.col("schema"), depth)).collect()
-    ) == VERDICTS
+    found = rows.select("text", json_schema.violations(value, F.col("schema"), depth))
+    assert dict(found.collect()) == VERDICTS
 
 
 def test_the_json_is_canonical_and_an_early_result_follows_its_call(parts):

@@ -14,7 +14,8 @@ UNSEEN = {
     "# Licensed under the Apache License, Version 2.0 (the\n"
     "# 'License'); you may not use this file": "Apache",
     "This library is free software; you can redistribute it and/or modify it under the terms"
-    " of\nthe GNU Lesser General Public License as published by the Free Software Foundation.": "LGPL",
+    " of\nthe GNU Lesser General Public License as published by the"
+    " Free Software Foundation.": "LGPL",
     "The engine is licensed under the GNU General Public License v3.": "GPL",
     "PHOTO!! LICENSED!! UNDER!! CC!! BY-SA!! 4.0.!!": "CC-BY-SA",
     "Our maps are licensed under CC BY 4.0": "CC-BY",
