@@ -82,13 +82,35 @@ def test_communities_recover_planted_missions(spark):
     ]
     stocktaking = [bag, *[sku for mission in missions for sku in mission]]
     checks = frame(spark, "checks", as_checks([*contents, stocktaking, [777]]))
-    found = {row.sku_id: row for row in network.sku_communities(checks, large=20).collect()}
+    found = {row.sku_id: row for row in network.sku_communities(checks, tile_items=20).collect()}
     assert set(found) == set(stocktaking)
     for mission in missions:
         assert {found[sku].community_id for sku in mission} == {mission[0]}
         assert all(found[sku].community_size in (12, 13) and found[sku].lift > 2 for sku in mission)
 
 
+def test_communities_cannot_be_improved_and_do_not_depend_on_tiling(spark):
+    random = Random(1)
+    contents = [
+        [(start + random.randrange(12)) % 90 for _ in range(random.randrange(2, 9))]
+        for start in random.choices(range(90), k=500)
+    ]
+    checks = frame(spark, "checks", as_checks(contents))
+    found, tiled = (
+        sorted(network.sku_communities(checks, tile_items=n).collect()) for n in (256, 3)
+    )
+    assert_same_rows(tiled, found)
+
+    member = np.array([[row.sku_id in items for row in found] for items in contents], float)
+    weights = member.T @ member * (1 - np.eye(len(found)))
+    weights /= weights.sum()
+    labels = np.array([row.community_id for row in found])
+    belongs = labels[:, None] == np.unique(labels)
+    excess = belongs.T @ (weights - np.outer(weights.sum(0), weights.sum(0))) @ belongs
+    assert np.trace(excess) > 0.5
+    assert np.triu(excess, 1).max() <= 1e-4
+
+
 @pytest.mark.parametrize(
     "job",
     [

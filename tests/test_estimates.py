@@ -3,12 +3,13 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import Shop
+from tests.building import Shop, frame
 from tests.comparing import assert_same_rows, connect, defined_rows
 from tillscope.operators import sketches
 from tillscope.operators.campaigns import control_group
@@ -55,6 +56,19 @@ def test_check_quantiles(spark, tables):
             assert below - 1 - count / 200 <= count * percent / 100 <= through + 1 + count / 200
 
 
+def test_check_quantiles_are_real_totals_where_doubles_cannot_tell_them_apart(spark):
+    crowded = [Decimal("99999999999999.9999") - Decimal(n).scaleb(-4) for n in range(99, -1, -1)]
+    totals = [(1, Decimal("1234567890123.4567")), *[(2, total) for total in crowded]]
+    rows = [(n, 1, total, "2022-01-01", store) for n, (store, total) in enumerate(totals)]
+    assert_same_rows(
+        sketches.check_quantiles(frame(spark, "card_transactions", rows)),
+        [
+            (1, 2022, 1, *[totals[0][1]] * 4),
+            (2, 2022, 100, *[crowded[percent - 1] for percent in sketches.CHECK_PERCENTILES]),
+        ],
+    )
+
+
 def test_customer_bands(spark, large):
     estimates = reports.approx_customer_bands(spark, large)
     averages = estimates.select("customer_id", "customer_average_check")

@@ -29,8 +29,9 @@ def sku_pair_lift(
 ) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with confidence and lift.
 
-    Fewer baskets than that cannot make a pair frequent by themselves. The very largest ones are
-    therefore not multiplied out; they are only looked up for the pairs that other baskets have.
+    Products in fewer baskets than that are removed before pairing. Nor can fewer baskets make a
+    pair frequent by themselves, so the very largest are only looked up for the pairs that others
+    have.
     """
     baskets = materialize(baskets_of(checks))
     size = F.size("items")
@@ -47,8 +48,15 @@ def sku_pair_lift(
     )
     first, second = (products.toDF(f"item_{s}", f"support_{s}", f"aside_{s}") for s in "ab")
     together = F.col("baskets")
+    frequent = (
+        baskets.where(~set_aside)
+        .select("transaction_id", F.explode("items").alias("item"))
+        .join(products.where(F.col("support") >= min_baskets), "item", "left_semi")
+        .groupBy("transaction_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
     return (
-        pair_counts(baskets.where(~set_aside), tile_items)
+        pair_counts(frequent, tile_items)
         .where(F.col("sets") >= min_baskets - len(aside_ids))
         .join(first, "item_a")
         .join(second, "item_b")

@@ -7,7 +7,7 @@ from tillscope.operators.baskets import baskets_of
 from tillscope.plans.communities import find_communities
 from tillscope.plans.cooccurrence import TILE_ITEMS, pair_counts
 from tillscope.plans.graphs import both_ways, renamed
-from tillscope.plans.lineage import materialize
+from tillscope.plans.lineage import materialize, staged
 from tillscope.plans.linear import solve_symmetric
 
 
@@ -89,23 +89,19 @@ def copurchase_rank(
 
 
 def sku_communities(
-    checks: DataFrame, levels: int = 3, resolution: float = 1.0, large: int = TILE_ITEMS
+    checks: DataFrame, resolution: float = 1.0, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
     """Communities of products that share more baskets than their popularity would explain.
 
     One row per product that was ever bought with another. ``community_id`` is the community's
     lowest product. ``attachment`` is the share of the product's links that stay inside, and
-    ``lift`` is that share over what chance would give. A basket with more than ``large``
-    products joins the graph as one node with a link to each of them.
+    ``lift`` is that share over what chance would give. Every basket counts once for each of its
+    pairs; one of more than ``tile_items`` products is only spread over several tasks.
     """
-    edges, contents = _basket_graph(checks, large)
-    spokes = contents.where(F.col("size") > large).select(
-        F.xxhash64("transaction_id").alias("source"),
-        F.col("sku_id").alias("target"),
-        F.lit(1).alias("weight"),
-    )
-    graph = materialize(edges.unionByName(both_ways(spokes)))
-    labels = find_communities(graph, levels, resolution)
+    with staged(baskets_of(checks)) as baskets:
+        pairs = pair_counts(baskets, tile_items).toDF("source", "target", "weight")
+        graph = materialize(both_ways(pairs))
+    labels = find_communities(graph, resolution)
 
     inside = F.sum(F.when(F.col("target") == F.col("label"), F.col("weight")).otherwise(0))
     community = Window.partitionBy("label")
@@ -115,7 +111,6 @@ def sku_communities(
         .join(labels.withColumnRenamed("node", "source"), "source")
         .groupBy("source", "label")
         .agg(F.sum("weight").alias("strength"), (inside / F.sum("weight")).alias("attachment"))
-        .join(spokes.select("source").distinct(), "source", "left_anti")
         .select(
             F.col("source").alias("sku_id"),
             F.min("source").over(community).alias("community_id"),

@@ -1,11 +1,12 @@
 """Estimates from mergeable sketches of fixed size, for dashboards over very large data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.exact import ratio
 from tillscope.functions.times import month_start
 from tillscope.operators import customers
+from tillscope.plans.joins import splittable
 from tillscope.plans.lineage import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -45,17 +46,41 @@ def active_customers(receipts: DataFrame) -> DataFrame:
 
 
 def check_quantiles(receipts: DataFrame) -> DataFrame:
-    """Estimated percentiles of the positive receipt totals per store and year."""
+    """Estimated percentiles of the positive receipt totals per store and year, as real totals.
+
+    The sketch works on doubles, which cannot tell very large totals apart, so it gives only a cut.
+    A second scan counts the totals below the cut and each of the few at it, and picks among those.
+    """
+    group, total, share = ["transaction_store_id", "purchase_year"], F.col("total"), F.col("share")
     shares = [percentile / 100 for percentile in CHECK_PERCENTILES]
+    totals = receipts.where(F.col("transaction_summ") > 0).select(
+        group[0], F.year("transaction_datetime").alias(group[1]), F.col("transaction_summ").alias(
+            "total"
+        )
+    )
+    rough, cut = total.cast("double"), F.col("cut")
+    cuts = totals.groupBy(group).agg(
+        F.count("*").alias("receipts"), F.percentile_approx(
+            rough, shares, QUANTILE_ACCURACY
+        ).alias("cut")
+    )
+    ascending = Window.partitionBy(*group, share).orderBy(total)
+
+    def chosen(percentile: int) -> Column:
+        own = share == percentile / 100
+        return F.coalesce(F.min(F.when(own & F.col("reached"), total)), F.max(F.when(own, total)))
+
     return (
-        receipts.where(F.col("transaction_summ") > 0)
-        .groupBy("transaction_store_id", F.year("transaction_datetime").alias("purchase_year"))
-        .agg(
-            F.count("*").alias("receipts"),
-            F.percentile_approx("transaction_summ", shares, QUANTILE_ACCURACY).alias("totals"),
+        totals.join(splittable(cuts), group)
+        .select(
+            *group, "receipts", total, F.inline(F.arrays_zip(cut, F.lit(shares).alias("share")))
         )
-        .withColumns({f"p{p}": F.col("totals")[i] for i, p in enumerate(CHECK_PERCENTILES)})
-        .drop("totals")
+        .where(rough <= cut)
+        .groupBy(*group, "receipts", share, F.when(rough == cut, total).alias("total"))
+        .count()
+        .withColumn("reached", F.sum("count").over(ascending) >= share * F.col("receipts"))
+        .groupBy(*group, "receipts")
+        .agg(*[chosen(percentile).alias(f"p{percentile}") for percentile in CHECK_PERCENTILES])
     )
 
 
@@ -93,8 +118,8 @@ def customer_bands(sales: DataFrame) -> DataFrame:
 def group_overlap(lines: DataFrame) -> DataFrame:
     """For any two product groups, the estimated buyers of either and of both.
 
-    Each group's buyers become one sketch, so no customer's groups are ever paired up. The
-    sketches are then looked up once per row of the result.
+    Each group's buyers become one sketch, so no customer's groups are ever paired up. Only
+    the sketches are, one pair for each row of the result.
     """
     sketches = materialize(
         lines.where(F.col("sku_amount") > 0)
@@ -102,16 +127,11 @@ def group_overlap(lines: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("sketch"))
         .withColumn("buyers", F.hll_sketch_estimate("sketch"))
     )
-    all_groups = sketches.agg(F.collect_list("group_id")).scalar()
     first, second = (sketches.toDF(f"group_{s}", f"sketch_{s}", f"buyers_{s}") for s in "ab")
     apart = F.col("buyers_a") + F.col("buyers_b")
     union = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
     return (
-        first.select("group_a", F.explode(all_groups).alias("group_b"))
-        .where(F.col("group_a") < F.col("group_b"))
-        .repartition("group_a")
-        .join(first, "group_a")
-        .join(second, "group_b")
+        first.join(second, F.col("group_a") < F.col("group_b"))
         .withColumn("either_buyers", F.least(F.greatest(union, "buyers_a", "buyers_b"), apart))
         .withColumn("shared_buyers", apart - F.col("either_buyers"))
         .select("group_a", "group_b", "either_buyers", "shared_buyers")

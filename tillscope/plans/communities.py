@@ -1,7 +1,8 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Nodes move to the neighbouring community that suits them best. The communities then become the
-nodes of a smaller graph, and so on. At the end the original nodes may move once more.
+Nodes move to the neighbouring community that suits them best, until modularity stops rising. The
+communities then become the nodes of a smaller graph, and so on while that gains anything. At the
+end the original nodes may move again.
 
 A graph is ``source, target, weight`` rows with every edge in both directions.
 """
@@ -12,25 +13,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.plans.graphs import renamed
-from tillscope.plans.lineage import materialize
+from tillscope.plans.lineage import Scratch, materialize
 
-# The share of the nodes that may move in each pass of a level, and in each closing pass.
-# If all moved at once, two neighbours could swap communities for ever.
-LEVEL_PASSES = (0.6, 0.6, 0.6)
-CLOSING_PASSES = (0.95, 0.95)
+# The share of the nodes that may move in a pass. If all moved at once, two neighbours could swap
+# communities for ever. After a pass that gained too little, the share is halved.
+MOVING_SHARE = 0.7
+IDLE_PASSES = 2
 
 
 def _singletons(edges: DataFrame) -> DataFrame:
     """Every node in a community of its own, with its ``strength``: the weight of its edges."""
-    return materialize(
+    return (
         edges.groupBy(F.col("source").alias("node"))
         .agg(F.sum("weight").alias("strength"))
         .withColumn("label", F.col("node"))
     )
 
 
-def _move(edges: DataFrame, labels: DataFrame, total: float, share: float, seed: int) -> DataFrame:
-    """Let a random ``share`` of the nodes join the community that raises modularity most."""
+def _appraised(edges: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+    """Add each node's ``best`` community, and its ``gain`` where it is and ``best_gain`` there."""
     label, strength = F.col("label"), F.col("strength")
     placed = labels.withColumn("volume", F.sum(strength).over(Window.partitionBy(label)))
 
@@ -45,34 +46,65 @@ def _move(edges: DataFrame, labels: DataFrame, total: float, share: float, seed:
     )
     is_own = F.col("candidate") == label
     gain = F.col("link") - strength / total * (F.col("volume") - is_own.cast("int") * strength)
-    best = F.max_by("candidate", F.struct(gain, is_own, F.bitwise_not("candidate")))
-    may_move = F.xxhash64(F.lit(seed), "node") / 2.0**64 + 0.5 < share
-    return materialize(
+    return (
         links.join(labels, "node")
         .groupBy("node", strength, label)
-        .agg(best.alias("best"))
-        .select("node", strength, F.when(may_move, F.col("best")).otherwise(label).alias("label"))
+        .agg(
+            F.max_by("candidate", F.struct(gain, is_own, F.bitwise_not("candidate"))).alias("best"),
+            F.max(gain).alias("best_gain"),
+            F.max(F.when(is_own, gain)).alias("gain"),
+        )
     )
 
 
-def find_communities(edges: DataFrame, levels: int = 3, resolution: float = 1.0) -> DataFrame:
-    """A community ``label`` for each ``node``. A higher ``resolution`` gives smaller ones."""
-    assigned = _singletons(edges)
-    weight = assigned.agg(F.sum("strength")).head()[0]
+class _Search:
+    """Gains are in units of edge weight: modularity times the weight of the whole graph."""
+
+    def __init__(self, scratch: Scratch, total: float, least_gain: float):
+        self.scratch, self.total, self.least_gain = scratch, total, least_gain
+        self.seeds = itertools.count()
+
+    def _appraise(self, graph: DataFrame, labels: DataFrame) -> tuple[DataFrame, float, float]:
+        state = self.scratch.table(_appraised(graph, labels, self.total))
+        return state, *state.agg(F.sum("gain"), F.sum("best_gain")).head()
+
+    def settle(self, graph: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
+        """Move nodes while that pays. Returns the best labels seen and what they have gained."""
+        state, quality, prospect = self._appraise(graph, labels)
+        start, idle = quality, 0
+        while 2 * (prospect - quality) > self.least_gain and idle < IDLE_PASSES:
+            draw = F.xxhash64(F.lit(next(self.seeds)), "node") / 2.0**64 + 0.5
+            label = F.when(draw < MOVING_SHARE / 2**idle, F.col("best")).otherwise(F.col("label"))
+            moved = self._appraise(graph, state.select("node", "strength", label.alias("label")))
+            idle = 0 if moved[1] - quality > self.least_gain else idle + 1
+            if moved[1] > quality:
+                self.scratch.release(state)
+                state, quality, prospect = moved
+            else:
+                self.scratch.release(moved[0])
+        return state, quality - start
+
+
+def find_communities(
+    edges: DataFrame, resolution: float = 1.0, tolerance: float = 2e-4
+) -> DataFrame:
+    """A community ``label`` for each ``node``. A higher ``resolution`` gives smaller ones.
+
+    The search ends when neither moving nodes nor merging communities adds ``tolerance`` to the
+    modularity.
+    """
+    weight = edges.agg(F.sum("weight")).head()[0]
     if not weight:
-        return assigned.select("node", "label")
-    seeds = itertools.count()
-
-    def settle(graph: DataFrame, labels: DataFrame, shares: tuple[float, ...]) -> DataFrame:
-        for share in shares:
-            labels = _move(graph, labels, weight / resolution, share, next(seeds))
-        return labels
-
-    graph = edges
-    assigned = moved = settle(graph, assigned, LEVEL_PASSES)
-    for _ in range(levels - 1):
-        merged = renamed(renamed(graph, "source", moved), "target", moved)
-        graph = materialize(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-        moved = settle(graph, _singletons(graph), LEVEL_PASSES)
-        assigned = renamed(assigned, "label", moved)
-    return settle(edges, materialize(assigned), CLOSING_PASSES).select("node", "label")
+        return _singletons(edges).select("node", "label")
+    with Scratch() as scratch:
+        search = _Search(scratch, weight / resolution, weight * tolerance)
+        graph, assigned = edges, scratch.table(_singletons(edges))
+        moved, gained = search.settle(graph, assigned)
+        while gained > search.least_gain:
+            assigned = scratch.replace(assigned, renamed(assigned, "label", moved))
+            merged = renamed(renamed(graph, "source", moved), "target", moved)
+            merged = merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+            graph = scratch.replace(graph, merged)
+            scratch.release(moved)
+            moved, gained = search.settle(graph, _singletons(graph))
+        return materialize(search.settle(edges, assigned)[0].select("node", "label"))

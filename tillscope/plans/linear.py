@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.plans.lineage import materialize
+from tillscope.plans.lineage import Scratch, materialize
 
 MAX_STEPS = 200
 
@@ -28,27 +28,29 @@ def solve_symmetric(
     residual, image = F.col("residual"), F.col("image")
     scaled = residual / F.col("diagonal")
     zeros = {name: F.lit(0.0) for name in ("x", "direction", "direction_image")}
-    state = equations.withColumns({"residual": F.lit(1.0), **zeros})
+    state = stored = equations.withColumns({"residual": F.lit(1.0), **zeros})
     last_energy, step = float("inf"), 1.0
-    for _ in range(MAX_STEPS):
-        terms = off_diagonal(state.select(key, scaled.alias("value")))
-        product = terms.groupBy(key).agg(F.sum("value").alias("image"))
-        state = materialize(state.join(product, key).withColumn("image", residual - image))
-        worst, energy, curvature = state.agg(
-            F.max(F.abs(residual)), F.sum(residual * scaled), F.sum(image * scaled)
-        ).head()
-        if (worst or 0.0) <= tolerance:
-            return state.select(*equations.columns, "x")
-
-        carry = energy / last_energy
-        step, last_energy = energy / (curvature - carry * energy / step), energy
-        direction = scaled + carry * F.col("direction")
-        direction_image = image + carry * F.col("direction_image")
-        state = state.select(
-            *equations.columns,
-            (residual - step * direction_image).alias("residual"),
-            (F.col("x") + step * direction).alias("x"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
+    with Scratch() as scratch:
+        for _ in range(MAX_STEPS):
+            terms = off_diagonal(state.select(key, scaled.alias("value")))
+            product = terms.groupBy(key).agg(F.sum("value").alias("image"))
+            state = state.join(product, key).withColumn("image", residual - image)
+            state = stored = scratch.replace(stored, state)
+            worst, energy, curvature = state.agg(
+                F.max(F.abs(residual)), F.sum(residual * scaled), F.sum(image * scaled)
+            ).head()
+            if (worst or 0.0) <= tolerance:
+                return materialize(state.select(*equations.columns, "x"))
+
+            carry = energy / last_energy
+            step, last_energy = energy / (curvature - carry * energy / step), energy
+            direction = scaled + carry * F.col("direction")
+            direction_image = image + carry * F.col("direction_image")
+            state = state.select(
+                *equations.columns,
+                (residual - step * direction_image).alias("residual"),
+                (F.col("x") + step * direction).alias("x"),
+                direction.alias("direction"),
+                direction_image.alias("direction_image"),
+            )
     raise RuntimeError(f"no solution within {tolerance} after {MAX_STEPS} steps")
