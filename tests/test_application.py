@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from tillscope.analytics import VIEWS
 from tillscope.ingest import export
 from tillscope.model import TABLES
 from tillscope.queries import campaigns, standard
+from tillscope.sources import files
 
 # A delivery in the style of a database dump. The people in it are made up for the tests.
 DELIVERY = {
@@ -38,19 +40,38 @@ def delivery(tmp_path) -> Path:
     return folder
 
 
-def test_an_export_replaces_the_previous_one_only_when_complete(spark, awkward, tmp_path):
+def test_a_second_export_replaces_the_first_at_the_same_paths(spark, awkward, tmp_path):
     folder, data = str(tmp_path), Dataset.from_parquet(spark, awkward)
-    export.export_dataset(spark, dataset(spark, cards=[(-1, -1)]), folder, ",")
-    with pytest.raises(Stopped):
-        run_until_stopped(lambda: export.export_dataset(spark, data, folder, ","), writes=0)
-    assert_same_rows(export.read_export(spark, folder, ",")["cards"], [(-1, -1)])
+    earlier = dataset(spark).replace(
+        cards=spark.range(-9, 0, 1, 9).selectExpr("id customer_card_id", "id customer_id")
+    )
+    export.export_dataset(spark, earlier, folder, ",")
+    (tmp_path / "notes.txt").write_text("mine")
+    failing = data.replace(sku=data["sku"].where("assert_true(sku_id < 0) IS NULL"))
+    with pytest.raises(Exception, match="is not true"):
+        export.export_dataset(spark, failing, folder, ",")
+    assert_same_rows(export.read_export(spark, folder, ",")["cards"], earlier["cards"])
 
     export.export_dataset(spark, data, folder, ",")
+    exports = {f"{name}.{ending}" for name in TABLES for ending in export.EXTENSIONS}
+    assert {path.name for path in tmp_path.iterdir()} == {*exports, "notes.txt"}
+    assert spark.read.text(f"{folder}/cards.tsv").count() == data["cards"].count()
     read_back, rows = export.read_export(spark, folder, ",", "csv"), read_tables(awkward)
     for name in TABLES:
         assert_same_rows(read_back[name], rows[name])
 
 
+def test_a_stopped_export_is_not_read_and_can_be_repeated(spark, tmp_path):
+    (tmp_path / "_mine").write_text("stays")
+    with patch.object(files, "put", side_effect=Stopped), pytest.raises(Stopped):
+        export.export_table(dataset(spark, cards=[(1, 1)]), "cards", str(tmp_path))
+    with pytest.raises(RuntimeError, match="unfinished"):
+        export.finished(spark, str(tmp_path))
+    export.export_table(dataset(spark, cards=[(2, 2)]), "cards", str(tmp_path))
+    assert_same_rows(spark.read.text(export.finished(spark, str(tmp_path))), [("2\t2",)])
+    assert (tmp_path / "_mine").read_text() == "stays"
+
+
 def test_the_application_survives_stops_and_publishes_the_views(spark, awkward, tmp_path):
     text, output = str(tmp_path / "text"), str(tmp_path / "output")
     export.export_dataset(spark, Dataset.from_parquet(spark, awkward), text, extensions=["tsv"])
@@ -87,7 +108,7 @@ def test_a_delivery_must_hold_every_table(spark, delivery, tmp_path):
 
 def test_the_mailing_file_has_one_line_per_customer(spark, awkward, tmp_path):
     contacts = campaigns.campaign_contact_list(spark, awkward, str(tmp_path))
-    path = f"{export.current_export(spark, str(tmp_path))}/contact_list.tsv"
+    path = f"{tmp_path}/contact_list.tsv"
     lines = [row.value.split("\t") for row in spark.read.text(path).collect()]
     assert {len(fields) for fields in lines} == {len(contacts.columns)}
     assert_same_rows(contacts.select("customer_id"), [(int(fields[0]),) for fields in lines])
@@ -124,6 +145,14 @@ def test_command_line_lists_and_runs_jobs(spark, small, capsys):
     assert "sku_max_margin" in capsys.readouterr().out
     cli.main(["run", "sku_max_margin", small])
     assert "|sku_id|sku_max_margin|" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="--state"):
+        cli.main(["run", "import_dataset", small])
+
+
+def test_command_line_sql_reaches_a_named_call(spark, small, tmp_path):
+    saved, call = str(tmp_path / "saved"), ["--call", "year", "group_margin", "count=365"]
+    cli.main(["--save", saved, "sql", small, "SELECT * FROM year", *call])
+    assert_same_rows(spark.read.parquet(saved), defined_rows(small, "group_margin_by_period"))
 
 
 def test_command_line_calls_a_function_with_parameters(spark, small, tmp_path):

@@ -129,7 +129,9 @@ def test_later_purchases_change_no_recommendation(spark, awkward):
 
 def test_a_catalogue_of_many_blocks_gets_the_same_recommendations(spark):
     random = Random(0)
-    rows = [(n, n % 4 * 10 + sku, 1 + sku % 3) for n in range(80) for sku in random.sample(range(14), 5)]
+    rows = [
+        (n, n % 4 * 10 + sku, 1 + sku % 3) for n in range(80) for sku in random.sample(range(14), 5)
+    ]
     bought = spark.createDataFrame(pd.DataFrame(rows, columns=["customer_id", "sku_id", "times"]))
     assert_same_rows(*(recommendations.recommend(bought, block_rows=size) for size in (9, 1000)))
 
@@ -229,7 +231,9 @@ def test_lookalikes(spark, medium, block):
 
 def test_lookalikes_when_cells_are_far_larger_than_a_block(spark, medium, monkeypatch):
     monkeypatch.setattr(lookalikes, "MAX_LANDMARKS", 2)
-    periods = query(medium, definition("periods_view"))[["customer_id", "group_id", "group_purchase"]]
+    periods = query(medium, definition("periods_view"))[
+        ["customer_id", "group_id", "group_purchase"]
+    ]
     found = lookalikes.lookalike_customers(spark.createDataFrame(periods), block=48)
     assert_good_matches(periods, found.toPandas())
 
@@ -280,7 +284,12 @@ def test_the_discount_response_predicts_held_out_quantities(spark, large):
     ordinary = chain.lines.where("sku_amount > 0 AND sku_discount >= 0 AND sku_discount < sku_summ")
     rows = (
         ordinary.join(learned, "customer_id")
-        .select("sku_id", unseen, F.col("sku_amount").cast("double"), 1 + F.col("discount_response") * rate)
+        .select(
+            "sku_id",
+            unseen,
+            F.col("sku_amount").cast("double"),
+            1 + F.col("discount_response") * rate,
+        )
         .toDF("sku", "unseen", "quantity", "lift")
         .toPandas()
     )

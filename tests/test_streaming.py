@@ -140,9 +140,8 @@ def test_a_micro_batch_reads_only_the_ranges_of_receipts_that_it_touches(spark,
     job = LiveHistory(spark, str(tmp_path), dataset(spark, **Shop().sell(1, "2022-01-01").tables()))
     old = [shelf * SHELF_IDS + number for shelf in range(6) for number in range(0, 1000, 2)]
     job.apply("old", arrivals(old, [*old, *[number + 1 for number in old]]))
-    untouched = {
-        file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if "shelf=0" not in file.parts
-    }
+    stored = tmp_path.rglob("*.parquet")
+    untouched = {file: file.read_bytes() for file in stored if "shelf=0" not in file.parts}
     assert len(untouched) > 10
     # The files are spoiled on purpose, so that reading any of them would fail.
     for file, content in untouched.items():

@@ -3,32 +3,31 @@
 Whether a file loads depends on which earlier files did: they may have taken one of its keys or
 brought one of its parents. The lines are first reduced to *links* between files. All keys that
 the same set of files holds behave alike and form one *bundle*; a link says that a file holds a
-bundle, or needs one as parents. Files are then decided from the links alone.
+bundle, or needs one as parents. Files are then decided from the links alone, one depth of tables
+at a time: by an aggregate where nobody else wants their keys, and otherwise by a walk through
+their group of rivals on an executor. The number of Spark passes depends on no chain's length.
 """
 
-from collections import defaultdict
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.ingest import validation
 from tillscope.ingest.status import Status, status_label
-from tillscope.model import TABLES
-from tillscope.plans.lineage import materialize
+from tillscope.plans.components import connected_components
+from tillscope.plans.lineage import Scratch, materialize
 from tillscope.sources.dataset import Dataset
+from tillscope.sources.delimited import natural_order
 
 FILE = ["table_name", "file_id"]
 KEY = ["key_table", "key_value"]
 
-# Up to this many links are walked in order in memory; more are settled by parallel passes.
-WALK_LIMIT = 100_000
-
 
 def file_links(inspected: DataFrame, data: Dataset) -> DataFrame:
     """The links of every file, with the ``own_status`` that it has regardless of other files.
 
-    A link with a null ``bundle`` only carries that status.
+    A link with a null ``bundle`` only carries that status. A bundle that several files hold is
+    ``contested``.
     """
 
     def mention(table: Column, key: str, holds: bool) -> Column:
@@ -54,9 +53,10 @@ def file_links(inspected: DataFrame, data: Dataset) -> DataFrame:
 
     # A key has at most one row per file here. Its bundle is a 128-bit digest of its holders.
     has_key = F.col("key_value").isNotNull()
+    same_key = Window.partitionBy(KEY)
     digest = [
         F.zeroifnull(
-            F.bit_xor(F.when(holds, F.xxhash64(F.lit(half), *FILE))).over(Window.partitionBy(KEY))
+            F.bit_xor(F.when(holds, F.xxhash64(F.lit(half), *FILE))).over(same_key)
         ).alias(half)
         for half in ("high", "low")
     ]
@@ -64,78 +64,91 @@ def file_links(inspected: DataFrame, data: Dataset) -> DataFrame:
     own_status = F.least("own_status", F.when(duplicate, Status.DUPLICATE_KEY.code))
     return (
         mentions.withColumn("bundle", F.when(has_key & stored.isNull(), F.struct(*digest)))
-        .groupBy(*FILE, "holds", "bundle")
+        .withColumn(
+            "contested", F.col("bundle").isNotNull() & (F.count_if(holds).over(same_key) > 1)
+        )
+        .groupBy(*FILE, "holds", "bundle", "contested")
         .agg(F.min(own_status).alias("own_status"))
     )
 
 
-def _walk_in_order(links: DataFrame) -> DataFrame:
-    """Decide the files one by one, parents first, however long their chains of conflicts are."""
-    status: dict[tuple, int] = {}
-    held, needed = defaultdict(set), defaultdict(set)
-    for link in links.collect():
-        file = (link.table_name, link.file_id)
-        status[file] = min(status.get(file, Status.LOADED), link.own_status)
-        if link.bundle is not None:
-            (held if link.holds else needed)[file].add(link.bundle)
-
-    taken = set()
-    depths = {name: table.depth for name, table in TABLES.items()}
-    for file in sorted(status, key=lambda file: (depths.get(file[0], 0), file)):
-        if held[file] & taken:
-            status[file] = min(status[file], Status.DUPLICATE_KEY)
-        if needed[file] - taken:
-            status[file] = min(status[file], Status.MISSING_PARENT)
-        if status[file] == Status.LOADED:
-            taken |= held[file]
-
-    decided = links.select(*FILE, F.col("own_status").alias("status"))
-    rows = [dict(zip(decided.columns, (*file, int(code)))) for file, code in status.items()]
-    if not rows:
-        return decided
-    return links.sparkSession.createDataFrame(pa.Table.from_pylist(rows), decided.schema)
-
-
-def _settle_in_passes(links: DataFrame) -> DataFrame:
-    """Decide, pass by pass, every file whose rivals and parents are decided.
-
-    ``loads`` is null while a file is undecided. Each pass settles at least the first such file,
-    and one more pass after the last gives the refused files their final reason.
-    """
-    holds, loads, file_id = F.col("holds"), F.col("loads"), F.col("file_id")
-    taker, contender = F.col("taker"), F.col("contender")
-    linked = F.col("bundle").isNotNull()
+def _statuses(links: DataFrame, takers: DataFrame) -> DataFrame:
+    """Each file's status, given the turn at which each bundle was loaded, as its ``taker``."""
+    holds = F.col("holds")
+    taken = F.coalesce(F.col("taker") < F.col("turn"), F.lit(False))
     status = F.least(
         F.col("own_status"),
-        F.when(holds & (taker < file_id), Status.DUPLICATE_KEY.code),
-        F.when(linked & ~holds & contender.isNull(), Status.MISSING_PARENT.code),
+        F.when(holds & taken, Status.DUPLICATE_KEY.code),
+        F.when(F.col("bundle").isNotNull() & ~holds & ~taken, Status.MISSING_PARENT.code),
     )
-    settled = ~linked | F.when(holds, contender.eqNullSafe(file_id)).otherwise(taker.isNotNull())
-    outcome = F.when(F.col("status") < Status.LOADED.code, False).when(F.col("settled"), True)
-
-    files = links.select(FILE).distinct().withColumn("loads", F.lit(None).cast("boolean"))
-    all_decided = False
-    while True:
-        bundles = (
-            links.where(holds & linked)
-            .join(files, FILE)
-            .where(~loads.eqNullSafe(False))
-            .groupBy("bundle")
-            .agg(F.min(F.when(loads, file_id)).alias("taker"), F.min(file_id).alias("contender"))
-        )
-        files = materialize(
-            links.join(bundles, "bundle", "left")
-            .groupBy(FILE)
-            .agg(F.min(status).alias("status"), F.min(settled).alias("settled"))
-            .select(*FILE, "status", outcome.alias("loads"))
-        )
-        if all_decided:
-            return files.drop("loads")
-        all_decided = files.where(loads.isNull()).isEmpty()
+    return links.join(takers, "bundle", "left").groupBy(FILE).agg(F.min(status).alias("status"))
+
+
+def _rivalries(links: DataFrame) -> DataFrame:
+    """For the ``node`` of each file that has rivals, a ``label`` that all its rivals share."""
+    contested = links.where(F.col("holds") & F.col("contested"))
+    hubs = contested.groupBy("bundle").agg(F.min("node").alias("target"))
+    return connected_components(contested.withColumnRenamed("node", "source").join(hubs, "bundle"))
+
+
+def _losers(rivals: pa.Table) -> pa.Table:
+    """Of files that could each load alone, those that find one of their bundles taken."""
+    turns = [tuple(turn.values()) for turn in rivals["turn"].to_pylist()]
+    taken, lost = set(), [False] * len(turns)
+    for file in sorted(range(len(turns)), key=turns.__getitem__):
+        bundles = {tuple(bundle.values()) for bundle in rivals["bundles"][file].as_py()}
+        lost[file] = not taken.isdisjoint(bundles)
+        if not lost[file]:
+            taken |= bundles
+    return rivals.select(["turn"]).filter(lost)
+
+
+def _granted(claims: DataFrame, rivalries: DataFrame) -> DataFrame:
+    """The claims of the files that win all their bundles."""
+    losers = (
+        claims.where("contested")
+        .groupBy("node", "turn")
+        .agg(F.collect_list("bundle").alias("bundles"))
+        .join(rivalries, "node")
+        .groupBy("label")
+        .applyInArrow(_losers, claims.select("turn").schema)
+    )
+    return claims.join(losers, "turn", "left_anti")
+
 
+def decide_files(inspected: DataFrame, data: Dataset, parents_first: bool = True) -> DataFrame:
+    """Add to each line the ``status`` of its file, given the tables as they are.
 
-def decide_files(inspected: DataFrame, data: Dataset, walk_limit: int = WALK_LIMIT) -> DataFrame:
-    """Add to each line the ``status`` of its file, given the tables as they are."""
-    links = materialize(file_links(inspected, data))
-    decide = _walk_in_order if links.count() <= walk_limit else _settle_in_passes
-    return inspected.join(decide(links), FILE).withColumn("status", status_label(F.col("status")))
+    Files take their turns by ascending ``file_id``; in names, numbers count by value. With
+    ``parents_first``, a table's files all come after those of the table that it refers to.
+    """
+    file_id, depth = F.col("file_id"), F.col("depth")
+    by_name = dict(inspected.dtypes)["file_id"] == "string"
+    turn = F.struct(
+        (depth if parents_first else F.lit(0)).alias("wave"),
+        (natural_order(file_id) if by_name else file_id).alias("rank"),
+        *FILE,
+    )
+    claiming = F.col("holds") & F.col("bundle").isNotNull()
+    with Scratch() as scratch:
+        links = scratch.table(
+            file_links(inspected, data)
+            .withColumn("depth", validation.per_table(lambda table: F.lit(table.depth)))
+            .withColumns({"turn": turn, "node": F.xxhash64(*FILE)})
+        )
+        depths, contested_depths = (
+            links.where(claiming)
+            .agg(F.collect_set(depth), F.collect_set(F.when(F.col("contested"), depth)))
+            .head()
+        )
+        rivalries = _rivalries(links) if contested_depths else None
+        takers = links.select("bundle", F.col("turn").alias("taker")).limit(0)
+        for level in sorted(depths):
+            own = links.where(depth == level)
+            fit = _statuses(own, takers).where(F.col("status") == Status.LOADED.code)
+            claims = own.where(claiming).join(fit, FILE, "left_semi")
+            if level in contested_depths:
+                claims = _granted(claims, rivalries)
+            takers = scratch.replace(takers, takers.union(claims.select("bundle", "turn")))
+        statuses = materialize(_statuses(links, takers))
+    return inspected.join(statuses, FILE).withColumn("status", status_label(F.col("status")))

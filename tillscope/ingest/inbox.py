@@ -9,6 +9,7 @@ from tillscope.plans.lineage import materialize
 from tillscope.plans.ranking import with_positions
 from tillscope.sources import files
 from tillscope.sources.dataset import parquet_path, read_inbox
+from tillscope.sources.delimited import LINE_FEED, natural_order
 
 
 def _last_ids(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -18,8 +19,19 @@ def _last_ids(spark: SparkSession, folder: str) -> tuple[int, int]:
     return last_line or 0, last_file or 0
 
 
+def import_name(spark: SparkSession, folder: str) -> str:
+    """A name for importing the inbox as it stands, by which a restart is recognised."""
+    return f"through_line{_last_ids(spark, folder)[0]}"
+
+
 def receive_files(
-    spark: SparkSession, folder: str, table: str, path: str, separator: str, received_at: Moment
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    path: str,
+    separator: str,
+    received_at: Moment,
+    line_end: str = LINE_FEED,
 ) -> None:
     """Append the text files at ``path`` to the inbox in ``folder``, exactly as they are.
 
@@ -31,15 +43,16 @@ def receive_files(
 
     # A large file is read in blocks; inside a block, the generated ids follow the line order.
     text = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(path, lineSep=line_end).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("raw_line"),
         )
     )
-    numbered_files = with_positions(text.select("file").distinct(), "file", file=F.col("file"))
-    lines = with_positions(text, "place", line=F.struct("file", "block"))
+    by_name = natural_order(F.col("file")).alias("name")
+    numbered_files = with_positions(text.select("file").distinct(), "file", file=by_name)
+    lines = with_positions(text, "place", line=F.struct(by_name, "file", "block"))
     lines.join(materialize(numbered_files), "file").select(
         (last_line + F.col("line_position")).alias("line_id"),
         (last_file + F.col("file_position")).alias("file_id"),

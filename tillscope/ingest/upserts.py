@@ -49,7 +49,9 @@ class _CurrentRecords:
             )
             _add_if_any(self.records, newer)
             rejects = changes.rejected(sorted_lines)
-            _add_if_any(self.quarantine, rejects.join(self.quarantine.read(), "line_id", "left_anti"))
+            _add_if_any(
+                self.quarantine, rejects.join(self.quarantine.read(), "line_id", "left_anti")
+            )
 
 
 class PriceList(_CurrentRecords):

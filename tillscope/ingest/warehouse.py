@@ -1,8 +1,9 @@
 """The stored eight tables, and the imports that add to them under all constraints."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.ingest.by_file import FILE, decide_files
@@ -16,7 +17,7 @@ from tillscope.sources.dataset import Dataset
 from tillscope.sources.stored import INITIAL, StoredTable
 
 _FILE_SCHEMA = "table_name string, file_id string"
-REPORT_SCHEMA = f"{_FILE_SCHEMA}, line_count bigint, status string"
+REPORT_SCHEMA = f"{_FILE_SCHEMA}, line_count bigint, status string, digest string, attempt int"
 QUARANTINE_SCHEMA = f"{_FILE_SCHEMA}, line_id bigint, raw_line string, status string"
 JOURNAL_SCHEMA = f"{QUARANTINE_SCHEMA}, fields array<string>"
 
@@ -26,7 +27,8 @@ class Warehouse:
 
     An import first writes every new line with its status to the ``journal``. From there it fills
     the tables, the ``quarantine`` of refused lines and, last, the ``report`` per file. The next
-    import finishes one that was stopped, and leaves out the files or lines seen before.
+    import finishes one that was stopped. A file that was loaded is left out for as long as it has
+    the same name and lines; a refused one is judged anew by every import that is given it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,7 +52,11 @@ class Warehouse:
         return Dataset.from_frames(self.spark, frames)
 
     def import_table(
-        self, table: str, path: str, separator: str | None = delimited.TAB
+        self,
+        table: str,
+        path: str,
+        separator: str | None = delimited.TAB,
+        line_end: str = delimited.LINE_FEED,
     ) -> DataFrame:
         """Append the headerless text files at ``path`` to a table, and return the report.
 
@@ -61,30 +67,41 @@ class Warehouse:
         if separator is None:
             inbox = self.spark.read.schema(INBOX.schema).parquet(path)
             return self.import_files(delimited.split_inbox(inbox, target))
-        return self.import_files(delimited.read_lines(self.spark, target, path, separator))
+        lines = delimited.read_lines(self.spark, target, path, separator, line_end)
+        return self.import_files(lines)
 
     def import_dataset(
-        self, folder: str, separator: str = delimited.TAB, extension: str = "tsv", suffix: str = ""
+        self,
+        folder: str,
+        separator: str = delimited.TAB,
+        extension: str = "tsv",
+        suffix: str = "",
+        line_end: str = delimited.LINE_FEED,
     ) -> DataFrame:
         """Import all eight tables from ``<table><suffix>.<extension>`` files in one folder."""
         paths = delimited.locate_tables(self.spark, folder, extension, suffix)
         return self.import_files(
             union_all(
-                delimited.read_lines(self.spark, TABLES[name], path, separator)
+                delimited.read_lines(self.spark, TABLES[name], path, separator, line_end)
                 for name, path in paths.items()
             )
         )
 
-    def import_files(self, lines: DataFrame) -> DataFrame:
-        """Import split lines file by file, parents first and by ascending ``file_id``.
+    def import_files(
+        self, lines: DataFrame, name: str | None = None, parents_first: bool = True
+    ) -> DataFrame:
+        """Import split lines file by file, by ascending ``file_id``.
 
-        Returns the report on all files so far.
+        An import with a ``name`` happens once, however often it is started. Returns the latest
+        status of every file so far.
         """
         self._finish_import()
-        seen = self.report.read().select("table_name", F.col("file_id").alias("file_name"))
-        named = lines.withColumn("file_name", F.col("file_id").cast("string"))
-        self._import(named.join(seen, seen.columns, "left_anti"), decide_files)
-        return self.report.read()
+        if name is None or not self.journal.has(name):
+            decide = partial(decide_files, parents_first=parents_first)
+            self._import(self._not_yet_loaded(lines), decide, name)
+        age = F.rank().over(Window.partitionBy(FILE).orderBy(F.desc("attempt")))
+        latest = self.report.read().withColumn("age", age).where(F.col("age") == 1)
+        return latest.select(*FILE, "line_count", "status")
 
     def import_lines(self, lines: DataFrame) -> DataFrame:
         """Import split inbox lines one by one, so that a bad line keeps no good one out.
@@ -99,7 +116,24 @@ class Warehouse:
         """The rows that imports have added to a table, each with the ``line_id`` it came from."""
         return _loaded_rows(self.journal.read(), table_named(table))
 
-    def _import(self, lines: DataFrame, decide: Callable[[DataFrame, Dataset], DataFrame]) -> None:
+    def _not_yet_loaded(self, lines: DataFrame) -> DataFrame:
+        loaded = self.report.read().where(_is_loaded()).withColumnRenamed("file_id", "file_name")
+        file = ["table_name", "file_name"]
+        named = lines.withColumn("file_name", F.col("file_id").cast("string"))
+        unchanged = (
+            named.join(loaded, file, "left_semi")
+            .groupBy(file)
+            .agg(_digest())
+            .join(loaded, [*file, "digest"], "left_semi")
+        )
+        return named.join(unchanged, file, "left_anti")
+
+    def _import(
+        self,
+        lines: DataFrame,
+        decide: Callable[[DataFrame, Dataset], DataFrame],
+        name: str | None = None,
+    ) -> None:
         # A loaded line is kept as its fields, and a refused one as its text.
         one_form = {
             "fields": F.when(_is_loaded(), F.col("fields")),
@@ -109,7 +143,7 @@ class Warehouse:
         with staged(inspect_lines(lines).sortWithinPartitions("table_name")) as inspected:
             if not inspected.isEmpty():
                 decided = decide(inspected, self.dataset()).withColumns(one_form)
-                self.journal.add(self.journal.next_name(), decided)
+                self.journal.add(name or self.journal.next_name(), decided)
         self._finish_import()
 
     def _finish_import(self) -> None:
@@ -123,7 +157,13 @@ class Warehouse:
         rows = {self.tables[table]: _loaded_rows(lines, TABLES[table]) for table in filled}
         rows[self.quarantine] = lines.where(~_is_loaded())
         for_each(self.spark, lambda target: target.add(name, rows[target]), rows)
-        self.report.add(name, lines.groupBy(*FILE, "status").agg(F.count("*").alias("line_count")))
+        report = lines.groupBy(*FILE, "status").agg(F.count("*").alias("line_count"), _digest())
+        self.report.add(name, report.withColumn("attempt", F.lit(len(batches))))
+
+
+def _digest() -> Column:
+    """An aggregate that is equal for files with the same split lines, in any order."""
+    return F.sum(F.xxhash64("fields").cast("decimal(20,0)")).cast("string").alias("digest")
 
 
 def _is_loaded() -> Column:

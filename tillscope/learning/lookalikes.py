@@ -1,8 +1,8 @@
 """Customers with the most similar mix of product groups, by cosine.
 
-Every customer is filed in a few *cells*. The entries are sorted by cell and cut into blocks of fixed
-size, and each block is searched by one matrix product that keeps only the best matches. The work per
-customer is constant, also when a third of them share one profile.
+Every customer is filed in a few *cells*. The entries are sorted by cell and cut into blocks of
+fixed size, and each block is searched by one matrix product that keeps only the best matches. The
+work per customer is constant, also when a third of them share one profile.
 
 The first cells are those of a few typical profiles, the *landmarks*, ordered within by their next
 nearest ones. After that every customer is a cell, which holds their matches so far and those who
@@ -186,7 +186,7 @@ def _true_thresholds(profiles: DataFrame, matches: int) -> DataFrame:
 
 
 def _descend(profiles: DataFrame, matches: int, quality: float, block: int) -> DataFrame:
-    """Search until the audit is passed. After a pass that gained nothing, new landmarks are tried."""
+    """Search until the audit is passed, with new landmarks after a pass that gained nothing."""
     total, kept = profiles.count(), BREADTH * matches
     found = _keep_best(empty_frame(profiles.sparkSession, MATCH_SCHEMA), kept)
     if total < 2:

@@ -57,7 +57,9 @@ def customer_snapshots(
         per_period.repartition("customer_id")
         .withColumn("earliest", F.max("period").over(Window.partitionBy("customer_id")))
         .where(F.col("earliest") >= 1)
-        .withColumn("snapshot", F.explode(F.sequence(F.lit(1), F.least("earliest", F.lit(snapshots)))))
+        .withColumn(
+            "snapshot", F.explode(F.sequence(F.lit(1), F.least("earliest", F.lit(snapshots))))
+        )
         .groupBy("customer_id", "snapshot")
         .agg(
             (F.min(F.when(back >= 0, F.col("newest"))) - shift).alias("idle_days"),
@@ -129,8 +131,8 @@ def _usual_daily_spend() -> Column:
 def _median_multipliers(training: DataFrame) -> DataFrame:
     """Per risk band, the median of actual over usual spend.
 
-    Customers weigh by their pace of receipts, which no amount can inflate. The median is read from a
-    histogram in steps of one percent, so the window sees some hundred rows per band.
+    Customers weigh by their pace of receipts, which no amount can inflate. The median is read from
+    a histogram in steps of one percent, so the window sees some hundred rows per band.
     """
     multiple = F.col("actual_spend").cast("double") / F.col("usual_spend")
     step = F.expm1(F.round(F.log1p(F.greatest(multiple, F.lit(0))), 2))

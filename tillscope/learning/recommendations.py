@@ -78,7 +78,7 @@ def _pulled(purchases: DataFrame, products: DataFrame, tastes: DataFrame, size:
 
 
 def _orthonormal(products: DataFrame, size: int) -> DataFrame:
-    """Loadings of the same span whose columns are orthonormal. Patterns without strength become 0."""
+    """Orthonormal loadings of the same span. Patterns without strength become 0."""
     gram = dict(
         products.select("loading", F.posexplode("loading"))
         .groupBy("pos")
@@ -121,7 +121,7 @@ def _best_new(customers: pa.Table, products: pa.Table, count: int) -> pa.Table:
 
 
 def _scores(customers: DataFrame, products: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """The exact best products per block of the catalogue, by one matrix product per pair of blocks."""
+    """The best products of each block of the catalogue, by matrix products of blocks."""
     cores = customers.sparkSession.sparkContext.defaultParallelism
     blocks = {
         "customer": customers.count() // block_rows + cores,
@@ -150,7 +150,9 @@ def _learned_scores(bought: DataFrame, count: int, block_rows: int, scratch: Scr
     # With nearly as many patterns as products, the model would only repeat what was bought.
     size = min(PATTERNS, listed // 8 + 1)
     root = F.sqrt(F.col("weight") / total)
-    noise = F.transform(F.lit(list(range(size))), lambda n: root * F.xxhash64("sku_id", n) / 2.0**63)
+    noise = F.transform(
+        F.lit(list(range(size))), lambda n: root * F.xxhash64("sku_id", n) / 2.0**63
+    )
     products = catalogue.select("sku_id", root.alias("root"), noise.alias("loading"))
     tastes = scratch.table(_tastes(purchases, products, size))
     for _ in range(ITERATIONS):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillscope.functions.times import Moment, at
 from tillscope.model import ANALYSIS_DATE, INBOX, TABLES, Table
 from tillscope.session import configure
 
@@ -65,6 +66,12 @@ class Dataset:
         dated_like = None if ANALYSIS_DATE.name in frames else self
         return Dataset(lambda name: frames[name] if name in frames else self[name], dated_like)
 
+    def dated(self, moment: Moment) -> "Dataset":
+        """The same tables with another analysis time."""
+        one_row = self[ANALYSIS_DATE.name].sparkSession.range(1, numPartitions=1)
+        dates = one_row.select(at(moment).alias("analysis_formation"))
+        return self.replace(**{ANALYSIS_DATE.name: dates})
+
     @cached_property
     def analysis_time(self) -> datetime | None:
         """The moment that stands in for "now": the greatest analysis date, if there is one."""

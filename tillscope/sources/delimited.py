@@ -14,7 +14,8 @@ from tillscope.model import ALIASES, TABLES, Table
 from tillscope.session import configure
 from tillscope.sources import files
 
-TAB = "\t"
+TAB, LINE_FEED = "\t", "\n"
+NAME_DIGITS = 20
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -35,16 +36,23 @@ def split_inbox(inbox: DataFrame, *tables: Table) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, table: Table, path: str, separator: str = TAB) -> DataFrame:
+def natural_order(name: Column) -> Column:
+    """A sort key for file names in which numbers compare by value, so that 2 precedes 10."""
+    padded = F.regexp_replace(name, "[0-9]+", "0" * NAME_DIGITS + "$0")
+    return F.regexp_replace(padded, f"0*([0-9]{{{NAME_DIGITS},}})", "$1")
+
+
+def read_lines(
+    spark: SparkSession, table: Table, path: str, separator: str = TAB, line_end: str = LINE_FEED
+) -> DataFrame:
     """Split the lines of a text file, or of a folder of them, undoing backslash escapes.
 
-    A file is known by its path and modification time, so a mended file counts as a new one.
+    Only ``line_end`` ends a line. A file's path serves as its ``file_id``.
     """
-    modified = F.unix_millis(F.col("_metadata.file_modification_time"))
-    text = configure(spark).read.text(path)
+    text = configure(spark).read.text(path, lineSep=line_end)
     lines = text.select(
         F.lit(table.name).alias("table_name"),
-        F.concat_ws("@", F.col("_metadata.file_path"), modified).alias("file_id"),
+        F.col("_metadata.file_path").alias("file_id"),
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("value").alias("raw_line"),
     )

@@ -1,6 +1,8 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,11 +30,37 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def put(spark: SparkSession, source: str, target: str) -> None:
+    """Make the file ``source`` the new content of the file ``target``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, location = _locate(spark, source)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(location, system.makeQualified(hadoop.Path(target)), options)
+
+
+def write_empty(spark: SparkSession, path: str) -> None:
+    """Write a file without content, whether or not it exists."""
+    system, location = _locate(spark, path)
+    system.create(location, True).close()
+
+
+@contextmanager
+def flagged(spark: SparkSession, path: str) -> Iterator[None]:
+    """Make an empty file for the length of a block. It stays if the block fails."""
+    write_empty(spark, path)
+    yield
+    system, location = _locate(spark, path)
+    system.delete(location, False)
+
+
 class TransientFolder:
     """A new, uniquely named folder that is removed when the application ends, at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/tillscope-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, hidden: bool = False):
+        """Readers of ``parent`` do not see a ``hidden`` folder."""
+        self.path = f"{parent}/{'_' * hidden}tillscope-{uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
