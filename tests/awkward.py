@@ -75,6 +75,11 @@ def _receipt(random: Random, receipt_id: int) -> tuple:
     return receipt_id, card, total, _time(random), random.choice(STORES * 9 + [99])
 
 
+def _trial_offer(random: Random, offer_id: int) -> tuple:
+    dates = sorted([_time(random), _time(random)])
+    return offer_id, offer_id.bit_length(), 1, 1, random.choice([0, 5, 20]), *dates
+
+
 def _record(random: Random, table: str) -> tuple:
     """A valid row whose key and parent may or may not exist."""
     if table == "personal_data":
@@ -129,7 +134,7 @@ def _inbox(random: Random) -> list[tuple]:
 
 
 def generate(seed: int) -> dict[str, list[tuple]]:
-    """Rows for the eight tables and the inbox."""
+    """Rows for the eight tables, the inbox and the discount trials."""
     random = Random(seed)
     receipts = [_receipt(random, receipt_id) for receipt_id in range(900)]
     checks = [_line(random, number) for number in range(920) for _ in range(random.randrange(5))]
@@ -156,6 +161,11 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         "checks": checks,
         "date_of_analysis_formation": [(None,), (ANALYSIS_TIME,), (datetime(2020, 1, 1),)],
         "import_lines": _inbox(random),
+        "past_offers": [_trial_offer(random, offer_id) for offer_id in range(200)],
+        "offer_sales": [
+            (random.choice([None, *range(210)]), _time(random), *_line(random, 0)[2:5])
+            for _ in range(600)
+        ],
     }
 
 

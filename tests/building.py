@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import Analytics, Dataset
-from tillscope.model import AMOUNT, ID, INBOX, TABLES, TEXT, TIME
+from tillscope.model import AMOUNT, ID, INBOX, OFFER_SALES, PAST_OFFERS, PERCENT, TABLES, TEXT, TIME
 
-ALL_TABLES = TABLES | {INBOX.name: INBOX}
+ALL_TABLES = TABLES | {table.name: table for table in (INBOX, PAST_OFFERS, OFFER_SALES)}
 ARROW_TYPES = {
     ID: pa.int64(),
+    PERCENT: pa.int32(),
     AMOUNT: pa.decimal128(18, 4),
     TIME: pa.timestamp("us"),
     TEXT: pa.string(),

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillscope.model import INBOX, TABLES
+from tests.building import ALL_TABLES
 from tillscope.queries.definitions import definition
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -16,7 +16,7 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view on each table in ``folder``."""
     database = duckdb.connect()
-    for name in (*TABLES, INBOX.name):
+    for name in ALL_TABLES:
         path = Path(folder, f"{name}.parquet")
         source = path / "*.parquet" if path.is_dir() else path
         database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")

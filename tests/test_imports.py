@@ -1,21 +1,25 @@
 """Imports against loading the same lines one after another, also when they are stopped."""
 
 import os
+from unittest.mock import patch
 
 import pytest
 
-from tests.building import dataset, frame, inbox, inbox_rows, read_tables
+from tests.building import dataset, frame, inbox, inbox_rows, read_tables, write_tables
 from tests.comparing import assert_same_rows
 from tests.one_by_one import Database
 from tests.stopping import Stopped, run_until_stopped, run_with_stops
-from tillscope import Dataset, Warehouse
+from tillscope import Warehouse
 from tillscope.ingest.by_file import decide_files
 from tillscope.ingest.constraints import constraint_violations
+from tillscope.ingest.export import read_export
 from tillscope.ingest.inbox import receive_files
 from tillscope.ingest.status import inspect_lines
+from tillscope.model import GROUPS
+from tillscope.plans import lineage
 from tillscope.queries import loading
 from tillscope.sources.dataset import read_inbox
-from tillscope.sources.delimited import split_inbox
+from tillscope.sources.delimited import read_lines, split_inbox
 
 STATUSES = {"malformed", "invalid_value", "duplicate_key", "missing_parent", "loaded"}
 
@@ -25,8 +29,8 @@ def assert_same_tables(warehouse: Warehouse, database: Database) -> None:
         assert_same_rows(table.read(), database.rows[name])
 
 
-def file_statuses(lines, data, **options):
-    decided = decide_files(inspect_lines(split_inbox(lines)), data, **options)
+def file_statuses(lines, data):
+    decided = decide_files(inspect_lines(split_inbox(lines)), data)
     counted = decided.groupBy("table_name", "file_id", "status").count()
     return counted.select("table_name", "file_id", "count", "status")
 
@@ -64,21 +68,71 @@ def test_lines_load_as_if_one_by_one(spark, tables, request, tmp_path):
     )
 
 
-def test_many_links_are_settled_in_parallel_with_the_same_result(spark, awkward, awkward_rows):
-    data = Dataset.from_parquet(spark, awkward)
+def test_a_chain_of_overlapping_files_takes_no_pass_per_file(spark):
+    passes = []
+    for length in (4, 200):
+        rows = inbox_rows(*[("groups_sku", [f"{n};A", f"{n + 1};B"]) for n in range(length)])
+        with patch.object(lineage, "_write_and_read", wraps=lineage._write_and_read) as writes:
+            statuses = file_statuses(frame(spark, "import_lines", rows), dataset(spark))
+        passes.append(writes.call_count)
+        found = [row.status for row in statuses.orderBy("file_id").collect()]
+        assert found == ["loaded", "duplicate_key"] * (length // 2)
+    assert passes[0] == passes[1]
+
+
+def test_files_that_came_before_their_parents_load_in_later_runs(spark, tmp_path):
+    rows = inbox_rows(
+        ("checks", ["1;10;1;5;5;0"] * 2),
+        ("sku", ["10;Green;1"]),
+        ("sku", ["11;Early;1"]),
+        ("groups_sku", ["1;Tea"]),
+        ("sku", ["11;Late;1"]),
+        ("sku", ["12;Lost;2"]),
+        ("vouchers", ["1"]),
+    )
+    folder, output = write_tables(tmp_path, {"import_lines": rows}), str(tmp_path / "out")
     assert_same_rows(
-        file_statuses(read_inbox(spark, awkward), data, walk_limit=0),
-        Database(awkward_rows).import_files(awkward_rows["import_lines"]),
+        run_with_stops(lambda: loading.import_retry_export(spark, folder, output), 14),
+        [
+            ("checks", 1, "missing_parent", "loaded", 3, 2),
+            ("sku", 2, "missing_parent", "loaded", 2, 1),
+            ("sku", 3, "missing_parent", "duplicate_key", None, 0),
+            ("groups_sku", 4, "loaded", "loaded", 1, 1),
+            ("sku", 5, "loaded", "loaded", 1, 1),
+            ("sku", 6, "missing_parent", "missing_parent", None, 0),
+            ("vouchers", 7, "malformed", "malformed", None, 0),
+        ],
     )
+    exported = read_export(spark, f"{output}/export")
+    assert_same_rows(exported["sku"], [(10, "Green", 1), (11, "Late", 1)])
+    assert exported["checks"].count() == 2
 
 
-@pytest.mark.parametrize("options", [{}, {"walk_limit": 0}])
-def test_in_a_chain_of_overlapping_files_every_other_one_loads(spark, options):
-    rows = inbox_rows(*[("groups_sku", [f"{n};A", f"{n + 1};B"]) for n in range(5)])
-    statuses = file_statuses(frame(spark, "import_lines", rows), dataset(spark), **options)
-    assert [row.status for row in statuses.orderBy("file_id").collect()] == (
-        ["loaded", "duplicate_key", "loaded", "duplicate_key", "loaded"]
-    )
+def test_a_refused_text_file_can_be_retried_and_a_touched_one_loads_once(spark, tmp_path):
+    (lines := tmp_path / "checks.tsv").write_text("1\t10\t1\t5\t5\t0\n")
+    (products := tmp_path / "sku.tsv").write_text("10\tGreen\t\\N\n")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert warehouse.import_table("checks", str(lines)).head().status == "missing_parent"
+    warehouse.import_table("sku", str(products))
+    for moment in (2_000_000_000, 2_100_000_000):
+        report = warehouse.import_table("checks", str(lines))
+        os.utime(lines, (0, moment))
+    assert_same_rows(report.select("status"), [("loaded",)] * 2)
+    assert warehouse.dataset()["checks"].count() == 1
+
+
+def test_text_files_go_by_number_and_a_carriage_return_ends_no_line(spark, tmp_path):
+    texts = {"2.tsv": "1\tFirst\n", "10.tsv": "1\tSecond\n", "11.tsv": "2\tA\r3\tB\r\n4\tC\r\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    report = Warehouse(spark, f"{tmp_path}/store").import_table("groups_sku", f"{tmp_path}/*.tsv")
+    assert {row.file_id.rpartition("/")[2]: row[2:] for row in report.collect()} == {
+        "2.tsv": (1, "loaded"),
+        "10.tsv": (1, "duplicate_key"),
+        "11.tsv": (2, "malformed"),
+    }
+    windows = read_lines(spark, GROUPS, f"{tmp_path}/11.tsv", line_end="\r\n")
+    assert windows.tail(1)[0].fields == ["4", "C"]
 
 
 def test_a_stopped_import_is_finished_by_a_different_one(spark, tmp_path):

@@ -71,6 +71,12 @@ def test_a_customers_newest_lines_are_chosen_before_the_shuffle(spark, small, pl
     assert re.search(r"WindowGroupLimit .* 79, Partial", plan_of(targets))
 
 
+def test_a_short_period_can_broadcast_its_receipts(spark, medium, plan_of):
+    margins = Analytics(Dataset.from_parquet(spark, medium)).group_margin("period", 7)
+    margins.collect()
+    assert re.search(r"BroadcastHashJoin \[transaction_id", plan_of(margins))
+
+
 def test_the_sales_join_splits_a_hot_card_and_a_hot_receipt(
     spark, medium, plan_of, as_on_a_cluster
 ):

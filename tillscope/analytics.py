@@ -1,6 +1,7 @@
 """The front door: the five views and the offer functions over one dataset."""
 
 from collections.abc import Mapping
+from dataclasses import astuple
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,15 @@ from tillscope.plans.lineage import materialize
 from tillscope.sources.dataset import Dataset
 
 VIEWS = ("sales_lines", "purchase_history", "periods_view", "customers_view", "groups_view")
+FUNCTIONS = (
+    "group_margin",
+    "reward",
+    "check_target_by_period",
+    "check_target_by_quantity",
+    "check_offers",
+    "visit_offers",
+    "cross_sell_offers",
+)
 
 
 class Analytics:
@@ -56,6 +66,15 @@ class Analytics:
         """One row per receipt line, weighted by the sales lines that it gives."""
         return facts.merged_lines(self._whole_tables)
 
+    @cached_property
+    def _period_lines(self) -> DataFrame:
+        """The lines for a query about a period, whose receipts may be few enough to broadcast."""
+        return facts.merged_lines(self.data)
+
+    @cached_property
+    def _for_offers(self) -> "Analytics":
+        return self.stored(money=False)
+
     @cached_property
     def purchases(self) -> DataFrame:
         """One row per receipt and product group."""
@@ -123,6 +142,21 @@ class Analytics:
         for name in VIEWS:
             self.register(name)
 
+    def register_call(self, name: str, function: str, /, *values: object, **named: object) -> None:
+        """Make the result of one of the ``FUNCTIONS``, for these parameters, available to SQL.
+
+        Calls with different parameters can stand side by side under different names.
+        """
+        self.call(function, *values, **named).createOrReplaceTempView(name)
+
+    def call(self, function: str, /, *values: object, **named: object) -> DataFrame:
+        """The result of one of the ``FUNCTIONS``, given by name."""
+        if function not in FUNCTIONS:
+            raise ValueError(
+                f"unknown function {function!r}; expected one of {', '.join(FUNCTIONS)}"
+            )
+        return getattr(self, function)(*values, **named)
+
     def group_margin(self, method: str = "period", count: int | None = None) -> DataFrame:
         """Margin per customer and group up to the analysis time.
 
@@ -131,7 +165,8 @@ class Analytics:
         """
         if method == "quantity":
             return groups.group_margin_by_quantity(self.lines, self.as_of, count)
-        margins = groups.group_margin_by_period(self.lines, self.as_of, count)
+        lines = self.lines if count is None else self._period_lines
+        margins = groups.group_margin_by_period(lines, self.as_of, count)
         return margins if method == "period" else margins.limit(0)
 
     def reward_candidates(
@@ -150,7 +185,8 @@ class Analytics:
 
     def check_target_by_period(self, start: Moment, end: Moment, coefficient: Number) -> DataFrame:
         """Each customer's target check from their lines in a period, used as given."""
-        totals = targets.check_totals_by_period(self.sales, start, end)
+        sales = self._period_lines if self._stored_purchases is None else self.sales
+        totals = targets.check_totals_by_period(sales, start, end)
         return totals.select("customer_id", targets.required_check(coefficient))
 
     def check_target_by_quantity(self, count: int, coefficient: Number) -> DataFrame:
@@ -177,14 +213,14 @@ class Analytics:
 
     def check_offer_details(self, campaign: CheckCampaign) -> DataFrame:
         """Check offers with the ``check_total`` and ``line_count`` behind each target."""
-        shared = self.stored(money=False)
+        shared = self._for_offers
         return offers.check_offers(
             shared.sales, shared.pairs, self.data["groups_sku"], self.as_of, campaign
         )
 
     def check_offers_for(self, campaigns: Mapping[str, CheckCampaign]) -> DataFrame:
         """The check offers of several campaigns, tagged with their names."""
-        shared = self.stored(money=False)
+        shared = self._for_offers
         return offers.check_offers_for_campaigns(
             shared.sales, shared.pairs, self.data["groups_sku"], self.as_of, campaigns
         )
@@ -227,3 +263,12 @@ class Analytics:
             max_sku_share,
             margin_share,
         )
+
+    def all_offers(self, campaigns: offers.Campaigns) -> DataFrame:
+        """The offers of all three kinds as one list, from a single pass over the receipt lines."""
+        shared = self._for_offers.stored(pairs=True)
+        return offers.all_offers(
+            shared.check_offers(*astuple(campaigns.check)),
+            shared.visit_offers(*astuple(campaigns.visit)),
+            shared.cross_sell_offers(*astuple(campaigns.cross_sell)),
+        )

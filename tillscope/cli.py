@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import application
-from tillscope.analytics import Analytics
+from tillscope.analytics import FUNCTIONS, Analytics
 from tillscope.ingest import constraints, export
 from tillscope.ingest.warehouse import Warehouse
 from tillscope.operators.offers import CheckCampaign, CrossSellCampaign, VisitCampaign
@@ -21,6 +21,7 @@ from tillscope.queries import (
     loading,
     mining,
     offers,
+    publishing,
     quality,
     reports,
     standard,
@@ -30,12 +31,13 @@ from tillscope.queries import (
 from tillscope.session import build_session
 from tillscope.sources import files
 from tillscope.sources.dataset import Dataset
-from tillscope.sources.delimited import TAB
+from tillscope.sources.delimited import LINE_FEED, TAB
 
 JOB_MODULES = (
     loading,
     quality,
     views,
+    publishing,
     customer_scores,
     group_scores,
     offers,
@@ -44,15 +46,6 @@ JOB_MODULES = (
     mining,
     streams,
 )
-FUNCTIONS = (
-    "group_margin",
-    "reward",
-    "check_target_by_period",
-    "check_target_by_quantity",
-    "check_offers",
-    "visit_offers",
-    "cross_sell_offers",
-)
 CAMPAIGN_TYPES = {"check": CheckCampaign, "visit": VisitCampaign, "cross_sell": CrossSellCampaign}
 
 
@@ -83,16 +76,21 @@ def _open_tables(spark: SparkSession, folder: str) -> Dataset:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = ready_made_jobs()[options.job]
-    keeps_state = "output" in inspect.signature(job).parameters
-    return job(spark, options.tables, options.state) if keeps_state else job(spark, options.tables)
+    if "output" not in inspect.signature(job).parameters:
+        return job(spark, options.tables)
+    if not options.state:
+        raise SystemExit(f"{options.job} stores tables; name a folder for them with --state")
+    return job(spark, options.tables, options.state)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
     if options.table:
-        return warehouse.import_table(options.table, options.path, options.separator)
+        return warehouse.import_table(
+            options.table, options.path, options.separator, options.line_end
+        )
     return warehouse.import_dataset(
-        options.path, options.separator, options.extension, options.suffix
+        options.path, options.separator, options.extension, options.suffix, options.line_end
     )
 
 
@@ -101,7 +99,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.table:
         export.export_table(data, options.table, options.path, options.separator)
     else:
-        print(export.export_dataset(spark, data, options.path, options.separator))
+        export.export_dataset(spark, data, options.path, options.separator)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -117,6 +115,7 @@ def _offers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.separator,
         options.extension,
         options.suffix,
+        options.line_end,
     )
     return results.all_offers()
 
@@ -129,16 +128,24 @@ def _parameter(text: str) -> object:
         return text
 
 
-def _call(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    given = [text.rpartition("=") for text in options.parameters]
+def _arguments(parameters: Sequence[str]) -> tuple[list, dict]:
+    given = [text.rpartition("=") for text in parameters]
     positional = [_parameter(value) for name, _, value in given if not name]
-    named = {name: _parameter(value) for name, _, value in given if name}
+    return positional, {name: _parameter(value) for name, _, value in given if name}
+
+
+def _call(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    positional, named = _arguments(options.parameters)
     chain = Analytics(_open_tables(spark, options.tables))
-    return getattr(chain, options.function)(*positional, **named)
+    return chain.call(options.function, *positional, **named)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    Analytics(_open_tables(spark, options.tables)).register_all()
+    chain = Analytics(_open_tables(spark, options.tables))
+    chain.register_all()
+    for name, function, *parameters in options.call:
+        positional, named = _arguments(parameters)
+        chain.register_call(name, function, *positional, **named)
     return spark.sql(options.statement)
 
 
@@ -184,6 +191,14 @@ def _parser() -> argparse.ArgumentParser:
     query = command("sql", _sql, "query the eight tables and five views")
     query.add_argument("tables", **tables)
     query.add_argument("statement")
+    query.add_argument(
+        "--call",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar="NAME FUNCTION PARAMETER",
+        help="let the statement use a function's result under a name; may be repeated",
+    )
 
     for subparser in (load, dump):
         subparser.add_argument("--table", help="only this table")
@@ -192,6 +207,14 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (load, whole):
         subparser.add_argument("--extension", default="tsv")
         subparser.add_argument("--suffix", default="", help="as in <table><suffix>.<extension>")
+        subparser.add_argument(
+            "--crlf",
+            dest="line_end",
+            action="store_const",
+            const="\r\n",
+            default=LINE_FEED,
+            help="lines end with a carriage return and a line feed",
+        )
     return parser
 
 

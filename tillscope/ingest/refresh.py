@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.analytics import Analytics
 from tillscope.functions.times import Moment, at, to_datetime
 from tillscope.ingest import changes
 from tillscope.model import AMOUNT_SUM, CHECKS, PRODUCT_SUM, RECEIPTS, TIME
-from tillscope.operators import customers, facts
+from tillscope.operators import customers, facts, offers
 from tillscope.plans.lineage import materialize
 from tillscope.plans.together import for_each
 from tillscope.sources.dataset import Dataset
@@ -30,6 +31,10 @@ SEGMENTS_SCHEMA = """
     customer_inactive_period double, customer_churn_rate double, customer_churn_segment string,
     customer_segment int, customer_primary_store bigint, previous_segment int
 """
+OFFER_KEY = ["offer_type", "customer_id", "subject", "offer_discount_depth"]
+OFFERS_SCHEMA = """
+    offer_type string, customer_id bigint, subject string, offer_discount_depth int, target double
+"""
 
 
 @dataclass(frozen=True)
@@ -143,6 +148,47 @@ class StoredSegments:
             self.segments.replace(name, scored.join(previous, "customer_id", "left"))
 
 
+class StoredOffers:
+    """The current offers of all three kinds, stored in ``folder``.
+
+    Churn moves with the analysis time for every customer, with or without new purchases, so each
+    refresh makes all offers anew and stores them in place of the earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, campaigns: offers.Campaigns):
+        self.campaigns = campaigns
+        self.table = StoredTable(spark, f"{folder}/offers", OFFERS_SCHEMA)
+
+    def seed(self, data: Dataset) -> "StoredOffers":
+        return self._store(INITIAL, data)
+
+    def refresh(self, data: Dataset, delivery: Delivery, as_of: Moment) -> "StoredOffers":
+        """Take in a delivery and move the analysis time. ``data`` is the tables before it."""
+        return self._store(delivery.name, delivery.added_to(data).dated(as_of))
+
+    def read(self) -> DataFrame:
+        """Every offer before or after the latest refresh: ``new``, ``kept`` or ``withdrawn``."""
+        *_, previous, _ = [None, None, *self.table.batch_names()]
+        current, target = F.col("current"), F.col("target")
+        outcome = F.when(F.min(current), "new").when(F.max(current), "kept").otherwise("withdrawn")
+        return (
+            self.table.read_batch(previous)
+            .withColumn("current", F.lit(False))
+            .unionByName(self.table.read().withColumn("current", F.lit(True)))
+            .groupBy(OFFER_KEY)
+            .agg(
+                F.max(F.when(~current, target)).alias("previous_target"),
+                F.max(F.when(current, target)).alias("target"),
+                outcome.alias("outcome"),
+            )
+        )
+
+    def _store(self, name: str, data: Dataset) -> "StoredOffers":
+        if not self.table.has(name):
+            self.table.replace(name, Analytics(data).all_offers(self.campaigns))
+        return self
+
+
 def _all_lines(data: Dataset) -> DataFrame:
     """Totals are kept even while there is no analysis time, as a refresh brings one."""
     return facts.merged_lines(data, need_analysis_time=False)

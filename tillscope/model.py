@@ -6,6 +6,7 @@ ID = "bigint"
 AMOUNT = "decimal(18,4)"
 TIME = "timestamp_ntz"
 TEXT = "string"
+PERCENT = "int"
 
 # Exact sums of amounts, and exact sums that involve a product of two amounts.
 AMOUNT_SUM = "decimal(28,4)"
@@ -155,6 +156,32 @@ INBOX = Table(
     keyed=True,
 )
 
+# Randomised discount trials: the offers, of which depth 0 is the control, and the orders under
+# them.
+PAST_OFFERS = Table(
+    "past_offers",
+    (
+        Field("offer_id", ID),
+        Field("campaign_id", ID),
+        Field("customer_id", ID),
+        Field("group_id", ID),
+        Field("offer_discount_depth", PERCENT),
+        Field("start_date", TIME),
+        Field("end_date", TIME),
+    ),
+    keyed=True,
+)
+OFFER_SALES = Table(
+    "offer_sales",
+    (
+        Field("offer_id", ID, required=False),
+        Field("sold_at", TIME),
+        Field("group_cost", AMOUNT),
+        Field("group_summ", AMOUNT),
+        Field("group_summ_paid", AMOUNT),
+    ),
+)
+
 
 def table_named(name: str) -> Table:
     """Look up one of the eight tables by name or alias, in any letter case."""

@@ -78,6 +78,15 @@ class CrossSellCampaign:
         return GroupLimits(self.group_count, self.max_churn, self.max_stability)
 
 
+@dataclass(frozen=True)
+class Campaigns:
+    """The parameters of the three kinds of offer."""
+
+    check: CheckCampaign
+    visit: VisitCampaign
+    cross_sell: CrossSellCampaign
+
+
 def check_totals(sales: DataFrame, as_of: datetime | None, campaign: CheckCampaign) -> DataFrame:
     """The check totals behind a campaign's targets. An unknown method gives no rows."""
     if campaign.method == BY_PERIOD:
@@ -150,3 +159,22 @@ def visit_offers(
         "group_name",
         "offer_discount_depth",
     )
+
+
+def all_offers(check: DataFrame, visit: DataFrame, cross_sell: DataFrame) -> DataFrame:
+    """The three lists as one: what is offered, what the customer must reach, and the depth."""
+    lists = {
+        "check": (check, "group_name", F.col("required_check_measure")),
+        "visit": (visit, "group_name", F.col("required_transactions_count")),
+        "cross_sell": (cross_sell, "sku_name", F.lit(None)),
+    }
+    return union_all(
+        offers.select(
+            F.lit(kind).alias("offer_type"),
+            "customer_id",
+            F.col(subject).alias("subject"),
+            target.cast("double").alias("target"),
+            "offer_discount_depth",
+        )
+        for kind, (offers, subject, target) in lists.items()
+    )

@@ -5,13 +5,14 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators import campaigns, cross_sell
+from tillscope.ingest.export import write_exports
+from tillscope.model import OFFER_SALES, PAST_OFFERS
+from tillscope.operators import campaigns, cross_sell, trials
 from tillscope.operators.facts import customer_receipts
 from tillscope.plans.lineage import materialize
 from tillscope.queries import standard
 from tillscope.queries.standard import analytics, output_folder
-from tillscope.sources.batches import write_batch
-from tillscope.sources.delimited import write_table
+from tillscope.sources.dataset import read_parquet
 
 VISIT_WEEK = replace(standard.VISITS, end="23.08.2022", added_visits=1)
 
@@ -27,12 +28,8 @@ def campaign_contact_list(spark: SparkSession, folder: str, output: str | None =
             chain.cross_sell_offers(**asdict(standard.CROSS_SELL)),
         )
     )
-    write_batch(
-        spark,
-        output_folder(spark, output),
-        "export",
-        lambda path: write_table(contacts, f"{path}/contact_list.tsv"),
-    )
+    output = output_folder(spark, output)
+    write_exports(spark, output, {f"{output}/contact_list.tsv": contacts})
     return contacts
 
 
@@ -88,3 +85,9 @@ def campaign_control_group(spark: SparkSession, folder: str) -> DataFrame:
     chain = analytics(spark, folder).stored(money=False)
     rewarded = chain.reward(**asdict(standard.REWARD_LIMITS))
     return campaigns.control_group(rewarded, chain.customers_view())
+
+
+def campaign_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """The response and extra margin that each discount depth of past campaigns caused."""
+    offers, sales = (read_parquet(spark, folder, table) for table in (PAST_OFFERS, OFFER_SALES))
+    return trials.campaign_effect(offers, sales)

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.ingest import export
-from tillscope.ingest.refresh import Delivery, StoredHistory, StoredSegments
+from tillscope.ingest import export, prices
+from tillscope.ingest.inbox import import_name
+from tillscope.ingest.refresh import Delivery, StoredHistory, StoredOffers, StoredSegments
+from tillscope.ingest.retries import import_with_retries
 from tillscope.ingest.upserts import CustomerRegister, PriceList
 from tillscope.ingest.warehouse import Warehouse
 from tillscope.model import CHECKS, ID, INBOX, RECEIPTS, SKU
 from tillscope.plans.together import union_all
-from tillscope.queries.standard import output_folder
-from tillscope.sources.batches import write_batch
+from tillscope.queries.standard import CAMPAIGNS, REFRESH_TIME, output_folder
 from tillscope.sources.dataset import Dataset, parquet_path, read_inbox
 from tillscope.sources.delimited import TAB, split_inbox
-
-REFRESH_TIME = "01.01.2023 0:00:00"
+from tillscope.sources.stored import StoredTable
 
 
 def import_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -32,7 +32,8 @@ def import_dataset(spark: SparkSession, folder: str, output: str | None = None)
     """Import all waiting files, each whole or not at all; return every file's status."""
     warehouse = Warehouse(spark, output_folder(spark, output))
     warehouse.seed(Dataset.from_parquet(spark, folder))
-    report = warehouse.import_files(split_inbox(read_inbox(spark, folder)))
+    lines = split_inbox(read_inbox(spark, folder))
+    report = warehouse.import_files(lines, import_name(spark, folder))
     return report.withColumn("file_id", F.col("file_id").cast(ID))
 
 
@@ -45,16 +46,20 @@ def import_with_quarantine(
     return warehouse.import_lines(split_inbox(read_inbox(spark, folder)))
 
 
+def import_retry_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Import the files as they arrived, retry the refused ones, and keep an export current."""
+    output = output_folder(spark, output)
+    warehouse = Warehouse(spark, output).seed(Dataset.from_parquet(spark, folder))
+    lines = split_inbox(read_inbox(spark, folder))
+    report = import_with_retries(warehouse, lines, f"{output}/export", import_name(spark, folder))
+    return report.withColumn("file_id", F.col("file_id").cast(ID))
+
+
 def export_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the receipts as tab-separated text; return the lines as read from the files."""
-    data, name = Dataset.from_parquet(spark, folder), f"{RECEIPTS.name}.tsv"
-    written = write_batch(
-        spark,
-        output_folder(spark, output),
-        "export",
-        lambda path: export.export_table(data, RECEIPTS.name, f"{path}/{name}", TAB),
-    )
-    return spark.read.text(f"{written}/{name}").select(
+    path = f"{output_folder(spark, output)}/{RECEIPTS.name}.tsv"
+    export.export_table(Dataset.from_parquet(spark, folder), RECEIPTS.name, path, TAB)
+    return spark.read.text(path).select(
         F.substring_index("value", TAB, 1).cast(ID).alias("transaction_id"),
         F.col("value").alias("text_line"),
     )
@@ -78,8 +83,8 @@ def export_dataset(spark: SparkSession, folder: str, output: str | None = None)
 def price_listing_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the waiting price lines into the listings; return one price per store and product."""
     data = Dataset.from_parquet(spark, folder)
-    prices = PriceList(spark, output_folder(spark, output)).seed(data["stores"])
-    return prices.apply(read_inbox(spark, folder), data["sku"]).read()
+    listings = PriceList(spark, output_folder(spark, output)).seed(data["stores"])
+    return listings.apply(read_inbox(spark, folder), data["sku"]).read()
 
 
 def personal_data_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -107,3 +112,21 @@ def customers_view_refresh(
     segments = StoredSegments(spark, output_folder(spark, output)).seed(data)
     delivery = Delivery.from_inbox("inbox", read_inbox(spark, folder), data)
     return segments.refresh(data, delivery, REFRESH_TIME).read()
+
+
+def offers_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store all offers, then renew them with the waiting sales as of New Year 2023."""
+    data = Dataset.from_parquet(spark, folder)
+    offers = StoredOffers(spark, output_folder(spark, output), CAMPAIGNS).seed(data)
+    delivery = Delivery.from_inbox("inbox", read_inbox(spark, folder), data)
+    return offers.refresh(data, delivery, REFRESH_TIME).read()
+
+
+def price_history_margin(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the price history; return margins per store and month at past and at present costs."""
+    data, inbox = Dataset.from_parquet(spark, folder), read_inbox(spark, folder)
+    path = f"{output_folder(spark, output)}/price_history"
+    history = StoredTable(spark, path, prices.HISTORY_SCHEMA)
+    history.replace(history.next_name(), prices.price_history(data["stores"], inbox, data["sku"]))
+    sales = Delivery.from_inbox("inbox", inbox, data).added_to(data)
+    return prices.restated_margins(sales[RECEIPTS.name], sales[CHECKS.name], history.read())

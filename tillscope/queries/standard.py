@@ -5,11 +5,11 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from tillscope.analytics import Analytics
-from tillscope.application import Campaigns
 from tillscope.operators.cross_sell import GroupLimits
 from tillscope.operators.offers import (
     BY_PERIOD,
     BY_QUANTITY,
+    Campaigns,
     CheckCampaign,
     CrossSellCampaign,
     VisitCampaign,
@@ -31,6 +31,9 @@ CROSS_SELL = CrossSellCampaign(
 )
 CAMPAIGNS = Campaigns(CHECK_BY_QUANTITY, VISITS, CROSS_SELL)
 
+# The analysis time once the waiting sales are in.
+REFRESH_TIME = "01.01.2023 0:00:00"
+
 REWARD_LIMITS = CHECK_BY_QUANTITY.limits
 CROSS_SELL_GROUPS = GroupLimits(group_count=3, max_churn=2, max_stability="0.7")
 

@@ -42,6 +42,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same catalog and settings, but none of the temporary views."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
