@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -70,6 +71,25 @@ def test_every_link_between_different_sets_of_common_words_is_found(spark):
     assert [row.component_id for row in sorted(classes.collect())] == lowest_linked(400, links)
 
 
+def test_thousands_of_near_copies_and_of_texts_with_one_passage_give_few_candidates(spark):
+    random = Random(0)
+    original, passage = prose(random, 150), prose(random, 84)
+    near = [edited(random, original, 1) for _ in range(2000)]
+    quoting = [passage + prose(random, 20, 10**9) for _ in range(2000)]
+    verify, tried = jaccard._verified, []
+
+    def counting(candidates, *others):
+        tried.append(candidates.count())
+        return verify(candidates, *others)
+
+    with patch.object(jaccard, "_verified", counting):
+        classes = jaccard.near_duplicate_classes(corpus(spark, map(" ".join, near + quoting)))
+    assert [
+        row.component_id for row in sorted(classes.collect())
+    ] == [0] * 2000 + [*range(2000, 4000)]
+    assert sum(tried) < 20_000
+
+
 def test_the_boundary_follows_the_cost(spark):
     random = Random(0)
     unrelated = [(sorted(random.sample(range(300), 6)),) for _ in range(3000)]

@@ -15,7 +15,8 @@
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Every operator treats a null text
 as an empty one. A ``doc_id`` names one text: a repeated row is the same document again and gets the
-same result. Rows without an id cannot be referred to, so they are never linked with other rows or
-dropped because of them. Further columns are ignored, and passed on by operators that return the
-corpus itself, whatever their names. ``queries`` has ready-made jobs over a folder of tables.
+same result. A row without an id cannot be referred to: it is never linked, changed or dropped, and
+reports that are joined back by id find nothing in it. An empty table gives an empty result. Further
+columns are ignored, and passed on by operators that return the corpus itself, whatever their names.
+``queries`` has ready-made jobs over a folder of tables.
 """

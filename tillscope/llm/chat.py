@@ -27,16 +27,25 @@ IDENTIFIER = ["conversation", "call_id"]
 CIRCULAR = 2**31 - 1
 
 
+def _tool_columns(conversations: DataFrame) -> dict[str, Column]:
+    """The optional columns. Calls may be JSON text, and count as absent in any other type."""
+    types, calls = dict(conversations.dtypes), F.lit(None).cast("string")
+    if types.get("tool_calls") == "string":
+        calls = F.col("tool_calls")
+    elif types.get("tool_calls", "").startswith("array<struct"):
+        calls = F.to_json("tool_calls")
+    answers = F.col("tool_call_id") if "tool_call_id" in types else F.lit(None)
+    return {"tool_calls": F.from_json(calls, CALLS), "tool_call_id": answers.cast("string")}
+
+
 def _messages(conversations: DataFrame) -> DataFrame:
     """The distinct messages. Their ``place`` orders them by turn, nulls last, then content."""
-    optional = {"tool_calls": CALLS, "tool_call_id": "string"}
-    absent = {name: F.lit(None) for name in optional if name not in conversations.columns}
+    optional = _tool_columns(conversations)
     content = ["role", "text", *optional]
     turn = F.col("turn").cast("long")
     tie = F.xxhash64(F.to_json(F.struct(*content)))
     return (
-        conversations.withColumns(absent)
-        .withColumns({name: F.col(name).cast(kind) for name, kind in optional.items()})
+        conversations.withColumns(optional)
         .select(F.struct("conv_id").alias("conversation"), turn, *content)
         .distinct()
         .withColumn("place", F.struct(turn.isNull().alias("last"), "turn", tie.alias("tie")))

@@ -105,7 +105,7 @@ def _linkable_sets(
         .agg(rarest_first.alias("shingles"), *bitmap)
         .where(spare >= 0)
         .withColumn("signature", F.slice("shingles", 1, (spare + SUBSET_SIZE).cast("int")))
-        .withColumn("shared", F.size("shingles")),
+        .withColumn("shared", F.size("shingles").cast("long")),
     )
 
 
@@ -178,7 +178,15 @@ def _may_link(similarity: Similarity, *overlap_bounds: Column) -> Column:
     by_bitmap = (F.col("a_shared") + F.col("b_shared") - differing) / 2
     sizes = F.col("a_size"), F.col("b_size")
     by_counts = F.least("a_shared", "b_shared", *overlap_bounds)
-    return similarity.allows(by_counts.cast("long"), *sizes) & similarity.allows(by_bitmap, *sizes)
+    return similarity.allows(by_counts, *sizes) & similarity.allows(by_bitmap, *sizes)
+
+
+def _can_be_smaller(similarity: Similarity) -> Column:
+    """Whether an entry reaches far enough to serve for the smaller set of a pair.
+
+    Every pair needs one such entry. Texts that merely share a long passage have none.
+    """
+    return similarity.allows(F.col("reach"), F.col("size"), F.col("size"))
 
 
 def _candidates(
@@ -186,9 +194,12 @@ def _candidates(
 ) -> DataFrame:
     """The ``wanted`` pairs that share a subset, or two inverted lists that one of them scans."""
     scanned = F.col("is_subset") | ~(F.col("a_small") & F.col("b_small"))
+    # Two entries that could both be only the larger set never get the same key.
+    key, able = [*BUCKET, "probe_is_able"], _can_be_smaller(similarity)
+    entries = entries.withColumn(key[-1], F.explode(F.array_distinct(F.array(F.lit(True), ~able))))
     return (
-        _sided(probes, "a", BUCKET)
-        .join(_sided(entries, "b", BUCKET), BUCKET)
+        _sided(probes.withColumn(key[-1], able), "a", key)
+        .join(_sided(entries, "b", key), key)
         .where(wanted & scanned & _may_link(similarity, F.col("a_reach"), F.col("b_reach")))
         .groupBy(F.least(*PAIR).alias(PAIR[0]), F.greatest(*PAIR).alias(PAIR[1]))
         .agg(F.sum(F.when(F.col("is_subset"), SUBSET_SIZE).otherwise(1)).alias("common"))
@@ -225,11 +236,18 @@ def _spanning_links(
     typical = F.min_by("doc_id", F.struct(F.col("size") - F.col("shared"), "reach", "doc_id"))
     pivots = (
         entries.groupBy(BUCKET)
-        .agg(typical.alias("pivot"), F.count("*").alias("holders"))
+        .agg(
+            typical.alias("pivot"),
+            F.count("*").alias("holders"),
+            F.min(F.when(_can_be_smaller(similarity), F.col("size"))).alias("smallest"),
+        )
         .where(F.col("holders") > 1)
-        .drop("holders")
     )
-    entries = scratch.table(entries.drop(*BITMAP).join(splittable(pivots), BUCKET))
+    entries = scratch.table(
+        entries.join(splittable(pivots), BUCKET)
+        .where(similarity.allows(F.col("reach"), F.col("size"), F.col("smallest")))
+        .drop(*BITMAP, "holders", "smallest")
+    )
     outlines = sets.select("doc_id", "size", "shared", *BITMAP)
     spokes = (
         entries.select(F.col("doc_id").alias("a_doc_id"), F.col("pivot").alias("b_doc_id"))

@@ -128,6 +128,8 @@ def shared_shingles(docs: DataFrame, width: int, total: int) -> DataFrame:
     holds about ``BUCKET_SHINGLES`` at any corpus size.
     """
     buckets = total // BUCKET_SHINGLES + 4 * docs.sparkSession.sparkContext.defaultParallelism
+    # Routes depend on the blocks, which the order keeps the same when a lost task is repeated.
+    docs = docs.sortWithinPartitions("doc_id")
     parcels = map_texts(docs, partial(_pack, width, buckets), PARCEL_SCHEMA, PARCEL_CHARACTERS)
     schema = "doc_id bigint, shingles array<bigint>"
     return parcels.groupBy("bucket").applyInArrow(_keep_shared, schema)

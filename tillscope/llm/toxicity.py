@@ -118,6 +118,7 @@ def learn_lexicon(
         tried |= {term: 0.0 for term in _candidates(examples, max_terms) if term not in tried}
         count = partial(_densities, matcher := Matcher(Lexicon(tried, seed.exceptions)))
         schema = "toxic bigint, terms array<int>, densities array<float>"
+        # The label travels in place of an id.
         found = map_texts(examples.toDF("doc_id", "text"), count, schema).toArrow()
     weights = lexicons.fit_weights(
         pc.list_parent_indices(found["terms"]).to_numpy(),
