@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> Da
             roots = scratch.table(
                 both_ways(edges)
                 .repartitionByRange(2 * count // slice_edges + 1, "source", "target")
-                .sortWithinPartitions("source")
+                .sortWithinPartitions("source", "target")
                 .mapInArrow(partial(_contract, slice_edges), "node bigint, root bigint")
                 .groupBy("node")
                 .agg(F.min("root").alias("label"), F.collect_set("root").alias("roots"))
