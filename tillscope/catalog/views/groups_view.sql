@@ -1,8 +1,10 @@
--- Purchases are summed per instant and ordered within a day, then over days, so that no customer's
--- whole history is sorted in one task.
+-- Purchases are summed per instant and ordered within a quarter hour, then over those slices, so that
+-- no customer's whole history is sorted in one task.
 WITH instants AS (
     SELECT customer_id, group_id, transaction_datetime AS moment,
-           unix_date(date(transaction_datetime)) AS day, max(analysis_formation) AS as_of,
+           unix_date(date(transaction_datetime)) * 96 + hour(transaction_datetime) * 4
+               + minute(transaction_datetime) div 15 AS slice,
+           max(analysis_formation) AS as_of,
            count(DISTINCT transaction_id) AS purchases,
            count_if(sku_discount > 0) AS discounted_lines,
            min(if(sku_discount > 0, try_divide(double(sku_discount), sku_summ), NULL)) AS discount,
@@ -12,13 +14,13 @@ WITH instants AS (
     GROUP BY customer_id, group_id, transaction_datetime
 ), placed AS (
     SELECT *,
-           sum(purchases) OVER (PARTITION BY customer_id, day ORDER BY moment) AS through,
+           sum(purchases) OVER (PARTITION BY customer_id, slice ORDER BY moment) AS through,
            sum(purchases) OVER (
-               PARTITION BY customer_id, day ORDER BY moment RANGE CURRENT ROW
+               PARTITION BY customer_id, slice ORDER BY moment RANGE CURRENT ROW
            ) AS alongside
     FROM instants
-), days AS (
-    SELECT customer_id, day, group_id, max(as_of) AS as_of,
+), slices AS (
+    SELECT customer_id, slice, group_id, max(as_of) AS as_of,
            sum(purchases) AS purchases, count(*) AS instants,
            min(moment) AS first_at, max(moment) AS last_at,
            min(through - alongside + 1) AS opens_at, max(through) AS closes_at,
@@ -27,18 +29,18 @@ WITH instants AS (
            sum(CAST(paid AS DECIMAL(37, 8)) - CAST(cost AS DECIMAL(37, 8)))
                FILTER (WHERE moment <= as_of) AS margin
     FROM placed
-    GROUP BY customer_id, day, group_id
+    GROUP BY customer_id, slice, group_id
 ), spans AS (
     SELECT *,
            coalesce(sum(purchases) OVER (
-               PARTITION BY customer_id ORDER BY day
+               PARTITION BY customer_id ORDER BY slice
                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ), 0) AS earlier,
            sum(purchases) OVER pair AS pair_purchases,
            extract(DAY FROM max(last_at) OVER pair - min(first_at) OVER pair) + 1 AS active_days,
-           extract(DAY FROM lead(first_at) OVER (PARTITION BY customer_id, group_id ORDER BY day)
+           extract(DAY FROM lead(first_at) OVER (PARTITION BY customer_id, group_id ORDER BY slice)
                - last_at) AS next_gap
-    FROM days
+    FROM slices
     WINDOW pair AS (PARTITION BY customer_id, group_id)
 )
 SELECT customer_id, group_id,

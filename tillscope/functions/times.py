@@ -59,6 +59,11 @@ def day_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 
 
+def quarter_hour(moment: Column) -> Column:
+    """Quarter hours since 1 January 1970. They cut three years into a hundred thousand slices."""
+    return day_number(moment) * 96 + F.hour(moment) * 4 + (F.minute(moment) / 15).cast("int")
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(moment.cast("date"), "month")

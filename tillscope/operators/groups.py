@@ -3,8 +3,8 @@
 Affinity and stability depend on the order of a customer's purchases. Sorting a customer's whole
 history in one task would not survive a card with a third of all sales. So purchases are first
 summed per instant, which collapses copies of a receipt, and then ordered on two levels: inside
-each customer's calendar day, and over one summary row per day and group. The clock, the calendar
-and the list of groups bound these levels, however much is sold.
+each customer's quarter hour, a *slice*, and over one summary row per slice and group. The clock,
+the calendar and the list of groups bound these levels, however much is sold.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.exact import Number, exact, ratio
-from tillscope.functions.times import at, day_number, whole_days_between
+from tillscope.functions.times import at, quarter_hour, whole_days_between
 from tillscope.operators import facts
 from tillscope.operators.facts import PAIR
 from tillscope.plans.ranking import with_positions
@@ -23,22 +23,22 @@ from tillscope.plans.ranking import with_positions
 TOP_ROWS_LIMIT = 10_000
 
 
-def _daily_cells(purchases: DataFrame, measures: list[Column]) -> DataFrame:
-    """One row per customer, day and group, which knows its place among the customer's purchases.
+def _sliced_cells(purchases: DataFrame, measures: list[Column]) -> DataFrame:
+    """One row per customer, slice and group, with its place among the customer's purchases.
 
     ``opens_at`` and ``closes_at`` number the customer's purchases in any group: the first one
     at the cell's earliest instant, and the last one at its latest.
     """
     time, count = F.col("transaction_datetime"), F.col("purchases")
-    by_time = Window.partitionBy("customer_id", "day").orderBy(time)
+    by_time = Window.partitionBy("customer_id", "slice").orderBy(time)
     through_instant = F.sum(count).over(by_time)
     at_instant = F.sum(count).over(by_time.rangeBetween(Window.currentRow, Window.currentRow))
     cells = (
         purchases.groupBy(*PAIR, time)
         .agg(F.count("*").alias("purchases"), *measures)
-        .withColumn("day", day_number(time))
+        .withColumn("slice", quarter_hour(time))
         .withColumns({"opens_at": through_instant - at_instant + 1, "closes_at": through_instant})
-        .groupBy("customer_id", "day", "group_id")
+        .groupBy("customer_id", "slice", "group_id")
         .agg(
             F.sum(count).alias("purchases"),
             F.count("*").alias("instants"),
@@ -49,11 +49,13 @@ def _daily_cells(purchases: DataFrame, measures: list[Column]) -> DataFrame:
             *measures,
         )
     )
-    earlier_days = (
-        Window.partitionBy("customer_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_slices = (
+        Window.partitionBy("customer_id").orderBy("slice").rangeBetween(
+            Window.unboundedPreceding, -1
+        )
     )
     return cells.withColumn(
-        "offset", F.zeroifnull(F.sum("purchases").over(earlier_days))
+        "offset", F.zeroifnull(F.sum("purchases").over(earlier_slices))
     ).withColumns({name: F.col(name) + F.col("offset") for name in ("opens_at", "closes_at")})
 
 
@@ -74,18 +76,18 @@ def pair_statistics(purchases: DataFrame, **sums: Column) -> DataFrame:
             for name in ("line_count", "discounted_lines", "regular_lines", *sums)
         ],
     ]
-    by_day = Window.partitionBy(PAIR).orderBy("day")
-    whole_pair = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = _daily_cells(purchases.withColumns(sums), measures).withColumns(
+    by_slice = Window.partitionBy(PAIR).orderBy("slice")
+    whole_pair = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cells = _sliced_cells(purchases.withColumns(sums), measures).withColumns(
         {
             "pair_purchases": F.sum("purchases").over(whole_pair),
             "pair_first": F.min("first_purchase").over(whole_pair),
             "pair_last": F.max("last_purchase").over(whole_pair),
-            "next_purchase": F.lead("first_purchase").over(by_day),
+            "next_purchase": F.lead("first_purchase").over(by_slice),
         }
     )
 
-    # Every step inside a calendar day is shorter than 24 hours and so counts as zero days.
+    # Every step inside a slice is shorter than 24 hours and so counts as zero days.
     active_days = whole_days_between(F.col("pair_first"), F.col("pair_last")) + 1
     inner_gaps = F.col("instants") - 1
     next_gap = whole_days_between(F.col("last_purchase"), F.col("next_purchase"))
@@ -221,25 +223,25 @@ def group_average_discount(lines: DataFrame) -> DataFrame:
 def purchase_intervals(sales: DataFrame) -> DataFrame:
     """Whole days from each distinct purchase time of a pair to its next one.
 
-    Only a day's last purchase can be a day or more from the next, so only those rows meet in a
-    window over the whole pair. The others keep their day as part of the key and stay spread out.
+    Only a slice's last purchase can be a day or more from the next, so only those rows meet in a
+    window over the whole pair. The others keep their slice as part of the key and stay spread out.
     """
     time = F.col("transaction_datetime")
-    same_day = Window.partitionBy(*PAIR, "day")
-    ends_day = F.col("inner_day").isNull()
-    over_days = Window.partitionBy(*PAIR, "inner_day").orderBy("day")
-    to_next_day = whole_days_between(time, F.lead("day_opens").over(over_days))
+    same_slice = Window.partitionBy(*PAIR, "slice")
+    ends_slice = F.col("inner_slice").isNull()
+    over_slices = Window.partitionBy(*PAIR, "inner_slice").orderBy("slice")
+    to_next_slice = whole_days_between(time, F.lead("slice_opens").over(over_slices))
     return (
         sales.select(*PAIR, time)
         .distinct()
-        .withColumn("day", day_number(time))
+        .withColumn("slice", quarter_hour(time))
         .withColumns(
             {
-                "day_opens": F.min(time).over(same_day),
-                "inner_day": F.when(time < F.max(time).over(same_day), F.col("day")),
+                "slice_opens": F.min(time).over(same_slice),
+                "inner_slice": F.when(time < F.max(time).over(same_slice), F.col("slice")),
             }
         )
-        .select(*PAIR, time, F.when(ends_day, to_next_day).otherwise(0).alias("interval_days"))
+        .select(*PAIR, time, F.when(ends_slice, to_next_slice).otherwise(0).alias("interval_days"))
         .where(F.col("interval_days").isNotNull())
     )
 

@@ -1,9 +1,9 @@
-"""Running totals over time that cut a busy key into calendar days."""
+"""Running totals over time that cut a busy key into quarter hours."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.times import day_number
+from tillscope.functions.times import quarter_hour
 
 
 def running_totals(
@@ -11,14 +11,14 @@ def running_totals(
 ) -> DataFrame:
     """One row per key and instant: each measure's sum then, and as ``<name>_before`` until then.
 
-    Rows are summed per instant first. One window then runs within a key's day and another over
-    its daily totals, so no task sees more than one day's instants, or one row per calendar day.
+    Rows are summed per instant first. One window then runs within a key's quarter hour and another
+    over their totals, so no task sees more than one slice's instants, or one row per slice.
     """
     direction = F.desc if newest_first else F.asc
     instants = (
         rows.groupBy(key, time)
         .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
-        .withColumn("_day", day_number(F.col(time)))
+        .withColumn("_slice", quarter_hour(F.col(time)))
     )
 
     def sum_before(name: str, order: str, *partition: str) -> Column:
@@ -26,12 +26,14 @@ def running_totals(
         return F.zeroifnull(F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
     openings = (
-        instants.groupBy(key, "_day")
+        instants.groupBy(key, "_slice")
         .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(key, "_day", *[sum_before(n, "_day", key).alias(f"{n}_before") for n in measures])
+        .select(
+            key, "_slice", *[sum_before(n, "_slice", key).alias(f"{n}_before") for n in measures]
+        )
     )
     totals = {
-        f"{name}_before": F.col(f"{name}_before") + sum_before(name, time, key, "_day")
+        f"{name}_before": F.col(f"{name}_before") + sum_before(name, time, key, "_slice")
         for name in measures
     }
-    return instants.join(openings, [key, "_day"]).withColumns(totals).drop("_day")
+    return instants.join(openings, [key, "_slice"]).withColumns(totals).drop("_slice")
