@@ -22,7 +22,7 @@ ROUTE = {
     "required": ["days"],
     "additionalProperties": False,
 }
-VERDICTS = {
+FAULTS = {
     '{"days": 2.0, "mode": 2, "note": null, "stops": [{"city": "Ulm"}]}': [],
     "{}": ["$.days: missing"],
     "[1]": ["$: wrong type"],
@@ -85,12 +85,12 @@ def parts(spark, tools):
 
 def test_arguments_are_validated_at_every_depth(spark):
     rows = spark.createDataFrame(
-        [(text, json.dumps(ROUTE)) for text in VERDICTS], "text string, rules string"
+        [(text, json.dumps(ROUTE)) for text in FAULTS], "text string, rules string"
     )
     rows = rows.withColumn("schema", json_schema.canonical(F.col("rules")))
     value, depth = json_schema.canonical(F.col("text")), json_schema.nesting_depth(rows)
     found = rows.select("text", json_schema.violations(value, F.col("schema"), depth))
-    assert dict(found.collect()) == VERDICTS
+    assert dict(found.collect()) == FAULTS
 
 
 def test_the_json_is_canonical_and_an_early_result_follows_its_call(parts):

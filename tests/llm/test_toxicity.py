@@ -15,7 +15,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def matches(text: str, lexicon: Lexicon = ENGLISH) -> int:
-    return Matcher(lexicon).counts(*fold(folding_table(), [text])).total()
+    return Matcher(lexicon, folding_table()).counts(*fold(folding_table(), [text])).total()
 
 
 @pytest.mark.parametrize(

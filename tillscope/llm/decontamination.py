@@ -184,7 +184,8 @@ def benchmark_matches(
 
     It has ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, whose starts count tokens from
     0. Items with equal tokens are reported once, under their lowest id. An item that is null or
-    shorter than one tile matches nothing.
+    shorter than one tile matches nothing, and an empty text holds nothing. A repeated row is
+    reported once.
     """
     table, width = _token_table(), rule.min_tile
     seeded = map_texts(

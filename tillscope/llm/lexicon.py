@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 
-from tillscope.llm.folding import fold, folding_table
+from tillscope.llm.folding import fold
 
 STEM = "*"
 # Every text counts as this much longer, so that one word does not decide a very short text alone.
@@ -50,13 +50,13 @@ ENGLISH = Lexicon(dict.fromkeys(INSULTS, 1.0), tuple(HARMLESS))
 class Matcher:
     """Counts all terms of a lexicon in one pass over a folded text."""
 
-    def __init__(self, lexicon: Lexicon):
-        """Of terms that fold alike, only the first counts."""
+    def __init__(self, lexicon: Lexicon, table: np.ndarray):
+        """``table`` folds the terms. Of those that fold alike, only the first counts."""
         self.weights = np.array(list(lexicon.weights.values()), float)
         self._automaton = ahocorasick.Automaton()
         terms = [*lexicon.exceptions, *lexicon.weights]
         numbers = [*[None] * len(lexicon.exceptions), *range(len(lexicon.weights))]
-        for number, term, folded in zip(numbers, terms, fold(folding_table(), terms)):
+        for number, term, folded in zip(numbers, terms, fold(table, terms)):
             pattern = folded.rstrip() if term.endswith(STEM) else folded
             if pattern.strip() and pattern not in self._automaton:
                 self._automaton.add_word(pattern, (number, len(pattern)))

@@ -53,12 +53,12 @@ def _score(table: np.ndarray, matcher: Matcher, ids: pa.Array, texts: list[str])
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The distinct folded texts of a sample of the labelled documents, with their label."""
-    verdicts = (
+    judged = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean").cast("long")).alias("toxic"))
     )
-    sample = bounded_sample(verdicts, "doc_id", max_rows)
+    sample = bounded_sample(judged, "doc_id", max_rows)
     labelled = texts_of(docs).join(F.broadcast(sample), "doc_id", "left_semi")
     folded = map_texts(labelled, partial(_fold, folding_table()), "doc_id bigint, text string")
     return folded.join(F.broadcast(sample), "doc_id").select("toxic", "text").distinct()
@@ -116,7 +116,8 @@ def learn_lexicon(
     with staged(_examples(docs, labels, max_rows)) as examples:
         tried = dict(seed.weights)
         tried |= {term: 0.0 for term in _candidates(examples, max_terms) if term not in tried}
-        count = partial(_densities, matcher := Matcher(Lexicon(tried, seed.exceptions)))
+        matcher = Matcher(Lexicon(tried, seed.exceptions), folding_table())
+        count = partial(_densities, matcher)
         schema = "toxic bigint, terms array<int>, densities array<float>"
         # The label travels in place of an id.
         found = map_texts(examples.toDF("doc_id", "text"), count, schema).toArrow()
@@ -137,7 +138,7 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
 
     A text without matches, such as an empty one, scores 0. Nothing is shuffled.
     """
-    score = partial(_score, folding_table(), Matcher(lexicon))
+    score = partial(_score, folding_table(), Matcher(lexicon, folding_table()))
     return map_texts(docs, score, "doc_id bigint, score double, matches bigint")
 
 
