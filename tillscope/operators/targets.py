@@ -16,6 +16,7 @@ from tillscope.plans.together import union_all
 RANK_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 RECEIPT_ORDER = ["transaction_datetime", "transaction_id"]
+LOTS_PER_INSTANT = 1024
 
 
 def _check_totals(sales: DataFrame) -> DataFrame:
@@ -88,10 +89,17 @@ def _totals_of_many_newest(receipts: DataFrame, wanted: int) -> DataFrame:
         ).where(room > 0)
     )
     cut = instants.where(lines > room).select(*instant, "line_count_before")
+    # Even one instant can hold any number of receipts, so its lots are thinned out separately.
+    lot = Window.partitionBy("customer_id", F.pmod(F.hash("transaction_id"), LOTS_PER_INSTANT))
+    at_cut = (
+        receipts.join(cut, instant)
+        .withColumn("number", F.row_number().over(lot.orderBy(*map(F.desc, RECEIPT_ORDER))))
+        .where(F.col("number") <= room)
+    )
     parts = [
         totals.where(lines <= wanted),
         instants.where(lines <= room).select(totals.columns),
-        _totals_of_newest(receipts.join(cut, instant), room),
+        _totals_of_newest(at_cut, room),
     ]
     sums = [F.sum(name).alias(name) for name in ("check_total", "line_count")]
     return union_all(parts).groupBy("customer_id").agg(*sums)
