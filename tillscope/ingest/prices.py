@@ -1,6 +1,6 @@
 """The history of prices, and margins restated at the cost that held at each purchase."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.exact import minus_cost
@@ -37,9 +37,7 @@ def restated_margins(receipts: DataFrame, checks: DataFrame, history: DataFrame)
     """
     time, cost = F.col("transaction_datetime"), F.col("sku_purchase_price")
     newest = Window.partitionBy(LISTING).orderBy(F.desc_nulls_last("source_line_id"))
-    prices = splittable(
-        history.withColumn("current_cost", F.first(cost).over(newest))
-    ).alias("price")
+    prices = history.withColumn("current_cost", F.first(cost).over(newest)).alias("price")
     lines = checks.join(receipts, "transaction_id").alias("line")
     applies = [
         *[F.col(f"line.{name}") == F.col(f"price.{name}") for name in LISTING],
@@ -47,21 +45,18 @@ def restated_margins(receipts: DataFrame, checks: DataFrame, history: DataFrame)
         F.coalesce(time < F.col("valid_until"), F.lit(True)),
     ]
     paid = F.sum(F.when(cost.isNotNull(), F.col("sku_summ_paid")))
-    margins = [
-        F.zeroifnull(minus_cost(paid, F.sum(F.col("sku_amount") * unit_cost)))
-        .cast(PRODUCT_SUM)
-        .alias(name)
-        for name, unit_cost in (
-            ("historic_margin", cost),
-            ("current_margin", F.col("current_cost")),
-        )
-    ]
+
+    def margin(unit_cost: Column) -> Column:
+        costs = F.sum(F.col("sku_amount") * unit_cost)
+        return F.zeroifnull(minus_cost(paid, costs)).cast(PRODUCT_SUM)
+
     return (
-        lines.join(prices, applies, "left")
+        lines.join(splittable(prices), applies, "left")
         .groupBy("line.transaction_store_id", month_start(time).alias("month_start"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(cost.isNull()).alias("unpriced_lines"),
-            *margins,
+            margin(cost).alias("historic_margin"),
+            margin(F.col("current_cost")).alias("current_margin"),
         )
     )

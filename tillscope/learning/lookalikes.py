@@ -10,9 +10,9 @@ match them. So cells grow in number with the customers, and a match's match beco
 (Dong, Charikar and Li, 2011). The search goes on until an exact audit finds it good enough.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
@@ -195,7 +195,7 @@ def _descend(profiles: DataFrame, matches: int, quality: float, block: int) -> D
     with Scratch() as scratch:
         thresholds = scratch.table(_true_thresholds(profiles, matches))
         reached, idle = -1.0, 0
-        for seed in count_from():
+        for seed in itertools.count():
             afresh = idle or not seed
             entries = scratch.table(
                 _by_landmarks(profiles, total, block, seed)

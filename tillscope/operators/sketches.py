@@ -53,16 +53,13 @@ def check_quantiles(receipts: DataFrame) -> DataFrame:
     """
     group, total, share = ["transaction_store_id", "purchase_year"], F.col("total"), F.col("share")
     shares = [percentile / 100 for percentile in CHECK_PERCENTILES]
-    totals = receipts.where(F.col("transaction_summ") > 0).select(
-        group[0], F.year("transaction_datetime").alias(group[1]), F.col("transaction_summ").alias(
-            "total"
-        )
-    )
+    totals = receipts.withColumns(
+        {"purchase_year": F.year("transaction_datetime"), "total": F.col("transaction_summ")}
+    ).where(total > 0)
     rough, cut = total.cast("double"), F.col("cut")
     cuts = totals.groupBy(group).agg(
-        F.count("*").alias("receipts"), F.percentile_approx(
-            rough, shares, QUANTILE_ACCURACY
-        ).alias("cut")
+        F.count("*").alias("receipts"),
+        F.percentile_approx(rough, shares, QUANTILE_ACCURACY).alias("cut"),
     )
     ascending = Window.partitionBy(*group, share).orderBy(total)
 
