@@ -38,15 +38,8 @@ def test_a_disguised_term_matches_once(text):
 
 
 @pytest.mark.parametrize(
-    "text", [
-        "",
-        "an oxymoron",
-        "closer",
-        "Take out the trash.",
-        "tr4sh can",
-        "idiot-proof",
-        "room 19107",
-    ]
+    "text",
+    ["", "an oxymoron", "closer", "Take out the trash.", "tr4sh can", "idiot-proof", "room 19107"],
 )
 def test_parts_of_words_and_exception_phrases_do_not_match(text):
     assert matches(text) == 0
