@@ -27,7 +27,7 @@ from tillscope.llm.merges import Merges
 from tillscope.llm.words import list_column
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 DECODED_ROWS = 256
 ENCODED = "doc_id bigint, token_ids array<int>"
 

@@ -1,5 +1,6 @@
 """Reading corpus tables, and applying per-document decisions to them."""
 
+import gc
 from collections.abc import Callable, Iterator
 from uuid import uuid4
 
@@ -11,6 +12,8 @@ from tillscope.plans.joins import broadcast_if_small
 from tillscope.session import configure
 
 BLOCK_CHARACTERS = 1 << 17
+# Spark's own batches of texts would take hundreds of megabytes outside the heap, for no gain.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,6 +41,13 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, which a worker that lives on would otherwise keep."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     docs: DataFrame,
     work: Callable[[pa.Array, list[str]], pa.RecordBatch],
@@ -49,8 +59,11 @@ def map_texts(
     A block ends with the text that takes it to ``block_characters``, so a task's memory depends on
     the longest text only. Bytes that are not UTF-8 become replacement characters.
     """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         for batch in batches:
             texts, size = [], 0
             for end, raw in enumerate(batch["text"], 1):
