@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm.corpus import once, texts_of
+from tillscope.llm.corpus import bounded_sample, once, texts_of
 from tillscope.llm.license_templates import LOOK_ALIKES, TEMPLATES
 from tillscope.plans.lineage import Scratch
 
@@ -125,7 +125,7 @@ def _background(
     """The n-grams of up to ``rows`` sampled paragraphs that resemble no template."""
     known = _template_bigrams(docs.sparkSession, templates).agg(F.collect_list("bigrams")).scalar()
     return (
-        _paragraphs(texts_of(docs).orderBy(F.xxhash64("doc_id")).limit(rows), vocabulary)
+        _paragraphs(bounded_sample(texts_of(docs), "doc_id", rows), vocabulary)
         .withColumn("draw", F.xxhash64("doc_id", "paragraph_no"))
         .orderBy("draw")
         .limit(rows)
@@ -225,6 +225,7 @@ def license_paragraphs(
         _paragraphs(docs, list(model.weights))
         .select("doc_id", "paragraph_no", F.explode(_ngrams(F.col("words"))).alias("ngram"))
         .join(F.broadcast(weights), "ngram", "left_semi")
+        # Only known n-grams are shuffled, and those of a repeated row count once.
         .repartition("doc_id", "paragraph_no")
         .distinct()
         .join(F.broadcast(weights), "ngram")
