@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm import semi_markov
-from tillscope.llm.corpus import BLOCK_CHARACTERS, map_texts, texts_of
+from tillscope.llm.corpus import BLOCK_CHARACTERS, bounded_sample, map_texts, texts_of
 from tillscope.llm.pii_examples import invented_examples
 from tillscope.llm.pii_patterns import Span, pattern_spans
 from tillscope.llm.segments import Tables, tables
@@ -27,7 +27,7 @@ PROSE_CHARACTERS = 2000
 def train(marked: DataFrame, max_rows: int = 20_000) -> SegmentModel:
     """Fit a model to at most ``max_rows`` sentences with ``text`` and ``spans``."""
     usable = marked.where(F.col("text").isNotNull()).select("text", "spans")
-    rows = usable.orderBy(F.xxhash64("text")).limit(max_rows).collect()
+    rows = bounded_sample(usable, "text", max_rows).collect()
     spans = [[Span(s.kind, s.start, s.end) for s in row.spans or []] for row in rows]
     return semi_markov.fit(tables(), [(row.text, own) for row, own in zip(rows, spans)])
 
@@ -35,7 +35,7 @@ def train(marked: DataFrame, max_rows: int = 20_000) -> SegmentModel:
 def default_model(docs: DataFrame, examples: int = 6000, prose_rows: int = 300) -> SegmentModel:
     """Fit a model to invented entities, set in the prose of at most ``prose_rows`` documents."""
     openings = texts_of(docs).withColumn("text", F.left("text", F.lit(PROSE_CHARACTERS)))
-    prose = [row.text for row in openings.orderBy(F.xxhash64("doc_id")).limit(prose_rows).collect()]
+    prose = [row.text for row in bounded_sample(openings, "doc_id", prose_rows).collect()]
     return semi_markov.fit(tables(), invented_examples(prose, examples))
 
 
