@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.corpus import without
-from tillscope.llm.shingles import set_summaries, shared_shingles
+from tillscope.llm.shingles import set_summaries, with_shared_shingles
 from tillscope.plans.components import connected_components
 from tillscope.plans.graphs import renamed
 from tillscope.plans.joins import splittable
@@ -81,12 +81,9 @@ def _linkable_sets(
     spare = F.size("shingles") - similarity.least_overlap(size)
     total = members.agg(F.sum(size)).head()[0] or 0
     leaders = members.where(F.col("doc_id") == F.col("leader")).select("doc_id", "size").distinct()
+    named = docs.where(F.col("doc_id").isNotNull())
     hopeful = scratch.table(
-        shared_shingles(docs.where(F.col("doc_id").isNotNull()), similarity.width, total)
-        .join(leaders, "doc_id")
-        .groupBy("doc_id", "size")
-        .agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles"))
-        .where(spare >= 0)
+        with_shared_shingles(leaders, named, similarity.width, total).where(spare >= 0)
     )
 
     postings = hopeful.select("doc_id", "size", F.explode("shingles").alias("shingle"))

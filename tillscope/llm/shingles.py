@@ -5,12 +5,15 @@ of a similarity join that has to move every shingle, so it packs them at about n
 """
 
 from functools import partial
+from itertools import count, pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillscope.llm import words
 from tillscope.llm.corpus import BLOCK_CHARACTERS, map_texts
@@ -35,7 +38,7 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
     hashes, bounds = words.Words.split(lower, ~blank, offsets)
     windows = words.window_hashes(hashes, width)
     sets = []
-    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+    for start, end in pairwise(bounds.tolist()):
         if end - start >= width:
             found = windows[start : end - width + 1]
         else:
@@ -68,8 +71,36 @@ def set_summaries(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, partial(_summarize, width), schema)
 
 
+def _parcels(
+    buckets: int, route: np.ndarray, holders: np.ndarray, shingles: np.ndarray
+) -> pa.RecordBatch:
+    """One row per bucket, which names a holder once for each run of its shingles."""
+    bucket = (route % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bucket, holders, shingles = bucket[order], holders[order], shingles[order]
+    runs = np.flatnonzero(_first_of_run(bucket, holders))
+    counts = np.diff(runs, append=len(bucket)).astype(np.int32)
+    bounds = np.append(np.flatnonzero(_first_of_run(bucket)), len(bucket))
+    run_bounds = np.searchsorted(runs, bounds)
+    packed = [shingles[start:end].tobytes() for start, end in pairwise(bounds)]
+    return pa.record_batch(
+        {
+            "bucket": bucket[bounds[:-1]].astype(np.int32),
+            "doc_ids": words.list_column(holders[runs], run_bounds),
+            "counts": words.list_column(counts, run_bounds),
+            "shingles": pa.array(packed, pa.binary()),
+        }
+    )
+
+
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = (pc.list_flatten(parcels[name]).to_numpy() for name in ("doc_ids", "counts"))
+    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.uint64)
+    return np.repeat(ids, counts), shingles
+
+
 def _pack(width: int, buckets: int, ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-    """One parcel per bucket, holding the shingles of a block of documents.
+    """The shingles of a block of documents, in parcels by shingle.
 
     Of a shingle that repeats within the block, one holder goes to the shingle's own bucket. The
     others are settled already and go where their document's id sends them, so a passage that
@@ -84,52 +115,55 @@ def _pack(width: int, buckets: int, ids: pa.Array, texts: list[str]) -> pa.Recor
     holders = np.repeat(ids.to_numpy(), [len(found) for found in sets])
     order = np.argsort(shingles)
     first = _first_of_run(shingles[order])
-    route = shingles.copy()
-    route[order[~first]] = words.scramble(holders[order[~first]].view(np.uint64))
+    route = shingles.view(np.int64) >> 1
+    route[order[~first]] = holders[order[~first]]
     shingles[order[_repeated(first)]] |= SHARED
-
-    bucket = ((route >> np.uint64(1)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket, holders, shingles = bucket[order], holders[order], shingles[order]
-    groups = np.flatnonzero(_first_of_run(bucket, holders))
-    parcels = np.append(np.flatnonzero(_first_of_run(bucket)), len(bucket))
-    parcel_groups = np.searchsorted(groups, parcels)
-    packed = [shingles[start:end].tobytes() for start, end in zip(parcels, parcels[1:])]
-    return pa.record_batch(
-        {
-            "bucket": bucket[parcels[:-1]].astype(np.int32),
-            "doc_ids": words.list_column(holders[groups], parcel_groups),
-            "counts": words.list_column(
-                np.diff(groups, append=len(bucket)).astype(np.int32), parcel_groups
-            ),
-            "shingles": pa.array(packed, pa.binary()),
-        }
-    )
+    return _parcels(buckets, route, holders, shingles)
 
 
-def _keep_shared(parcels: pa.Table) -> pa.Table:
-    """For each document, those of its shingles in one bucket that another document has too."""
-    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.uint64)
-    holders = np.repeat(*(pc.list_flatten(parcels[name]) for name in ("doc_ids", "counts")))
+def _keep_shared(buckets: int, parcels: pa.Table) -> pa.Table:
+    """Those shingles of one bucket that have a second holder, in parcels by document."""
+    holders, shingles = _unpacked(parcels)
     shared = (shingles & SHARED).astype(bool)
     shingles = shingles & ~SHARED
     order = np.argsort(shingles)
     shared[order[_repeated(_first_of_run(shingles[order]))]] = True
-    holders, shingles = holders[shared], shingles[shared]
-    starts = np.flatnonzero(_first_of_run(holders))
-    found = words.list_column(shingles, np.append(starts, len(shingles)))
-    return pa.table({"doc_id": holders[starts], "shingles": found})
+    return pa.table(_parcels(buckets, holders[shared], holders[shared], shingles[shared]))
 
 
-def shared_shingles(docs: DataFrame, width: int, total: int) -> DataFrame:
-    """Rows of ``doc_id`` and ``shingles`` that together list every shingle with a second holder.
+def _gather(wanted: pa.Table, parcels: pa.Table) -> pa.Table:
+    """Add to each wanted document of one bucket its distinct ``shingles``."""
+    wanted = wanted.drop_columns("bucket").sort_by("doc_id")
+    ids, (holders, shingles) = wanted["doc_id"].to_numpy(), _unpacked(parcels)
+    order = np.lexsort((shingles, holders))
+    holders, shingles = holders[order], shingles[order]
+    kept = _first_of_run(holders, shingles) & np.isin(holders, ids)
+    offsets = np.append(0, np.searchsorted(holders[kept], ids, "right"))
+    return wanted.append_column("shingles", words.list_column(shingles[kept], offsets))
+
+
+def _prime_from(least: int) -> int:
+    return next(n for n in count(least) if all(n % factor for factor in range(2, isqrt(n) + 1)))
+
+
+def with_shared_shingles(wanted: DataFrame, docs: DataFrame, width: int, total: int) -> DataFrame:
+    """Add to each distinct ``doc_id`` in ``wanted`` those of its ``shingles`` that ``docs`` repeat.
 
     ``total`` is the number of shingles in the corpus. It sets the number of buckets, so that a task
-    holds about ``BUCKET_SHINGLES`` at any corpus size.
+    holds about ``BUCKET_SHINGLES`` at any corpus size. A prime number spreads ids of any stride.
     """
-    buckets = total // BUCKET_SHINGLES + 4 * docs.sparkSession.sparkContext.defaultParallelism
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = _prime_from(total // BUCKET_SHINGLES + 4 * cores)
     # Routes depend on the blocks, which the order keeps the same when a lost task is repeated.
     docs = docs.sortWithinPartitions("doc_id")
-    parcels = map_texts(docs, partial(_pack, width, buckets), PARCEL_SCHEMA, PARCEL_CHARACTERS)
-    schema = "doc_id bigint, shingles array<bigint>"
-    return parcels.groupBy("bucket").applyInArrow(_keep_shared, schema)
+    shared = (
+        map_texts(docs, partial(_pack, width, buckets), PARCEL_SCHEMA, PARCEL_CHARACTERS)
+        .groupBy("bucket")
+        .applyInArrow(lambda parcels: _keep_shared(buckets, parcels), PARCEL_SCHEMA)
+    )
+    return (
+        wanted.withColumn("bucket", F.pmod("doc_id", F.lit(buckets)).cast("int"))
+        .groupBy("bucket")
+        .cogroup(shared.groupBy("bucket"))
+        .applyInArrow(_gather, f"{wanted.schema.toDDL()}, shingles array<bigint>")
+    )
