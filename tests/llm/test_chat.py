@@ -150,6 +150,30 @@ def test_a_long_conversation_with_tied_turns_continues_in_parts(parts):
     assert [number // 2 for number in said] == [number // 2 for number in range(1000)]
 
 
+def test_parts_add_up_to_the_linked_events_however_often_rows_repeat(spark, tools):
+    def talk(conversation, length):
+        calls = [call("b", "a", "gone"), call("a")]
+        opening = [says(conversation, 0, "assistant", "", calls), result(conversation, 1, "a")]
+        return opening + [says(conversation, turn, "user", "", []) for turn in range(4, length)]
+
+    said = talk(1, 4) * 2 + talk(2, 4) * 9 + talk(3, 8) + talk(4, 9)
+    rows = spark.createDataFrame(said, MESSAGES)
+    events = sorted(chat.linked_events(rows, tools).collect())
+    parts = sorted(chat.format_conversations(rows, tools, part_events=8).collect())
+    assert [tuple(part)[:5] for part in parts] == [
+        (1, 0, 4, 2, 2),
+        (2, 0, 4, 2, 2),
+        (3, 0, 8, 2, 2),
+        (4, 0, 8, 2, 2),
+        (4, 1, 1, 0, 0),
+    ]
+    assert [(event.conv_id, event.position, json.loads(event.json)) for event in events] == [
+        (part.conv_id, position, event)
+        for part in parts
+        for position, event in enumerate(json.loads(part.json), 8 * part.part)
+    ]
+
+
 def test_an_empty_table_without_tool_columns(spark, tools):
     plain = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.format_conversations(plain, tools.limit(0)).isEmpty()

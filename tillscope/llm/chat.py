@@ -7,7 +7,8 @@ Schema as ``parameters``.
 
 Calls and results are hash-joined by identifier. A message's calls are sorted topologically and run
 in waves: those that wait for nothing, then their results, then the calls that needed them. Nothing
-is dropped for being wrong; it carries its ``errors`` instead. No step gathers a whole conversation.
+is dropped for being wrong; it carries its ``errors`` instead. No step gathers more of a
+conversation than one part of bounded length.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillscope.llm import json_schema
 from tillscope.llm.corpus import once
-from tillscope.plans.lineage import Scratch
+from tillscope.plans.joins import broadcast_if_small
+from tillscope.plans.lineage import materialize
 from tillscope.plans.ranking import numbered
 from tillscope.plans.together import union_all
 
@@ -39,7 +41,7 @@ def _tool_columns(conversations: DataFrame) -> dict[str, Column]:
 
 
 def _messages(conversations: DataFrame) -> DataFrame:
-    """The distinct messages. Their ``place`` orders them by turn, nulls last, then content."""
+    """The messages. Their ``place`` orders them by turn, nulls last, then content."""
     optional = _tool_columns(conversations)
     content = ["role", "text", *optional]
     turn = F.col("turn").cast("long")
@@ -47,7 +49,6 @@ def _messages(conversations: DataFrame) -> DataFrame:
     return (
         conversations.withColumns(optional)
         .select(F.struct("conv_id").alias("conversation"), turn, *content)
-        .distinct()
         .withColumn("place", F.struct(turn.isNull().alias("last"), "turn", tie.alias("tie")))
     )
 
@@ -98,12 +99,12 @@ def _event(
 def _call_events(calls: DataFrame, directory: DataFrame, schemas: DataFrame) -> DataFrame:
     site, first = F.col("site"), F.col("first_call")
     problem = F.when(first.isNull(), "unknown").when(first["place"] > site["place"], "later")
-    unmet = (
+    unmet = materialize(
         calls.select("conversation", site, F.explode("depends_on").alias("call_id"))
         .join(directory, IDENTIFIER, "left")
         .where(problem.isNotNull())
         .groupBy("conversation", site)
-        .agg(F.collect_list(F.concat(problem, F.lit(" dependency "), "call_id")).alias("unmet"))
+        .agg(F.collect_set(F.concat(problem, F.lit(" dependency "), "call_id")).alias("unmet"))
     )
     linked = (
         calls.join(directory, IDENTIFIER, "left")
@@ -153,6 +154,70 @@ def _result_events(results: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def _calls(messages: DataFrame) -> DataFrame:
+    """A row for each call, whose ``site`` says where it stands and in which wave it runs."""
+    wave = F.coalesce("entry.wave", F.lit(CIRCULAR)).alias("wave")
+    return (
+        messages.withColumn("wave", F.when(F.size("tool_calls") > 0, _waves(F.col("tool_calls"))))
+        .select("*", F.posexplode(F.arrays_zip("tool_calls", "wave")).alias("index", "entry"))
+        .select("conversation", "place", wave, "index", "entry.tool_calls.*")
+        .select(
+            "conversation",
+            "place",
+            F.struct("place", "wave", "index", "name").alias("site"),
+            F.col("id").alias("call_id"),
+            "name",
+            "arguments",
+            F.sort_array(F.array_distinct(F.array_compact("depends_on"))).alias("depends_on"),
+        )
+    )
+
+
+def _schemas(tools: DataFrame) -> DataFrame:
+    schema = json_schema.canonical(F.max("parameters"))
+    return materialize(tools.groupBy("name").agg(schema.alias("schema")))
+
+
+def _events(messages: DataFrame, schemas: DataFrame) -> DataFrame:
+    """All events in no order. Repeated rows give equal events. Only calls and results are moved."""
+    is_result = F.col("role").eqNullSafe(TOOL_ROLE)
+    calls = materialize(_calls(messages))
+    results = messages.where(is_result).withColumnRenamed("tool_call_id", "call_id")
+    directory = materialize(
+        calls.select(*IDENTIFIER, "site")
+        .unionByName(results.select(*IDENTIFIER, "place"), allowMissingColumns=True)
+        .groupBy(IDENTIFIER)
+        .agg(F.min("site").alias("first_call"), F.min("place").alias("first_result"))
+    ).hint("shuffle_hash")
+    spoken = _event(
+        messages.where(~is_result),
+        MESSAGE,
+        _order(F.col("place"), F.lit(0), MESSAGE, F.lit(0)),
+        F.array(
+            F.when(F.col("role").isNull(), "no role"), F.when(F.col("turn").isNull(), "no turn")
+        ),
+        role=F.col("role"),
+        content=F.col("text"),
+    )
+    return union_all(
+        [spoken, _call_events(calls, directory, schemas), _result_events(results, directory)]
+    )
+
+
+def _in_order(events: DataFrame) -> DataFrame:
+    return numbered(events.distinct(), "conversation", ["order"], "position")
+
+
+def _longer_than(messages: DataFrame, events: int) -> DataFrame:
+    """The conversations that would have more than so many events if repeated rows counted."""
+    return (
+        messages.groupBy("conversation")
+        .agg(F.sum(1 + F.zeroifnull(F.array_size("tool_calls"))).alias("events"))
+        .where(F.col("events") > events)
+        .select("conversation")
+    )
+
+
 def linked_events(conversations: DataFrame, tools: DataFrame) -> DataFrame:
     """Every message, call and result, with its ``position``, ``type``, ``json`` and ``n_errors``.
 
@@ -161,52 +226,7 @@ def linked_events(conversations: DataFrame, tools: DataFrame) -> DataFrame:
     wherever it was logged; without a call it stays in place. Of tools with one name, that with the
     greatest schema text counts, and a tool whose schema is not JSON is unknown.
     """
-    is_result = F.col("role").eqNullSafe(TOOL_ROLE)
-    with Scratch() as scratch:
-        schemas = scratch.table(
-            tools.groupBy("name").agg(json_schema.canonical(F.max("parameters")).alias("schema"))
-        )
-        messages = scratch.table(_messages(conversations))
-        results = messages.where(is_result).withColumnRenamed("tool_call_id", "call_id")
-        wave = F.coalesce("entry.wave", F.lit(CIRCULAR)).alias("wave")
-        calls = scratch.table(
-            messages.where(F.size("tool_calls") > 0)
-            .withColumn("wave", _waves(F.col("tool_calls")))
-            .select("*", F.posexplode(F.arrays_zip("tool_calls", "wave")).alias("index", "entry"))
-            .select("conversation", "place", wave, "index", "entry.tool_calls.*")
-            .select(
-                "conversation",
-                "place",
-                F.struct("place", "wave", "index", "name").alias("site"),
-                F.col("id").alias("call_id"),
-                "name",
-                "arguments",
-                F.sort_array(F.array_distinct(F.array_compact("depends_on"))).alias("depends_on"),
-            )
-        )
-        directory = scratch.table(
-            calls.select(*IDENTIFIER, "site")
-            .unionByName(results.select(*IDENTIFIER, "place"), allowMissingColumns=True)
-            .groupBy(IDENTIFIER)
-            .agg(F.min("site").alias("first_call"), F.min("place").alias("first_result"))
-        ).hint("shuffle_hash")
-
-        spoken = _event(
-            messages.where(~is_result),
-            MESSAGE,
-            _order(F.col("place"), F.lit(0), MESSAGE, F.lit(0)),
-            F.array(
-                F.when(F.col("role").isNull(), "no role"), F.when(F.col("turn").isNull(), "no turn")
-            ),
-            role=F.col("role"),
-            content=F.col("text"),
-        )
-        events = [
-            spoken,
-            _call_events(calls, directory, schemas),
-            _result_events(results, directory),
-        ]
-        placed = numbered(union_all(events), "conversation", ["order"], "position")
+    placed = _in_order(_events(_messages(conversations), _schemas(tools)))
     kind = F.col("order.kind").alias("type")
     return placed.select("conversation.conv_id", "position", kind, "json", "n_errors")
 
@@ -217,16 +237,28 @@ def format_conversations(
     """The ``linked_events`` as JSON arrays, one for each ``conv_id`` and ``part``, with counts.
 
     A conversation of more than ``part_events`` events goes on in further parts, so a row's size is
-    bounded and nothing is cut off.
+    bounded and nothing is cut off. Only such conversations need a sort across tasks to find each
+    event's part; the messages of all others are shuffled once.
     """
-    events = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
+    if part_events < 1:
+        raise ValueError("a part must hold at least one event")
+    messages, schemas = _messages(conversations), _schemas(tools)
+    long = broadcast_if_small(materialize(_longer_than(messages, part_events)))
+    whole = _events(messages.join(long, "conversation", "left_anti"), schemas)
+    cut = _in_order(_events(messages.join(long, "conversation", "left_semi"), schemas))
+    part = F.floor(F.zeroifnull("position") / part_events).alias("part")
+    errors = F.aggregate("events.n_errors", F.lit(0).cast("long"), lambda total, n: total + n)
+    calls = F.filter("events.order.kind", lambda kind: kind == CALL)
     return (
-        linked_events(conversations, tools)
-        .groupBy("conv_id", F.floor(F.col("position") / part_events).alias("part"))
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if(F.col("type") == CALL).alias("n_calls"),
-            F.sum("n_errors").alias("n_errors"),
-            F.concat(F.lit("["), F.array_join(events, ","), F.lit("]")).alias("json"),
+        whole.unionByName(cut, allowMissingColumns=True)
+        .groupBy("conversation.conv_id", part)
+        .agg(F.sort_array(F.collect_set(F.struct("order", "json", "n_errors"))).alias("events"))
+        .select(
+            "conv_id",
+            "part",
+            F.size("events").cast("long").alias("n_events"),
+            F.size(calls).cast("long").alias("n_calls"),
+            errors.alias("n_errors"),
+            F.concat(F.lit("["), F.array_join("events.json", ","), F.lit("]")).alias("json"),
         )
     )

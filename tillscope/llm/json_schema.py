@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.corpus import once
+
 OBJECT, ARRAY = "map<string, variant>", "array<variant>"
 # The types of JSON values other than numbers, by their first character.
 TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -32,17 +34,24 @@ def _joined(*arrays: Column) -> Column:
     return F.flatten(F.array_compact(F.array(*arrays)))
 
 
-def _own_violations(value: Column, schema: Column, path: Column) -> Column:
-    first, number = F.left(F.to_json(value), F.lit(1)), value.try_cast("double")
+def _node(value: Column, schema: Column, path: Column) -> Column:
+    """A value to be checked. Its type is kept, as finding it means writing the value out."""
     names = F.create_map(*[F.lit(part) for pair in TYPES.items() for part in pair])
-    kind = F.coalesce(F.try_element_at(names, first), F.lit("number"))
-    numeric = kind == "number"
+    kind = F.coalesce(F.try_element_at(names, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
+    return F.struct(
+        value.alias("value"), schema.alias("schema"), path.alias("path"), kind.alias("kind")
+    )
+
+
+def _own_violations(node: Column) -> Column:
+    value, schema, path, kind = node["value"], node["schema"], node["path"], node["kind"]
+    numeric, number = kind == "number", value.try_cast("double")
     kinds = F.array(kind, F.when(numeric & (number % 1 == 0), "integer").otherwise(kind))
     wanted = _keyword(schema, "type")
     wanted = F.coalesce(wanted.try_cast("array<string>"), F.array(wanted.try_cast("string")))
     choices = F.transform(_keyword(schema, "enum", ARRAY), lambda choice: F.to_json(choice))
     broken = {
-        "not allowed": F.to_json(schema) == "false",
+        "not allowed": ~schema.try_cast("boolean"),
         "wrong type": ~F.arrays_overlap(wanted, kinds),
         "not among the choices": ~F.array_contains(choices, F.to_json(value)),
         "too small": numeric & (number < _keyword(schema, "minimum", "double")),
@@ -55,21 +64,28 @@ def _own_violations(value: Column, schema: Column, path: Column) -> Column:
     return _joined(F.array_compact(F.array(*found)), missing)
 
 
-def _node(value: Column, schema: Column, path: Column) -> Column:
-    return F.struct(value.alias("value"), schema.alias("schema"), path.alias("path"))
+def _children(node: Column) -> Column:
+    value, schema, path = node["value"], node["schema"], node["path"]
+
+    def members(properties: Column) -> Column:
+        def member(entry: Column) -> Column:
+            own = F.try_element_at(properties, entry["key"])
+            rule = F.coalesce(own, _keyword(schema, "additionalProperties"))
+            return _node(entry["value"], rule, F.concat_ws(".", path, entry["key"]))
 
+        return F.transform(F.map_entries(value.try_cast(OBJECT)), member)
 
-def _children(value: Column, schema: Column, path: Column) -> Column:
-    def member(entry: Column) -> Column:
-        own = F.try_element_at(_keyword(schema, "properties", OBJECT), entry["key"])
-        rule = F.coalesce(own, _keyword(schema, "additionalProperties"))
-        return _node(entry["value"], rule, F.concat_ws(".", path, entry["key"]))
+    def items(rule: Column) -> Column:
+        def item(element: Column, place: Column) -> Column:
+            return _node(element, rule, F.concat(path, F.lit("["), place, F.lit("]")))
 
-    def item(element: Column, place: Column) -> Column:
-        return _node(element, _keyword(schema, "items"), F.format_string("%s[%d]", path, place))
+        return F.transform(value.try_cast(ARRAY), item)
 
-    members = F.transform(F.map_entries(value.try_cast(OBJECT)), member)
-    children = _joined(members, F.transform(value.try_cast(ARRAY), item))
+    children = (
+        F.when(node["kind"] == "object", once(_keyword(schema, "properties", OBJECT), members))
+        .when(node["kind"] == "array", once(_keyword(schema, "items"), items))
+        .otherwise(F.array())
+    )
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
@@ -80,9 +96,8 @@ def violations(value: Column, schema: Column, depth: int) -> Column:
         return F.struct(nodes.alias("nodes"), found.alias("found"))
 
     def descend(level: Column, _: Column) -> Column:
-        def for_each(step: Callable[[Column, Column, Column], Column]) -> Column:
-            steps = F.transform(level["nodes"], lambda n: step(n["value"], n["schema"], n["path"]))
-            return F.flatten(steps)
+        def for_each(step: Callable[[Column], Column]) -> Column:
+            return F.flatten(F.transform(level["nodes"], step))
 
         return state(for_each(_children), F.concat(level["found"], for_each(_own_violations)))
 
