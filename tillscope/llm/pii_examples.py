@@ -25,6 +25,18 @@ RECIPES = [
         ["my name is {}", "Name: {}"],
         ["{Word} {Word}", "{Given} {Word}", "{Word} {Family}"],
     ),
+    (
+        "person",
+        ["{}", "by {}", "ask {}", "Dear {},", "Contact {}", "Name: {}"],
+        [
+            "{Given} ^. {Family}",
+            "{Given} O'{Word}",
+            "{Given} {particle} {Family}",
+            "{GIVEN} {FAMILY}",
+            "{Family}, {Given}",
+        ],
+    ),
+    ("person", ["my name is {}", "My name is {}", "Name: {}", "Dear {},"], ["{Given}"]),
     (
         "address",
         ["{}", "{}", "lives at {}", "Address: {}", "to {},"],
@@ -77,7 +89,7 @@ RECIPES = [
         ["{hex}", "{hex}", "{HEX}", "{random}", "{word}##", "{Word}####"],
     ),
     ("secret", ["Bearer {}", "api_key {}"], ["{hex}", "{random}"]),
-    ("secret", ["{}", "{}", "key {}"], ["AKIA{access}"]),
+    ("secret", ["{}", "{}", "key {}"], ["AKIA{access}", "AKIA{access}", "AKIA" + "^" * 16]),
     (None, ["{}", "on {}", "published {}", "since {}"], DATES),
     (None, ["{}", "commit {}", "checksum: {}", "id={}"], ["{hex}"]),
     (
@@ -110,6 +122,11 @@ RECIPES = [
             "{Word} {Street}",
         ],
     ),
+    (
+        None,
+        ["{}", "{}", "the {}", "by {}", "in {}"],
+        ["{Word}", "{WORD}", "{WORD} {WORD}", "{Word}, {Word}", "{Word} {particle} {Word}"],
+    ),
     (
         None,
         ["the {}", "a {}", "{}"],
@@ -135,6 +152,8 @@ def _written(form: str, random: Random, prose: Sequence[str]) -> str:
                 return pick(WORD_CLASSES[f"{name.lower()} name"])
             case "name":
                 return filler(pick(["word", "given", "family"]))
+            case "particle":
+                return pick(["da", "de", "del", "di", "van", "von"])
             case "number":
                 return str(random.randrange(1, 10 ** random.randint(1, 4)))
             case "ending":

@@ -1,11 +1,10 @@
 """Candidate segments of a block of texts, and features that describe each segment as a whole.
 
-A token is a run of letters and digits, a line break, or one other visible character. A candidate
-has at most ``MAX_TOKENS``, stays within a line, and holds an *anchor*: a token with a digit, a word
-in a pair of capitalised ones, or the word after a cue. Plain prose therefore has no candidates.
+A token is a run of letters and digits, a line break, or one other visible character. Every run of
+at most ``MAX_TOKENS`` within a line is a candidate, whatever it holds.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -14,10 +13,13 @@ from tillscope.llm import words
 from tillscope.llm.pii_patterns import Span
 
 MAX_TOKENS = 12
+MAX_COUNTED_DIGITS = 24
 STARTS_AT_ONCE = 4096
 LOWER, UPPER, DIGIT, MARK, BREAK = (1 << bit for bit in range(5))
 ALPHANUMERIC = LOWER | UPPER | DIGIT
 KIND_SHIFT = 24
+# The keys of one family share their upper half. The three bits below it number their template.
+FAMILY_BITS, TEMPLATE_SHIFT = np.uint64(0xFFFFFFFF << 32), 29
 
 # Common words of each class. A class stands in for its words in the shape of a segment.
 WORD_CLASSES = {
@@ -40,7 +42,10 @@ WORD_CLASSES = {
     "credential": "password passwd pwd passphrase secret token apikey key bearer".split(),
     "spelled dot": ["dot"],
 }
-CUE_CLASSES = ["title", "credential", "spelled dot"]
+# One integer counts a segment's words of all classes, in a field each, whose top bit is spare.
+FIELD_BITS = MAX_TOKENS.bit_length() + 1
+FIELD_ONES = sum(1 << FIELD_BITS * n for n in range(len(WORD_CLASSES) + 1))
+FIELD_TOPS = FIELD_ONES << FIELD_BITS - 1
 
 
 def _entry(character: str) -> int:
@@ -54,10 +59,33 @@ def _entry(character: str) -> int:
 
 
 def _combined(*parts: np.ndarray | int) -> np.ndarray:
-    mixed = np.zeros(np.broadcast(*parts).shape, np.uint64)
+    mixed = np.ones(1, np.uint64)
     for part in parts:
-        mixed = words.scramble(mixed + np.asarray(part).astype(np.uint64) + np.uint64(1))
-    return mixed
+        mixed = mixed * words.BASE + np.asarray(part).astype(np.uint64, copy=False)
+    return words.scramble(mixed)
+
+
+def _keys(side: int, templates: Sequence[tuple]) -> list[np.ndarray]:
+    return [_combined(side, n, *parts) for n, parts in enumerate(templates)]
+
+
+def _family_keys(family: np.ndarray, templates: Sequence[tuple]) -> list[np.ndarray]:
+    keys = [_combined(n, family, *parts) for n, parts in enumerate(templates)]
+    return [
+        (family & FAMILY_BITS) | (n << TEMPLATE_SHIFT) | (key >> 64 - TEMPLATE_SHIFT)
+        for n, key in enumerate(keys)
+    ]
+
+
+def count_features(extra: np.ndarray, digits: np.ndarray, plain: np.ndarray) -> list[np.ndarray]:
+    """The keys for a segment's ``Tokens.counts``."""
+    return _keys(2, [(extra,), (digits, plain)])
+
+
+def _summer(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that sums ``values`` from a first to a last place, in constant time."""
+    totals = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
+    return lambda first, last: totals[1:].take(last) - totals.take(first)
 
 
 class Tables:
@@ -70,7 +98,6 @@ class Tables:
         hashes = words.Words.split(codes, codes != words.SPACE, offsets).hashes
         order = np.argsort(hashes)
         self._hashes, self._classes = hashes[order], np.array([n for _, n in known])[order]
-        self.is_cue = np.array([False, *[name in CUE_CLASSES for name in WORD_CLASSES]])
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's class, counted from 1, or 0."""
@@ -102,15 +129,24 @@ class Tokens:
         self._kinds = np.bitwise_or.reduceat(kinds, self.starts)
         self._first_kind, self._first_code = kinds[self.starts], codes[self.starts]
         self._spaced = (self.starts > np.roll(self.ends, 1)) & (np.roll(self._kinds, 1) != BREAK)
-        self._digits = np.flatnonzero(kinds == DIGIT)
         # The nearest earlier token that is no punctuation mark; the last line break for the first.
         places = np.where(self._kinds == MARK, -1, np.arange(len(self.starts)))
         self._word_before = np.append(-1, np.maximum.accumulate(places)[:-1])
 
-        capitalised = (self._first_kind == UPPER) & (self._kinds == UPPER | LOWER)
-        after_cue = known.is_cue[self._class[self._word_before]] & (self._kinds & ALPHANUMERIC > 0)
-        anchor = (self._kinds & DIGIT > 0) | capitalised & np.roll(capitalised, 1) | after_cue
-        self._anchors = np.flatnonzero(anchor)
+        # A token's shape is its punctuation mark, or its word class and kinds of characters.
+        mark = self._first_code * (self._kinds == MARK)
+        self._shape = _combined(mark, self._class, self._kinds, self._first_kind)
+        # Running Karp-Rabin sums give the hash of any run of shapes, wherever it stands.
+        powers, self._inverses = (
+            np.cumprod(np.full(len(mark), pow(int(words.BASE), sign, 1 << 64), np.uint64))
+            for sign in (1, -1)
+        )
+        widths = (self.ends - self.starts) * (self._kinds == DIGIT)
+        self._shapes_in = _summer(_combined(self._shape, self._spaced) * powers)
+        self._widths_in = _summer(_combined(widths) * powers)
+        self._digits_in = _summer(np.add.reduceat(kinds == DIGIT, self.starts, dtype=np.uint32))
+        self._plain_words_in = _summer(self._kinds == LOWER)
+        self._classes_in = _summer(1 << FIELD_BITS * self._class)
 
     def covering(self, spans: Iterable[Iterable[Span]]) -> tuple[np.ndarray, np.ndarray]:
         """The first and last token of each span of each text."""
@@ -121,75 +157,83 @@ class Tokens:
         return np.searchsorted(self.ends, starts, "right"), np.searchsorted(self.starts, ends) - 1
 
     def candidates(
-        self, taken: Iterable[Iterable[Span]]
+        self,
+        taken: Iterable[Iterable[Span]],
+        keep: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first and last tokens of the candidates outside ``taken``, in ordered lots."""
+        """The first and last tokens of the candidates outside ``taken``, in ordered lots.
+
+        ``keep`` picks among a lot, given its first tokens and a row of last ones for each size.
+        """
         barred = self._kinds == BREAK
         for first, last in zip(*self.covering(taken)):
             barred[first : last + 1] = True
-        barriers, anchors = np.flatnonzero(barred), self._anchors[~barred[self._anchors]]
-        solid = self._kinds & ALPHANUMERIC > 0
-        opening = np.zeros(len(solid), bool)
-        for distance in range(MAX_TOKENS):
-            opening[np.maximum(anchors - distance, 0)] = True
-        starts = np.flatnonzero(opening & (solid | (self._first_code == ord("("))))
+        barriers, starts = np.flatnonzero(barred), np.flatnonzero(~barred)
 
         for lot in range(0, len(starts), STARTS_AT_ONCE):
-            first = starts[lot : lot + STARTS_AT_ONCE, None]
-            last = first + np.arange(MAX_TOKENS)
-            anchored = last >= anchors[np.searchsorted(anchors, first)]
-            unbroken = last < barriers[np.searchsorted(barriers, first)]
-            chosen = anchored & unbroken & solid.take(last, mode="clip")
-            yield np.broadcast_to(first, last.shape)[chosen], last[chosen]
-
-    def _shape(self, at: np.ndarray) -> np.ndarray:
-        """A token's punctuation mark, or its word class and kinds of characters."""
-        kinds = self._kinds[at].astype(np.int64)
-        word = (
-            (self._class[at] << 32) | (kinds << 26) | (self._first_kind[at].astype(np.int64) << 21)
-        )
-        return np.where(kinds == MARK, self._first_code[at], word)
-
-    def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """A row of feature keys for each segment."""
-        size, after = last - first + 1, last + 1
-        inside = np.minimum(first[:, None] + np.arange(MAX_TOKENS), last[:, None])
-        counted = np.arange(MAX_TOKENS) < size[:, None]
-        shapes = self._shape(inside) * 2 + (self._spaced[inside] & (inside > first[:, None]))
-        widths = np.where(self._kinds[inside] == DIGIT, self.ends[inside] - self.starts[inside], 0)
-        outline, form = (
-            (_combined(np.arange(MAX_TOKENS), tokens) * counted).sum(axis=1)
-            for tokens in (shapes, shapes + (widths << 40))
-        )
-        plain_words = ((self._kinds[inside] == LOWER) & counted).sum(axis=1)
-        classes = np.bitwise_or.reduce(1 << self._class[inside], axis=1)
-        start, end = self.starts[first], self.ends[last]
-        digits = np.minimum(
-            np.searchsorted(self._digits, end) - np.searchsorted(self._digits, start), 24
-        )
-        length = np.minimum((end - start) // 4, 12)
+            first = starts[lot : lot + STARTS_AT_ONCE]
+            last = first + np.arange(MAX_TOKENS)[:, None]
+            furthest = barriers[np.searchsorted(barriers, first)] - 1
+            chosen = last <= furthest
+            if keep:
+                chosen &= keep(first, np.minimum(last, furthest))
+            at, extra = np.divmod(np.flatnonzero(chosen.T), MAX_TOKENS)
+            yield first[at], first[at] + extra
+
+    def opening_features(self, first: np.ndarray) -> list[np.ndarray]:
+        """The keys that all segments with the same first token share."""
         cue = self._word_before[first]
         far_cue = np.where(self._kinds[cue] == BREAK, cue, self._word_before[cue])
-        opening = _combined(self._shape(first - 1), self._spaced[first])
-        closing = _combined(self._shape(after), self._spaced[after])
+        opening = _combined(self._shape[first - 1], self._spaced[first])
+        templates = [
+            (self._word[cue],),
+            (self._word[cue], self._word[far_cue]),
+            (self._shape[cue], opening),
+            (self._shape[first], opening),
+            (np.zeros_like(first),),
+        ]
+        return _keys(0, templates)
+
+    def closing_features(self, last: np.ndarray) -> list[np.ndarray]:
+        """The keys that all segments with the same last token share."""
+        after = last + 1
+        closing = _combined(self._shape[after], self._spaced[after])
         beyond = np.where(self._kinds[after] == BREAK, after, after + 1)
         templates = [
-            (size,),
-            (outline,),
-            (form,),
-            (outline, length),
-            (outline, self._class[cue]),
-            (outline, self._word[cue]),
-            (outline, np.minimum(end - start, 65), self._first_code[first]),
-            (digits, plain_words),
-            (classes, self._shape(first), self._shape(last)),
             (self._word[last],),
+            (self._shape[last], closing),
+            (closing, self._shape[beyond], self._spaced[beyond]),
+        ]
+        return _keys(1, templates)
+
+    def counts(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How many tokens beyond the first, digits and plain words a segment has."""
+        digits = np.minimum(self._digits_in(first, last).view(np.int64), MAX_COUNTED_DIGITS)
+        return last - first, digits, self._plain_words_in(first, last).view(np.int64)
+
+    def families(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of a segment's outline, which is all its shapes and blanks, and of its two ends."""
+        outline = self._shapes_in(first + 1, last) * self._inverses[first] + self._shape[first]
+        return outline, self._shape[first] * words.BASE + self._shape.take(last)
+
+    def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A row of feature keys for each segment."""
+        (outline, ends), cue = self.families(first, last), self._word_before[first]
+        length = self.ends[last] - self.starts[first]
+        classes = (self._classes_in(first, last) + (FIELD_TOPS - FIELD_ONES)) & FIELD_TOPS
+        with_outline = [
+            (),
+            (self._widths_in(first, last) * self._inverses[first],),
+            (np.minimum(length // 4, 12),),
+            (self._class[cue],),
             (self._word[cue],),
-            (self._word[cue], self._word[far_cue]),
-            (self._shape(cue), opening),
-            (self._shape(first), opening),
-            (self._shape(last), closing),
-            (closing, self._shape(beyond), self._spaced[beyond]),
-            (np.zeros_like(size),),
+            (np.minimum(length, 65), self._first_code[first]),
+        ]
+        columns = [
+            *self.opening_features(first),
+            *self.closing_features(last),
+            *count_features(*self.counts(first, last)),
+            *_family_keys(outline, with_outline),
+            *_family_keys(ends, [(classes,)]),
         ]
-        return np.stack([_combined(n, *parts) for n, parts in enumerate(templates)], axis=1)
+        return np.stack(columns, axis=1)

@@ -3,36 +3,105 @@
 A labelling cuts a text into entities of bounded length and single outside tokens. Its score is the
 sum of each entity's feature weights for its type, plus a weight for each two entities that touch.
 Outside tokens score nothing. Training maximises the conditional likelihood of the marked labelling.
+
+Every candidate takes part. A cheap ceiling spares the full score only where the segment cannot be
+in the best labelling, so the result is that of scoring them all, whatever the weights.
 """
 
+import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
 from heapq import heappop, heappush
 
 import numpy as np
 
 from tillscope.llm.pii_patterns import Span, pattern_spans
-from tillscope.llm.segments import MAX_TOKENS, Tables, Tokens
+from tillscope.llm.segments import (
+    FAMILY_BITS,
+    MAX_COUNTED_DIGITS,
+    MAX_TOKENS,
+    TEMPLATE_SHIFT,
+    Tables,
+    Tokens,
+    count_features,
+)
 
 # Logarithms: of what cannot happen, and of a share so small that computing it only costs time.
 IMPOSSIBLE, NEGLIGIBLE = -1e4, -60
 BATCH_TEXTS = 48
 LEARNING_RATE = 0.5
+# Far more than sums of the same weights in different orders can differ by, per unit of weight.
+ROUNDING = 1e-4
+# Families that agree above this bit share the highest of their ceilings.
+CEILING_SHIFT = 48
+
+
+class _Lookup:
+    """Finds sorted hashes by their leading bits, which mostly spares a binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length() + 2
+        self._keys, self._shift = np.append(keys, ~np.uint64(0)), 64 - bits
+        slots = np.arange(1 << bits, dtype=np.uint64) << self._shift
+        self._firsts = np.searchsorted(keys, slots).astype(np.int32)
+
+    def rows(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each key; one past the end for those that are missing."""
+        flat = wanted.ravel()
+        rows = self._firsts.take((flat >> self._shift).view(np.int64)).astype(np.int64)
+        missed = np.flatnonzero(self._keys.take(rows) != flat)
+        further = missed[self._keys.take(rows[missed]) < flat[missed]]
+        places = np.searchsorted(self._keys, flat[further])
+        found = self._keys[places] == flat[further]
+        rows[missed] = len(self._keys) - 1
+        rows[further[found]] = places[found]
+        return rows.reshape(wanted.shape)
+
+
+def _family_ceilings(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """By the leading bits of a family, the most that its features can add up to for any kind."""
+    groups, starts = np.unique(keys >> TEMPLATE_SHIFT, return_index=True)
+    by_template = np.maximum.reduceat(np.maximum(weights, 0), starts)
+    families, starts = np.unique((groups << TEMPLATE_SHIFT) & FAMILY_BITS, return_index=True)
+    by_family = np.add.reduceat(by_template, starts).max(axis=1)
+    ceilings = np.zeros(1 << 64 - CEILING_SHIFT, weights.dtype)
+    np.maximum.at(ceilings, families >> CEILING_SHIFT, by_family)
+    return ceilings
 
 
-@dataclass(frozen=True)
 class SegmentModel:
     """``weights`` has a row for each of the sorted feature ``keys``, and a column for each kind."""
 
-    kinds: Sequence[str]
-    keys: np.ndarray
-    weights: np.ndarray
-    touching: np.ndarray
+    def __init__(
+        self, kinds: Sequence[str], keys: np.ndarray, weights: np.ndarray, touching: np.ndarray
+    ):
+        self.kinds, self.touching = kinds, touching
+        self._lookup, self._weights = _Lookup(keys), np.pad(weights, ((0, 1), (0, 0)))
+        counts = np.indices((MAX_TOKENS, MAX_COUNTED_DIGITS + 1, MAX_TOKENS + 1))
+        self._by_counts = self._summed(count_features(*counts)).max(axis=-1)
+        self._by_family = _family_ceilings(keys, weights)
+        self._slack = ROUNDING * np.abs(self._weights).max()
+
+    def _summed(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        return self._weights.take(self._lookup.rows(np.asarray(columns)), axis=0).sum(axis=0)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each segment's score for each kind. Features that training never saw weigh nothing."""
-        rows = np.searchsorted(self.keys[:-1], features)
-        return np.einsum("sf,sfk->sk", self.keys[rows] == features, self.weights[rows])
+        return self._summed(features.T)
+
+    def ceilings(self, tokens: Tokens, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """What no score of a segment exceeds: each part of the score counts for its best kind."""
+        ends = np.arange(first.min(), last.max() + 1)
+        opening, closing = (
+            np.asfortranarray(self._summed(columns)).max(axis=1)
+            for columns in (tokens.opening_features(first), tokens.closing_features(ends))
+        )
+        total = opening + self._slack + closing.take(last - ends[0])
+        extra, digits, plain = tokens.counts(first, last)
+        _, digit_counts, plain_counts = self._by_counts.shape
+        total += self._by_counts.take((extra * digit_counts + digits) * plain_counts + plain)
+        for family in tokens.families(first, last):
+            total += self._by_family.take((family >> CEILING_SHIFT).view(np.int64))
+        return total
 
     def find(
         self, tables: Tables, texts: Sequence[str], taken: Sequence[list[Span]]
@@ -41,7 +110,11 @@ class SegmentModel:
         tokens, segments = Tokens(tables, texts), []
         # An entity that scores less than its neighbours could make up for is never chosen.
         hope = np.maximum(self.touching.max(axis=0), 0) + np.maximum(self.touching.max(axis=1), 0)
-        for first, last in tokens.candidates(taken):
+
+        def hopeful(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            return self.ceilings(tokens, first, last) > -hope.max()
+
+        for first, last in tokens.candidates(taken, hopeful):
             scores = self.scores(tokens.features(first, last))
             rows, kinds = np.nonzero(scores + hope > 0)
             segments += zip(
@@ -119,8 +192,8 @@ class _Batch:
         self, tables: Tables, examples: Sequence[tuple[str, list[Span]]], kinds: list[str]
     ):
         texts, marked = zip(*examples)
-        tokens = Tokens(tables, texts)
-        lots = [np.zeros((2, 0), np.int64), *tokens.candidates(map(pattern_spans, texts))]
+        tokens, fixed = Tokens(tables, texts), [pattern_spans(text) for text in texts]
+        lots = [np.zeros((2, 0), np.int64), *tokens.candidates(fixed)]
         first, last = np.hstack(lots)
         features = tokens.features(first, last)
         self.keys, self._features = np.unique(features, return_inverse=True)
@@ -128,10 +201,13 @@ class _Batch:
         self._cells = first - tokens.offsets[text], last - first, text
         self._shape = np.diff(tokens.offsets).max(), MAX_TOKENS, len(texts), len(kinds) + 1
 
-        self._marked = np.zeros((len(first), len(kinds)))
-        spans = [span for own in marked for span in own]
-        for span, start, end in zip(spans, *tokens.covering(marked)):
-            self._marked[(first == start) & (last == end), kinds.index(span.kind)] = 1
+        self._marked, self.unreachable = np.zeros((len(first), len(kinds))), 0
+        spans = [(span, taken) for own, taken in zip(marked, fixed) for span in own]
+        for (span, taken), start, end in zip(spans, *tokens.covering(marked)):
+            same = (first == start) & (last == end)
+            self._marked[same, kinds.index(span.kind)] = 1
+            matched = any(other.start < span.end and span.start < other.end for other in taken)
+            self.unreachable += not (same.any() or matched)
         rows, kind = np.nonzero(self._marked)
         touch = last[rows[:-1]] + 1 == first[rows[1:]]
         self._touching = np.zeros((len(kinds), len(kinds)))
@@ -153,12 +229,19 @@ class _Batch:
 def fit(
     tables: Tables, examples: Sequence[tuple[str, list[Span]]], epochs: int = 4
 ) -> SegmentModel:
-    """Fit by AdaGrad to short texts with their spans, as far as those are candidates."""
+    """Fit by AdaGrad to short texts with their spans.
+
+    Spans that a fixed pattern overlaps are left to it. A warning counts any others that are no
+    candidates.
+    """
     kinds = sorted({span.kind for _, spans in examples for span in spans})
     if not kinds:
         raise ValueError("at least one example must have a span")
     starts = range(0, len(examples), BATCH_TEXTS)
     batches = [_Batch(tables, examples[start : start + BATCH_TEXTS], kinds) for start in starts]
+    if unreachable := sum(batch.unreachable for batch in batches):
+        reason = f"an entity has 1 to {MAX_TOKENS} tokens within one line"
+        warnings.warn(f"{unreachable} marked spans cannot be learned: {reason}", stacklevel=2)
     keys = np.unique(np.concatenate([np.zeros(1, np.uint64), *[batch.keys for batch in batches]]))
     weights, touching = (
         np.zeros((rows, len(kinds)), np.float32) for rows in (len(keys), len(kinds))
