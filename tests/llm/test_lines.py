@@ -46,7 +46,8 @@ def texts_after(docs, *arguments, **options) -> list[str | None]:
     "bound",
     [
         EditBound(),
-        EditBound(edits=2, min_length=6),
+        EditBound(edits=1, min_length=8),
+        EditBound(edits=3, min_length=6),
         EditBound(2, CHARACTERS, 20),
         EditBound(edits=0),
     ],
@@ -66,6 +67,21 @@ def test_result_equals_brute_force(spark, bound):
     assert texts_after(corpus(spark, texts), bound) == expected != texts
 
 
+def test_two_edits_match_from_six_words_on(spark):
+    random = Random(2)
+    bases = [prose(random, length) for length in [*range(5, 20), *range(30, 36), 66] * 8]
+    texts = [" ".join(base) for base in bases]
+    for base in bases:
+        at = random.choice([0, len(base) // 2, len(base) - 2])
+        runs = [base[:at] + base[at + 2 :], base[: at + 2] + base[at:]]
+        scattered = [edited(random, base, edits) for edits in (2, 2, 3)]
+        texts.append(" ".join(random.choice(runs + scattered)))
+    texts += ["a b c d e f", "a b x d e f", "y b c d e z", "a b c d e"]
+    expected = one_by_one(texts, EditBound(edits=2, min_length=6))
+    assert expected[-4:] == ["a b c d e f", "", "", "a b c d e"]
+    assert texts_after(corpus(spark, texts)) == expected
+
+
 def test_many_lines_that_share_a_variant_keep_only_the_earliest(spark):
     texts = [
         f"This page was made for visitor {number} of the day\nown {number}"

@@ -21,7 +21,7 @@ def texts() -> dict[str, str | None]:
         "with a footer": " ".join(other) + "\nShare this page",
         "toxic": "you 1d10t, you m0r0n",
         "copy": " ".join(other),
-        "near copy": " ".join(["new", *story[1:-1], "end"]),
+        "near copy": " ".join(["new", *story[1:-1], "last", "end"]),
         "leak": " ".join(item[15:] + filler + item[:15]),
         "empty": "",
         "null": None,

@@ -1,17 +1,21 @@
 """Removing repeated and nearly repeated lines, by a deletion-neighbourhood join.
 
 Two lines within ``k`` edits become equal when at most ``k`` tokens are deleted from each. So a line
-emits the hashes of all such variants, equal variants are joined, the edit distance is verified on
-the real tokens, and only the earliest line stays. Only built-in functions are used.
+emits the hashes of such variants, equal variants are joined, the edit distance is verified on the
+real tokens, and only the earliest line stays. Only built-in functions are used.
 
-Two steps that lose nothing keep this affordable. Equal lines are settled first, so a line that
-a third of the corpus shares emits its variants once. And since ``k`` edits leave one of ``k + 1``
-segments intact, a line that shares no segment with another line emits none.
+Three steps that lose nothing keep this affordable. Equal lines are settled first, so a line that
+a third of the corpus shares emits its variants once. Since ``k`` edits leave one of ``k + 1``
+segments intact, a line that shares no segment with another line emits none. And a line's first and
+last edit are only tried where it parts from another line that begins or ends like it.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.corpus import once, texts_of, with_decision
@@ -21,6 +25,9 @@ from tillscope.plans.lineage import Scratch, materialize
 WORDS, CHARACTERS = "words", "characters"
 PLACE = ["doc_id", "line_no"]
 IDENTITY = ["high", "low"]
+# Lengths beyond this are rounded down to its multiples, so similar ones have the same segments.
+LENGTH_STEP = 16
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -30,12 +37,12 @@ class EditBound:
     Lines are sequences of ``unit``: words, which spaces and tabs separate, or characters. Equal
     sequences always match. Others match within ``edits`` insertions, deletions or substitutions,
     if both have ``min_length`` tokens; short lines would otherwise all resemble each other.
-    A line of ``n`` tokens has about ``n ** edits`` variants.
+    Each edit beyond two multiplies a line's variants by up to its number of tokens.
     """
 
-    edits: int = 1
+    edits: int = 2
     unit: str = WORDS
-    min_length: int = 8
+    min_length: int = 6
 
     def __post_init__(self) -> None:
         if self.unit not in (WORDS, CHARACTERS) or not 0 <= self.edits < self.min_length:
@@ -53,18 +60,22 @@ def _segment_keys(tokens: Column, bound: EditBound) -> Column:
 
     The shorter line is cut into ``edits + 1`` segments. Some segment ``i`` is intact with at most
     ``i`` edits before it and ``edits - i`` after it, which limits where the longer line has it.
+    The last segment takes the remainder, and is known by its end.
     """
     parts, keys = bound.edits + 1, []
     for surplus in range(parts):
         length = F.size(tokens) - surplus
+        rounded = F.when(length < LENGTH_STEP, length).otherwise(length - length % LENGTH_STEP)
         for part in range(parts):
-            start, end = ((length * cut / parts).cast("int") for cut in (part, part + 1))
+            start, end = ((rounded * cut / parts).cast("int") for cut in (part, part + 1))
+            width = end - start
+            start = length - width if part == bound.edits else start
             keys += [
-                F.xxhash64(length, F.lit(part), F.slice(tokens, start + shift + 1, end - start))
+                F.xxhash64(rounded, F.lit(part), F.slice(tokens, start + shift + 1, width))
                 for shift in range(-part, part + 1)
                 if abs(shift - surplus) <= bound.edits - part
             ]
-    return F.when(F.size(tokens) >= bound.min_length, F.array(*keys))
+    return F.when(F.size(tokens) >= bound.min_length, F.array_distinct(F.array(*keys)))
 
 
 def _occurrences(docs: DataFrame, bound: EditBound) -> DataFrame:
@@ -82,10 +93,10 @@ def _occurrences(docs: DataFrame, bound: EditBound) -> DataFrame:
     )
 
 
-def _sharing(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` belongs to more than one line."""
-    line = F.xxhash64(*PLACE)
-    holders = rows.groupBy(key).agg((F.min(line) < F.max(line)).alias("several"))
+def _sharing(rows: DataFrame, key: str, among: Sequence[str] = PLACE) -> DataFrame:
+    """The rows whose ``key`` belongs to more than one line, or other value of ``among``."""
+    holder = F.xxhash64(*among)
+    holders = rows.groupBy(key).agg((F.min(holder) < F.max(holder)).alias("several"))
     return rows.join(splittable(holders.where("several").select(key)), key, "left_semi")
 
 
@@ -115,38 +126,70 @@ def _less(items: Column, positions: Column) -> Column:
     return F.when(F.size(positions) == 0, items).otherwise(once(items, select))
 
 
-def _variants(lines: DataFrame, edits: int) -> DataFrame:
-    """The hashed ``variant`` for every choice of up to ``edits`` ``deleted`` positions of a line.
+def _forks(lines: DataFrame) -> DataFrame:
+    """Where a line parts from others that begin like it (``heads``) or end like it (``tails``).
 
-    A sequence hashes to the exclusive-or of its (position, token) hashes. Deleting a token only
-    shifts the later ones, so a running exclusive-or yields all last deletions in linear time.
+    A beginning or ending hashes to the running exclusive-or of its (position, token) hashes. An
+    empty token stands beyond both ends, so a line also parts from one that just stops. The empty
+    beginning and ending, which all lines share, are left out.
     """
-    tokens, deleted, place, token = map(F.col, ("tokens", "deleted", "place", "token"))
-    last = F.coalesce(F.array_max(deleted), F.lit(-1))
-    stems = lines.repartition(*PLACE).withColumn("deleted", F.array().cast("array<int>"))
-    for depth in range(edits - 1):
-        end = F.when(F.size(deleted) == depth, F.size(tokens) - 1).otherwise(last)
-        grown = F.array_union(deleted, F.array_remove(F.array("next"), -1))
-        stems = stems.withColumn("next", F.explode(F.sequence(last, end)))
-        stems = stems.select(*PLACE, tokens, grown.alias("deleted"))
-
-    stem = Window.partitionBy(*PLACE, "deleted").orderBy(place)
-    so_far = stem.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    throughout = stem.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    unshifted, shifted = F.xxhash64(place, token), F.xxhash64(place - 1, token)
-    swapped = F.bit_xor(unshifted.bitwiseXOR(shifted)).over(so_far)
-    shortened = F.bit_xor(shifted).over(throughout).bitwiseXOR(swapped).bitwiseXOR(unshifted)
-    position = place + F.size(deleted)
-    whole = F.when(place == 0, F.col("whole"))
-    further = F.when((F.size(deleted) == edits - 1) & (position > last), F.col("shortened"))
-    both = F.stack(F.lit(2), whole, deleted, further, F.array_append(deleted, position))
-    return (
-        stems.select(*PLACE, deleted, F.posexplode(_less(tokens, deleted)).alias("place", "token"))
+    place, token, length = map(F.col, ("place", "token", "length"))
+    line = Window.partitionBy(PLACE).orderBy(place)
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    forward, backward = F.xxhash64(place, token), F.xxhash64(place - length - 2, token)
+    before = F.bit_xor(forward).over(so_far).bitwiseXOR(forward)
+    after = F.bit_xor(backward).over(throughout).bitwiseXOR(F.bit_xor(backward).over(so_far))
+    head, tail = F.when(place > 1, F.col("before")), F.when(place < length, F.col("after"))
+    both = F.stack(F.lit(2), F.lit(True), head, F.lit(False), tail).alias("is_head", "context")
+    padded = F.posexplode(F.concat(F.array(F.lit("")), "tokens", F.array(F.lit(""))))
+    contexts = (
+        lines.repartition(*PLACE)
+        .withColumn("length", F.size("tokens"))
+        .select(*PLACE, length, padded.alias("place", "token"))
         .withColumn("token", F.xxhash64(token))
-        .withColumns({"shortened": shortened, "whole": F.bit_xor(unshifted).over(throughout)})
-        .select(*PLACE, both.alias("variant", "deleted"))
-        .where(F.col("variant").isNotNull())
+        .withColumns({"before": before, "after": after})
+        .select(*PLACE, place, token, both)
+        .where(F.col("context").isNotNull())
+    )
+    return (
+        _sharing(contexts, "context", ["token"])
+        .groupBy(PLACE)
+        .agg(
+            F.collect_list(F.when(F.col("is_head"), place - 1)).alias("heads"),
+            F.collect_list(F.when(~F.col("is_head"), place - 1)).alias("tails"),
+        )
+    )
+
+
+def _variants(lines: DataFrame, forks: DataFrame, edits: int) -> DataFrame:
+    """The hashed ``variant`` for each useful choice of up to ``edits`` ``deleted`` positions.
+
+    Strip from two lines their common beginning, and then their common ending. What remains starts
+    with an edit at a head fork and stops with one at a tail fork, unless nothing remains of one
+    line; then the other deletes a run of tokens. Only edits in between can be anywhere.
+    """
+    deleted, hashes, chosen = map(F.col, ("deleted", "hashes", "chosen"))
+    length, nothing = F.size(hashes), F.array().cast("array<int>")
+    last = F.coalesce(F.array_max(deleted), F.lit(-1))
+    heads = F.array_append(F.coalesce("heads", nothing), 0)
+    run_end = F.when(F.size(deleted) == edits - 1, last + 1)
+    tails = F.array_union(F.coalesce("tails", nothing), F.array(length - 1, run_end))
+    between = [F.sequence(F.lit(0), length - 1)] * (edits - 2)
+
+    rows = lines.join(forks, PLACE, "left").withColumns(
+        {"hashes": F.transform("tokens", lambda token: F.xxhash64(token)), "deleted": nothing}
     )
+    for positions in [heads, *between, tails][:edits]:
+        grown = F.when(chosen < 0, deleted).otherwise(F.array_append(deleted, chosen))
+        rows = (
+            rows.withColumn("chosen", F.explode(F.array_append(positions, -1)))
+            .where((chosen < 0) | (chosen > last) & (chosen < length))
+            .withColumn("deleted", grown)
+        )
+    cuts = [F.lit(-1), *[F.coalesce(F.get(deleted, n), length) for n in range(edits)], length]
+    pieces = [F.slice(hashes, a + 2, F.greatest(b - a - 1, F.lit(0))) for a, b in pairwise(cuts)]
+    return rows.select(*PLACE, F.xxhash64(F.concat(*pieces)).alias("variant"), deleted)
 
 
 def _gaps(deleted: Column) -> Column:
@@ -178,7 +221,8 @@ def _near_repeats(lines: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     lines share a variant. Each line is then verified against its earliest partner.
     """
     tokens, deleted, first = F.col("tokens"), F.col("deleted"), F.col("first")
-    every = scratch.table(_variants(lines, edits))
+    forks = scratch.table(_forks(lines))
+    every = scratch.replace(forks, _variants(lines, forks, edits))
     keyed = (
         scratch.replace(every, _sharing(every, "variant"))
         .withColumn("substituted", F.explode(_subsets(_gaps(deleted))))
@@ -205,6 +249,19 @@ def _near_repeats(lines: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     )
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once it is stored, unless told otherwise."""
+    if spark.conf.get(CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(CLEANUP_SETTING)
+
+
 def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
     """For each document that has any, the ``line_nos``, from 0, of lines that repeat earlier ones.
 
@@ -212,21 +269,22 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     be a repeat. Blank lines repeat nothing.
     """
     docs = texts_of(docs).where(F.col("doc_id").isNotNull())
-    with Scratch() as scratch:
+    with _short_lived_shuffles(docs.sparkSession), Scratch() as scratch:
         occurrences = scratch.table(_occurrences(docs, bound))
         firsts = scratch.table(
             occurrences.groupBy(IDENTITY).agg(
                 F.min(F.struct(*PLACE, "segments")).alias("first"), F.count("*").alias("copies")
             )
         )
-        repeats = (
+        repeats = scratch.replace(
+            occurrences,
             occurrences.join(firsts.where(F.col("copies") > 1), IDENTITY)
             .where(F.struct(*PLACE) != F.struct("first.doc_id", "first.line_no"))
-            .select(PLACE)
+            .select(PLACE),
         )
         if bound.edits:
             keys = firsts.select("first.*").select(*PLACE, F.explode("segments").alias("segment"))
-            suspects = scratch.table(_by_document(_sharing(keys, "segment")))
+            suspects = scratch.replace(firsts, _by_document(_sharing(keys, "segment")))
             lines = scratch.table(_tokens_at(docs, suspects, bound))
             repeats = repeats.unionByName(_near_repeats(lines, bound.edits, scratch))
         return materialize(_by_document(repeats))

@@ -60,7 +60,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without the lines that repeat an earlier one, exactly or but for one word."""
+    """Each text without the lines that repeat an earlier one, but for at most two words."""
     docs = _documents(spark, folder).select("doc_id", "text", F.length("text").alias("before"))
     removed = F.zeroifnull(F.col("before") - F.length("text")).cast("long")
     return lines.drop_repeated_lines(docs).select("doc_id", "text", removed.alias("removed_chars"))
