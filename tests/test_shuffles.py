@@ -36,3 +36,39 @@ def passes(spark, medium, settings):
 
 def test_published_views_share_their_joins(passes):
     assert passes("publish_lasting_views") < 17
+
+
+def test_refreshing_offers_joins_the_old_lines_only_once(passes):
+    assert passes("offers_refresh") < 5
+
+
+@pytest.mark.parametrize("busy_rows", [0, 8])
+@pytest.mark.parametrize("name", ["groups_view", "visit_offers", "check_offers_by_quantity"])
+def test_who_counts_as_busy_changes_no_result(spark, awkward, monkeypatch, name, busy_rows):
+    monkeypatch.setattr(facts, "BUSY_ROWS", busy_rows)
+    assert assert_matches_definition(ready_made_jobs()[name](spark, awkward), awkward, name)
+
+
+def test_many_receipts_or_one_long_one_make_a_customer_busy(spark, monkeypatch):
+    monkeypatch.setattr(facts, "BUSY_ROWS", 4)
+    monkeypatch.setattr(facts, "LONG_RECEIPT_LINES", 3)
+    shop = Shop().sell(1, "2022-01-01", lines=3).sell(2, "2022-01-01", lines=5)
+    for day in range(1, 6):
+        shop.sell(3, f"2022-01-0{day}")
+    parts = shop.analytics(spark).customer_lines
+    assert [{row.customer_id for row in part.collect()} for part in parts] == [{1}, {2, 3}]
+
+
+def test_refreshed_offers_follow_changed_prices(spark, awkward, tmp_path):
+    data = Dataset.from_parquet(spark, awkward)
+    offers = StoredOffers(spark, str(tmp_path), CAMPAIGNS).seed(data)
+    at_cost = data.replace(
+        stores=data["stores"].withColumn("sku_retail_price", F.col("sku_purchase_price"))
+    )
+    nothing = Delivery("night", frame(spark, "card_transactions", []), frame(spark, "checks", []))
+    offers.refresh(at_cost, nothing, data.analysis_time)
+    assert not offers.read().where("outcome = 'withdrawn'").isEmpty()
+    assert_same_rows(
+        offers.table.read(),
+        Analytics(at_cost).all_offers(CAMPAIGNS).select(offers.table.schema.names),
+    )

@@ -12,7 +12,8 @@ from tillscope.operators import cross_sell, customers, facts, groups, offers, re
 from tillscope.operators.cross_sell import GroupLimits
 from tillscope.operators.offers import CheckCampaign, VisitCampaign
 from tillscope.operators.rewards import RewardLimits
-from tillscope.plans.lineage import materialize
+from tillscope.plans.lineage import COMPACT, materialize
+from tillscope.plans.split import Split
 from tillscope.sources.dataset import Dataset
 
 VIEWS = ("sales_lines", "purchase_history", "periods_view", "customers_view", "groups_view")
@@ -50,10 +51,11 @@ class Analytics:
         Offers and segments need no cost or revenue; ``money=False`` leaves those sums out.
         """
         if self._stored_purchases is None:
-            purchases = self.purchases if money else self.purchases.drop(*facts.MONEY_SUMS)
-            return Analytics(self.data, materialize(purchases)).stored(money, pairs)
+            purchases = facts.in_storage_order(self.customer_purchases)
+            kept = purchases if money else purchases.drop(*facts.MONEY_SUMS)
+            return Analytics(self.data, materialize(kept, COMPACT)).stored(money, pairs)
         if pairs and self._stored_pairs is None:
-            return Analytics(self.data, self.purchases, materialize(self.pairs))
+            return Analytics(self.data, self.purchases, materialize(self.pairs, COMPACT))
         return self
 
     @cached_property
@@ -66,6 +68,11 @@ class Analytics:
         """One row per receipt line, weighted by the sales lines that it gives."""
         return facts.merged_lines(self._whole_tables)
 
+    @cached_property
+    def customer_lines(self) -> Split:
+        """The same lines gathered by customer, for results that take several steps per customer."""
+        return facts.customer_lines(self._whole_tables)
+
     @cached_property
     def _period_lines(self) -> DataFrame:
         """The lines for a query about a period, whose receipts may be few enough to broadcast."""
@@ -82,6 +89,13 @@ class Analytics:
             return facts.purchases(self.lines)
         return self._stored_purchases
 
+    @cached_property
+    def customer_purchases(self) -> Split:
+        """The same purchases gathered by customer."""
+        if self._stored_purchases is None:
+            return self.customer_lines.each(facts.purchases)
+        return facts.by_customer(self._stored_purchases)
+
     @cached_property
     def sales(self) -> DataFrame:
         """The cheapest frame at hand that has each receipt's columns and a line count."""
@@ -92,9 +106,9 @@ class Analytics:
         """The statistics of each customer and product group."""
         if self._stored_pairs is not None:
             return self._stored_pairs
-        has_money = set(facts.MONEY_SUMS) <= set(self.purchases.columns)
+        has_money = set(facts.MONEY_SUMS) <= set(self.customer_purchases.ordinary.columns)
         sums = groups.money_sums(self.as_of) if has_money else {}
-        return groups.pair_statistics(self.purchases, **sums)
+        return groups.pair_statistics(self.customer_purchases, **sums)
 
     @cached_property
     def pair_totals(self) -> DataFrame:
@@ -266,7 +280,10 @@ class Analytics:
 
     def all_offers(self, campaigns: offers.Campaigns) -> DataFrame:
         """The offers of all three kinds as one list, from a single pass over the receipt lines."""
-        shared = self._for_offers.stored(pairs=True)
+        shared = self._for_offers
+        if self._stored_pairs is None:
+            scored = materialize(groups.scored_pairs(shared.pairs, self.as_of), COMPACT)
+            shared = Analytics(self.data, shared.purchases, scored)
         return offers.all_offers(
             shared.check_offers(*astuple(campaigns.check)),
             shared.visit_offers(*astuple(campaigns.visit)),

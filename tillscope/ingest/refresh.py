@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 from tillscope.analytics import Analytics
 from tillscope.functions.times import Moment, at, to_datetime
 from tillscope.ingest import changes
-from tillscope.model import AMOUNT_SUM, CHECKS, PRODUCT_SUM, RECEIPTS, TIME
+from tillscope.model import (
+    AMOUNT,
+    AMOUNT_SUM,
+    ANALYSIS_DATE,
+    CHECKS,
+    PRODUCT_SUM,
+    RECEIPTS,
+    TABLES,
+    TIME,
+)
 from tillscope.operators import customers, facts, offers
+from tillscope.plans.joins import screen
 from tillscope.plans.lineage import materialize
-from tillscope.plans.together import for_each
+from tillscope.plans.together import for_each, union_all
 from tillscope.sources.dataset import Dataset
 from tillscope.sources.stored import INITIAL, StoredTable
 
@@ -31,6 +41,11 @@ SEGMENTS_SCHEMA = """
     customer_inactive_period double, customer_churn_rate double, customer_churn_segment string,
     customer_segment int, customer_primary_store bigint, previous_segment int
 """
+PURCHASES_SCHEMA = f"""
+    customer_id bigint, transaction_id bigint, transaction_datetime {TIME}, group_id bigint,
+    transaction_summ {AMOUNT}, line_count bigint, best_margin_rate double, least_discount double,
+    discounted_lines bigint, regular_lines bigint
+"""
 OFFER_KEY = ["offer_type", "customer_id", "subject", "offer_discount_depth"]
 OFFERS_SCHEMA = """
     offer_type string, customer_id bigint, subject string, offer_discount_depth int, target double
@@ -64,6 +79,20 @@ class Delivery:
             checks=data[CHECKS.name].unionByName(self.lines),
         )
 
+    def touched_in(self, data: Dataset) -> Dataset:
+        """Like ``added_to``, but with only the receipts that the delivery adds or adds lines to."""
+        key = "transaction_id"
+        touched = self.receipts.select(key).union(self.lines.select(key).distinct())
+
+        def affected(rows: DataFrame) -> DataFrame:
+            suspects, _ = screen(rows, touched, key)
+            return suspects.join(touched, key, "left_semi")
+
+        names = [RECEIPTS.name, CHECKS.name]
+        sales = self.added_to(data.replace(**{name: affected(data[name]) for name in names}))
+        stored = for_each(touched.sparkSession, lambda name: materialize(sales[name]), names)
+        return data.replace(**dict(zip(names, stored)))
+
 
 def history_of(data: Dataset) -> DataFrame:
     """The purchase history of a dataset."""
@@ -152,19 +181,37 @@ class StoredOffers:
     """The current offers of all three kinds, stored in ``folder``.
 
     Churn moves with the analysis time for every customer, with or without new purchases, so each
-    refresh makes all offers anew and stores them in place of the earlier ones.
+    refresh makes all offers anew and stores them in place of the earlier ones. The purchases that
+    they are made from are stored too, and only those of the receipts that a delivery touches are
+    computed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, campaigns: offers.Campaigns):
         self.campaigns = campaigns
         self.table = StoredTable(spark, f"{folder}/offers", OFFERS_SCHEMA)
+        self.purchases = StoredTable(
+            spark, f"{folder}/offer_purchases", PURCHASES_SCHEMA, ["transaction_id"], bulky=True
+        )
+        self.sources = StoredTable(spark, f"{folder}/offer_sources", "digest string")
 
     def seed(self, data: Dataset) -> "StoredOffers":
+        if not self.table.has(INITIAL):
+            self.purchases.replace(INITIAL, _all_purchases(data))
         return self._store(INITIAL, data)
 
     def refresh(self, data: Dataset, delivery: Delivery, as_of: Moment) -> "StoredOffers":
-        """Take in a delivery and move the analysis time. ``data`` is the tables before it."""
-        return self._store(delivery.name, delivery.added_to(data).dated(as_of))
+        """Take in a delivery and move the analysis time. ``data`` is the tables before it.
+
+        If those have changed otherwise since the last refresh, say by new prices, all purchases
+        are computed again.
+        """
+        enlarged = delivery.added_to(data)
+        if not self.purchases.has(delivery.name):
+            if self._made_from(data):
+                self.purchases.add(delivery.name, _all_purchases(delivery.touched_in(data)))
+            else:
+                self.purchases.replace(delivery.name, _all_purchases(enlarged))
+        return self._store(delivery.name, enlarged.dated(as_of))
 
     def read(self) -> DataFrame:
         """Every offer before or after the latest refresh: ``new``, ``kept`` or ``withdrawn``."""
@@ -183,12 +230,35 @@ class StoredOffers:
             )
         )
 
+    def _made_from(self, data: Dataset) -> bool:
+        in_step = self.sources.batch_names()[-1:] == self.purchases.batch_names()[-1:]
+        return in_step and self.sources.read().head() == _sales_digest(data).head()
+
     def _store(self, name: str, data: Dataset) -> "StoredOffers":
         if not self.table.has(name):
-            self.table.replace(name, Analytics(data).all_offers(self.campaigns))
+            self.sources.replace(name, _sales_digest(data))
+            chain = Analytics(data, self.purchases.read())
+            self.table.replace(name, chain.all_offers(self.campaigns))
         return self
 
 
+def _sales_digest(data: Dataset) -> DataFrame:
+    """One value that is equal for tables with the same rows, whatever the analysis time."""
+    hashes = union_all(
+        data[name].select(
+            F.xxhash64(F.lit(name), *table.columns, *map(F.isnull, table.columns)).alias("hash")
+        )
+        for name, table in TABLES.items()
+        if table != ANALYSIS_DATE
+    )
+    return hashes.agg(F.sum(F.col("hash").cast("decimal(20,0)")).cast("string").alias("digest"))
+
+
+def _all_purchases(data: Dataset) -> DataFrame:
+    lines = facts.customer_lines(data, need_analysis_time=False)
+    return facts.in_storage_order(lines.each(facts.purchases))
+
+
 def _all_lines(data: Dataset) -> DataFrame:
     """Totals are kept even while there is no analysis time, as a refresh brings one."""
     return facts.merged_lines(data, need_analysis_time=False)

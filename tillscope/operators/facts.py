@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillscope.functions.exact import amount_ratio, minus_cost
 from tillscope.functions.times import at, whole_days_between
 from tillscope.model import AMOUNT_SUM
+from tillscope.plans.joins import splittable
+from tillscope.plans.split import Split
 from tillscope.sources.dataset import Dataset
 
 LISTING = ["transaction_store_id", "sku_id"]
@@ -20,6 +22,13 @@ PAIR = ["customer_id", "group_id"]
 PURCHASE = ["customer_id", "transaction_id", "transaction_datetime", "group_id"]
 MONEY_SUMS = ["group_cost", "group_summ", "group_summ_paid"]
 
+# A customer with more rows than this is not gathered in one task.
+BUSY_ROWS = 10_000
+# Towards that limit a receipt counts as one row, unless it has more lines than this.
+LONG_RECEIPT_LINES = 1_000
+# A store's price list is cut into this many pages, so that a lookup searches only one.
+PRICE_LIST_PAGES = 64
+
 SALES_LINE_COLUMNS = [
     "customer_id",
     "transaction_id",
@@ -44,15 +53,56 @@ def customer_receipts(data: Dataset) -> DataFrame:
     return data["card_transactions"].join(data["cards"], "customer_card_id")
 
 
-def _linked_lines(data: Dataset, listings: DataFrame) -> DataFrame:
-    """Receipt lines with all columns of their receipt, card and listing.
+def _receipt_lines(data: Dataset) -> DataFrame:
+    """Receipt lines with all columns of their receipt and card, ready to meet the listings.
 
     Cards are resolved per receipt and products per listing, so the lines, by far the largest
     table, take part in only two joins. Spark picks broadcasts by size and splits hot keys.
     """
     members = data["cards"].join(data["personal_data"], "customer_id", "left_semi")
     receipts = data["card_transactions"].join(members, "customer_card_id")
-    return data["checks"].join(receipts, "transaction_id").join(listings, LISTING)
+    return data["checks"].join(receipts, "transaction_id")
+
+
+def _join_price_lists(lines: DataFrame, listings: DataFrame) -> DataFrame:
+    """``lines.join(listings, LISTING)``, with the lines shuffled by their store alone.
+
+    The lines of a receipt then stay side by side, where all that they share compresses away, and
+    they are not sorted. A store's listings travel as one row, which the catalogue bounds. Each
+    column has a map of its own, so Spark drops those that a query does not use.
+    """
+    store, page = "transaction_store_id", F.pmod(F.hash("sku_id"), F.lit(PRICE_LIST_PAGES))
+    values = [name for name in listings.columns if name not in LISTING]
+    price_lists = (
+        listings.repartition(store)
+        .groupBy(LISTING)
+        .agg(
+            F.count("*").cast("int").alias("entries"),
+            *[F.collect_list(F.struct(name))[name].alias(name) for name in values],
+        )
+        .groupBy(store, page.alias("page"))
+        .agg(
+            F.collect_list("sku_id").alias("listed"),
+            *[F.collect_list(name).alias(name) for name in ("entries", *values)],
+        )
+        .groupBy(store)
+        .agg(
+            *[
+                F.map_from_entries(F.collect_list(F.struct("page", name))).alias(name)
+                for name in ("listed", "entries", *values)
+            ]
+        )
+    )
+    place = F.array_position(F.col("listed")[page], F.col("sku_id")).cast("int") - 1
+    matches = F.posexplode(F.array_repeat(place, F.get(F.col("entries")[page], place)))
+    return (
+        lines.join(splittable(price_lists).hint("shuffle_hash"), store)
+        .select("*", matches.alias("entry", "place"))
+        .select(
+            *lines.columns,
+            *[F.col(name)[page][F.col("place")][F.col("entry")].alias(name) for name in values],
+        )
+    )
 
 
 def _with_groups(listings: DataFrame, data: Dataset) -> DataFrame:
@@ -67,20 +117,16 @@ def sales_lines(data: Dataset) -> DataFrame:
     Returns and purchases after the analysis time stay.
     """
     return (
-        _linked_lines(data, _with_groups(data["stores"], data))
+        _receipt_lines(data)
+        .join(_with_groups(data["stores"], data), LISTING)
         .withColumn("analysis_formation", at(data.analysis_time))
         .where(F.col("analysis_formation").isNotNull())
         .select(SALES_LINE_COLUMNS)
     )
 
 
-def merged_lines(data: Dataset, need_analysis_time: bool = True) -> DataFrame:
-    """The sales lines in the form that all scores read: one row per receipt line.
-
-    Repeated listings are summed before the join instead of multiplying rows. ``line_count`` is
-    the number of sales lines that a row stands for, and the other ``line_`` columns their sums.
-    """
-    listings = (
+def _merged_listings(data: Dataset) -> DataFrame:
+    return (
         _with_groups(data["stores"], data)
         .groupBy(*LISTING, "group_id")
         .agg(
@@ -90,12 +136,15 @@ def merged_lines(data: Dataset, need_analysis_time: bool = True) -> DataFrame:
             F.max(margin_rate()).alias("best_margin_rate"),
         )
     )
+
+
+def _with_line_sums(lines: DataFrame) -> DataFrame:
     copies = F.col("line_count")
 
     def summed(name: str) -> Column:
         return F.when(copies == 1, F.col(name)).otherwise((F.col(name) * copies).cast(AMOUNT_SUM))
 
-    lines = _linked_lines(data, listings).withColumns(
+    return lines.withColumns(
         {
             "line_value": summed("sku_summ"),
             "line_paid": summed("sku_summ_paid"),
@@ -103,9 +152,45 @@ def merged_lines(data: Dataset, need_analysis_time: bool = True) -> DataFrame:
             "line_cost": F.col("sku_amount") * F.col("unit_costs"),
         }
     )
+
+
+def merged_lines(data: Dataset, need_analysis_time: bool = True) -> DataFrame:
+    """The sales lines in the form that all scores read: one row per receipt line.
+
+    Repeated listings are summed before the join instead of multiplying rows. ``line_count`` is
+    the number of sales lines that a row stands for, and the other ``line_`` columns their sums.
+    """
+    lines = _with_line_sums(_receipt_lines(data).join(_merged_listings(data), LISTING))
     return lines.limit(0) if need_analysis_time and data.analysis_time is None else lines
 
 
+def _busy_customers(weighted: DataFrame) -> DataFrame:
+    totals = weighted.groupBy("customer_id").agg(F.sum("weight").alias("weight"))
+    return totals.where(F.col("weight") > BUSY_ROWS)
+
+
+def customer_lines(data: Dataset, need_analysis_time: bool = True) -> Split:
+    """The merged lines, gathered by customer except for the busiest customers."""
+    weight = F.col("weight")
+    lengths = data["checks"].groupBy("transaction_id").agg(F.count("*").alias("weight"))
+    cards = (
+        data["card_transactions"]
+        .join(F.broadcast(lengths.where(weight > LONG_RECEIPT_LINES)), "transaction_id", "left")
+        .groupBy("customer_card_id")
+        .agg(F.sum(F.coalesce(weight, F.lit(1))).alias("weight"))
+        .join(data["cards"], "customer_card_id")
+    )
+    lines = _join_price_lists(_receipt_lines(data), _merged_listings(data))
+    if need_analysis_time and data.analysis_time is None:
+        lines = lines.limit(0)
+    return Split.of(lines, "customer_id", _busy_customers(cards)).each(_with_line_sums)
+
+
+def by_customer(rows: DataFrame) -> Split:
+    """Stored rows, gathered by customer except for the busiest customers."""
+    return Split.of(rows, "customer_id", _busy_customers(rows.withColumn("weight", F.lit(1))))
+
+
 def purchase_margin() -> Column:
     """What a purchase earned the chain."""
     return minus_cost(F.col("group_summ_paid"), F.col("group_cost"))
@@ -157,6 +242,11 @@ def purchases(lines: DataFrame) -> DataFrame:
     )
 
 
+def in_storage_order(purchases: Split) -> DataFrame:
+    """All purchases, those of a customer and of a receipt side by side, which compresses well."""
+    return purchases.union().sortWithinPartitions("customer_id", "transaction_id")
+
+
 def purchase_history(purchases: DataFrame) -> DataFrame:
     """Cost, list value and amount paid per receipt and product group."""
     return purchases.select(*PURCHASE, *MONEY_SUMS)

@@ -1,10 +1,11 @@
 """Scores for each customer and product group: affinity, churn, stability, margin, discounts.
 
-Affinity and stability depend on the order of a customer's purchases. Sorting a customer's whole
-history in one task would not survive a card with a third of all sales. So purchases are first
-summed per instant, which collapses copies of a receipt, and then ordered on two levels: inside
-each customer's quarter hour, a *slice*, and over one summary row per slice and group. The clock,
-the calendar and the list of groups bound these levels, however much is sold.
+Affinity and stability depend on the order of a customer's purchases. An ordinary customer's are
+sorted in one task. That would not survive a card with a third of all sales. So a busy customer's
+purchases are first summed per instant, which collapses copies of a receipt, and then ordered in
+*slices* of time: instants inside a quarter hour, quarter hours inside a day, and lastly one summary
+row per day and group. The clock, the calendar and the list of groups bound these levels, however
+much is sold.
 """
 
 from dataclasses import dataclass
@@ -14,82 +15,85 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.exact import Number, exact, ratio
-from tillscope.functions.times import at, quarter_hour, whole_days_between
-from tillscope.operators import facts
+from tillscope.functions.times import at, day_number, quarter_hour, whole_days_between
+from tillscope.operators import facts, targets
 from tillscope.operators.facts import PAIR
 from tillscope.plans.ranking import with_positions
+from tillscope.plans.split import Split
 
 # Up to this many newest purchases are merged in one task; more are numbered in parallel.
 TOP_ROWS_LIMIT = 10_000
 
 
+def _single_cells(purchases: DataFrame) -> DataFrame:
+    """Each purchase as a cell of its own, with the columns of ``_sliced_cells``."""
+    time = F.col("transaction_datetime")
+    by_time = Window.partitionBy("customer_id").orderBy(time)
+    return facts.partial_pair_totals(purchases).withColumns(
+        {
+            "instants": F.lit(1),
+            "opens_at": F.rank().over(by_time),
+            "closes_at": F.count("*").over(by_time),
+        }
+    )
+
+
+def _after_earlier(cells: DataFrame, unit: str, *within: str) -> DataFrame:
+    """Move the cells' places on by the customer's purchases in earlier slices of a ``unit``."""
+    slices = Window.partitionBy("customer_id", *within).orderBy(unit)
+    earlier = F.sum("purchases").over(slices.rangeBetween(Window.unboundedPreceding, -1))
+    return cells.withColumn("offset", F.zeroifnull(earlier)).withColumns(
+        {name: F.col(name) + F.col("offset") for name in ("opens_at", "closes_at")}
+    )
+
+
 def _sliced_cells(purchases: DataFrame, measures: list[Column]) -> DataFrame:
-    """One row per customer, slice and group, with its place among the customer's purchases.
+    """One row per customer, day and group, with its place among the customer's purchases.
 
     ``opens_at`` and ``closes_at`` number the customer's purchases in any group: the first one
     at the cell's earliest instant, and the last one at its latest.
     """
     time, count = F.col("transaction_datetime"), F.col("purchases")
-    by_time = Window.partitionBy("customer_id", "slice").orderBy(time)
+    by_time = Window.partitionBy("customer_id", "quarter").orderBy(time)
     through_instant = F.sum(count).over(by_time)
     at_instant = F.sum(count).over(by_time.rangeBetween(Window.currentRow, Window.currentRow))
-    cells = (
+    summary = [
+        *[F.sum(name).alias(name) for name in ("purchases", "instants")],
+        *[F.min(name).alias(name) for name in ("first_purchase", "opens_at")],
+        *[F.max(name).alias(name) for name in ("last_purchase", "closes_at")],
+        *measures,
+    ]
+    quarters = (
         purchases.groupBy(*PAIR, time)
         .agg(F.count("*").alias("purchases"), *measures)
-        .withColumn("slice", quarter_hour(time))
+        .withColumn("quarter", quarter_hour(time))
         .withColumns({"opens_at": through_instant - at_instant + 1, "closes_at": through_instant})
-        .groupBy("customer_id", "slice", "group_id")
-        .agg(
-            F.sum(count).alias("purchases"),
-            F.count("*").alias("instants"),
-            F.min(time).alias("first_purchase"),
-            F.max(time).alias("last_purchase"),
-            F.min("opens_at").alias("opens_at"),
-            F.max("closes_at").alias("closes_at"),
-            *measures,
-        )
-    )
-    earlier_slices = (
-        Window.partitionBy("customer_id").orderBy("slice").rangeBetween(
-            Window.unboundedPreceding, -1
-        )
+        .withColumns({"first_purchase": time, "last_purchase": time, "instants": F.lit(1)})
+        .groupBy(*PAIR, "quarter")
+        .agg(*summary)
+        .withColumn("day", day_number(F.col("first_purchase")))
     )
-    return cells.withColumn(
-        "offset", F.zeroifnull(F.sum("purchases").over(earlier_slices))
-    ).withColumns({name: F.col(name) + F.col("offset") for name in ("opens_at", "closes_at")})
+    days = _after_earlier(quarters, "quarter", "day").groupBy(*PAIR, "day").agg(*summary)
+    return _after_earlier(days, "day")
 
 
-def pair_statistics(purchases: DataFrame, **sums: Column) -> DataFrame:
-    """The integers behind every score, one row per pair, partitioned by customer.
-
-    Besides the columns of ``facts.pair_totals`` and a total for each of ``sums``:
-
-    - ``window_rows``: the customer's purchases in any group during the pair's span.
-    - ``gaps``: the number of steps between the pair's distinct purchase times.
-    - ``deviation``: the sum of ``|gap days * purchases - active days|`` over those steps.
-    """
-    measures = [
-        F.min("least_discount").alias("least_discount"),
-        F.max("best_margin_rate").alias("best_margin_rate"),
-        *[
-            F.sum(name).alias(name)
-            for name in ("line_count", "discounted_lines", "regular_lines", *sums)
-        ],
-    ]
-    by_slice = Window.partitionBy(PAIR).orderBy("slice")
-    whole_pair = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = _sliced_cells(purchases.withColumns(sums), measures).withColumns(
+def _pairs_of(cells: DataFrame, measures: list[Column]) -> DataFrame:
+    in_order = Window.partitionBy(PAIR).orderBy("first_purchase")
+    whole_pair = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cells = cells.withColumns(
         {
             "pair_purchases": F.sum("purchases").over(whole_pair),
             "pair_first": F.min("first_purchase").over(whole_pair),
             "pair_last": F.max("last_purchase").over(whole_pair),
-            "next_purchase": F.lead("first_purchase").over(by_slice),
+            "next_purchase": F.lead("first_purchase").over(in_order),
         }
     )
 
-    # Every step inside a slice is shorter than 24 hours and so counts as zero days.
+    # Every step inside a cell is shorter than 24 hours and so counts as zero days. An instant
+    # that goes on in the next cell is counted there.
     active_days = whole_days_between(F.col("pair_first"), F.col("pair_last")) + 1
-    inner_gaps = F.col("instants") - 1
+    goes_on = F.col("last_purchase") == F.col("next_purchase")
+    instants = F.col("instants") - F.when(goes_on, 1).otherwise(0)
     next_gap = whole_days_between(F.col("last_purchase"), F.col("next_purchase"))
     next_deviation = F.abs(next_gap * F.col("pair_purchases") - active_days)
     return cells.groupBy(PAIR).agg(
@@ -97,12 +101,37 @@ def pair_statistics(purchases: DataFrame, **sums: Column) -> DataFrame:
         F.max("last_purchase").alias("last_purchase"),
         F.sum("purchases").alias("purchases"),
         (F.max("closes_at") - F.min("opens_at") + 1).alias("window_rows"),
-        (F.sum("instants") - 1).alias("gaps"),
-        F.sum(inner_gaps * active_days + F.zeroifnull(next_deviation)).alias("deviation"),
+        (F.sum(instants) - 1).alias("gaps"),
+        F.sum((instants - 1) * active_days + F.zeroifnull(next_deviation)).alias("deviation"),
         *measures,
     )
 
 
+def pair_statistics(purchases: DataFrame | Split, **sums: Column) -> DataFrame:
+    """The integers behind every score, one row per pair.
+
+    The purchases are split by customer, unless they come that way. Besides the columns of
+    ``facts.pair_totals`` and a total for each of ``sums``, the result has:
+
+    - ``window_rows``: the customer's purchases in any group during the pair's span.
+    - ``gaps``: the number of steps between the pair's distinct purchase times.
+    - ``deviation``: the sum of ``|gap days * purchases - active days|`` over those steps.
+    - The columns of ``targets.with_customer_pace``, which cost no shuffle here.
+    """
+    measures = [
+        F.min("least_discount").alias("least_discount"),
+        F.max("best_margin_rate").alias("best_margin_rate"),
+        *[
+            F.sum(name).alias(name)
+            for name in ("line_count", "discounted_lines", "regular_lines", *sums)
+        ],
+    ]
+    split = purchases if isinstance(purchases, Split) else facts.by_customer(purchases)
+    ordinary, busy = split.each(lambda rows: rows.withColumns(sums))
+    cells = Split(_single_cells(ordinary), _sliced_cells(busy, measures))
+    return cells.each(lambda rows: _pairs_of(rows, measures)).each(targets.with_customer_pace).union()
+
+
 def money_sums(as_of: datetime | None) -> dict[str, Column]:
     """The sums that ``groups_view`` needs ``pair_statistics`` to carry."""
     return {

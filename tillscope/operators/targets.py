@@ -120,10 +120,9 @@ def check_totals_by_quantity(sales: DataFrame, count: int) -> DataFrame:
 
 
 def with_customer_pace(pairs: DataFrame) -> DataFrame:
-    """Add the customer's line count and active seconds to each of their pairs.
-
-    The pairs are partitioned by customer already, so this costs no shuffle and no second scan.
-    """
+    """Add the customer's line count and active seconds to their pairs, unless they have them."""
+    if "customer_seconds" in pairs.columns:
+        return pairs
     customer = Window.partitionBy("customer_id")
     first, last = F.min("first_purchase").over(customer), F.max("last_purchase").over(customer)
     return pairs.withColumns(

@@ -28,6 +28,22 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def screen(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose ``key`` may occur in ``others``, and all the rest.
+
+    The keys of ``others`` are hashed into a bitmap of bounded size, which is broadcast. The more
+    keys there are, the more rows are suspected in vain, so an exact join must follow.
+    """
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BROADCAST_VALUES))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    suspected = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    suspects, rest = (marked.where(test).select(rows.columns) for test in (suspected, ~suspected))
+    return suspects, rest
+
+
 def join_best_within(
     rows: DataFrame,
     options: DataFrame,

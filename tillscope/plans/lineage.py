@@ -11,6 +11,9 @@ from tillscope.sources.files import TransientFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
+# The Parquet codec for tables about as long as the sales, where size counts more than speed.
+COMPACT = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: that for checkpoints, or else the warehouse."""
@@ -26,19 +29,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return TransientFolder(spark, shared_folder(spark)).path
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     Unlike a cache, the table holds no executor memory and cuts the lineage. Readers prune its
     columns, and Spark knows its true size when it decides whether to broadcast it.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession), compression)
 
 
 class Scratch:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillscope.plans.lineage import staged
+from tillscope.plans.joins import screen
+from tillscope.plans.lineage import COMPACT, staged
 from tillscope.sources.batches import BATCH_COLUMN, Batch, complete_batches, write_batch
 from tillscope.sources.dataset import empty_frame
 
@@ -49,6 +50,9 @@ class StoredTable:
 
     ``shelved_by`` names an id that grows with time. Batches are then partitioned by its ranges,
     so looking up the ids of one delivery reads little of a long history.
+
+    ``bulky`` is for a table whose first batch dwarfs all later ones. It is compressed harder, and
+    of that batch readers shuffle only the rows that a later one may have replaced.
     """
 
     def __init__(
@@ -58,12 +62,14 @@ class StoredTable:
         schema: str,
         key: Sequence[str] = (),
         shelved_by: str | None = None,
+        bulky: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.shelved_by = shelved_by
+        self.bulky = bulky
 
     def batch_names(self) -> list[str]:
         """Names of the batches that jobs have finished, oldest first."""
@@ -111,7 +117,7 @@ class StoredTable:
         if not self.key or len(live) < 2:
             return self._scan(live, reach).drop(BATCH_COLUMN)
         changes = self._scan(live[1:], reach)
-        kept = self._scan(live[:1], reach).drop(BATCH_COLUMN).join(changes, self.key, "left_anti")
+        _, kept = self._replaced_and_kept(self._scan(live[:1], reach).drop(BATCH_COLUMN), changes)
         return self._newest(changes).unionByName(kept)
 
     def read_batch(self, name: str) -> DataFrame:
@@ -135,13 +141,13 @@ class StoredTable:
         changes = self._scan([batch for batch in self._live() if batch not in first])
         skipped = {*self.key, *ignore}
         values = F.struct(*[name for name in self.schema.names if name not in skipped])
-        before = base.join(changes, self.key, "left_semi").select(*self.key, values.alias("was"))
+        replaced, kept = self._replaced_and_kept(base, changes)
+        before = replaced.select(*self.key, values.alias("was"))
         outcome = (
             F.when(F.col("was").isNull(), "inserted")
             .when(F.col("was") == values, "unchanged")
             .otherwise("updated")
         )
-        kept = base.join(changes, self.key, "left_anti")
         return (
             self._newest(changes)
             .join(before, self.key, "left")
@@ -162,6 +168,13 @@ class StoredTable:
         self._write(_SNAPSHOT, self.read())
         return [batch.path for batch in superseded if batch.number > 1]
 
+    def _replaced_and_kept(
+        self, base: DataFrame, changes: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        suspects, rest = screen(base, changes, self.key[0]) if self.bulky else (base, None)
+        replaced, kept = (suspects.join(changes, self.key, how) for how in ("semi", "anti"))
+        return replaced, kept if rest is None else kept.unionByName(rest)
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
@@ -173,6 +186,8 @@ class StoredTable:
             together = shelved.hint("rebalance", SHELF_COLUMN)
             writer = together.sortWithinPartitions(SHELF_COLUMN, self.shelved_by).write
             writer = writer.partitionBy(SHELF_COLUMN)
+        if self.bulky:
+            writer = writer.option("compression", COMPACT)
         write_batch(self.spark, self.folder, name, writer.parquet)
 
     def _live(self) -> list[Batch]:
