@@ -72,3 +72,11 @@ def test_refreshed_offers_follow_changed_prices(spark, awkward, tmp_path):
         offers.table.read(),
         Analytics(at_cost).all_offers(CAMPAIGNS).select(offers.table.schema.names),
     )
+
+
+def test_the_application_orders_stored_purchases_in_one_shuffle(passes, tmp_path):
+    def from_text(spark, folder):
+        export_dataset(spark, Dataset.from_parquet(spark, folder), f"{tmp_path}/in")
+        return application.run(spark, f"{tmp_path}/in", f"{tmp_path}/out", CAMPAIGNS).all_offers()
+
+    assert passes(from_text) < 4
