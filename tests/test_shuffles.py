@@ -80,3 +80,17 @@ def test_the_application_orders_stored_purchases_in_one_shuffle(passes, tmp_path
         return application.run(spark, f"{tmp_path}/in", f"{tmp_path}/out", CAMPAIGNS).all_offers()
 
     assert passes(from_text) < 4
+
+
+def test_refreshing_the_history_leaves_untouched_rows_in_place(passes):
+    assert passes("purchase_history_refresh") < 3.5
+
+
+@pytest.mark.parametrize("words", [1, 1_000_000])
+def test_screening_loses_no_row_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", words)
+    rows = spark.createDataFrame([(key,) for key in [None, 7, *range(-200, 200)]], "key long")
+    others = rows.where("key % 7 = 0").select(F.col("key").cast("int"))
+    suspects, rest = joins.screen(rows, others, "key")
+    assert_same_rows(suspects.union(rest), rows)
+    assert not rest.isEmpty() and rest.join(others, "key").isEmpty()

@@ -96,14 +96,15 @@ class Delivery:
 
 def history_of(data: Dataset) -> DataFrame:
     """The purchase history of a dataset."""
-    return facts.purchase_history(facts.purchases(facts.merged_lines(data)))
+    return facts.purchase_history(facts.customer_lines(data).each(facts.purchases).union())
 
 
 class StoredHistory:
     """The purchase history, stored in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/purchase_history", HISTORY_SCHEMA, HISTORY_KEY)
+        path = f"{folder}/purchase_history"
+        self.table = StoredTable(spark, path, HISTORY_SCHEMA, HISTORY_KEY, bulky=True)
 
     def seed(self, data: Dataset) -> "StoredHistory":
         self.table.add(INITIAL, history_of(data))
@@ -114,16 +115,8 @@ class StoredHistory:
 
         A late receipt picks up the lines that waited for it, and a late line its old receipt.
         """
-        touched = delivery.receipts.select("transaction_id").union(
-            delivery.lines.select("transaction_id").distinct()
-        )
-        affected = data.replace(
-            **{
-                name: data[name].join(touched, "transaction_id", "left_semi")
-                for name in (RECEIPTS.name, CHECKS.name)
-            }
-        )
-        self.table.add(delivery.name, history_of(delivery.added_to(affected)))
+        if not self.table.has(delivery.name):
+            self.table.add(delivery.name, history_of(delivery.touched_in(data)))
         return self
 
     def read(self) -> DataFrame:
