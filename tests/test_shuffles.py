@@ -94,3 +94,7 @@ def test_screening_loses_no_row_however_full_the_bitmap(spark, monkeypatch, word
     suspects, rest = joins.screen(rows, others, "key")
     assert_same_rows(suspects.union(rest), rows)
     assert not rest.isEmpty() and rest.join(others, "key").isEmpty()
+
+
+def test_the_offer_report_orders_stored_purchases_in_one_shuffle(passes):
+    assert passes("sql_offer_report") < 5.5
