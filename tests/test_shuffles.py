@@ -98,3 +98,12 @@ def test_screening_loses_no_row_however_full_the_bitmap(spark, monkeypatch, word
 
 def test_the_offer_report_orders_stored_purchases_in_one_shuffle(passes):
     assert passes("sql_offer_report") < 5.5
+
+
+def test_a_retry_does_not_gather_the_lines_of_a_file(spark, settings, tmp_path):
+    files = [("groups_sku", ["1;Tea"]), ("checks", [f"{n};10;1;5;5;0" for n in range(500)])]
+    lines, warehouse = split_inbox(inbox(spark, *files)), Warehouse(spark, str(tmp_path))
+    warehouse.import_files(lines)
+    settings(NO_AUTOMATIC_BROADCASTS)
+    waiting = warehouse._not_yet_loaded(lines)
+    assert sum(shuffle_sizes(lambda: waiting)) < 10 and waiting.count() == 500

@@ -21,6 +21,9 @@ REPORT_SCHEMA = f"{_FILE_SCHEMA}, line_count bigint, status string, digest strin
 QUARANTINE_SCHEMA = f"{_FILE_SCHEMA}, line_id bigint, raw_line string, status string"
 JOURNAL_SCHEMA = f"{QUARANTINE_SCHEMA}, fields array<string>"
 
+# The names of up to this many loaded files are sent to every task.
+BROADCAST_FILES = 100_000
+
 
 class Warehouse:
     """A folder with the eight tables and the record of their imports.
@@ -120,13 +123,19 @@ class Warehouse:
         loaded = self.report.read().where(_is_loaded()).withColumnRenamed("file_id", "file_name")
         file = ["table_name", "file_name"]
         named = lines.withColumn("file_name", F.col("file_id").cast("string"))
+        # Shuffled by file, the lines of a long one would all be inspected by a single task.
+        few = loaded.count() <= BROADCAST_FILES
+
+        def lookup(files: DataFrame) -> DataFrame:
+            return F.broadcast(files) if few else files
+
         unchanged = (
-            named.join(loaded, file, "left_semi")
+            named.join(lookup(loaded), file, "left_semi")
             .groupBy(file)
             .agg(_digest())
             .join(loaded, [*file, "digest"], "left_semi")
         )
-        return named.join(unchanged, file, "left_anti")
+        return named.join(lookup(unchanged), file, "left_anti")
 
     def _import(
         self,
