@@ -107,3 +107,7 @@ def test_a_retry_does_not_gather_the_lines_of_a_file(spark, settings, tmp_path):
     settings(NO_AUTOMATIC_BROADCASTS)
     waiting = warehouse._not_yet_loaded(lines)
     assert sum(shuffle_sizes(lambda: waiting)) < 10 and waiting.count() == 500
+
+
+def test_several_campaigns_order_stored_purchases_in_one_shuffle(passes):
+    assert passes("check_offers_calls") < 4
