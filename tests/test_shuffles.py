@@ -111,3 +111,7 @@ def test_a_retry_does_not_gather_the_lines_of_a_file(spark, settings, tmp_path):
 
 def test_several_campaigns_order_stored_purchases_in_one_shuffle(passes):
     assert passes("check_offers_calls") < 4
+
+
+def test_the_cost_estimate_orders_stored_purchases_in_one_shuffle(passes):
+    assert passes("reward_cost_estimate") < 4
