@@ -115,3 +115,7 @@ def test_several_campaigns_order_stored_purchases_in_one_shuffle(passes):
 
 def test_the_cost_estimate_orders_stored_purchases_in_one_shuffle(passes):
     assert passes("reward_cost_estimate") < 4
+
+
+def test_the_contact_list_orders_stored_purchases_in_one_shuffle(passes):
+    assert passes("campaign_contact_list") < 4
