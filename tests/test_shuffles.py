@@ -119,3 +119,21 @@ def test_the_cost_estimate_orders_stored_purchases_in_one_shuffle(passes):
 
 def test_the_contact_list_orders_stored_purchases_in_one_shuffle(passes):
     assert passes("campaign_contact_list") < 4
+
+
+@pytest.fixture
+def round_the_clock(spark) -> Analytics:
+    """One customer who buys every quarter of an hour for three days."""
+    shop = Shop()
+    for quarter in range(3 * 96):
+        shop.sell(1, datetime(2022, 1, 1) + timedelta(minutes=15 * quarter))
+    return Analytics(dataset(spark, **shop.tables()))
+
+
+def test_a_busy_customer_is_gathered_as_one_row_per_day_and_group(round_the_clock):
+    cells = groups._sliced_cells(round_the_clock.purchases, [])
+    assert_same_rows(cells.select("opens_at", "closes_at"), [(1, 96), (97, 192), (193, 288)])
+
+
+def test_affinity_takes_one_shuffle_after_the_joins(passes):
+    assert passes("group_affinity_index") < 3.5
