@@ -137,3 +137,13 @@ def test_a_busy_customer_is_gathered_as_one_row_per_day_and_group(round_the_cloc
 
 def test_affinity_takes_one_shuffle_after_the_joins(passes):
     assert passes("group_affinity_index") < 3.5
+
+
+def test_the_rollup_counts_receipts_and_customers_in_one_shuffle(passes):
+    assert passes("margin_rollup") < 4
+
+
+def test_the_rollup_adds_up_busy_and_ordinary_customers(spark, awkward, monkeypatch):
+    monkeypatch.setattr(facts, "BUSY_ROWS", 8)
+    rollup = ready_made_jobs()["margin_rollup"](spark, awkward)
+    assert assert_matches_definition(rollup, awkward, "margin_rollup")

@@ -13,6 +13,7 @@ from tillscope.functions.times import at, month_start
 from tillscope.model import AMOUNT_SUM
 from tillscope.operators import customers, facts
 from tillscope.plans.lineage import materialize
+from tillscope.plans.split import Split
 
 # The percent of a store's margin at which classes A and B end.
 ABC_PERCENTS = {"A": 80, "B": 95}
@@ -78,27 +79,35 @@ def segment_top_skus(
     )
 
 
-def margin_rollup(lines: DataFrame) -> DataFrame:
+def margin_rollup(lines: DataFrame | Split) -> DataFrame:
     """Revenue, discounts, margin, receipts and customers by month, store and group, with subtotals.
 
     Distinct counts come from summing in stages: per receipt, per customer, and then per cell.
     A receipt has one month and one store, so only the group level needs its own first stage.
+    Lines that come split by customer are shuffled again only for the last stage.
     """
     month, store, group = "month_start", "transaction_store_id", "group_id"
     sums = [F.sum(name).alias(name) for name in ("line_paid", "line_discount", "line_cost")]
     receipt = ["customer_id", "transaction_id", month, store]
     grain = F.col("grain")
     grains = F.when(F.col(group).isNull(), F.lit(["store", "month", "total"]))
+
+    def per_customer(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn(month, month_start(F.col("transaction_datetime")))
+            .withColumn(group, F.explode(F.array(group, F.lit(None))))
+            .groupBy(*receipt, group)
+            .agg(*sums)
+            .withColumn("grain", F.explode(grains.otherwise(F.lit(["group"]))))
+            .withColumn(month, F.when(grain != "total", F.col(month)))
+            .withColumn(store, F.when(grain.isin("group", "store"), F.col(store)))
+            .groupBy(grain, month, store, group, "customer_id")
+            .agg(*sums, F.count("*").alias("receipts"))
+        )
+
+    shares = lines.each(per_customer).union() if isinstance(lines, Split) else per_customer(lines)
     return (
-        lines.withColumn(month, month_start(F.col("transaction_datetime")))
-        .groupingSets([[*receipt, group], receipt], *receipt, group)
-        .agg(*sums)
-        .withColumn("grain", F.explode(grains.otherwise(F.lit(["group"]))))
-        .withColumn(month, F.when(grain != "total", F.col(month)))
-        .withColumn(store, F.when(grain.isin("group", "store"), F.col(store)))
-        .groupBy(grain, month, store, group, "customer_id")
-        .agg(*sums, F.count("*").alias("receipts"))
-        .groupBy(grain, month, store, group)
+        shares.groupBy(grain, month, store, group)
         .agg(*sums, F.sum("receipts").alias("receipts"), F.count("*").alias("customers"))
         .select(
             grain,

@@ -57,7 +57,7 @@ def segment_top_skus(spark: SparkSession, folder: str) -> DataFrame:
 
 def margin_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, discounts, margin and reach by month, store and group, with subtotals."""
-    return reports.margin_rollup(analytics(spark, folder).lines)
+    return reports.margin_rollup(analytics(spark, folder).customer_lines)
 
 
 def sku_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
