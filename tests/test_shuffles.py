@@ -147,3 +147,7 @@ def test_the_rollup_adds_up_busy_and_ordinary_customers(spark, awkward, monkeypa
     monkeypatch.setattr(facts, "BUSY_ROWS", 8)
     rollup = ready_made_jobs()["margin_rollup"](spark, awkward)
     assert assert_matches_definition(rollup, awkward, "margin_rollup")
+
+
+def test_the_groups_view_takes_one_shuffle_after_the_joins(passes):
+    assert passes("groups_view") < 3.5
