@@ -151,3 +151,7 @@ def test_the_rollup_adds_up_busy_and_ordinary_customers(spark, awkward, monkeypa
 
 def test_the_groups_view_takes_one_shuffle_after_the_joins(passes):
     assert passes("groups_view") < 3.5
+
+
+def test_check_offers_order_stored_purchases_in_one_shuffle(passes):
+    assert passes("check_offers_by_quantity") < 4
