@@ -155,3 +155,13 @@ def test_the_groups_view_takes_one_shuffle_after_the_joins(passes):
 
 def test_check_offers_order_stored_purchases_in_one_shuffle(passes):
     assert passes("check_offers_by_quantity") < 4
+
+
+def test_stability_takes_one_shuffle_after_the_joins(passes):
+    assert passes("group_stability_index") < 3.5
+
+
+def test_a_busy_customers_gaps_count_within_and_across_days(round_the_clock, monkeypatch):
+    monkeypatch.setattr(facts, "BUSY_ROWS", 100)
+    assert round_the_clock.customer_lines.ordinary.isEmpty()
+    assert_same_rows(round_the_clock.pairs.select("gaps", "deviation"), [(287, 287 * 3)])
