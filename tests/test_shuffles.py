@@ -165,3 +165,7 @@ def test_a_busy_customers_gaps_count_within_and_across_days(round_the_clock, mon
     monkeypatch.setattr(facts, "BUSY_ROWS", 100)
     assert round_the_clock.customer_lines.ordinary.isEmpty()
     assert_same_rows(round_the_clock.pairs.select("gaps", "deviation"), [(287, 287 * 3)])
+
+
+def test_the_control_group_orders_stored_purchases_in_one_shuffle(passes):
+    assert passes("campaign_control_group") < 4
