@@ -5,7 +5,8 @@ from random import Random
 import pytest
 
 from tests.llm.corpora import SCHEMA, corpus, edited, prose, runs_python
-from tillscope.llm.lines import CHARACTERS, EditBound, drop_repeated_lines
+from tests.shuffles import NO_AUTOMATIC_BROADCASTS, shuffle_sizes
+from tillscope.llm.lines import CHARACTERS, TABLED_LENGTHS, EditBound, drop_repeated_lines
 
 
 def within(left: list[str], right: list[str], edits: int) -> bool:
@@ -114,3 +115,19 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame([(None, "a"), (1, "a"), (1, "a"), (2, "a"), (2, "a")], SCHEMA)
     assert texts_after(docs) == ["a", "a", "a", "", ""]
     assert texts_after(docs.limit(0)) == []
+
+
+def test_lines_match_across_the_longest_tabled_length(spark):
+    words = prose(Random(3), TABLED_LENGTHS + 1)
+    texts = [" ".join(words), " ".join(words[1:-1]), " ".join(words[4:-1])]
+    assert texts_after(corpus(spark, texts)) == [texts[0], "", texts[2]]
+
+
+def test_beginnings_and_endings_that_fork_nowhere_are_shuffled_once(spark, settings):
+    settings(NO_AUTOMATIC_BROADCASTS)
+    random = Random(4)
+    bases = [prose(random, 40) for _ in range(200)]
+    lines = bases + [[*base[:20], "changed", *base[21:]] for base in bases]
+    docs, contexts = corpus(spark, [" ".join(line) for line in lines]), 2 * 40 * len(lines)
+    sizes = shuffle_sizes(lambda: drop_repeated_lines(docs))
+    assert sum(size >= contexts / 2 for size in sizes) == 1

@@ -19,14 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.corpus import once, texts_of, with_decision
-from tillscope.plans.joins import splittable
+from tillscope.plans.joins import screen
 from tillscope.plans.lineage import Scratch, materialize
+from tillscope.sources.delimited import evaluate_once
 
 WORDS, CHARACTERS = "words", "characters"
 PLACE = ["doc_id", "line_no"]
 IDENTITY = ["high", "low"]
 # Lengths beyond this are rounded down to its multiples, so similar ones have the same segments.
 LENGTH_STEP = 16
+# The segments of shorter lines are worked out once per length instead of once per line.
+TABLED_LENGTHS = 1024
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -52,52 +55,73 @@ class EditBound:
         if self.unit == CHARACTERS:
             return F.array_remove(F.split(F.rtrim(line, F.lit("\r \t")), ""), "")
         spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-        return F.array_remove(F.split(spaced, " "), "")
+        plain = F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line)
+        return F.array_remove(F.split(plain, " "), "")
 
 
-def _segment_keys(tokens: Column, bound: EditBound) -> Column:
-    """Keys of which two lines within the bound share at least one.
+def _spans(size: Column, edits: int) -> Column:
+    """Where a line of ``size`` tokens has its segments: first token, width, length and number.
 
-    The shorter line is cut into ``edits + 1`` segments. Some segment ``i`` is intact with at most
-    ``i`` edits before it and ``edits - i`` after it, which limits where the longer line has it.
-    The last segment takes the remainder, and is known by its end.
+    The shorter of two lines is cut into ``edits + 1`` segments. Some segment ``i`` is intact with
+    at most ``i`` edits before it and ``edits - i`` after it, which limits where the longer line has
+    it. The last segment takes the remainder, and is known by its end.
     """
-    parts, keys = bound.edits + 1, []
+    parts, spans = edits + 1, []
     for surplus in range(parts):
-        length = F.size(tokens) - surplus
+        length = size - surplus
         rounded = F.when(length < LENGTH_STEP, length).otherwise(length - length % LENGTH_STEP)
         for part in range(parts):
             start, end = ((rounded * cut / parts).cast("int") for cut in (part, part + 1))
             width = end - start
-            start = length - width if part == bound.edits else start
-            keys += [
-                F.xxhash64(rounded, F.lit(part), F.slice(tokens, start + shift + 1, width))
+            start = length - width if part == edits else start
+            spans += [
+                F.array(start + shift + 1, width, rounded, F.lit(part))
                 for shift in range(-part, part + 1)
-                if abs(shift - surplus) <= bound.edits - part
+                if abs(shift - surplus) <= edits - part
             ]
-    return F.when(F.size(tokens) >= bound.min_length, F.array_distinct(F.array(*keys)))
+    return F.array_distinct(F.array(*spans))
 
 
 def _occurrences(docs: DataFrame, bound: EditBound) -> DataFrame:
-    """The place, 128-bit identity and segment keys of every line that is not blank."""
-    tokens = F.col("tokens")
+    """The place, 128-bit identity and segment keys of every line that is not blank.
+
+    Two lines within the bound share at least one segment key.
+    """
+    tokens, size = F.col("tokens"), F.col("size")
+    spans = _spans(size, bound.edits)
+    tabled = (
+        docs.sparkSession.range(TABLED_LENGTHS, numPartitions=1)
+        .select(F.col("id").cast("int").alias("size"))
+        .withColumn("spans", spans)
+    )
+    # Spelled out span by span, this would make a generated method too long for the JVM to compile.
+    keys = F.transform(
+        F.coalesce("spans", spans),
+        lambda span: F.xxhash64(span[2], span[3], F.slice(tokens, span[0], span[1])),
+    )
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike("[^ \t\r]"))
-        .select(*PLACE, bound.tokens(F.col("line")).alias("tokens"))
+        evaluate_once(lines, tokens=bound.tokens(F.col("line")))
+        .withColumn("size", F.size(tokens))
+        .where(size > 0)
+        .join(F.broadcast(tabled), "size", "left")
         .select(
             *PLACE,
             *[F.xxhash64(F.lit(half), tokens).alias(half) for half in IDENTITY],
-            _segment_keys(tokens, bound).alias("segments"),
+            F.when(size >= bound.min_length, keys).alias("segments"),
         )
     )
 
 
-def _sharing(rows: DataFrame, key: str, among: Sequence[str] = PLACE) -> DataFrame:
+def _sharing(
+    rows: DataFrame, key: str, scratch: Scratch, among: Sequence[str] = PLACE
+) -> DataFrame:
     """The rows whose ``key`` belongs to more than one line, or other value of ``among``."""
     holder = F.xxhash64(*among)
     holders = rows.groupBy(key).agg((F.min(holder) < F.max(holder)).alias("several"))
-    return rows.join(splittable(holders.where("several").select(key)), key, "left_semi")
+    shared = scratch.table(holders.where("several").select(key))
+    suspects, _ = screen(rows, shared, key)
+    return suspects.join(shared, key, "left_semi")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -126,7 +150,7 @@ def _less(items: Column, positions: Column) -> Column:
     return F.when(F.size(positions) == 0, items).otherwise(once(items, select))
 
 
-def _forks(lines: DataFrame) -> DataFrame:
+def _forks(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Where a line parts from others that begin like it (``heads``) or end like it (``tails``).
 
     A beginning or ending hashes to the running exclusive-or of its (position, token) hashes. An
@@ -153,7 +177,7 @@ def _forks(lines: DataFrame) -> DataFrame:
         .where(F.col("context").isNotNull())
     )
     return (
-        _sharing(contexts, "context", ["token"])
+        _sharing(contexts, "context", scratch, ["token"])
         .groupBy(PLACE)
         .agg(
             F.collect_list(F.when(F.col("is_head"), place - 1)).alias("heads"),
@@ -221,10 +245,10 @@ def _near_repeats(lines: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     lines share a variant. Each line is then verified against its earliest partner.
     """
     tokens, deleted, first = F.col("tokens"), F.col("deleted"), F.col("first")
-    forks = scratch.table(_forks(lines))
+    forks = scratch.table(_forks(lines, scratch))
     every = scratch.replace(forks, _variants(lines, forks, edits))
     keyed = (
-        scratch.replace(every, _sharing(every, "variant"))
+        scratch.replace(every, _sharing(every, "variant", scratch))
         .withColumn("substituted", F.explode(_subsets(_gaps(deleted))))
         .withColumn("key", F.xxhash64("variant", "substituted"))
     )
@@ -272,19 +296,22 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     with _short_lived_shuffles(docs.sparkSession), Scratch() as scratch:
         occurrences = scratch.table(_occurrences(docs, bound))
         firsts = scratch.table(
-            occurrences.groupBy(IDENTITY).agg(
-                F.min(F.struct(*PLACE, "segments")).alias("first"), F.count("*").alias("copies")
-            )
+            occurrences.groupBy(IDENTITY)
+            .agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
         )
-        repeats = scratch.replace(
-            occurrences,
-            occurrences.join(firsts.where(F.col("copies") > 1), IDENTITY)
-            .where(F.struct(*PLACE) != F.struct("first.doc_id", "first.line_no"))
-            .select(PLACE),
+        line = [*PLACE, *IDENTITY]
+        copies = scratch.replace(
+            firsts,
+            occurrences.join(firsts, IDENTITY)
+            .where(F.struct(*PLACE) != F.col("first"))
+            .select(line),
         )
+        repeats = copies.select(PLACE)
         if bound.edits:
-            keys = firsts.select("first.*").select(*PLACE, F.explode("segments").alias("segment"))
-            suspects = scratch.replace(firsts, _by_document(_sharing(keys, "segment")))
+            keys = occurrences.select(*line, F.explode("segments").alias("segment"))
+            sharing = _sharing(keys, "segment", scratch, IDENTITY).join(copies, line, "left_anti")
+            suspects = scratch.replace(occurrences, _by_document(sharing))
             lines = scratch.table(_tokens_at(docs, suspects, bound))
             repeats = repeats.unionByName(_near_repeats(lines, bound.edits, scratch))
         return materialize(_by_document(repeats))
