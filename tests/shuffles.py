@@ -26,17 +26,22 @@ def _sizes_below(node) -> list[int]:
 
 def shuffle_sizes(job: Callable[[], DataFrame]) -> list[int]:
     """The rows of each shuffle behind a job's result and the Parquet tables that it writes."""
-    sizes, write = [], DataFrameWriter.parquet
+    sizes = []
 
     def measure(rows: DataFrame) -> None:
         plan = rows._jdf.queryExecution().executedPlan()
         plan.execute()
         sizes.extend(_sizes_below(plan))
 
-    def measure_and_write(writer: DataFrameWriter, *values, **named) -> None:
-        measure(writer._df)
-        write(writer, *values, **named)
+    def measuring(method: str):
+        write = getattr(DataFrameWriter, method)
 
-    with patch.object(DataFrameWriter, "parquet", measure_and_write):
+        def measure_and_write(writer: DataFrameWriter, *values, **named) -> None:
+            measure(writer._df)
+            write(writer, *values, **named)
+
+        return patch.object(DataFrameWriter, method, measure_and_write)
+
+    with measuring("parquet"), measuring("saveAsTable"):
         measure(job())
     return sizes
