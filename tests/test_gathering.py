@@ -55,3 +55,7 @@ def test_stored_recent_sums_serve_only_the_periods_they_cover(spark, chain, monk
     assert_same_rows(stored.group_margin("period", 31), [(1, 1, 240), (2, 2, 70)])
     assert not set(facts.MONEY_SUMS) & set(stored.purchases.columns)
     assert not spark.catalog.listTables(pattern="tillscope_buckets_*")
+
+
+def test_several_campaigns_shuffle_no_stored_receipts(long_shuffles):
+    assert long_shuffles("check_offers_calls") == 5

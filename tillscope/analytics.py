@@ -284,12 +284,12 @@ class Analytics:
 
     def check_offer_details(self, campaign: CheckCampaign) -> DataFrame:
         """Check offers with the ``check_total`` and ``line_count`` behind each target."""
-        sales, pairs = self._for_offers.sales, self._for_offers._offer_pairs
+        sales, pairs = self._for_offers._stored_purchases, self._for_offers._offer_pairs
         return offers.check_offers(sales, pairs, self.data["groups_sku"], self.as_of, campaign)
 
     def check_offers_for(self, campaigns: Mapping[str, CheckCampaign]) -> DataFrame:
         """The check offers of several campaigns, tagged with their names."""
-        sales, pairs = self._for_offers.sales, self._for_offers._offer_pairs
+        sales, pairs = self._for_offers._stored_purchases, self._for_offers._offer_pairs
         return offers.check_offers_for_campaigns(
             sales, pairs, self.data["groups_sku"], self.as_of, campaigns
         )

@@ -12,6 +12,7 @@ from tillscope.functions.times import Moment, at
 from tillscope.operators import rewards, targets
 from tillscope.operators.cross_sell import GroupLimits
 from tillscope.operators.rewards import RewardLimits
+from tillscope.plans.split import Split
 from tillscope.plans.together import union_all
 
 BY_PERIOD = 1
@@ -87,21 +88,24 @@ class Campaigns:
     cross_sell: CrossSellCampaign
 
 
-def check_totals(sales: DataFrame, as_of: datetime | None, campaign: CheckCampaign) -> DataFrame:
+def check_totals(
+    sales: DataFrame | Split, as_of: datetime | None, campaign: CheckCampaign
+) -> DataFrame:
     """The check totals behind a campaign's targets. An unknown method gives no rows."""
+    rows = sales.union() if isinstance(sales, Split) else sales
     if campaign.method == BY_PERIOD:
-        period = targets.repair_period(sales, as_of, campaign.start, campaign.end)
-        return targets.check_totals_by_period(sales, *period)
+        period = targets.repair_period(rows, as_of, campaign.start, campaign.end)
+        return targets.check_totals_by_period(rows, *period)
     if campaign.method == BY_QUANTITY:
         count = campaign.count
         if count is None or count < 0:
-            count = targets.most_lines(sales)
+            count = targets.most_lines(rows)
         return targets.check_totals_by_quantity(sales, count)
-    return targets.check_totals_by_period(sales.limit(0), None, None)
+    return targets.check_totals_by_period(rows.limit(0), None, None)
 
 
 def check_offers(
-    sales: DataFrame,
+    sales: DataFrame | Split,
     pairs: DataFrame,
     group_names: DataFrame,
     as_of: datetime | None,
@@ -116,7 +120,7 @@ def check_offers(
 
 
 def check_offers_for_campaigns(
-    sales: DataFrame,
+    sales: DataFrame | Split,
     pairs: DataFrame,
     group_names: DataFrame,
     as_of: datetime | None,

@@ -10,6 +10,7 @@ from tillscope.functions.times import Moment, at, seconds_between, to_datetime
 from tillscope.operators.customers import weighted_check
 from tillscope.plans.lineage import materialize
 from tillscope.plans.running import running_totals
+from tillscope.plans.split import Split
 from tillscope.plans.together import union_all
 
 # The largest rank filter that Spark also applies before the shuffle.
@@ -105,12 +106,17 @@ def _totals_of_many_newest(receipts: DataFrame, wanted: int) -> DataFrame:
     return union_all(parts).groupBy("customer_id").agg(*sums)
 
 
-def check_totals_by_quantity(sales: DataFrame, count: int) -> DataFrame:
+def check_totals_by_quantity(sales: DataFrame | Split, count: int) -> DataFrame:
     """Per customer, the check total over the newest ``count - 1`` lines.
 
     The cut may split a receipt. Receipts at one instant are taken by descending id.
     """
     wanted = count - 1
+    if isinstance(sales, Split):
+        return sales.each(
+            lambda rows: _totals_of_newest(_receipts(rows), F.lit(wanted)),
+            lambda rows: check_totals_by_quantity(rows, count),
+        ).union()
     if wanted > int(sales.sparkSession.conf.get(RANK_PUSHDOWN_SETTING)):
         return _totals_of_many_newest(materialize(_receipts(sales)), wanted)
 
