@@ -59,3 +59,16 @@ def test_stored_recent_sums_serve_only_the_periods_they_cover(spark, chain, monk
 
 def test_several_campaigns_shuffle_no_stored_receipts(long_shuffles):
     assert long_shuffles("check_offers_calls") == 5
+
+
+def test_the_cost_estimate_gathers_purchases_only_once(long_shuffles):
+    # Without broadcasts, one more shuffle brings the past year's purchases to their group names.
+    assert long_shuffles("reward_cost_estimate") == 6
+
+
+def test_old_purchases_are_gathered_without_their_amounts(chain):
+    purchases = chain.recent_purchases(RecentMoney(("group_summ",), days=30)).union()
+    assert_same_rows(
+        purchases.where("customer_id = 2").select("group_id", "line_count", "group_summ"),
+        [(1, 1, None), (2, 1, 100)],
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.ingest.export import write_exports
 from tillscope.model import OFFER_SALES, PAST_OFFERS
 from tillscope.operators import campaigns, cross_sell, trials
-from tillscope.operators.facts import customer_receipts
+from tillscope.operators.facts import RecentMoney, customer_receipts
 from tillscope.plans.lineage import materialize
 from tillscope.queries import standard
 from tillscope.queries.standard import analytics, output_folder
@@ -48,10 +48,12 @@ def reward_limit_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def reward_cost_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """What the rewards would have cost on their customers' purchases of the past year."""
-    chain = analytics(spark, folder).stored()
+    past_year = RecentMoney(("group_cost", "group_summ"), days=365)
+    chain = analytics(spark, folder).stored(past_year)
     rewarded = chain.reward(**asdict(standard.REWARD_LIMITS))
+    purchases = chain.recent_purchases(past_year).union()
     return campaigns.reward_cost_estimate(
-        rewarded, chain.purchases, chain.data["groups_sku"], chain.as_of
+        rewarded, purchases, chain.data["groups_sku"], chain.as_of, past_year.days
     )
 
 
