@@ -72,3 +72,11 @@ def test_old_purchases_are_gathered_without_their_amounts(chain):
         purchases.where("customer_id = 2").select("group_id", "line_count", "group_summ"),
         [(1, 1, None), (2, 1, 100)],
     )
+
+
+def test_the_contact_list_shuffles_no_stored_purchases(long_shuffles):
+    assert long_shuffles("campaign_contact_list") == 5
+
+
+def test_stored_scores_leave_all_pairs_in_the_periods_view(chain):
+    assert chain.with_stored_scores().periods_view().count() == 3

@@ -19,7 +19,7 @@ VISIT_WEEK = replace(standard.VISITS, end="23.08.2022", added_visits=1)
 
 def campaign_contact_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the mailing file, with each customer's contacts and offers, and return its rows."""
-    chain = analytics(spark, folder).stored(money=False, pairs=True)
+    chain = analytics(spark, folder).stored(money=False).with_stored_scores()
     contacts = materialize(
         campaigns.contact_list(
             chain.data["personal_data"],
