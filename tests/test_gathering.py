@@ -80,3 +80,11 @@ def test_the_contact_list_shuffles_no_stored_purchases(long_shuffles):
 
 def test_stored_scores_leave_all_pairs_in_the_periods_view(chain):
     assert chain.with_stored_scores().periods_view().count() == 3
+
+
+def test_more_lines_are_sorted_in_more_tasks(chain, settings, monkeypatch, capsys):
+    settings({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr("tillscope.plans.split.TASK_ROWS", 2)
+    plan = plan_of(chain.pairs, capsys)
+    stated = re.findall(r"hashpartitioning\((\w+)#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert set(stated) == {("transaction_id", "3"), ("customer_id", "3")}

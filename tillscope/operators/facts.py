@@ -214,6 +214,9 @@ def customer_lines(
         .join(data["cards"], "customer_card_id")
     )
     checks = data["checks"]
+    # A receipt too long for one task is split only if Spark chooses the partitions itself.
+    if longest <= TASK_ROWS:
+        checks = checks.repartition(partitions_for(checks.sparkSession, size), "transaction_id")
     lines = _receipt_lines(data.replace(checks=checks))
     lines = if_recent(lines, "sku_amount", "sku_summ", "sku_summ_paid", "sku_discount")
     listings = _with_groups(data["stores"], data)
