@@ -88,3 +88,8 @@ def test_more_lines_are_sorted_in_more_tasks(chain, settings, monkeypatch, capsy
     plan = plan_of(chain.pairs, capsys)
     stated = re.findall(r"hashpartitioning\((\w+)#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert set(stated) == {("transaction_id", "3"), ("customer_id", "3")}
+
+
+def test_listings_reach_their_price_lists_in_one_shuffle(chain, capsys):
+    plan = plan_of(chain.groups_view(), capsys)
+    assert not re.search(r"hashpartitioning\(transaction_store_id#\w+, sku_id", plan)

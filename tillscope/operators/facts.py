@@ -89,13 +89,17 @@ def _join_price_lists(lines: DataFrame, listings: DataFrame) -> DataFrame:
 
     The lines of a receipt then stay side by side, where all that they share compresses away, and
     they are not sorted. A store's listings travel as one row, which the catalogue bounds. Each
-    column has a map of its own, so Spark drops those that a query does not use.
+    column has its own array of pages, so Spark drops those that a query does not use.
     """
     store, page = "transaction_store_id", F.pmod(F.hash("sku_id"), F.lit(PRICE_LIST_PAGES))
     values = [name for name in listings.columns if name not in LISTING]
+
+    def in_pages(name: str) -> Column:
+        pages = F.col(name)
+        return F.transform(F.sequence(F.lit(0), F.lit(PRICE_LIST_PAGES - 1)), lambda n: pages[n])
+
     price_lists = (
-        listings.repartition(store)
-        .groupBy(LISTING)
+        listings.groupBy(LISTING)
         .agg(
             F.count("*").cast("int").alias("entries"),
             *[F.collect_list(F.struct(name))[name].alias(name) for name in values],
@@ -112,6 +116,7 @@ def _join_price_lists(lines: DataFrame, listings: DataFrame) -> DataFrame:
                 for name in ("listed", "entries", *values)
             ]
         )
+        .withColumns({name: in_pages(name) for name in ("listed", "entries", *values)})
     )
     place = F.array_position(F.col("listed")[page], F.col("sku_id")).cast("int") - 1
     matches = F.posexplode(F.array_repeat(place, F.get(F.col("entries")[page], place)))
@@ -219,7 +224,7 @@ def customer_lines(
         checks = checks.repartition(partitions_for(checks.sparkSession, size), "transaction_id")
     lines = _receipt_lines(data.replace(checks=checks))
     lines = if_recent(lines, "sku_amount", "sku_summ", "sku_summ_paid", "sku_discount")
-    listings = _with_groups(data["stores"], data)
+    listings = _with_groups(data["stores"], data).repartition("transaction_store_id")
     lines = if_recent(_join_price_lists(lines, _merged_listings(listings)), "unit_costs")
     if need_analysis_time and data.analysis_time is None:
         lines = lines.limit(0)
