@@ -93,3 +93,13 @@ def test_more_lines_are_sorted_in_more_tasks(chain, settings, monkeypatch, capsy
 def test_listings_reach_their_price_lists_in_one_shuffle(chain, capsys):
     plan = plan_of(chain.groups_view(), capsys)
     assert not re.search(r"hashpartitioning\(transaction_store_id#\w+, sku_id", plan)
+
+
+def test_check_offers_shuffle_no_stored_receipts(long_shuffles):
+    assert long_shuffles("check_offers_by_quantity") == 5
+
+
+def test_rewards_shuffle_no_amounts_of_lines(chain, capsys):
+    plan = plan_of(chain.reward(4, 80, 50), capsys)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+    assert "sku_id#" in shuffled and not re.search("sku_summ|sku_discount", shuffled)

@@ -159,6 +159,15 @@ def _merged_listings(listings: DataFrame) -> DataFrame:
     )
 
 
+def _with_discounts(checks: DataFrame) -> DataFrame:
+    """Add what the scores need of a line's discount, so that its amounts can stay behind."""
+    discount = F.col("sku_discount")
+    sign = F.when(discount > 0, 1).when(discount == 0, 0).otherwise(-1)
+    return checks.withColumns(
+        {"granted_rate": F.when(discount > 0, discount_rate()), "discount_sign": sign}
+    )
+
+
 def _with_line_sums(lines: DataFrame) -> DataFrame:
     copies = F.col("line_count")
 
@@ -181,6 +190,7 @@ def merged_lines(data: Dataset, need_analysis_time: bool = True) -> DataFrame:
     Repeated listings are summed before the join instead of multiplying rows. ``line_count`` is
     the number of sales lines that a row stands for, and the other ``line_`` columns their sums.
     """
+    data = data.replace(checks=_with_discounts(data["checks"]))
     listings = _merged_listings(_with_groups(data["stores"], data))
     lines = _with_line_sums(_receipt_lines(data).join(listings, LISTING))
     return lines.limit(0) if need_analysis_time and data.analysis_time is None else lines
@@ -218,7 +228,7 @@ def customer_lines(
         .agg(F.sum(F.coalesce(weight, F.lit(1))).alias("weight"))
         .join(data["cards"], "customer_card_id")
     )
-    checks = data["checks"]
+    checks = _with_discounts(data["checks"])
     # A receipt too long for one task is split only if Spark chooses the partitions itself.
     if longest <= TASK_ROWS:
         checks = checks.repartition(partitions_for(checks.sparkSession, size), "transaction_id")
@@ -263,9 +273,9 @@ def discount_measures() -> list[Column]:
 
     ``regular_lines`` are those without a surcharge, that is, without a negative discount.
     """
-    discount, copies = F.col("sku_discount"), F.col("line_count")
+    discount, copies = F.col("discount_sign"), F.col("line_count")
     return [
-        F.min(F.when(discount > 0, discount_rate())).alias("least_discount"),
+        F.min("granted_rate").alias("least_discount"),
         F.sum(F.when(discount > 0, copies).otherwise(0)).alias("discounted_lines"),
         F.sum(F.when(discount >= 0, copies).otherwise(0)).alias("regular_lines"),
     ]
