@@ -103,3 +103,10 @@ def test_rewards_shuffle_no_amounts_of_lines(chain, capsys):
     plan = plan_of(chain.reward(4, 80, 50), capsys)
     shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
     assert "sku_id#" in shuffled and not re.search("sku_summ|sku_discount", shuffled)
+
+
+def test_more_stored_purchases_are_ordered_in_more_tasks(chain, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr("tillscope.plans.split.TASK_ROWS", 2)
+    assert facts.by_customer(chain.purchases).ordinary.rdd.getNumPartitions() == 3
+    assert_same_rows(chain.pairs.where("gaps > 0").select("gaps", "deviation"), [(3, 148)])
