@@ -110,3 +110,7 @@ def test_more_stored_purchases_are_ordered_in_more_tasks(chain, settings, monkey
     monkeypatch.setattr("tillscope.plans.split.TASK_ROWS", 2)
     assert facts.by_customer(chain.purchases).ordinary.rdd.getNumPartitions() == 3
     assert_same_rows(chain.pairs.where("gaps > 0").select("gaps", "deviation"), [(3, 148)])
+
+
+def test_the_control_group_shuffles_no_stored_purchases(long_shuffles):
+    assert long_shuffles("campaign_control_group") == 5
