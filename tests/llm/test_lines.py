@@ -131,3 +131,41 @@ def test_beginnings_and_endings_that_fork_nowhere_are_shuffled_once(spark, setti
     docs, contexts = corpus(spark, [" ".join(line) for line in lines]), 2 * 40 * len(lines)
     sizes = shuffle_sizes(lambda: drop_repeated_lines(docs))
     assert sum(size >= contexts / 2 for size in sizes) == 1
+
+
+def test_lines_that_only_share_a_passage_are_not_shuffled_word_by_word(spark, settings):
+    settings(NO_AUTOMATIC_BROADCASTS)
+    random = Random(5)
+    bases = [prose(random, 60) for _ in range(200)]
+    texts = [" ".join(line) for line in bases + [base[:30] + prose(random, 30) for base in bases]]
+    sizes = shuffle_sizes(lambda: drop_repeated_lines(corpus(spark, texts)))
+    assert max(sizes) < 10 * len(texts)
+
+
+@pytest.mark.parametrize("compared", [0, 3])
+def test_which_segments_count_as_common_changes_no_result(spark, monkeypatch, compared):
+    monkeypatch.setattr("tillscope.llm.lines.COMPARED_LINES", compared)
+    random = Random(6)
+    bases = [prose(random, random.randrange(6, 36), 6) for _ in range(40)]
+    lines = [edited(random, random.choice(bases), random.randrange(4), 6) for _ in range(200)]
+    texts = [random.choice(["", " "]) + " ".join(line) + random.choice(["", " "]) for line in lines]
+    assert texts_after(corpus(spark, texts)) == one_by_one(texts, EditBound()) != texts
+
+
+def test_near_copies_emit_variants_in_proportion_to_their_length(spark, settings):
+    settings(NO_AUTOMATIC_BROADCASTS)
+    base = prose(Random(7), 100)
+    texts = [" ".join([*base[:at], f"changed{at}", *base[at + 1 :]]) for at in range(len(base))]
+    sizes = shuffle_sizes(lambda: drop_repeated_lines(corpus(spark, texts)))
+    assert max(sizes) < 8 * len(base) * len(texts)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_line_with_the_usual_word_at_both_edits_meets_its_partner(spark, order):
+    random, pairs, others = Random(8), [], []
+    for first, second in [(["x"], ["y"]), (["x"], []), ([], ["y"]), ([], [])]:
+        base = prose(random, 40)
+        pairs += [base, [*base[:5], *first, *base[6:34], *second, *base[35:]]][::order]
+        others += [[*base[:20], word, *base[21:]] for word in ("p", "q")]
+    texts = [" ".join(line) for line in pairs + others]
+    assert [text for text in texts_after(corpus(spark, texts)) if text] == texts[: len(pairs) : 2]

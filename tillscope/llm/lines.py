@@ -4,10 +4,11 @@ Two lines within ``k`` edits become equal when at most ``k`` tokens are deleted
 emits the hashes of such variants, equal variants are joined, the edit distance is verified on the
 real tokens, and only the earliest line stays. Only built-in functions are used.
 
-Three steps that lose nothing keep this affordable. Equal lines are settled first, so a line that
+Four steps that lose nothing keep this affordable. Equal lines are settled first, so a line that
 a third of the corpus shares emits its variants once. Since ``k`` edits leave one of ``k + 1``
-segments intact, a line that shares no segment with another line emits none. And a line's first and
-last edit are only tried where it parts from another line that begins or ends like it.
+segments intact, a line that shares no segment with another line emits none. Nor does one whose
+signature is too far from those of all lines that it shares a segment with. And a line's first and
+last edit are only tried where it parts from a possible partner that begins or ends like it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.corpus import once, texts_of, with_decision
-from tillscope.plans.joins import screen
+from tillscope.plans.joins import screen, splittable
 from tillscope.plans.lineage import Scratch, materialize
 from tillscope.sources.delimited import evaluate_once
 
@@ -30,6 +31,9 @@ IDENTITY = ["high", "low"]
 LENGTH_STEP = 16
 # The segments of shorter lines are worked out once per length instead of once per line.
 TABLED_LENGTHS = 1024
+# Up to this many lines that share a segment compare signatures; more all emit their variants.
+COMPARED_LINES = 64
+COMMON_CIRCLE = 0
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,12 +55,33 @@ class EditBound:
         if self.unit not in (WORDS, CHARACTERS) or not 0 <= self.edits < self.min_length:
             raise ValueError("lines of words or characters must be longer than the number of edits")
 
+    def plain(self, line: Column) -> Column:
+        """The one spelling of all lines with these tokens, which the other methods expect."""
+        if self.unit == CHARACTERS:
+            return F.rtrim(line, F.lit("\r \t"))
+        uneven = line.contains("\t") | line.contains("\r") | line.contains("  ")
+        return F.trim(F.when(uneven, F.regexp_replace(line, "[ \t\r]+", " ")).otherwise(line))
+
     def tokens(self, line: Column) -> Column:
+        return F.split(line, "" if self.unit == CHARACTERS else " ")
+
+    def size(self, line: Column) -> Column:
+        """The number of tokens of a line that is not blank."""
         if self.unit == CHARACTERS:
-            return F.array_remove(F.split(F.rtrim(line, F.lit("\r \t")), ""), "")
-        spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-        plain = F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line)
-        return F.array_remove(F.split(plain, " "), "")
+            return F.length(line)
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+
+    def first(self, line: Column, count: Column) -> Column:
+        """The text of the first ``count`` tokens."""
+        if self.unit == CHARACTERS:
+            return F.left(line, count)
+        return F.call_function("substring_index", line, F.lit(" "), count)
+
+    def last(self, line: Column, count: Column) -> Column:
+        """The text of the last ``count`` tokens."""
+        if self.unit == CHARACTERS:
+            return F.substr(line, -count)
+        return F.call_function("substring_index", line, F.lit(" "), -count)
 
 
 def _spans(size: Column, edits: int) -> Column:
@@ -85,29 +110,36 @@ def _spans(size: Column, edits: int) -> Column:
 def _occurrences(docs: DataFrame, bound: EditBound) -> DataFrame:
     """The place, 128-bit identity and segment keys of every line that is not blank.
 
-    Two lines within the bound share at least one segment key.
+    Two lines within the bound share at least one segment key. Segments are cut straight from the
+    text, which costs far less than an array of every line's tokens.
     """
-    tokens, size = F.col("tokens"), F.col("size")
+    line, size = F.col("line"), F.col("size")
     spans = _spans(size, bound.edits)
     tabled = (
         docs.sparkSession.range(TABLED_LENGTHS, numPartitions=1)
         .select(F.col("id").cast("int").alias("size"))
         .withColumn("spans", spans)
     )
+
+    def key(span: Column) -> Column:
+        start, width, length, part = (span[n] for n in range(4))
+        segment = (
+            F.when(part == 0, bound.first(line, width))
+            .when(part == bound.edits, bound.last(line, width))
+            .otherwise(bound.last(bound.first(line, start + width - 1), width))
+        )
+        return F.xxhash64(length, part, segment)
+
     # Spelled out span by span, this would make a generated method too long for the JVM to compile.
-    keys = F.transform(
-        F.coalesce("spans", spans),
-        lambda span: F.xxhash64(span[2], span[3], F.slice(tokens, span[0], span[1])),
-    )
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    keys = F.transform(F.coalesce("spans", spans), key)
+    raw = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    lines = evaluate_once(raw, line=bound.plain(F.col("raw"))).where(line != "")
     return (
-        evaluate_once(lines, tokens=bound.tokens(F.col("line")))
-        .withColumn("size", F.size(tokens))
-        .where(size > 0)
+        evaluate_once(lines, size=bound.size(line))
         .join(F.broadcast(tabled), "size", "left")
         .select(
             *PLACE,
-            *[F.xxhash64(F.lit(half), tokens).alias(half) for half in IDENTITY],
+            *[F.xxhash64(F.lit(half), line).alias(half) for half in IDENTITY],
             F.when(size >= bound.min_length, keys).alias("segments"),
         )
     )
@@ -128,18 +160,72 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
 
 
-def _tokens_at(docs: DataFrame, line_nos: DataFrame, bound: EditBound) -> DataFrame:
+def _signature(tokens: Column) -> Column:
+    """64 bits, of which each token flips the one that it hashes to."""
+
+    def flipped(bits: Column, token: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token).bitwiseAND(63))
+        return bits.bitwiseXOR(bit)
+
+    return F.aggregate(tokens, F.lit(0).cast("long"), flipped)
+
+
+def _lines_at(docs: DataFrame, line_nos: DataFrame, bound: EditBound) -> DataFrame:
+    """The plain text, size and signature of the lines that a stored table lists."""
+    line = F.col("line")
     rows, wanted = with_decision(docs, line_nos, F.size("line_nos") + 1)
     return (
         rows.where(F.col(wanted).isNotNull())
         .select("doc_id", wanted, F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.explode(wanted).alias("line_no"))
-        .select(*PLACE, F.get("lines", F.col("line_no")).alias("line"))
+        .select(*PLACE, bound.plain(F.get("lines", F.col("line_no"))).alias("line"))
         .distinct()
-        .select(*PLACE, bound.tokens(F.col("line")).alias("tokens"))
+        .withColumns({"size": bound.size(line), "signature": _signature(bound.tokens(line))})
     )
 
 
+def _circles(holders: DataFrame, lines: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
+    """The ``circles`` of each line that may have a partner. Partners have a circle in common.
+
+    An edit flips two bits of a signature at most, or one if it changes the size. Two ``holders`` of
+    a segment that pass this test meet in the circle of the lowest key that they share. All holders
+    of the segments that are too common for such comparisons meet in the ``COMMON_CIRCLE``.
+    """
+    counted = holders.groupBy("segment").count()
+    common = scratch.table(counted.where(F.col("count") > COMPARED_LINES).select("segment"))
+    own, other = F.col("own"), F.col("other")
+    member = F.struct(F.struct(*PLACE).alias("place"), "size", "signature")
+    flips = F.bit_count(own["signature"].bitwiseXOR(other["signature"]))
+    close = (
+        holders.join(common, "segment", "left_anti")
+        .join(lines, PLACE)
+        .repartition("segment")
+        .groupBy("segment")
+        .agg(F.collect_list(member).alias("members"))
+        .withColumn("own", F.explode("members"))
+        .withColumn("other", F.explode("members"))
+        .where(flips + F.abs(own["size"] - other["size"]) <= 2 * edits)
+        .select("segment", own["place"].alias("own"), other["place"].alias("other"))
+        .where(own != other)
+        .groupBy(own, other)
+        .agg(F.min("segment").alias("circle"))
+        .select("own.*", "circle")
+    )
+    crowd = holders.join(common, "segment", "left_semi").select(*PLACE, F.lit(COMMON_CIRCLE))
+    return close.union(crowd).groupBy(PLACE).agg(F.collect_set("circle").alias("circles"))
+
+
+def _candidates(
+    docs: DataFrame, holders: DataFrame, bound: EditBound, scratch: Scratch
+) -> DataFrame:
+    """The ``tokens`` and ``circles`` of those ``holders`` of segments that may have a partner."""
+    suspects = scratch.table(_by_document(holders))
+    lines = scratch.replace(suspects, _lines_at(docs, suspects, bound))
+    circles = _circles(holders, lines, bound.edits, scratch)
+    tokens = bound.tokens(F.col("line")).alias("tokens")
+    return scratch.replace(lines, lines.join(circles, PLACE).select(*PLACE, tokens, "circles"))
+
+
 def _less(items: Column, positions: Column) -> Column:
     """An array without the elements at some positions, in time linear in both."""
 
@@ -153,57 +239,76 @@ def _less(items: Column, positions: Column) -> Column:
 def _forks(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Where a line parts from others that begin like it (``heads``) or end like it (``tails``).
 
-    A beginning or ending hashes to the running exclusive-or of its (position, token) hashes. An
-    empty token stands beyond both ends, so a line also parts from one that just stops. The empty
-    beginning and ending, which all lines share, are left out.
+    Only the lines in its circles count: a beginning or ending hashes to the running exclusive-or of
+    its (circle, position, token) hashes. An empty token stands beyond both ends, so a line also
+    parts from one that just stops. The empty beginning and ending, which all share, are left out.
+
+    ``rare_heads`` and ``rare_tails`` are the forks ``at`` which the line lacks the ``usual`` token,
+    the most frequent one there. Each at least halves the lines that go along, so they are few.
+    Every line gets a row, with the ``hashes`` of its tokens.
     """
-    place, token, length = map(F.col, ("place", "token", "length"))
-    line = Window.partitionBy(PLACE).orderBy(place)
+    place, token, length, circle = map(F.col, ("place", "token", "length", "circle"))
+    # A small circle stays in one task, which merges what its lines share before the shuffle.
+    bundle = F.when(circle == COMMON_CIRCLE, F.xxhash64(*PLACE)).otherwise(circle)
+    line = Window.partitionBy("bundle", *PLACE, circle).orderBy(place)
     so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    forward, backward = F.xxhash64(place, token), F.xxhash64(place - length - 2, token)
+    forward, backward = (F.xxhash64(circle, at, token) for at in (place, place - length - 2))
     before = F.bit_xor(forward).over(so_far).bitwiseXOR(forward)
     after = F.bit_xor(backward).over(throughout).bitwiseXOR(F.bit_xor(backward).over(so_far))
     head, tail = F.when(place > 1, F.col("before")), F.when(place < length, F.col("after"))
     both = F.stack(F.lit(2), F.lit(True), head, F.lit(False), tail).alias("is_head", "context")
     padded = F.posexplode(F.concat(F.array(F.lit("")), "tokens", F.array(F.lit(""))))
     contexts = (
-        lines.repartition(*PLACE)
-        .withColumn("length", F.size("tokens"))
-        .select(*PLACE, length, padded.alias("place", "token"))
+        lines.select(*PLACE, "tokens", F.explode("circles").alias("circle"))
+        .withColumns({"bundle": bundle, "length": F.size("tokens")})
+        .repartition("bundle")
+        .select("bundle", *PLACE, circle, length, padded.alias("place", "token"))
         .withColumn("token", F.xxhash64(token))
         .withColumns({"before": before, "after": after})
         .select(*PLACE, place, token, both)
         .where(F.col("context").isNotNull())
     )
-    return (
-        _sharing(contexts, "context", scratch, ["token"])
+    forking = scratch.table(_sharing(contexts, "context", scratch, ["token"]))
+    branches = forking.groupBy("context", token).count()
+    usual = branches.groupBy("context").agg(F.max(F.struct("count", token))["token"].alias("usual"))
+    at, rare = (place - 1).alias("at"), token != F.col("usual")
+    sides = {"heads": F.col("is_head"), "tails": ~F.col("is_head")}
+    lists = {name: F.when(side, at) for name, side in sides.items()} | {
+        f"rare_{name}": F.when(side & rare, F.struct(at, "usual")) for name, side in sides.items()
+    }
+    forks = (
+        forking.join(splittable(usual), "context")
         .groupBy(PLACE)
-        .agg(
-            F.collect_list(F.when(F.col("is_head"), place - 1)).alias("heads"),
-            F.collect_list(F.when(~F.col("is_head"), place - 1)).alias("tails"),
-        )
+        .agg(*[F.collect_set(item).alias(name) for name, item in lists.items()])
     )
+    hashed = lines.select(*PLACE, F.transform("tokens", lambda t: F.xxhash64(t)).alias("hashes"))
+    return scratch.replace(forking, hashed.join(forks, PLACE, "left"))
 
 
-def _variants(lines: DataFrame, forks: DataFrame, edits: int) -> DataFrame:
+def _variants(forks: DataFrame, edits: int) -> DataFrame:
     """The hashed ``variant`` for each useful choice of up to ``edits`` ``deleted`` positions.
 
     Strip from two lines their common beginning, and then their common ending. What remains starts
     with an edit at a head fork and stops with one at a tail fork, unless nothing remains of one
     line; then the other deletes a run of tokens. Only edits in between can be anywhere.
+
+    Near copies fork almost everywhere. With two edits, a line therefore does not pair up all forks
+    at which it has the usual token, but leaves it to its partners to say which of them matter.
     """
     deleted, hashes, chosen = map(F.col, ("deleted", "hashes", "chosen"))
     length, nothing = F.size(hashes), F.array().cast("array<int>")
     last = F.coalesce(F.array_max(deleted), F.lit(-1))
     heads = F.array_append(F.coalesce("heads", nothing), 0)
     run_end = F.when(F.size(deleted) == edits - 1, last + 1)
-    tails = F.array_union(F.coalesce("tails", nothing), F.array(length - 1, run_end))
+    forked = F.col("tails")
+    if edits == 2:
+        usual_head = (last > 0) & ~F.array_contains("rare_heads.at", last)
+        forked = F.when(usual_head, F.col("rare_tails.at")).otherwise(forked)
+    tails = F.array_union(F.coalesce(forked, nothing), F.array(length - 1, run_end))
     between = [F.sequence(F.lit(0), length - 1)] * (edits - 2)
 
-    rows = lines.join(forks, PLACE, "left").withColumns(
-        {"hashes": F.transform("tokens", lambda token: F.xxhash64(token)), "deleted": nothing}
-    )
+    rows = forks.withColumn("deleted", nothing)
     for positions in [heads, *between, tails][:edits]:
         grown = F.when(chosen < 0, deleted).otherwise(F.array_append(deleted, chosen))
         rows = (
@@ -213,7 +318,34 @@ def _variants(lines: DataFrame, forks: DataFrame, edits: int) -> DataFrame:
         )
     cuts = [F.lit(-1), *[F.coalesce(F.get(deleted, n), length) for n in range(edits)], length]
     pieces = [F.slice(hashes, a + 2, F.greatest(b - a - 1, F.lit(0))) for a, b in pairwise(cuts)]
-    return rows.select(*PLACE, F.xxhash64(F.concat(*pieces)).alias("variant"), deleted)
+    own = rows.select(*PLACE, F.xxhash64(F.concat(*pieces)).alias("variant"), deleted)
+    return own.unionByName(_requested_variants(forks)) if edits == 2 else own
+
+
+def _requested_variants(forks: DataFrame) -> DataFrame:
+    """The variants that lack the usual token of both a head and a tail fork, and can find a match.
+
+    The partner is rare at both forks, so it can spell the line out: it puts in each usual token,
+    either in place of its own or beside it.
+    """
+    hashes, head, tail, start, end = map(F.col, ("hashes", "head", "tail", "start", "end"))
+    beginning, middle = F.slice(hashes, 1, head["at"]), F.slice(hashes, start + 1, end - start)
+    ending = F.slice(hashes, tail["at"] + 2, F.size(hashes))
+    spelled = F.concat(beginning, F.array(head["usual"]), middle, F.array(tail["usual"]), ending)
+    requests = (
+        forks.withColumn("head", F.explode("rare_heads"))
+        .withColumn("tail", F.explode("rare_tails"))
+        .withColumn("start", F.explode(F.array(head["at"], head["at"] + 1)))
+        .withColumn("end", F.explode(F.array(tail["at"], tail["at"] + 1)))
+        .where(start < end)
+        .select(
+            F.xxhash64(spelled).alias("whole"),
+            F.xxhash64(F.concat(beginning, middle, ending)).alias("variant"),
+            F.array(head["at"], head["at"] + 1 + end - start).alias("deleted"),
+        )
+    )
+    wholes = forks.select(*PLACE, F.xxhash64(hashes).alias("whole"))
+    return wholes.join(requests.distinct(), "whole").drop("whole")
 
 
 def _gaps(deleted: Column) -> Column:
@@ -245,8 +377,8 @@ def _near_repeats(lines: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     lines share a variant. Each line is then verified against its earliest partner.
     """
     tokens, deleted, first = F.col("tokens"), F.col("deleted"), F.col("first")
-    forks = scratch.table(_forks(lines, scratch))
-    every = scratch.replace(forks, _variants(lines, forks, edits))
+    forks = _forks(lines, scratch)
+    every = scratch.replace(forks, _variants(forks, edits))
     keyed = (
         scratch.replace(every, _sharing(every, "variant", scratch))
         .withColumn("substituted", F.explode(_subsets(_gaps(deleted))))
@@ -311,8 +443,8 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
         if bound.edits:
             keys = occurrences.select(*line, F.explode("segments").alias("segment"))
             sharing = _sharing(keys, "segment", scratch, IDENTITY).join(copies, line, "left_anti")
-            suspects = scratch.replace(occurrences, _by_document(sharing))
-            lines = scratch.table(_tokens_at(docs, suspects, bound))
+            holders = scratch.replace(occurrences, sharing.select(*PLACE, "segment"))
+            lines = _candidates(docs, holders, bound, scratch)
             repeats = repeats.unionByName(_near_repeats(lines, bound.edits, scratch))
         return materialize(_by_document(repeats))
 
